@@ -46,41 +46,47 @@ class Recurrent:
         return {"kernel": kernel, "recurrent_kernel": orthogonal, "bias": open_forget_gate}
 
     def __call__(self, x, training, kernel, recurrent_kernel, bias):
-        steps, size, units = len(x), x.shape[1], self.units
-        flat = x.reshape(steps * size, -1)
-        gates = (flat @ kernel).reshape(steps, size, -1)
-        enter, forget, candidate, leave = np.split(gates, 4, axis=2)
-        cell, hidden = np.zeros((2, steps + 1, size, units), x.dtype)
+        (steps, size, inputs), units = x.shape, self.units
+        # A step's input, the previous output and a constant 1 lie side by side and share one product.
+        joined = np.zeros((steps + 1, size, inputs + units + 1), x.dtype)
+        joined[:-1, :, :inputs], joined[:, :, -1] = x, 1
+        hidden = joined[:, :, inputs:-1]
         # sigmoid(v) = tanh(v / 2) / 2 + 1 / 2, so one call to tanh activates all four gates.
-        slope = np.repeat(np.array([0.5, 0.5, 1, 0.5], x.dtype), units)
-        for t, gate in enumerate(gates):
-            gate += hidden[t] @ recurrent_kernel + bias if t else bias
-            gate *= slope
-            np.tanh(gate, out=gate)
-            gate *= slope
-            gate += 1 - slope
-            np.add(forget[t] * cell[t], enter[t] * candidate[t], out=cell[t + 1])
-            np.multiply(leave[t], np.tanh(cell[t + 1]), out=hidden[t + 1])
+        half = np.array([0.5, 0.5, 1, 0.5], x.dtype)[:, None, None]
+        stacked = np.vstack([kernel, recurrent_kernel, bias]).reshape(-1, 4, units)
+        per_gate = np.multiply(stacked.transpose(1, 0, 2), half, order="C")
+        cell, remembered = 0, []
+        for t in range(steps):
+            gates = joined[t] @ per_gate
+            np.tanh(gates, out=gates)
+            for sigmoid in gates[:2], gates[3]:
+                sigmoid *= 0.5
+                sigmoid += 0.5
+            enter, forget, candidate, leave = gates
+            kept, added = forget * cell, enter * candidate
+            cell = kept + added
+            squashed = np.tanh(cell)
+            np.multiply(leave, squashed, out=hidden[t + 1])
+            if training:
+                remembered.append((gates, kept, added, squashed))
 
         def backward(d_output):
-            d_gates = np.empty_like(gates)
+            d_gates = np.empty((steps, size, 4, units), x.dtype)
             d_hidden, d_cell = (d_output if self.last_only else 0), 0
             for t in reversed(range(steps)):
-                if not self.last_only:
-                    d_hidden = d_hidden + d_output[t]
-                squashed = np.tanh(cell[t + 1])
-                d_cell = d_cell + d_hidden * leave[t] * (1 - squashed * squashed)
-                blocks = d_cell * candidate[t], d_cell * cell[t], d_cell * enter[t], d_hidden * squashed
-                np.concatenate(blocks, axis=1, out=d_gates[t])
-                d_gates[t] *= (1 - gates[t]) * (gates[t] + (2 * slope - 1))
+                (enter, forget, candidate, leave), kept, added, squashed = remembered[t]
+                d_squashed = (d_hidden if self.last_only else d_hidden + d_output[t]) * leave
+                d_cell = d_cell + d_squashed * (1 - squashed * squashed)
+                d_gates[t, :, 0] = d_cell * added * (1 - enter)
+                d_gates[t, :, 1] = d_cell * kept * (1 - forget)
+                d_gates[t, :, 2] = d_cell * (enter - added * candidate)
+                d_gates[t, :, 3] = d_squashed * squashed * (1 - leave)
                 if t:
-                    d_hidden, d_cell = d_gates[t] @ recurrent_kernel.T, d_cell * forget[t]
+                    d_hidden, d_cell = d_gates[t].reshape(size, -1) @ recurrent_kernel.T, d_cell * forget
             d_flat = d_gates.reshape(steps * size, -1)
-            return (d_flat @ kernel.T).reshape(x.shape), {
-                "kernel": flat.T @ d_flat,
-                "recurrent_kernel": hidden[1:-1].reshape(-1, units).T @ d_flat[size:],
-                "bias": d_flat.sum(0),
-            }
+            d_stacked = joined[:-1].reshape(steps * size, -1).T @ d_flat
+            d_tensors = {"kernel": d_stacked[:inputs], "recurrent_kernel": d_stacked[inputs:-1], "bias": d_stacked[-1]}
+            return (d_flat @ kernel.T).reshape(x.shape), d_tensors
 
         return (hidden[-1] if self.last_only else hidden[1:]), backward
 

@@ -14,7 +14,7 @@ LSTM_UNITS = 128
 RECURRENT_DROPOUT, DENSE_DROPOUT = 0.3, 0.2
 
 # Small enough for a batch's gates to stay in the processor's cache.
-_SCORING_BATCH = 128
+_SCORING_BATCH = 256
 
 # A loss maps outputs and labels to each sample's loss and its derivative by the output.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]

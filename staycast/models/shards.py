@@ -113,9 +113,11 @@ def deal(dataset: Dataset, n_shards: int | None = None) -> Iterator[Shards]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Most values repeat from one row of a window to the next, so light compression pays for itself."""
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     for batch in batches:
         content = pa.BufferOutputStream()
-        with pa.ipc.new_stream(content, batch.schema) as writer:
+        with pa.ipc.new_stream(content, batch.schema, options=options) as writer:
             writer.write_batch(batch)
         yield pa.record_batch({"pack": [content.getvalue().to_pybytes()]})
 

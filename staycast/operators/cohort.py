@@ -21,9 +21,17 @@ def admission_ids(rows: DataFrame) -> DataFrame:
     return rows.select("hadm_id").where(F.col("hadm_id").isNotNull()).distinct()
 
 
-def with_bedside_data(admissions: DataFrame, chartevents: DataFrame) -> DataFrame:
-    """The rows whose ``hadm_id`` occurs in any bedside reading, numeric or not."""
-    return admissions.join(admission_ids(chartevents), "hadm_id", "semi")
+def with_bedside_data(per_admission: DataFrame, chartevents: DataFrame) -> DataFrame:
+    """Of a table grouped by ``hadm_id``, the rows whose id occurs in any bedside reading, numeric or not.
+
+    Both sides are already partitioned by that id, so merging them in place beats any broadcast.
+    """
+    return per_admission.join(admission_ids(chartevents).hint("merge"), "hadm_id", "semi")
+
+
+def cohort_admissions(admissions: DataFrame, chartevents: DataFrame, max_rows: int) -> DataFrame:
+    """All records, repeats included, of the admissions that have bedside data."""
+    return lookup(admissions, with_bedside_data(admission_ids(admissions), chartevents), ["hadm_id"], "semi", max_rows)
 
 
 @dataclass(frozen=True)

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.errors import EmptyDatasetError
+from staycast.functions.metrics import deviation
+from staycast.io.scratch import materialize, write_table
+from staycast.io.versions import Versions
 from staycast.operators.cohort import Cohort
-from staycast.operators.fill import Carry, Fill
-from staycast.operators.scaling import FeatureRanges, LabelScale, collect_items, item_ranges, label_statistics
+from staycast.operators.fill import Carry
+from staycast.operators.scaling import FeatureRanges, LabelScale, collect_items, item_ranges
 from staycast.operators.splits import TRAIN, hold_out, newest_patients_split
 from staycast.operators.timeline import Timeline
 from staycast.operators.windows import has_label, sample_labels, sliding_windows
 from staycast.schema import SAMPLE_KEY, SEED, STAY, TEST_SHARE, WINDOW_LENGTH
-from staycast.io.scratch import materialize, write_table
-from staycast.io.versions import Versions
+from staycast.session import run_together
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,8 @@ class Dataset:
 
     def standardised_on(self, condition: Column) -> "Dataset":
         """Standardise all labels anew, by the statistics of only those that meet the condition."""
-        restricted = _standardised(self.samples, self.labels.where(condition), self.window_length, self.ranges)
-        return replace(self, samples=restricted.samples, label_scale=restricted.label_scale)
+        _, scale = _fit_labels(self.labels, condition)
+        return replace(self, label_scale=scale).with_columns(y_norm=scale.standardise(F.col("y_hours")))
 
     def publish(self, out_dir: str | None) -> DataFrame:
         """Store ``samples``, ``features`` and ``label_scale`` together and return a scan of the samples."""
@@ -65,73 +67,67 @@ def summarise_items(timeline: Timeline) -> tuple[FeatureRanges, dict[int, float]
     return FeatureRanges.of_rows(rows), {row.itemid: row.first_value for row in rows}
 
 
-def whole_table_windows(
-    timeline: Timeline, ranges: FeatureRanges, first_values: dict[int, float], window_length: int
-) -> DataFrame:
-    """Scaled windows, filled forward and then backward across stays. An item never measured is 0."""
-    defaults = {
-        item: ranges.scale_value(item, first_values[item]) if item in first_values else 0.0 for item in ranges.items
-    }
-    fill = Fill(ranges.items, Carry.ACROSS_STAYS, defaults)
-    return sliding_windows(ranges.scale_timeline(timeline), fill, window_length)
-
-
 def standard_dataset(first_readings: DataFrame, window_length: int = WINDOW_LENGTH) -> Dataset:
-    """Fill across the whole table, and fit ranges and label statistics on all of it."""
-    timeline = _nonempty_timeline(first_readings)
-    ranges, first_values = summarise_items(timeline)
-    windows = whole_table_windows(timeline, ranges, first_values, window_length)
-    return _standardised(windows, sample_labels(timeline, window_length), window_length, ranges)
+    """Fill forward and backward across the whole table, and fit ranges and label statistics on all of it."""
+    timeline = Timeline.of_readings(first_readings)
+    _require_rows(timeline, "no numeric reading belongs to an admission with a flag and bedside data")
+    return _dataset(timeline, Carry.ACROSS_STAYS, window_length, fit_on=F.lit(True))
 
 
 def per_stay_dataset(cohort: Cohort, readings: DataFrame, window_length: int = WINDOW_LENGTH) -> Dataset:
     """Fill forward and backward within each stay, and keep only the stays that this leaves without gaps."""
     complete = cohort.narrowed_to(complete_stays(cohort.readings(readings)))
     timeline = Timeline.of_readings(complete.first_readings(readings))
-    if timeline.n_rows == 0:
-        raise EmptyDatasetError("No complete row is left: no stay has a numeric reading of every feature")
-    ranges = FeatureRanges.of_table(item_ranges(timeline.values()))
-    fill = Fill(ranges.items, Carry.BOTH_WAYS_IN_STAY)
-    windows = sliding_windows(ranges.scale_timeline(timeline), fill, window_length)
-    return _standardised(windows, sample_labels(timeline, window_length), window_length, ranges)
-
-
-def complete_stays(readings: DataFrame) -> DataFrame:
-    """The stays that have every item found in the readings. In any other stay all rows keep a gap."""
-    stay_items = materialize(readings.select(*STAY, "itemid").distinct(), "stay-items")
-    n_items = stay_items.select("itemid").distinct().count()
-    return stay_items.groupBy(*STAY).count().where(F.col("count") == n_items).select(*STAY)
+    _require_rows(timeline, "no stay has a numeric reading of every feature")
+    return _dataset(timeline, Carry.BOTH_WAYS_IN_STAY, window_length, fit_on=F.lit(True))
 
 
 def split_first_dataset(
     cohort: Cohort, readings: DataFrame, window_length: int = WINDOW_LENGTH, test_share: float = TEST_SHARE
 ) -> Dataset:
-    """Hold out the newest patients, then fit everything on the others; ``labels`` is the train side.
+    """Hold out the newest patients, then fit everything on the others.
 
     Values are carried forward within a stay only and remaining gaps become 0, so nothing measured on
     a test patient reaches a train sample.
     """
     sides = newest_patients_split(cohort.readings(readings), test_share)
-    timeline = _nonempty_timeline(cohort.described_by(sides, "subject_id").first_readings(readings))
-    is_train = F.col("split") == TRAIN
-    ranges = FeatureRanges.of_table(item_ranges(timeline.values().where(is_train)))
-    fill = Fill(ranges.items, Carry.FORWARD_IN_STAY, dict.fromkeys(ranges.items, 0.0))
-    windows = sliding_windows(ranges.scale_timeline(timeline), fill, window_length)
-    return _standardised(windows, sample_labels(timeline, window_length).where(is_train), window_length, ranges)
+    timeline = Timeline.of_readings(cohort.described_by(sides, "subject_id").first_readings(readings))
+    _require_rows(timeline, "no numeric reading belongs to an admission with a flag and bedside data")
+    return _dataset(timeline, Carry.FORWARD_IN_STAY, window_length, fit_on=F.col("split") == TRAIN)
 
 
-def _nonempty_timeline(first_readings: DataFrame) -> Timeline:
-    timeline = Timeline.of_readings(first_readings)
+def complete_stays(readings: DataFrame) -> DataFrame:
+    """The stays that have every item found in the readings. In any other stay all rows keep a gap."""
+    stay_items = materialize(readings.select(*STAY, "itemid").distinct(), "stay-items")
+    n_items = stay_items.select("itemid").distinct().count()
+    return stay_items.groupBy(*STAY).count().where(F.col("count") == n_items).select(*STAY)
+
+
+def _require_rows(timeline: Timeline, cause: str) -> None:
     if timeline.n_rows == 0:
-        raise EmptyDatasetError("No row is left after cleaning: no numeric reading matches an admission with a flag")
-    return timeline
-
-
-def _standardised(windows: DataFrame, labels: DataFrame, window_length: int, ranges: FeatureRanges) -> Dataset:
-    """Add ``y_norm`` to the labelled windows, by the statistics of ``labels``."""
-    statistics = label_statistics(labels).first()
-    if statistics.n_samples == 0:
-        raise EmptyDatasetError(f"No sample to train on: no stay with an end has more than {window_length} rows")
-    scale = LabelScale(statistics.y_mean, statistics.y_std)
-    samples = windows.where(has_label()).withColumn("y_norm", scale.standardise(F.col("y_hours")))
-    return Dataset(samples, labels, statistics.n_samples, window_length, ranges, scale)
+        raise EmptyDatasetError(f"No complete row is left after cleaning: {cause}")
+
+
+def _dataset(timeline: Timeline, carry: Carry, window_length: int, fit_on: Column) -> Dataset:
+    """Cut scaled windows, with ranges and label statistics from the rows that meet ``fit_on``."""
+    labels = sample_labels(timeline, window_length)
+
+    def scaled_windows() -> tuple[FeatureRanges, DataFrame]:
+        ranges, first_values = summarise_items(replace(timeline, rows=timeline.rows.where(fit_on)))
+        fill = ranges.scaled_fill(carry, first_values if carry is Carry.ACROSS_STAYS else None)
+        return ranges, sliding_windows(timeline, fill, window_length).where(has_label())
+
+    (ranges, windows), (n_samples, scale) = run_together(
+        labels.sparkSession, scaled_windows, lambda: _fit_labels(labels, fit_on)
+    )
+    samples = windows.withColumn("y_norm", scale.standardise(F.col("y_hours")))
+    return Dataset(samples, labels, n_samples, window_length, ranges, scale)
+
+
+def _fit_labels(labels: DataFrame, fit_on: Column) -> tuple[int, LabelScale]:
+    """The number of all labels, and the scale of those that meet ``fit_on``."""
+    hours = F.when(fit_on, F.col("y_hours"))
+    n_samples, y_mean, y_std = labels.agg(F.count("*"), F.avg(hours), deviation(hours)).first()
+    if y_mean is None:
+        raise EmptyDatasetError("No sample to train on: no stay with a known end has more rows than a window")
+    return n_samples, LabelScale(y_mean, y_std)

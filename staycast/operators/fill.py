@@ -21,11 +21,16 @@ class Carry(Enum):
 
 @dataclass(frozen=True)
 class Fill:
-    """The ``items`` of a feature vector, how values ``carry``, and ``defaults`` for what they do not reach."""
+    """How feature vectors are made from measured values.
+
+    A vector has an element for each of the ``items``. Values ``carry`` into gaps, and ``defaults`` close
+    those that they do not reach. Items in ``scales`` are then shifted and divided by its two numbers.
+    """
 
     items: Sequence[int]
     carry: Carry
     defaults: Mapping[int, float] = field(default_factory=dict)
+    scales: Mapping[int, tuple[float, float]] = field(default_factory=dict)
 
 
 def _vector(elements: Sequence[str]) -> Column:
@@ -66,12 +71,17 @@ def filled_blocks(timeline: Timeline, fill: Fill, lookback: int = 0) -> DataFram
 
 
 def carried_vector(fill: Fill, partition: Sequence[str], order: Sequence[str]) -> Column:
-    """Each item's latest ``measured`` value up to this row of its window partition, else its default."""
+    """Each item's latest ``measured`` value up to this row of its window partition, or its default, scaled."""
     window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
 
     def element(item: int) -> str:
-        latest = f"last(measured[{item:d}L], true) OVER ({window})"
-        return f"coalesce({latest}, double('{fill.defaults[item]}'))" if item in fill.defaults else latest
+        value = f"last(measured[{item:d}L], true) OVER ({window})"
+        if item in fill.defaults:
+            value = f"coalesce({value}, double('{fill.defaults[item]}'))"
+        if item in fill.scales:
+            low, span = fill.scales[item]
+            value = f"({value} - double('{low}')) / double('{span}')"
+        return value
 
     return _vector([element(item) for item in fill.items])
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.operators.fill import Carry, Fill, carried_vector
+from staycast.operators.fill import Carry, carried_vector
 from staycast.operators.ordering import top_per_group
 from staycast.operators.scaling import FeatureRanges
 from staycast.operators.timeline import gather_instants
@@ -25,9 +25,8 @@ def latest_windows(recent: DataFrame, ranges: FeatureRanges, length: int) -> Dat
     Rows are scaled and filled forward within the stay; remaining gaps are 0. A stay can be the window
     partition here, since :func:`recent_readings` leaves it at most ``length`` rows per feature.
     """
-    scaled = recent.withColumn("value_num", ranges.scale(F.col("itemid"), F.col("value_num")))
-    fill = Fill(ranges.items, Carry.FORWARD_IN_STAY, dict.fromkeys(ranges.items, 0.0))
-    rows = gather_instants(scaled.repartition(*STAY)).withColumn("features", carried_vector(fill, STAY, ["charttime"]))
+    features = carried_vector(ranges.scaled_fill(Carry.FORWARD_IN_STAY), STAY, ["charttime"])
+    rows = gather_instants(recent.repartition(*STAY)).withColumn("features", features)
     in_time = Window.partitionBy(*STAY).orderBy("charttime")
     last_rows = rows.withColumn("later", F.lead("charttime", length).over(in_time)).where(F.col("later").isNull())
     windows = last_rows.groupBy(*STAY).agg(

@@ -1,15 +1,14 @@
 """The state fitted on training data: item order, feature ranges and label statistics."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.constants import constant_map
 from staycast.functions.metrics import deviation
-from staycast.operators.timeline import Timeline
 from staycast.io.small_tables import collect_at_most, write_small_table
+from staycast.operators.fill import Carry, Fill
 
 # Feature vectors are dense and every task holds the item list, so their width has a limit.
 MAX_FEATURES = 20_000
@@ -47,23 +46,14 @@ class FeatureRanges:
         """The items in feature order."""
         return list(self.bounds)
 
-    def _span(self, item: int) -> float:
-        low, high = self.bounds[item]
-        return (high - low) or 1.0
+    def scaled_fill(self, carry: Carry, defaults: Mapping[int, float] | None = None) -> Fill:
+        """A fill that maps each range to [0, 1] without clipping; a range of zero divides by 1.
 
-    def scale_value(self, item: int, value: float) -> float:
-        """Scale one value, unclipped. A range of zero divides by 1."""
-        return (value - self.bounds[item][0]) / self._span(item)
-
-    def scale(self, item: Column, value: Column) -> Column:
-        """Scale a column of values as :meth:`scale_value` does; null for an unknown item."""
-        lows = constant_map({known: low for known, (low, _) in self.bounds.items()}, "bigint", "double")
-        spans = constant_map({known: self._span(known) for known in self.bounds}, "bigint", "double")
-        return (value - lows[item]) / spans[item]
-
-    def scale_timeline(self, timeline: Timeline) -> Timeline:
-        """Scale the measured values, which are far fewer than the filled ones."""
-        return replace(timeline, rows=timeline.rows.withColumn("measured", F.transform_values("measured", self.scale)))
+        A gap without a default becomes 0.
+        """
+        lows = {item: low for item, (low, _) in self.bounds.items()}
+        scales = {item: (low, (high - low) or 1.0) for item, (low, high) in self.bounds.items()}
+        return Fill(self.items, carry, {**lows, **(defaults or {})}, scales)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the ranges as a Parquet table that :meth:`of_table` reads back."""

@@ -41,8 +41,8 @@ cells AS (SELECT *, {FILL_ACROSS_STAYS} AS filled, {SCALED} AS feature FROM ({GR
 
 BUILD_DATASET_FROM_FILES = f"""
 WITH delivered AS (SELECT *, row_number() OVER (ORDER BY folder, record_no) AS row_id FROM ({INGEST_EXTRACTS})),
-chartevents AS (SELECT * FROM delivered WHERE file_name = 'CHARTEVENTS.csv'),
-labevents AS (SELECT * FROM delivered WHERE file_name = 'LABEVENTS.csv'),
+chartevents AS (SELECT * EXCLUDE (hospital_expire_flag) FROM delivered WHERE file_name = 'CHARTEVENTS.csv'),
+labevents AS (SELECT * EXCLUDE (hospital_expire_flag) FROM delivered WHERE file_name = 'LABEVENTS.csv'),
 admissions AS (SELECT * EXCLUDE (charttime, itemid, value) FROM delivered WHERE file_name = 'ADMISSIONS.csv')
 SELECT * FROM ({BUILD_DATASET})
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staycast.functions.numbers import is_number
 from staycast.io.scratch import materialize
 from staycast.io.versions import publish
-from staycast.operators.cohort import admission_ids
+from staycast.operators.cohort import admission_ids, with_bedside_data
 from staycast.operators.joins import lookup
 from staycast.operators.readings import first_per_key, is_chart, usable_readings
 from staycast.operators.timeline import Timeline
@@ -31,8 +31,7 @@ def stage_counts(spark: SparkSession, data_dir: str, window_length: int = WINDOW
             numeric_readings=F.count_if(is_number(F.col("value"))),
         ),
         _as_stages(
-            admission_ids(hospital.admissions).join(admission_ids(hospital.chartevents), "hadm_id", "semi"),
-            cohort_admissions=F.count("*"),
+            with_bedside_data(admission_ids(hospital.admissions), hospital.chartevents), cohort_admissions=F.count("*")
         ),
         _as_stages(matched, features=F.count_distinct("itemid")),
         _as_stages(stays, first_readings=F.sum("n_items"), series_rows=F.sum("n_rows"), samples=F.sum(n_samples)),

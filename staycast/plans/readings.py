@@ -8,7 +8,7 @@ from staycast.functions.times import hours_between
 from staycast.io.scratch import materialize
 from staycast.io.small_tables import small_frame
 from staycast.io.versions import publish
-from staycast.operators.cohort import first_admissions, with_bedside_data
+from staycast.operators.cohort import cohort_admissions, first_admissions
 from staycast.operators.joins import lookup
 from staycast.operators.readings import numeric_readings
 from staycast.operators.scaling import collect_items, item_ranges
@@ -25,7 +25,7 @@ def clean_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the admissions that have bedside data, each with its patient's records, if there are any."""
     hospital = open_hospital(spark, data_dir)
-    admissions = with_bedside_data(hospital.admissions, hospital.chartevents)
+    admissions = cohort_admissions(hospital.admissions, hospital.chartevents, hospital.admissions.count())
     patients = hospital.patients.withColumnRenamed("row_id", "patient_row_id")
     cohort = lookup(admissions.withColumnRenamed("row_id", "admission_row_id"), patients, ["subject_id"], "left")
     return cohort.select("admission_row_id", "patient_row_id", *STAY, "admittime", "dischtime", FLAG, "gender", "dob")
@@ -35,8 +35,9 @@ def cohort_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the cohort's numeric bedside and lab readings, once per matching admission record."""
     hospital = open_hospital(spark, data_dir)
     admissions = hospital.admissions.select(F.col("row_id").alias("admission_row_id"), *STAY, FLAG)
-    cohort = with_bedside_data(admissions, hospital.chartevents)
-    matched = lookup(numeric_readings(hospital.readings), cohort, STAY, max_rows=admissions.count())
+    max_rows = admissions.count()
+    cohort = cohort_admissions(admissions, hospital.chartevents, max_rows)
+    matched = lookup(numeric_readings(hospital.readings), cohort, STAY, max_rows=max_rows)
     return matched.select("feed", "row_id", "admission_row_id", *STAY, "charttime", FLAG, "itemid", "value_num")
 
 

@@ -6,10 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These only make jobs faster or leaner. No result depends on them, so any session will do.
+TUNING = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return the active session or a new one. No job depends on settings made here."""
-    builder = SparkSession.builder.appName("staycast").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    """Return the active session, or start one with :data:`TUNING` and the given settings."""
+    builder = SparkSession.builder.appName("staycast").config(map=TUNING | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

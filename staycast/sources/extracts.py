@@ -65,14 +65,14 @@ def read_lines(
 
 
 def locate_files(rows: DataFrame, data_dir: str) -> DataFrame:
-    """Add ``folder`` and ``file_name`` to rows with the ``path`` URI of a source's file; drop the others."""
+    """Add ``folder`` and ``file_name`` to rows with a ``path`` URI. The name is empty for a stray file."""
     root = re.escape(files.absolute_path(rows.sparkSession, data_dir).rstrip("/"))
     names = "|".join(map(re.escape, SOURCE_FILES.values()))
     layout = rf"\A[^/]*(?://[^/]*)?{root}/(?:(folder=)?(.*)/)?(?:file_name=)?({names})(?:/part-[^/]*)?\z"
     path = _unescape(F.col("path"))
     prefix, folder, file_name = (F.regexp_extract(path, layout, group) for group in (1, 2, 3))
     located = {"folder": F.when(prefix == "", folder).otherwise(_unescape(folder)), "file_name": file_name}
-    return rows.withColumns(located).where(F.col("file_name") != "")
+    return rows.withColumns(located)
 
 
 def _unescape(text: Column) -> Column:
@@ -115,7 +115,7 @@ def ingest_lines(lines: DataFrame, data_dir: str, path: str) -> None:
     and a table with one row per split supplies the header and the count of earlier records.
     """
     numbered = materialize(lines.withColumn("serial", F.monotonically_increasing_id()), "lines")
-    splits = materialize(_describe_splits(numbered, data_dir), "splits")
+    splits = materialize(_describe_splits(numbered, data_dir), "splits").where(F.col("file_name") != "")
     layouts = splits.where("accepted").drop("matched_columns", "missing_columns", "accepted", "has_header")
     records = _typed_records(lookup(numbered, layouts, ["path", "split_start"]))
     refused = splits.where(F.col("has_header") & ~F.col("accepted")).select(*_REFUSAL)
@@ -159,12 +159,14 @@ def _typed_records(lines: DataFrame) -> DataFrame:
             "fields": split_fields(F.col("line_text")),
         }
     ).where(F.col("record_no") > 0)
-    records = records.withColumns({f"{name}_text": field_text(F.get("fields", f"{name}_at")) for name in FIELDS})
-    records = records.withColumns({name: typed(F.col(f"{name}_text"), kind) for name, kind in FIELDS.items()})
+    # A column for each text would grow this stage's generated method past what the JVM will compile.
+    texts = F.transform(F.array([f"{name}_at" for name in FIELDS]), lambda place: field_text(F.get("fields", place)))
+    text = {name: F.get("texts", number) for number, name in enumerate(FIELDS)}
+    records = records.withColumn("texts", texts).withColumns({name: typed(text[name], FIELDS[name]) for name in FIELDS})
 
     def first_unreadable(*kinds: str) -> Column:
         names = [name for name, kind in FIELDS.items() if kind in kinds]
-        return F.coalesce(*(F.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), name) for name in names))
+        return F.coalesce(*(F.when(text[name].isNotNull() & F.isnull(name), name) for name in names))
 
     surplus = F.size("fields") > F.col("n_fields")
     bad_number, bad_time = first_unreadable("bigint", "int"), first_unreadable("timestamp_ntz")
