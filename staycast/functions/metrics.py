@@ -49,6 +49,6 @@ def error_figures(error: Column) -> list[Column]:
 
 
 def quantile_columns(value: Column, percents: Sequence[int]) -> list[Column]:
-    """The aggregates ``p01``, ``p50`` and so on, from one sketch whose rank error is 1 in 10,000."""
-    sketch = F.percentile_approx(value, [percent / 100 for percent in percents], 10_000)
+    """The aggregates ``p01``, ``p50`` and so on, from one sketch whose rank error is 1 in 4,000."""
+    sketch = F.percentile_approx(value, [percent / 100 for percent in percents], 4_000)
     return [sketch[place].alias(f"p{percent:02d}") for place, percent in enumerate(percents)]

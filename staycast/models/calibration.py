@@ -71,8 +71,9 @@ def _next_lines(current: Row) -> list[list[float]]:
     """The lines to try after this one; none once neither step promises a gain."""
     line, gradient = np.array([current.intercept, current.slope]), np.array(current.gradient)
     newton, reweighted = _solve(current.curvature, gradient), _solve(current.reweighted_curvature, gradient)
-    if max(gradient @ newton, gradient @ reweighted) <= _TOLERANCE * current.loss:
-        return []
+    with np.errstate(over="ignore"):
+        if max(gradient @ newton, gradient @ reweighted) <= _TOLERANCE * current.loss:
+            return []
     steps = [reach * newton for reach in _NEWTON_REACHES] + [reach * reweighted for reach in _REWEIGHTED_REACHES]
     return [(line - step).tolist() for step in steps if np.isfinite(step).all()]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staycast.errors import CheckpointError, SizeLimitError
 from staycast.functions.constants import constant_array
 from staycast.io.small_tables import write_small_table
-from staycast.models.network import LSTM_UNITS, Network, checked_tensor
+from staycast.models.network import LSTM_UNITS, MAX_WEIGHTS, Network, checked_tensor
 from staycast.operators.datasets import Dataset
 from staycast.operators.scaling import FeatureRanges, LabelScale
 from staycast.schema import TABLES, WINDOW_LENGTH, ddl
@@ -24,8 +24,8 @@ from staycast.session import run_together
 from staycast.sources.tables import read_table
 
 TENSOR_SCHEMA = ddl(TABLES["checkpoint_tensors"])
-# Weights are sent to every executor, so a checkpoint is measured before it is loaded.
-MAX_WEIGHTS = 1 << 25
+# The last bits of a matrix product depend on a row's place in its batch. Equal windows must not differ by them.
+_OUTPUT_DECIMALS = 12
 
 
 def tensor_rows(tensors: Mapping[str, np.ndarray]) -> list[tuple]:
@@ -126,7 +126,7 @@ class Model:
         @F.arrow_udf("double")
         def apply_network(windows: pa.Array) -> pa.Array:
             values = windows.flatten().flatten().to_numpy().reshape(len(windows), -1, n_features)
-            return pa.array(network.predict(weights.astype(np.float64), values))
+            return pa.array(network.predict(weights.astype(np.float64), values).round(_OUTPUT_DECIMALS))
 
         return apply_network(x)
 

@@ -6,13 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from staycast.errors import CheckpointError
+from staycast.errors import CheckpointError, SizeLimitError
 from staycast.models.layers import Dense, Normalise, Recurrent, Standardise, TrainingStep
 
 RECURRENT, DENSE = "recurrent", "dense"
 LSTM_UNITS = 128
 RECURRENT_DROPOUT, DENSE_DROPOUT = 0.3, 0.2
 
+# Weights are sent to every executor, so their number has a limit.
+MAX_WEIGHTS = 1 << 23
+
 # Small enough for a batch's gates to stay in the processor's cache.
 _SCORING_BATCH = 256
 
@@ -45,6 +48,10 @@ class Network:
     window_length: int
     layers: tuple
 
+    def __post_init__(self):
+        if sum(map(math.prod, self.shapes.values())) > MAX_WEIGHTS:
+            raise SizeLimitError(f"The network would have more than {MAX_WEIGHTS} weights")
+
     @classmethod
     def named(cls, architecture: str, window_length: int, n_features: int, lstm_units: int = LSTM_UNITS) -> "Network":
         """The 'recurrent' or the 'dense' network."""

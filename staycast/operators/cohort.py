@@ -21,6 +21,11 @@ def admission_ids(rows: DataFrame) -> DataFrame:
     return rows.select("hadm_id").where(F.col("hadm_id").isNotNull()).distinct()
 
 
+def flagged_stays(admissions: DataFrame) -> DataFrame:
+    """Each stay with both ids, once for every outcome flag that its records give it."""
+    return admissions.select(*STAY, FLAG).dropna().distinct()
+
+
 def with_bedside_data(per_admission: DataFrame, chartevents: DataFrame) -> DataFrame:
     """Of a table grouped by ``hadm_id``, the rows whose id occurs in any bedside reading, numeric or not.
 
@@ -49,9 +54,8 @@ class Cohort:
     def of(cls, admissions: DataFrame, chartevents: DataFrame) -> "Cohort":
         """The admissions that have both ids, an outcome flag and bedside data."""
         max_rows = admissions.count()
-        flagged = admissions.select(*STAY, FLAG).dropna().distinct()
         ends = with_bedside_data(first_admissions(admissions, "dischtime"), chartevents)
-        return cls(lookup(flagged, ends, ["hadm_id"], max_rows=max_rows), max_rows)
+        return cls(lookup(flagged_stays(admissions), ends, ["hadm_id"], max_rows=max_rows), max_rows)
 
     def described_by(self, attributes: DataFrame, key: str) -> "Cohort":
         """Add columns from a table with at most one row per admitted ``subject_id`` or ``hadm_id``."""

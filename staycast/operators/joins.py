@@ -10,7 +10,8 @@ from staycast.io.small_tables import small_frame
 
 BROADCAST_LIMIT_SETTING = "spark.staycast.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
-_MAX_SALTED_KEYS = 100_000
+_PIECES_PER_PARTITION = 16
+_MAX_PIECES = 200_000
 
 
 def lookup(
@@ -56,9 +57,10 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
 
 
 def _salt_counts(keys: DataFrame) -> DataFrame:
-    """How many salts each of the n busiest keys gets; any other key holds under 1/n of the rows."""
+    """Enough salts per key that none has over 1/n of the rows. Fewer than n keys can need any."""
     spark = keys.sparkSession
-    n = min(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTED_KEYS)
-    busiest = keys.groupBy("_key").count().orderBy(F.desc("count")).take(n)
-    ordinary = busiest[-1]["count"] if len(busiest) == n else 1
-    return small_frame(spark, [(key, min(count // ordinary, n)) for key, count in busiest], "_key bigint, _salts int")
+    n = min(_PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
+    counts = keys.groupBy("_key").count()
+    n_salts = F.ceil(n * (F.col("count") / counts.agg(F.sum("count")).scalar()))
+    busy = counts.select("_key", n_salts.alias("_salts")).where(F.col("_salts") > 1)
+    return small_frame(spark, busy.collect(), "_key bigint, _salts int")

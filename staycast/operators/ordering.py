@@ -13,7 +13,7 @@ from staycast.operators.joins import lookup
 # monotonically_increasing_id keeps the partition above this many bits and the row's place below.
 _PLACE_BITS = 33
 _HISTOGRAM_BITS = 10
-_TOP_K_ROWS = 10_000
+SORTABLE_ROWS = 20_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -45,39 +45,38 @@ def mark_middle(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return lookup(numbered, middles, ["group_key"], "left").select(*rows.columns, is_middle.alias("is_middle"))
 
 
-def nth_smallest(rows: DataFrame, order: Sequence[Column], n: int) -> tuple[int, ...]:
-    """The values of the non-null BIGINT expressions ``order`` in the n-th row, counted from 1.
+def nth_smallest(rows: DataFrame, n_rows: int, order: Sequence[Column], n: int) -> tuple[int, ...]:
+    """The values of the non-null BIGINT expressions ``order`` in the n-th of ``n_rows`` rows, counted from 1.
 
-    Nothing is sorted but a small top-k. Until that reaches the wanted row, each pass counts rows in
-    about a thousand value ranges and continues with the one range that holds it.
+    Each pass counts the rows in about a thousand ranges of values and goes on with the one range that
+    holds the wanted row, until few enough are left to sort.
     """
     keys = rows.select(*(value.alias(f"key_{place}") for place, value in enumerate(order)))
     for name in keys.columns:
-        if n <= _TOP_K_ROWS:
-            break
-        low, high = keys.agg(F.min(name), F.max(name)).first()
-        while low < high and n > _TOP_K_ROWS:
+        low, high = -(1 << 63), (1 << 63) - 1
+        while low < high and n_rows > SORTABLE_ROWS:
             value_range = F.shiftright(name, max((high - low).bit_length() - _HISTOGRAM_BITS, 0))
             histogram = keys.groupBy(value_range).agg(F.min(name), F.max(name), F.count("*")).collect()
-            low, high, n = _range_holding(histogram, n)
+            low, high, n_rows, n = _range_holding(histogram, n)
             keys = keys.where(F.col(name).between(low, high))
     return tuple(keys.orderBy(*keys.columns).offset(n - 1).first())
 
 
-def _range_holding(histogram: list, n: int) -> tuple[int, int, int]:
-    """The bounds of the range with the n-th row, and that row's place within the range."""
+def _range_holding(histogram: list, n: int) -> tuple[int, int, int, int]:
+    """The bounds and size of the range with the n-th row, and that row's place within the range."""
     for _, low, high, count in sorted(histogram):
         if n <= count:
-            return low, high, n
+            return low, high, count, n
         n -= count
     raise IndexError("The table has fewer rows than the place asked for")
 
 
-def among_first(rows: DataFrame, order: Sequence[Column], n: int) -> Column:
-    """A predicate that holds for exactly the first ``n`` of ``rows``, which must differ in ``order``."""
-    if n == 0:
-        return F.lit(False)
-    last = [F.lit(value).cast("bigint") for value in nth_smallest(rows, order, n)]
+def among_first(rows: DataFrame, n_rows: int, order: Sequence[Column], n: int) -> Column:
+    """A predicate that holds for exactly the first ``n`` of ``n_rows`` rows, which must differ in ``order``."""
+    if not 0 < n < n_rows:
+        return F.lit(n > 0)
+    last = [F.lit(value).cast("bigint") for value in nth_smallest(rows, n_rows, order, n)]
+    # The first comparison is implied by the second, but only it can be pushed down to a scan.
     return (order[0] <= last[0]) & (F.array(*order) <= F.array(*last))
 
 

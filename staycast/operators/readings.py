@@ -10,6 +10,12 @@ from staycast.schema import READING_KEY
 
 CHART, LAB = "chart", "lab"
 
+# The layout in which usable readings are stored.
+USABLE_READING = (
+    "subject_id bigint, hadm_id bigint, charttime timestamp_ntz, itemid bigint, "
+    "value_num double, feed string, row_id bigint"
+)
+
 
 def is_chart() -> Column:
     """Whether a reading was entered at the bedside."""

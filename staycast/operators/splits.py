@@ -35,7 +35,7 @@ def hold_out(
     members: DataFrame, keys: Sequence[str], n_members: int, share: float = TEST_SHARE, seed: int = SEED
 ) -> Column:
     """A predicate on ``keys`` that holds for exactly that share of the distinct ``members``."""
-    return among_first(members, random_order(keys, seed), held_out_count(n_members, share))
+    return among_first(members, n_members, random_order(keys, seed), held_out_count(n_members, share))
 
 
 def split_name(is_test: Column) -> Column:
@@ -47,7 +47,8 @@ def deal_folds(members: DataFrame, keys: Sequence[str], n_members: int, n_folds:
     """A fold number from 0 for ``keys``, such that the folds' sizes differ by at most one member."""
     order = random_order(keys, seed)
     ends = [math.ceil(Fraction(fold * n_members, n_folds)) for fold in range(1, n_folds)]
-    within = run_together(members.sparkSession, *(partial(among_first, members, order, end) for end in ends))
+    searches = [partial(among_first, members, n_members, order, end) for end in ends]
+    within = run_together(members.sparkSession, *searches)
     return sum(((~inside).cast("int") for inside in within), F.lit(0))
 
 

@@ -4,25 +4,26 @@ A delivery that was cut off is completed by applying it again, and one that was
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.operators.cohort import Cohort, admission_ids
+from staycast.operators.cohort import Cohort, admission_ids, flagged_stays
 from staycast.operators.fill import Carry, Fill
 from staycast.operators.joins import lookup
 from staycast.operators.keyed_table import KeyedTable
-from staycast.operators.readings import first_per_key, is_chart, of_items, usable_readings
+from staycast.operators.readings import USABLE_READING, first_per_key, is_chart, of_items, usable_readings
 from staycast.operators.timeline import Timeline
 from staycast.operators.windows import has_label, sliding_windows
-from staycast.schema import FLAG, SERIES_KEY, STAY, WINDOW_LENGTH
+from staycast.schema import FLAG, READING_KEY, SERIES_KEY, STAY, WINDOW_LENGTH
 from staycast.session import run_together
 
 _CELL_KEY = (*SERIES_KEY, "itemid")
-_READING_COLUMNS = (*_CELL_KEY, "value_num", "feed", "row_id")
-_READING = (
+_CHOICE = ("value_num", "feed", "row_id")
+_STORED_READING = (
     f"subject_id bigint, hadm_id bigint, charttime timestamp_ntz, {FLAG} int, itemid bigint, "
-    "value_num double, feed string, row_id bigint"
+    "value_num double, feed string, row_id bigint, inserted_batch int, updated_batch int"
 )
 _WINDOW = (
     "subject_id bigint, hadm_id bigint, step bigint, charttime timestamp_ntz, "
@@ -35,8 +36,8 @@ class FirstReadingsTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._chosen = KeyedTable(spark, f"{folder}/chosen", f"{_READING}, inserted_batch int, updated_batch int", _CELL_KEY)
-        self._held = KeyedTable(spark, f"{folder}/held", _READING, ["row_id"])
+        self._chosen = KeyedTable(spark, f"{folder}/chosen", _STORED_READING, _CELL_KEY)
+        self._held = KeyedTable(spark, f"{folder}/held", USABLE_READING, ["row_id"])
         self._bedside = KeyedTable(spark, f"{folder}/bedside", "hadm_id bigint", ["hadm_id"], DataFrame.distinct)
 
     def read(self) -> DataFrame:
@@ -48,34 +49,38 @@ class FirstReadingsTable:
         return self._held.read()
 
     def merge(self, batch: int, readings: DataFrame, admissions: DataFrame) -> None:
-        """Merge a delivery of both feeds. A reading replaces a stored one only if it ranks before it."""
-        if self._chosen.has(batch) and self._held.has(batch):
+        """Merge a delivery of both feeds. A reading replaces a stored one only if it ranks before it.
+
+        The chosen readings are written last, so they change only once everything else is safe.
+        """
+        if self._chosen.has(batch):
             return
         self._bedside.write(batch, admission_ids(readings.where(is_chart())))
-        max_rows = admissions.count()
-        bedside = self._bedside.read().withColumn("is_ready", F.lit(True))
-        stays = admissions.select(*STAY, FLAG).dropna().distinct().join(bedside, "hadm_id", "left")
-        delivered = lookup(usable_readings(readings), stays, STAY, max_rows=max_rows)
-        waiting = delivered.where(F.col("is_ready").isNull()).select(*_READING_COLUMNS)
-        released = lookup(self._held.read(before=batch), stays.where("is_ready"), STAY, "semi", max_rows)
-        ready = delivered.where("is_ready").select(*_READING_COLUMNS).unionByName(released)
-        run_together(
-            self.spark,
-            lambda: self._held.write(batch, waiting, cleared=released),
-            lambda: self._chosen.write(batch, self._changes(batch, ready, admission_ids(readings))),
-        )
-
-    def _changes(self, batch: int, ready: DataFrame, touched: DataFrame) -> DataFrame:
-        """The inserts and updates. 'chart' sorts before 'lab', so feed and row id give the rank."""
-        rank = F.struct("feed", "row_id")
-        stored = self._chosen.read(before=batch, matching=touched)
-        rivals = stored.select(*_CELL_KEY, rank.alias("stored_rank"), "inserted_batch")
-        contest = first_per_key(ready, _CELL_KEY).join(rivals, list(_CELL_KEY), "left")
-        return contest.where(F.col("stored_rank").isNull() | (rank < F.col("stored_rank"))).select(
-            *_READING_COLUMNS,
-            F.coalesce("inserted_batch", F.lit(batch)).alias("inserted_batch"),
-            F.lit(batch).alias("updated_batch"),
-        )
+        bedside = self._bedside.read()
+        n_bedside, n_admissions = run_together(self.spark, bedside.count, admissions.count)
+        by_bedside = partial(lookup, table=bedside, keys=["hadm_id"], max_rows=n_bedside)
+
+        usable = usable_readings(readings).select(*READING_KEY, *_CHOICE)
+        labs, held = usable.where(~is_chart()), self._held.read(before=batch)
+        self._held.write(batch, by_bedside(labs, how="anti"), cleared=by_bedside(held, how="semi"))
+
+        ready = usable.where(is_chart()).unionByName(by_bedside(labs.unionByName(held), how="semi"))
+        winners = first_per_key(lookup(ready, flagged_stays(admissions), STAY, max_rows=n_admissions), _CELL_KEY)
+        stored = self._chosen.read(before=batch, matching=admission_ids(readings))
+        self._chosen.write(batch, _inserts_and_updates(winners, stored, batch))
+
+
+def _inserts_and_updates(winners: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
+    """The winners that are new or outrank the stored reading. As text, 'chart' sorts before 'lab'."""
+    rank = F.struct("feed", "row_id")
+    rivals = stored.select(*_CELL_KEY, rank.alias("stored_rank"), "inserted_batch")
+    contest = winners.join(rivals, list(_CELL_KEY), "left")
+    return contest.where(F.col("stored_rank").isNull() | (rank < F.col("stored_rank"))).select(
+        *_CELL_KEY,
+        *_CHOICE,
+        F.coalesce("inserted_batch", F.lit(batch)).alias("inserted_batch"),
+        F.lit(batch).alias("updated_batch"),
+    )
 
 
 class StayWindowsTable:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from staycast.functions.csv_fields import is_blank
 from staycast.io.small_tables import small_frame
 from staycast.io.versions import Versions
-from staycast.operators.ordering import among_first
 from staycast.schema import SOURCE_FILES
 from staycast.session import run_together
 from staycast.sources.cache import LoadedSource, load_sources
 from staycast.sources.extracts import Ingested, check_headers, csv_folder, ingest_lines, read_lines
-from staycast.sources.hospital import Hospital, open_hospital
+from staycast.sources.hospital import Hospital, open_hospital, within_cap
 from staycast.sources.tables import read_table
 
 ROW_CAPS = (1_000, 1_000_000)
@@ -107,7 +106,7 @@ def _cap_source(hospital: Hospital, source: str, row_caps: tuple[int, ...], path
     table = hospital.table(source)
     n_rows, verdicts = table.count(), []
     for cap in row_caps:
-        kept = F.lit(True) if n_rows <= cap else among_first(table, [F.col("row_id")], cap)
+        kept = within_cap(table, n_rows, cap)
         table.where(kept).write.parquet(f"{path}/first_{cap}/{source}.parquet")
         verdicts.append(F.struct(F.lit(cap).cast("bigint").alias("row_cap"), kept.alias("kept")))
     marked = table.select("row_id", "subject_id", F.inline(F.array(verdicts)))

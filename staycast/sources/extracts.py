@@ -30,6 +30,8 @@ RECORD_KEY = {"folder": "string", "file_name": "string", "record_no": "bigint"}
 _FAULT = {"reason": "string", "bad_column": "string", "line_text": "string"}
 _REFUSAL = {"folder": "string", "file_name": "string", "missing_columns": "array<string>"}
 _REJECTED = "rejected"
+# How Spark spells an empty value in a folder name.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def unpack_lines(extract_lines: DataFrame, data_dir: str) -> None:
@@ -71,8 +73,8 @@ def locate_files(rows: DataFrame, data_dir: str) -> DataFrame:
     layout = rf"\A[^/]*(?://[^/]*)?{root}/(?:(folder=)?(.*)/)?(?:file_name=)?({names})(?:/part-[^/]*)?\z"
     path = _unescape(F.col("path"))
     prefix, folder, file_name = (F.regexp_extract(path, layout, group) for group in (1, 2, 3))
-    located = {"folder": F.when(prefix == "", folder).otherwise(_unescape(folder)), "file_name": file_name}
-    return rows.withColumns(located)
+    folder = F.when(prefix == "", folder).when(folder == _EMPTY_PARTITION, "").otherwise(_unescape(folder))
+    return rows.withColumns({"folder": folder, "file_name": file_name})
 
 
 def _unescape(text: Column) -> Column:

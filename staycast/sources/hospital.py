@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.errors import MissingColumnError
@@ -63,14 +63,17 @@ class Hospital:
 
     def capped(self, row_cap: int) -> "Hospital":
         """The same tables cut to their leading rows, for a trial run."""
-        return Hospital(lambda source: leading_rows(self.table(source), row_cap))
 
+        def leading_rows(source: str) -> DataFrame:
+            table = self.table(source)
+            return table.where(within_cap(table, table.count(), row_cap))
 
-def leading_rows(table: DataFrame, row_cap: int) -> DataFrame:
-    """The ``row_cap`` rows that come first in file order, as a filter that reaches the scan."""
-    if table.count() <= row_cap:
-        return table
-    return table.where(among_first(table, [F.col("row_id")], row_cap))
+        return Hospital(leading_rows)
+
+
+def within_cap(table: DataFrame, n_rows: int, row_cap: int) -> Column:
+    """A predicate for the ``row_cap`` rows that come first in file order."""
+    return among_first(table, n_rows, [F.col("row_id")], row_cap)
 
 
 def open_hospital(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> Hospital:

@@ -10,12 +10,11 @@ from staycast.functions.times import hours_between
 from staycast.models.model import Checkpoint, Model
 from staycast.operators.keyed_table import KeyedTable
 from staycast.operators.latest import latest_windows, recent_readings
-from staycast.operators.readings import first_per_key, is_chart, of_items, usable_readings
+from staycast.operators.readings import USABLE_READING, first_per_key, is_chart, of_items, usable_readings
 from staycast.schema import READING_KEY, STAY
 from staycast.streaming.job import StreamJob, replay
 
 _STAY = "subject_id bigint, hadm_id bigint"
-_CHOSEN_READING = f"{_STAY}, charttime timestamp_ntz, itemid bigint, value_num double, feed string, row_id bigint"
 
 
 class FirstReadingsStream(StreamJob):
@@ -27,7 +26,7 @@ class FirstReadingsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str):
         super().__init__(spark, landing_dir, state_dir)
-        schema = f"{_CHOSEN_READING}, n_readings bigint"
+        schema = f"{USABLE_READING}, n_readings bigint"
         self.table = KeyedTable(spark, f"{state_dir}/first_readings", schema, READING_KEY, self._reduce)
 
     def stream(self) -> DataFrame:
@@ -114,7 +113,7 @@ class StayPredictionsStream(StreamJob):
         self.model = model
         schema = f"{_STAY}, window_start timestamp_ntz, window_end timestamp_ntz, predicted_hours double"
         self.forecasts = KeyedTable(spark, f"{state_dir}/forecasts", schema, STAY)
-        self.recent = KeyedTable(spark, f"{state_dir}/recent_readings", _CHOSEN_READING, STAY)
+        self.recent = KeyedTable(spark, f"{state_dir}/recent_readings", USABLE_READING, STAY)
 
     def stream(self) -> DataFrame:
         return usable_readings(of_items(self.landed_readings(), self.model.ranges.items)).drop("storetime")

@@ -157,7 +157,7 @@ def _extract_lines(chance: random.Random, tables: dict[str, list[dict]]) -> list
     files["z", "PATIENTS.csv"] = ["Subject_Id,gender ,dob", "1,F,"]
     files["z", "ADMISSIONS.csv"] = [""]
     files["z", "LABEVENTS.csv"] = ["subject_id,hadm_id,charttime,itemid,value"]
-    files["z", "CHARTEVENTS.csv"] = ["VALUE,subject_id,hadm_id,charttime,itemid,value,value", "1,5,6,2131-03-11,7,2,3"]
+    files["", "CHARTEVENTS.csv"] = ["VALUE,subject_id,hadm_id,charttime,itemid,value,value", "1,5,6,2131-03-11,7,2,3"]
     lines = [(folder, name, text) for (folder, name), texts in files.items() for text in texts]
     rows = [dict(zip(TABLES["extract_lines"], (3 * number - 50, *line), strict=True)) for number, line in enumerate(lines)]
     return chance.sample(rows, len(rows))
