@@ -3,10 +3,3 @@
 Spark holds and deals out the windows. A task only ever sees batches of its own partition, and what
 it sends back has the size of the model, never of the data.
 """
-
-from pyspark import cloudpickle
-
-import staycast
-
-# The code that tasks run travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(staycast)

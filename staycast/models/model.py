@@ -5,12 +5,12 @@ tensor, and ``checkpoint_features``, with each input item's scaling range.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.errors import CheckpointError, SizeLimitError
@@ -119,20 +119,20 @@ class Model:
         """The model in its stored form."""
         return Checkpoint(self.tensors() | {"window/length": np.array([self.window_length])}, self.ranges)
 
-    def output(self, x: Column) -> Column:
-        """The network's output for a column of windows, computed on Arrow batches in double precision."""
-        network, weights, n_features = self.network, self.weights, len(self.ranges.items)
-
-        @F.arrow_udf("double")
-        def apply_network(windows: pa.Array) -> pa.Array:
-            values = windows.flatten().flatten().to_numpy().reshape(len(windows), -1, n_features)
-            return pa.array(network.predict(weights.astype(np.float64), values).round(_OUTPUT_DECIMALS))
+    def score(self, windows: DataFrame) -> DataFrame:
+        """Replace each row's window ``x`` by its ``predicted_hours``, on Arrow batches in double precision."""
+        network, n_features = self.network, len(self.ranges.items)
+        weights = windows.sparkSession.sparkContext.broadcast(self.weights)
 
-        return apply_network(x)
+        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            precise_weights = weights.value.astype(np.float64)
+            for batch in batches:
+                values = batch["x"].flatten().flatten().to_numpy().reshape(batch.num_rows, -1, n_features)
+                output = network.predict(precise_weights, values).round(_OUTPUT_DECIMALS)
+                yield batch.drop_columns("x").append_column("output", pa.array(output))
 
-    def hours(self, x: Column) -> Column:
-        """The predicted hours left for a column of windows."""
-        return self.label_scale.to_hours(self.output(x))
+        outputs = windows.mapInArrow(on_partition, windows.drop("x").withColumn("output", F.lit(0.0)).schema)
+        return outputs.withColumn("predicted_hours", self.label_scale.to_hours(F.col("output"))).drop("output")
 
 
 @dataclass(frozen=True)

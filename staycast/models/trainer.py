@@ -185,7 +185,8 @@ class _Replica:
     def train(self, pack: Pack) -> None:
         """Take one step for each shuffled batch of the pack's training samples."""
         network, size = self.learner.network, self.settings.batch_size
-        chosen, labels = self._random.permutation(np.flatnonzero(pack[self.learner.trains_on])), pack[self.learner.label]
+        labels = pack[self.learner.label]
+        chosen = self._random.permutation(np.flatnonzero(pack[self.learner.trains_on]))
         if len(chosen) and not self.updates:
             network.calibrate(self.state[0], pack.windows[chosen])
         for start in range(0, len(chosen), size):

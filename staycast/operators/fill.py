@@ -1,15 +1,23 @@
 """Turning sparse rows into feature vectors and closing their gaps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.operators.timeline import ORDER_IN_STAY, Timeline, sent_to_blocks
+from staycast.functions.constants import constant_array
+from staycast.operators.timeline import ORDER_IN_STAY, Timeline, sent_to_blocks, stay_in_block
 from staycast.schema import STAY
 
+# With more items than this, a window function for each takes long to plan and outgrows code generation.
+MAX_WINDOW_COLUMNS = 90
+_VALUES_AT_ONCE = 1 << 19
+
 
 class Carry(Enum):
     """How far a measured value reaches."""
@@ -33,14 +41,9 @@ class Fill:
     scales: Mapping[int, tuple[float, float]] = field(default_factory=dict)
 
 
-def _vector(elements: Sequence[str]) -> Column:
-    """Vectors are spelled in SQL, because thousands of Column calls would each cross to the JVM."""
-    return F.expr(f"CAST(array({', '.join(elements)}) AS array<double>)")
-
-
 def feature_vector(items: Sequence[int]) -> Column:
     """A row's ``measured`` map as an array in item order, null where nothing was measured."""
-    return _vector([f"measured[{item:d}L]" for item in items])
+    return F.transform(constant_array(items, "bigint"), lambda item: F.col("measured")[item])
 
 
 def count_gaps(vector: Column) -> Column:
@@ -63,16 +66,21 @@ def filled_blocks(timeline: Timeline, fill: Fill, lookback: int = 0) -> DataFram
         context.append(_first_values(timeline))
     elif lookback:
         context.append(timeline.stay_starts())
-    if fill.carry is Carry.ACROSS_STAYS:
-        features = carried_vector(fill, ["block"], [*STAY, *ORDER_IN_STAY])
-    else:
-        features = carried_vector(fill, ["block", *STAY], ORDER_IN_STAY)
-    return timeline.blocks(context, lookback).withColumn("features", features).drop("measured")
+    blocks = timeline.blocks(context, lookback)
+    if len(fill.items) <= MAX_WINDOW_COLUMNS:
+        return blocks.withColumn("features", _fill_by_windows(fill)).drop("measured")
+    filled = _fill_by_batches(blocks, fill)
+    # Spark forgets the partitioning after Python has seen the rows, and the windows that follow need it.
+    return timeline.by_block(filled) if lookback else filled
 
 
-def carried_vector(fill: Fill, partition: Sequence[str], order: Sequence[str]) -> Column:
-    """Each item's latest ``measured`` value up to this row of its window partition, or its default, scaled."""
-    window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+def _fill_by_windows(fill: Fill) -> Column:
+    """One window function per item, spelled in SQL because each Column call would cross to the JVM."""
+    stay, order = ", ".join(STAY), ", ".join(ORDER_IN_STAY)
+    if fill.carry is Carry.ACROSS_STAYS:
+        window = f"PARTITION BY block ORDER BY {stay}, {order} ROWS UNBOUNDED PRECEDING"
+    else:
+        window = f"PARTITION BY block, {stay} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
 
     def element(item: int) -> str:
         value = f"last(measured[{item:d}L], true) OVER ({window})"
@@ -83,7 +91,46 @@ def carried_vector(fill: Fill, partition: Sequence[str], order: Sequence[str]) -
             value = f"({value} - double('{low}')) / double('{span}')"
         return value
 
-    return _vector([element(item) for item in fill.items])
+    return F.expr(f"CAST(array({', '.join(map(element, fill.items))}) AS array<double>)")
+
+
+def _fill_by_batches(blocks: DataFrame, fill: Fill) -> DataFrame:
+    """The same fill on Arrow batches, as a plan whose size does not depend on the number of items."""
+    items, width = list(fill.items), len(fill.items)
+    defaults = np.array([fill.defaults.get(item, np.nan) for item in items])
+    lows, spans = np.array([fill.scales.get(item, (0.0, 1.0)) for item in items]).T
+    kept, rows_at_once = blocks.drop("measured"), max(_VALUES_AT_ONCE // width, 1)
+    kept_names = kept.columns
+
+    def on_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = np.full(width, np.nan)
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows_at_once):
+                rows = batch.slice(start, rows_at_once)
+                filled = _carry_down(rows, items, carried)
+                carried = filled[-1]
+                values = (np.where(np.isnan(filled), defaults, filled) - lows) / spans
+                offsets = np.arange(0, values.size + 1, width)
+                vectors = pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=True))
+                yield rows.select(kept_names).append_column("features", vectors)
+
+    restarts = F.lit(False) if fill.carry is Carry.ACROSS_STAYS else F.row_number().over(stay_in_block()) == 1
+    sparse = {"items": F.map_keys("measured"), "values": F.map_values("measured"), "restarts": restarts}
+    schema = kept.withColumn("features", F.lit(None).cast("array<double>")).schema
+    return blocks.withColumns(sparse).drop("measured").mapInArrow(on_block, schema)
+
+
+def _carry_down(rows: pa.RecordBatch, items: list[int], carried: np.ndarray) -> np.ndarray:
+    """Lay sparse rows out below the ``carried`` vector and give each gap the nearest value above it."""
+    table = np.full((rows.num_rows + 1, len(items) + 1), np.nan)
+    table[0, :-1] = carried
+    # The extra column takes the values of items that are no feature.
+    columns = pc.index_in(rows["items"].flatten(), pa.array(items)).fill_null(len(items)).to_numpy()
+    table[rows["items"].value_parent_indices().to_numpy() + 1, columns] = rows["values"].flatten().to_numpy()
+    is_source = ~np.isnan(table)
+    is_source[1:] |= rows["restarts"].to_numpy(zero_copy_only=False)[:, None]
+    sources = np.maximum.accumulate(is_source * np.arange(len(table))[:, None])
+    return np.take_along_axis(table, sources, axis=0)[1:, :-1]
 
 
 def _carried_values(timeline: Timeline, lookback: int) -> DataFrame:

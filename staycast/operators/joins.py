@@ -21,21 +21,21 @@ def lookup(
 
     The table is broadcast if it is proven to fit ``spark.staycast.broadcastBytes``. Otherwise both
     sides are shuffled and the busiest keys are salted. ``how`` is inner, left, semi or anti.
-    ``max_rows`` is a bound on the table's rows that the caller already has; it saves measuring.
+    ``max_rows`` is a bound on the table's rows that the caller already has; it can save measuring.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _size_bound(table, max_rows) <= limit:
+    if _fits_broadcast(table, max_rows):
         return facts.join(F.broadcast(table), list(keys), how)
     return _salted_join(facts, table, list(keys), how)
 
 
-def _size_bound(table: DataFrame, max_rows: int | None) -> int:
-    """An upper bound on the table's bytes. Text has no fixed width, so it is always measured."""
+def _fits_broadcast(table: DataFrame, max_rows: int | None) -> bool:
+    """Measure the table, unless its columns have fixed widths and ``max_rows`` already proves it small."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     fixed_width = 8 * (len(table.columns) + 1)
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) + 8 for name, kind in table.dtypes if kind == "string"]
-    if max_rows is not None and not texts:
-        return max_rows * fixed_width
-    return table.agg(F.sum(sum(texts, F.lit(fixed_width)))).first()[0] or 0
+    if max_rows is not None and not texts and max_rows * fixed_width <= limit:
+        return True
+    return (table.agg(F.sum(sum(texts, F.lit(fixed_width)))).first()[0] or 0) <= limit
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

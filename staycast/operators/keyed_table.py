@@ -49,10 +49,7 @@ class KeyedTable:
         parts = self._parts(before)
         if not parts:
             return small_frame(self.spark, [], self.schema)
-        stored = self._scan(*parts.values())
-        if matching is not None:
-            stored = lookup(stored, matching, matching.columns, "semi")
-        return self._live(stored) if len(parts) == 1 else self._merged(stored, min(parts))
+        return self._merged(parts, matching)
 
     def write(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Store a batch, unless it is stored already, and return a scan of its rows.
@@ -72,7 +69,7 @@ class KeyedTable:
         with self.versions.create(batch) as path:
             written = write_table(changes, f"{path}/changes")
             if len(parts) >= self.compact_after:
-                whole = self._merged(self._scan(*parts.values(), f"{path}/changes"), min(parts))
+                whole = self._merged(parts | {batch: f"{path}/changes"})
                 self._tagged(whole, batch).write.parquet(f"{path}/whole")
         return self._live(written)
 
@@ -92,14 +89,19 @@ class KeyedTable:
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, _batch bigint, _live boolean").parquet(*paths)
 
-    def _merged(self, stored: DataFrame, oldest: int) -> DataFrame:
-        """Only keys changed since the oldest part are looked up, so the bulk need not be shuffled."""
+    def _merged(self, parts: dict[int, str], matching: DataFrame | None = None) -> DataFrame:
+        wanted = stored = self._scan(*parts.values())
+        if matching is not None:
+            wanted = lookup(stored, matching, matching.columns, "semi").select(stored.columns)
+        if len(parts) == 1:
+            return self._live(wanted)
         if self.combine:
-            return self.combine(self._live(stored))
-        changed = stored.where(F.col("_batch") > oldest).groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
-        marked = lookup(stored, changed, self.keys, "left")
+            return self.combine(self._live(wanted))
+        # Only the keys changed since the oldest part are looked up, so the bulk need not be shuffled.
+        changes = stored.where(F.col("_batch") > min(parts))
+        marked = lookup(wanted, changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest")), self.keys, "left")
         current = marked.where(F.col("_newest").isNull() | (F.col("_batch") == F.col("_newest")))
-        return self._live(current.select(*stored.columns))
+        return self._live(current.select(stored.columns))
 
     @staticmethod
     def _tagged(rows: DataFrame, batch: int, live: bool = True) -> DataFrame:

@@ -1,12 +1,13 @@
 """The current window of each stay, for forecasts about patients who are still in hospital."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.operators.fill import Carry, carried_vector
+from staycast.functions.constants import constant_array
+from staycast.functions.numbers import unit_scale
+from staycast.operators.fill import feature_vector
 from staycast.operators.ordering import top_per_group
 from staycast.operators.scaling import FeatureRanges
-from staycast.operators.timeline import gather_instants
 from staycast.schema import STAY
 
 
@@ -22,16 +23,28 @@ def recent_readings(chosen: DataFrame, length: int) -> DataFrame:
 def latest_windows(recent: DataFrame, ranges: FeatureRanges, length: int) -> DataFrame:
     """For stays with enough rows, the last ``length`` as ``x``, from ``window_start`` to ``window_end``.
 
-    Rows are scaled and filled forward within the stay; remaining gaps are 0. A stay can be the window
-    partition here, since :func:`recent_readings` leaves it at most ``length`` rows per feature.
+    Rows are scaled and filled forward within the stay; remaining gaps are 0. A stay fits in one row
+    here, since :func:`recent_readings` leaves it at most ``length`` readings per feature.
     """
-    features = carried_vector(ranges.scaled_fill(Carry.FORWARD_IN_STAY), STAY, ["charttime"])
-    rows = gather_instants(recent.repartition(*STAY)).withColumn("features", features)
-    in_time = Window.partitionBy(*STAY).orderBy("charttime")
-    last_rows = rows.withColumn("later", F.lead("charttime", length).over(in_time)).where(F.col("later").isNull())
-    windows = last_rows.groupBy(*STAY).agg(
-        F.min("charttime").alias("window_start"),
-        F.max("charttime").alias("window_end"),
-        F.sort_array(F.collect_list(F.struct("charttime", "features")))["features"].alias("x"),
+    history = F.collect_list(F.struct("charttime", "value_num")).alias("history")
+    per_item = recent.groupBy(*STAY, "itemid").agg(history)
+    stays = per_item.groupBy(*STAY).agg(
+        F.map_from_entries(F.collect_list(F.struct("itemid", "history"))).alias("measured")
+    )
+    times = F.sort_array(F.array_distinct(F.flatten(F.map_values("measured"))["charttime"]))
+    stays = stays.select(*STAY, times.alias("times"), feature_vector(ranges.items).alias("histories"))
+
+    def row_at(time: Column) -> Column:
+        def feature(readings: Column, bounds: Column) -> Column:
+            known = F.array_max(F.filter(readings, lambda reading: reading["charttime"] <= time))
+            return F.coalesce(unit_scale(known["value_num"], bounds[0], bounds[1]), F.lit(0.0))
+
+        return F.zip_with("histories", constant_array(ranges.bounds.values(), "array<double>"), feature)
+
+    window = F.slice("times", -length, length)
+    return stays.where(F.size("times") >= length).select(
+        *STAY,
+        F.array_min(window).alias("window_start"),
+        F.array_max(window).alias("window_end"),
+        F.transform(window, row_at).alias("x"),
     )
-    return windows.where(F.size("x") == length)

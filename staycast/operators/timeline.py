@@ -65,7 +65,8 @@ class Timeline:
 
     def block_of(self, timeline_no: Column) -> Column:
         """The block that owns a row number, or the last block for a number past the end."""
-        return F.least(F.call_function("div", timeline_no, F.lit(self.block_rows)), F.lit(self.n_blocks - 1)).cast("int")
+        block = F.call_function("div", timeline_no, F.lit(self.block_rows))
+        return F.least(block, F.lit(self.n_blocks - 1)).cast("int")
 
     def stay_starts(self) -> DataFrame:
         """Context rows that tell each block where a stay reaching into it began."""
@@ -81,6 +82,10 @@ class Timeline:
         rows = sent_to_blocks(self.rows, self.block_of(place), self.block_of(place + lookback))
         for context_rows in context:
             rows = rows.unionByName(context_rows, allowMissingColumns=True)
+        return self.by_block(rows)
+
+    def by_block(self, rows: DataFrame) -> DataFrame:
+        """Give each ``block`` a partition of its own, sorted so that no window in it has to sort again."""
         return rows.repartitionById(self.n_blocks, "block").sortWithinPartitions("block", *STAY, *ORDER_IN_STAY)
 
     def own_rows(self, blocks: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ class FirstReadingsTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._chosen = KeyedTable(spark, f"{folder}/chosen", _STORED_READING, _CELL_KEY)
+        self._chosen = KeyedTable(spark, f"{folder}/chosen", _STORED_READING, _CELL_KEY, _newest_choices)
         self._held = KeyedTable(spark, f"{folder}/held", USABLE_READING, ["row_id"])
         self._bedside = KeyedTable(spark, f"{folder}/bedside", "hadm_id bigint", ["hadm_id"], DataFrame.distinct)
 
@@ -70,6 +70,12 @@ class FirstReadingsTable:
         self._chosen.write(batch, _inserts_and_updates(winners, stored, batch))
 
 
+def _newest_choices(stored: DataFrame) -> DataFrame:
+    """An update always outranks what it replaces, so the usual choice finds each key's newest row."""
+    batches = F.min("inserted_batch").alias("inserted_batch"), F.max("updated_batch").alias("updated_batch")
+    return first_per_key(stored, _CELL_KEY, *batches)
+
+
 def _inserts_and_updates(winners: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
     """The winners that are new or outrank the stored reading. As text, 'chart' sorts before 'lab'."""
     rank = F.struct("feed", "row_id")

@@ -21,7 +21,8 @@ SCALED = "coalesce((filled - range_min) / coalesce(nullif(range_max - range_min,
 WINDOWS = f"""
 SELECT subject_id, hadm_id, step, charttime, x, {HOURS_LEFT} AS y_hours
 FROM (
-    SELECT *, row_number() OVER stay - 1 AS step, list(features) OVER (stay ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS x
+    SELECT *, row_number() OVER stay - 1 AS step,
+           list(features) OVER (stay ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS x
     FROM (SELECT {ROW_KEY}, list(feature ORDER BY itemid) AS features FROM cells GROUP BY ALL)
     WINDOW stay AS (PARTITION BY subject_id, hadm_id ORDER BY charttime, hospital_expire_flag)
 ) JOIN (SELECT hadm_id, dischtime FROM ({FIRST_ADMISSIONS})) USING (hadm_id)

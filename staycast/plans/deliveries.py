@@ -54,5 +54,6 @@ def refresh_stay_windows(
     load = _delivery_number(cutoffs, undated=1)
     for load_no in range(1, len(cutoffs) + 2):
         cohort = Cohort.of(hospital.admissions, hospital.chartevents.where(load <= load_no))
-        table.refresh(load_no, hospital.readings.where(load == load_no), cohort, hospital.readings.where(load <= load_no))
+        so_far = hospital.readings.where(load <= load_no)
+        table.refresh(load_no, hospital.readings.where(load == load_no), cohort, so_far)
     return table.read()

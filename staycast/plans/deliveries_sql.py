@@ -12,7 +12,8 @@ WITH delivered AS (
     SELECT *, greatest(batch, min(batch) FILTER (feed = 'chart') OVER (PARTITION BY hadm_id)) AS updated_batch
     FROM delivered
 ), batches AS (
-    SELECT feed, row_id, min(updated_batch) OVER (PARTITION BY subject_id, hadm_id, charttime, itemid) AS inserted_batch,
+    SELECT feed, row_id,
+           min(updated_batch) OVER (PARTITION BY subject_id, hadm_id, charttime, itemid) AS inserted_batch,
            updated_batch
     FROM entered WHERE value_num IS NOT NULL
 )

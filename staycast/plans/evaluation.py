@@ -167,7 +167,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("model_id", "error"))).alias("errors")
     )
     rivals = F.slice("errors", F.col("place") + 2, F.size("errors"))
-    duels = instants.select("errors", F.posexplode("errors").alias("place", "a")).select("a", F.explode(rivals).alias("b"))
+    challengers = instants.select("errors", F.posexplode("errors").alias("place", "a"))
+    duels = challengers.select("a", F.explode(rivals).alias("b"))
     lead_of_a = F.col("b.error") - F.col("a.error")
     return duels.groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b")).agg(
         F.count("*").alias("n_shared"),

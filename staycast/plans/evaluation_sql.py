@@ -61,7 +61,8 @@ SELECT model_id, dimension, coalesce(known_group, 'unknown') AS group_name, coun
 FROM (
     SELECT model_id, error_hours, unnest(['gender', 'age', 'outcome']) AS dimension, unnest([
         CASE WHEN trim(gender, ' ') IN ('F', 'f', 'M', 'm') THEN upper(trim(gender, ' ')) END,
-        CASE WHEN year(charttime) >= year(dob) THEN CAST(least((year(charttime) - year(dob)) // 10 * 10, 90) AS TEXT) END,
+        CASE WHEN year(charttime) >= year(dob)
+             THEN CAST(least((year(charttime) - year(dob)) // 10 * 10, 90) AS TEXT) END,
         CASE hospital_expire_flag WHEN 1 THEN 'died' WHEN 0 THEN 'survived' END]) AS known_group
     FROM ({COMPARISON})
     LEFT JOIN (SELECT * FROM patients QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY row_id) = 1)
@@ -70,7 +71,8 @@ FROM (
 """
 
 WORST_PREDICTED_STAYS = f"""
-SELECT model_id, CAST(row_number() OVER (PARTITION BY model_id ORDER BY round(mae, 6) DESC, hadm_id) AS INTEGER) AS place,
+SELECT model_id,
+       CAST(row_number() OVER (PARTITION BY model_id ORDER BY round(mae, 6) DESC, hadm_id) AS INTEGER) AS place,
        * EXCLUDE (model_id)
 FROM (
     SELECT model_id, hadm_id, count(*) AS n, avg(abs(error_hours)) AS mae, max(abs(error_hours)) AS max_abs_error,

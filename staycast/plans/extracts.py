@@ -84,7 +84,8 @@ def capped_sources(
     """
     hospital = open_hospital(spark, data_dir)
     with Versions(spark, out_dir).create() as path:
-        marked = run_together(spark, *(partial(_cap_source, hospital, source, row_caps, path) for source in SOURCE_FILES))
+        cappings = [partial(_cap_source, hospital, source, row_caps, path) for source in SOURCE_FILES]
+        marked = run_together(spark, *cappings)
     kept, patient = F.col("kept"), F.col("subject_id").isNotNull()
     per_patient = reduce(DataFrame.unionByName, marked).groupBy("source", "row_cap", "subject_id").agg(
         F.count_if(kept).alias("kept_rows"),

@@ -94,6 +94,6 @@ SELECT source, row_cap, count(*) FILTER (place <= row_cap) AS n_kept, count(*) F
        max(row_id) FILTER (place <= row_cap) AS last_row_id,
        count(DISTINCT subject_id) FILTER (place <= row_cap) AS n_patients_kept,
        count(DISTINCT subject_id) FILTER (place <= row_cap AND last_place > row_cap) AS n_patients_truncated
-FROM caps LEFT JOIN (SELECT *, max(place) OVER (PARTITION BY source, subject_id) AS last_place FROM placed) USING (source)
-GROUP BY ALL
+FROM caps LEFT JOIN (SELECT *, max(place) OVER (PARTITION BY source, subject_id) AS last_place FROM placed)
+USING (source) GROUP BY ALL
 """

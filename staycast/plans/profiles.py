@@ -93,7 +93,8 @@ def stay_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how long the cohort's stays last, by route of admission and outcome, with an exact median."""
     hospital = open_hospital(spark, data_dir)
     groups = ["admission_type", FLAG]
-    stays = with_bedside_data(first_admissions(hospital.admissions, "admittime", "dischtime", *groups), hospital.chartevents)
+    records = first_admissions(hospital.admissions, "admittime", "dischtime", *groups)
+    stays = with_bedside_data(records, hospital.chartevents)
     length, hours = hours_between("admittime", "dischtime"), F.col("hours")
     lengths = mark_middle(stays.select(*groups, "hadm_id", F.when(length >= 0, length).alias("hours")), groups, "hours")
     return lengths.groupBy(*groups).agg(

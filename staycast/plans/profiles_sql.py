@@ -16,7 +16,8 @@ GROUP BY feed, value QUALIFY 100 * approx_count >= n_rejected
 """
 
 SAVED_RANGE_CHECK = f"""
-SELECT itemid, CASE WHEN range_min IS NULL THEN 'new' WHEN count(value_num) = 0 THEN 'absent' ELSE 'known' END AS status,
+SELECT itemid,
+       CASE WHEN range_min IS NULL THEN 'new' WHEN count(value_num) = 0 THEN 'absent' ELSE 'known' END AS status,
        count(value_num) AS n_values,
        CASE WHEN range_min IS NOT NULL THEN count(*) FILTER (value_num < range_min) END AS n_below,
        CASE WHEN range_min IS NOT NULL THEN count(*) FILTER (value_num > range_max) END AS n_above,

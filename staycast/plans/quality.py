@@ -69,6 +69,7 @@ def _screen_readings(hospital: Hospital) -> DataFrame:
     by_admission = admission_ids(admissions).join(bedside, "hadm_id", "left").fillna({"has_bedside": False})
     by_stay = admissions.groupBy(*STAY).agg((F.count(FLAG) > 0).alias("has_flag"))
     readings = lookup(hospital.readings, by_admission, ["hadm_id"], "left", max_rows)
+    readings = lookup(readings, by_stay, STAY, "left", max_rows)
     fault = (
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in READING_KEY)), "missing_key")
         .when(F.col("has_bedside").isNull(), "no_admission")
@@ -77,7 +78,7 @@ def _screen_readings(hospital: Hospital) -> DataFrame:
         .when(~is_number(F.col("value")).eqNullSafe(True), "not_numeric")
         .when(~F.col("has_flag"), "no_flag")
     )
-    return lookup(readings, by_stay, STAY, "left", max_rows).select("feed", "row_id", *READING_KEY, fault.alias("fault"))
+    return readings.select("feed", "row_id", *READING_KEY, fault.alias("fault"))
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,14 +45,16 @@ FROM ({USABLE_READINGS}) GROUP BY ALL HAVING n_values > 1
 ADMISSION_CHECKS = f"""
 SELECT hadm_id, issue, first_row_id FROM (
     UNPIVOT (
-        SELECT conflicts.*, row_id AS first_row_id, dischtime IS NULL AS no_end, hospital_expire_flag IS NULL AS no_flag,
-               dischtime < admittime AS ends_before_start,
+        SELECT conflicts.*, row_id AS first_row_id, dischtime IS NULL AS no_end,
+               hospital_expire_flag IS NULL AS no_flag, dischtime < admittime AS ends_before_start,
                NOT EXISTS (FROM patients p WHERE p.subject_id = a.subject_id) AS no_patient,
                NOT EXISTS (FROM chartevents c WHERE c.hadm_id = a.hadm_id) AS no_bedside_data,
-               EXISTS (FROM ({READINGS}) r WHERE r.hadm_id = a.hadm_id AND r.charttime > a.dischtime) AS readings_after_end
+               EXISTS (FROM ({READINGS}) r WHERE r.hadm_id = a.hadm_id AND r.charttime > a.dischtime)
+                   AS readings_after_end
         FROM ({FIRST_ADMISSIONS}) a JOIN (
             SELECT hadm_id, count(*) > 1 AS repeated, count(DISTINCT subject_id) > 1 AS patient_conflict,
-                   count(DISTINCT dischtime) > 1 AS end_conflict, count(DISTINCT hospital_expire_flag) > 1 AS flag_conflict
+                   count(DISTINCT dischtime) > 1 AS end_conflict,
+                   count(DISTINCT hospital_expire_flag) > 1 AS flag_conflict
             FROM admissions GROUP BY hadm_id
         ) conflicts ON a.hadm_id = conflicts.hadm_id
     ) ON COLUMNS(* EXCLUDE (hadm_id, first_row_id)) INTO NAME issue VALUE applies

@@ -7,7 +7,8 @@ WITH validated AS (SELECT * FROM ({_ENTRIES}) WHERE val_loss IS NOT NULL),
 marked AS (
     SELECT *, isfinite(val_loss) AND NOT EXISTS (
         SELECT 1 FROM validated e
-        WHERE e.run_id = v.run_id AND e.epoch < v.epoch AND isfinite(e.val_loss) AND e.val_loss <= v.val_loss) AS improves
+        WHERE e.run_id = v.run_id AND e.epoch < v.epoch AND isfinite(e.val_loss) AND e.val_loss <= v.val_loss
+    ) AS improves
     FROM validated v
 ), counted AS (
     SELECT *, count(*) FILTER (NOT improves) OVER (PARTITION BY run_id ORDER BY epoch ROWS 9 PRECEDING) = 10 AS stops
@@ -40,6 +41,7 @@ SELECT lstm_units, epoch, count(*) AS n_runs, count(*) FILTER (usable) AS n_usab
        avg(loss) FILTER (usable) AS mean_loss, avg(mae) FILTER (usable) AS mean_mae,
        avg(val_loss) FILTER (usable) AS mean_val_loss, avg(val_mae) FILTER (usable) AS mean_val_mae,
        stddev_pop(val_loss) FILTER (usable) AS std_val_loss
-FROM (SELECT *, isfinite(loss) AND isfinite(mae) AND isfinite(val_loss) AND isfinite(val_mae) AS usable FROM ({_ENTRIES}))
-GROUP BY lstm_units, epoch
+FROM (
+    SELECT *, isfinite(loss) AND isfinite(mae) AND isfinite(val_loss) AND isfinite(val_mae) AS usable FROM ({_ENTRIES})
+) GROUP BY lstm_units, epoch
 """

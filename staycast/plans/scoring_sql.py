@@ -24,7 +24,8 @@ FROM (
 
 LATEST_WINDOWS = f"""
 WITH chosen AS (
-    SELECT *, 0 AS hospital_expire_flag FROM ({USABLE_READINGS}) WHERE itemid IN (SELECT itemid FROM checkpoint_features)
+    SELECT *, 0 AS hospital_expire_flag FROM ({USABLE_READINGS})
+    WHERE itemid IN (SELECT itemid FROM checkpoint_features)
     QUALIFY row_number() OVER (PARTITION BY subject_id, hadm_id, charttime, itemid ORDER BY feed, row_id) = 1
 ), items AS (SELECT * FROM checkpoint_features),
 cells AS (SELECT *, {FILL_FORWARD_IN_STAY} AS filled, {SCALED} AS feature FROM ({GRID}) JOIN items USING (itemid))

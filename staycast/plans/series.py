@@ -19,7 +19,8 @@ def _timeline(spark: SparkSession, data_dir: str) -> Timeline:
 
 def wide_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pivot the chosen readings on exact times, and store the ``series`` with its item order, ``features``."""
-    rows = materialize(gather_instants(open_hospital(spark, data_dir).first_readings().drop("dischtime")), "instants")
+    chosen = open_hospital(spark, data_dir).first_readings().drop("dischtime")
+    rows = materialize(gather_instants(chosen.repartition(*SERIES_KEY)), "instants")
     ranges = FeatureRanges.of_table(item_ranges(measured_values(rows)))
     with Versions(spark, out_dir).create() as path:
         ranges.save(spark, f"{path}/features")

@@ -91,7 +91,8 @@ def check_headers(headers: DataFrame) -> DataFrame:
     names = F.col("header_names")
 
     def is_required(name: str) -> Column:
-        return F.col("file_name").isin([SOURCE_FILES[source] for source in SOURCE_FILES if name in SOURCE_COLUMNS[source]])
+        file_names = [file_name for source, file_name in SOURCE_FILES.items() if name in SOURCE_COLUMNS[source]]
+        return F.col("file_name").isin(file_names)
 
     def place(name: str) -> Column:
         found = [F.nullifzero(F.array_position(names, spelling)) for spelling in (name, name.upper())]

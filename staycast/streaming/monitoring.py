@@ -17,6 +17,12 @@ from staycast.session import run_together
 from staycast.sources.tables import released_models
 from staycast.streaming.job import StreamJob, replay
 
+_FORECAST = "forecast_id bigint, model_id bigint, hadm_id bigint, charttime timestamp_ntz, pred_norm double"
+_DISCHARGE = "hadm_id bigint, row_id bigint, dischtime timestamp_ntz"
+_ERROR_SUMS = (
+    "hadm_id bigint, model_id bigint, discharge_date date, n bigint, sizes double, squares double, errors double"
+)
+
 
 class ForecastErrorsStream(StreamJob):
     """Keeps each model's errors by day of discharge, whichever of forecast and discharge comes first.
@@ -30,12 +36,9 @@ class ForecastErrorsStream(StreamJob):
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str, models: Mapping[int, LabelScale]):
         super().__init__(spark, landing_dir, state_dir)
         self.models = models
-        forecast = "forecast_id bigint, model_id bigint, hadm_id bigint, charttime timestamp_ntz, pred_norm double"
-        discharge = "hadm_id bigint, row_id bigint, dischtime timestamp_ntz"
-        sums = "hadm_id bigint, model_id bigint, discharge_date date, n bigint, sizes double, squares double, errors double"
-        self.forecasts = KeyedTable(spark, f"{state_dir}/forecasts", forecast, ["forecast_id"], distinct_forecasts)
-        self.discharges = KeyedTable(spark, f"{state_dir}/discharges", discharge, ["hadm_id"], self._first_records)
-        self.stay_errors = KeyedTable(spark, f"{state_dir}/stay_errors", sums, ["hadm_id"])
+        self.forecasts = KeyedTable(spark, f"{state_dir}/forecasts", _FORECAST, ["forecast_id"], distinct_forecasts)
+        self.discharges = KeyedTable(spark, f"{state_dir}/discharges", _DISCHARGE, ["hadm_id"], self._first_records)
+        self.stay_errors = KeyedTable(spark, f"{state_dir}/stay_errors", _ERROR_SUMS, ["hadm_id"])
         self.daily = Versions(spark, f"{state_dir}/daily")
 
     def stream(self) -> DataFrame:

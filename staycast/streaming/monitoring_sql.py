@@ -4,7 +4,8 @@ from staycast.plans.evaluation_sql import COMPARISON, ERROR_FIGURES
 from staycast.plans.run_logs_sql import EARLY_STOPPING
 
 STREAM_FORECAST_ERRORS = f"""
-SELECT model_id, CAST(dischtime AS DATE) AS discharge_date, count(*) AS n, {ERROR_FIGURES} FROM ({COMPARISON}) GROUP BY ALL
+SELECT model_id, CAST(dischtime AS DATE) AS discharge_date, count(*) AS n, {ERROR_FIGURES}
+FROM ({COMPARISON}) GROUP BY ALL
 """
 
 STREAM_EARLY_STOPPING = f"SELECT * EXCLUDE (epochs_spared) FROM ({EARLY_STOPPING})"

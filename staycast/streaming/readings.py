@@ -123,7 +123,7 @@ class StayPredictionsStream(StreamJob):
         remembered = self.recent.read(before=batch, matching=rows.select(*STAY).distinct())
         chosen = first_per_key(rows.unionByName(remembered), READING_KEY)
         windows = latest_windows(self.recent.write(batch, recent_readings(chosen, length)), self.model.ranges, length)
-        self.forecasts.write(batch, windows.withColumn("predicted_hours", self.model.hours(F.col("x"))).drop("x"))
+        self.forecasts.write(batch, self.model.score(windows))
 
     def result(self) -> DataFrame:
         return self.forecasts.read()

@@ -23,7 +23,8 @@ _ARROW_TYPES = {
     "array<int>": pa.list_(pa.int32()),
     "array<float>": pa.list_(pa.float32()),
 }
-_ODD_VALUES = [None, "", " ", "ERROR", "error", "120/80", "nan", "1e999", "1d", "٣٧", " 98 %", "1,5", "\t7", "-.5e1", '5"']
+_ODD_VALUES = [None, "", " ", "ERROR", "error", "120/80", "nan", "1e999", "1d", "٣٧", '5"']
+_ODD_VALUES += [" 98 %", "1,5", "\t7", "-.5e1"]
 _ITEMS = [-4, 7, 30, 200, 5_000_000_000]
 
 
@@ -111,12 +112,14 @@ def _hospital_tables(chance: random.Random, stays: list[tuple]) -> dict[str, lis
 
     def one_patient(subject: int) -> dict:
         born = datetime(chance.choice([1831, 2050, 2101, 2131, 2140]), 6, 1)
-        return _with_nulls(chance, {"subject_id": subject, "gender": chance.choice(["F", " m ", "U", ""]), "dob": born}, 0.1)
+        gender = chance.choice(["F", " m ", "U", ""])
+        return _with_nulls(chance, {"subject_id": subject, "gender": gender, "dob": born}, 0.1)
 
     admissions = [one_admission(*stay) for stay in stays]
     admissions[1] |= {"dischtime": None, "hospital_expire_flag": None}
     admissions[2] |= {"dischtime": None}
-    admissions += [_with_nulls(chance, one_admission(subject + n % 2, hadm), 0.2) for n, (subject, hadm) in enumerate(stays[5:])]
+    for number, (subject, hadm) in enumerate(stays[5:]):
+        admissions.append(_with_nulls(chance, one_admission(subject + number % 2, hadm), 0.2))
     admissions += [admissions[0] | {"hospital_expire_flag": flag} for flag in (0, 1)]
     admissions.append(one_admission(77, 777) | {"dischtime": None})
     chart = [one_reading(stays[:-1]) for _ in range(1100)]
@@ -159,7 +162,7 @@ def _extract_lines(chance: random.Random, tables: dict[str, list[dict]]) -> list
     files["z", "LABEVENTS.csv"] = ["subject_id,hadm_id,charttime,itemid,value"]
     files["", "CHARTEVENTS.csv"] = ["VALUE,subject_id,hadm_id,charttime,itemid,value,value", "1,5,6,2131-03-11,7,2,3"]
     lines = [(folder, name, text) for (folder, name), texts in files.items() for text in texts]
-    rows = [dict(zip(TABLES["extract_lines"], (3 * number - 50, *line), strict=True)) for number, line in enumerate(lines)]
+    rows = [dict(zip(TABLES["extract_lines"], (3 * n - 50, *line), strict=True)) for n, line in enumerate(lines)]
     return chance.sample(rows, len(rows))
 
 
@@ -208,6 +211,7 @@ def _checkpoint(seed: int) -> dict[str, list[dict]]:
     return {
         "checkpoint_features": [{"itemid": item, "range_min": a, "range_max": b} for item, (a, b) in ranges.items()],
         "checkpoint_tensors": [
-            {"tensor_name": name, "dims": list(shape), "weights": weights(name, shape)} for name, shape in shapes.items()
+            {"tensor_name": name, "dims": list(shape), "weights": weights(name, shape)}
+            for name, shape in shapes.items()
         ],
     }

@@ -13,7 +13,8 @@ def plain_output(tensors: dict[str, np.ndarray], window) -> float:
         return 1 / (1 + np.exp(-np.clip(value, -700, 700)))
 
     def normalised(number, value):
-        gamma, beta, mean, variance = (tensor(f"norm_{number}/{name}") for name in ("gamma", "beta", "mean", "variance"))
+        names = "gamma", "beta", "mean", "variance"
+        gamma, beta, mean, variance = (tensor(f"norm_{number}/{name}") for name in names)
         return gamma * (value - mean) / np.sqrt(variance + 0.001) + beta
 
     rows = [np.array(row, np.float64) for row in window]
@@ -27,7 +28,8 @@ def plain_output(tensors: dict[str, np.ndarray], window) -> float:
             rows[place] = normalised(number, hidden)
     value = rows[-1]
     for number in (4, 5):
-        value = normalised(number, np.maximum(value @ tensor(f"dense_{number}/kernel") + tensor(f"dense_{number}/bias"), 0))
+        linear = value @ tensor(f"dense_{number}/kernel") + tensor(f"dense_{number}/bias")
+        value = normalised(number, np.maximum(linear, 0))
     return (value @ tensor("dense_6/kernel") + tensor("dense_6/bias")).item()
 
 

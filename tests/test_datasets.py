@@ -78,7 +78,7 @@ def test_the_worked_case_from_csv_files_and_again_from_the_cache(spark, worked_d
 
 def test_a_row_cap_keeps_the_first_records_of_each_file(spark, worked_dir):
     samples = datasets.build_dataset_from_files(spark, str(worked_dir), window_length=2, row_cap=2)
-    assert [(row.hadm_id, row.x, row.y_hours, row.y_norm) for row in samples.collect()] == [(10, [[0, 0], [1, 0]], 7, 0)]
+    assert samples.select("hadm_id", "x", "y_hours", "y_norm").collect() == [(10, [[0, 0], [1, 0]], 7, 0)]
 
 
 def test_a_source_whose_only_file_lacks_a_column_fails_the_build(spark, worked_dir):
@@ -161,8 +161,8 @@ def test_the_item_order_is_stored(spark, odd_dir, tmp_path, job):
 
 def test_each_dropped_reading_is_stored_with_its_reason(spark, odd_dir, tmp_path):
     quality.reading_loss_audit(spark, odd_dir, str(tmp_path))
-    expected = run_sql(f"SELECT feed, row_id, outcome AS reason FROM ({READING_OUTCOMES}) WHERE outcome <> 'used'", odd_dir)
-    assert_same_rows(read_published(spark, str(tmp_path), "dropped_readings"), expected)
+    dropped = f"SELECT feed, row_id, outcome AS reason FROM ({READING_OUTCOMES}) WHERE outcome <> 'used'"
+    assert_same_rows(read_published(spark, str(tmp_path), "dropped_readings"), run_sql(dropped, odd_dir))
 
 
 def test_capped_sources_form_a_data_folder(spark, odd_dir, tmp_path):

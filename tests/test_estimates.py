@@ -77,7 +77,10 @@ def lowest_loss(x, y):
             low, high = (low, right) if function(left) < function(right) else (left, high)
         return function(low)
 
-    return minimum(lambda slope: minimum(lambda offset: huber_loss(offset + slope * x, y)[0].mean(), -1e4, 1e4), -1e3, 1e3)
+    def lowest_with(slope):
+        return minimum(lambda intercept: huber_loss(intercept + slope * x, y)[0].mean(), -1e4, 1e4)
+
+    return minimum(lowest_with, -1e3, 1e3)
 
 
 def assert_optimal(row, x, y):

@@ -26,14 +26,17 @@ def test_batched_outputs_equal_the_plain_loop():
 
 
 @pytest.mark.parametrize("loss", [huber_loss, logistic_loss, partial(quantile_loss, 0.9)])
-@pytest.mark.parametrize("network", [Network.recurrent(3, 2, units=4), Network.recurrent(1, 2, units=2), Network.dense(3, 2)])
+@pytest.mark.parametrize(
+    "network", [Network.recurrent(3, 2, units=4), Network.recurrent(1, 2, units=2), Network.dense(3, 2)]
+)
 def test_gradients_equal_finite_differences(network, loss):
     random = np.random.default_rng(1)
     weights = network.fresh_weights(1) + random.uniform(0, 0.1, len(network.fresh_weights(1)))
     windows, labels = random.normal(size=(9, 3, 2)), random.uniform(size=9)
 
     def at(point):
-        gradient, outputs = network.gradient(point.copy(), windows, labels, loss, TrainingStep(np.random.default_rng(2), 1))
+        same_dropout = TrainingStep(np.random.default_rng(2), moment_weight=1)
+        gradient, outputs = network.gradient(point.copy(), windows, labels, loss, same_dropout)
         return loss(outputs, labels)[0].mean(), gradient
 
     for name in network.shapes:

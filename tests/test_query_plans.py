@@ -39,6 +39,9 @@ def test_windows_are_built_in_blocks_inside_the_jvm_and_never_shuffled(spark, sm
     assert after_last_shuffle.count("Sort [") == 1
 
 
-@pytest.mark.parametrize("job", [evaluation.preview_predictions, evaluation.scatter_sample, evaluation.worst_predicted_stays])
-def test_rankings_are_limited_before_a_model_s_rows_are_shuffled(spark, small_dir, plan_of, job):
-    assert re.search(r"Exchange hashpartitioning\(model_id#\w+, \d+\).*\n.*WindowGroupLimit.*Partial", plan_of(job(spark, small_dir)))
+@pytest.mark.parametrize(
+    "job", [evaluation.preview_predictions, evaluation.scatter_sample, evaluation.worst_predicted_stays]
+)
+def test_rankings_are_limited_before_the_shuffle(spark, small_dir, plan_of, job):
+    plan = plan_of(job(spark, small_dir))
+    assert re.search(r"Exchange hashpartitioning\(model_id#\w+, \d+\).*\n.*WindowGroupLimit.*Partial", plan)

@@ -27,7 +27,8 @@ def test_a_write_that_is_cut_off_leaves_the_previous_result(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(5), "test").inputFiles())
+    paths = materialize(spark.range(5), "test").inputFiles()
+    assert paths and all(shared_folder(spark).removeprefix("file:") in path for path in paths)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

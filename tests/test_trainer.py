@@ -60,8 +60,8 @@ def test_the_history_describes_the_weights_after_each_epoch(dataset, network):
     with shards.deal(dataset.with_split(), 3) as dealt:
         run = fit(dealt, {"only": Learner(network, "is_train", "is_test")}, BRIEF)["only"]
         rows = dealt.outputs({"output": Model.fitted(network, run.state[0], dataset)}).toPandas()
-    sides = rows[rows.is_train], rows[rows.is_test]
-    expected = [(huber_loss(side.output, side.y_norm)[0].mean(), (side.output - side.y_norm).abs().mean()) for side in sides]
+    figures = rows.assign(loss=huber_loss(rows.output, rows.y_norm)[0], error=(rows.output - rows.y_norm).abs())
+    expected = figures.groupby("is_test")[["loss", "error"]].mean()
     assert len(run.history) == 4
     assert run.history[-1] == pytest.approx(np.ravel(expected), rel=1e-5)
 

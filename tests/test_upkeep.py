@@ -19,7 +19,8 @@ def test_merging_holds_lab_rows_and_survives_a_stop(spark, tmp_path, stopped_tab
         table.merge(batch, hospital.readings, hospital.admissions)
 
     def stored():
-        return sorted(table.read().select("hadm_id", "itemid", "value_num", "inserted_batch", "updated_batch").collect())
+        columns = "hadm_id", "itemid", "value_num", "inserted_batch", "updated_batch"
+        return sorted(table.read().select(*columns).collect())
 
     deliver(1, chartevents=[reading(5, 1, 0, 1, 50), reading(6, 1, 0, 2, 60)], labevents=[reading(1, 2, 0, 1, 7)])
     assert stored() == [(1, 1, 50, 1, 1), (1, 2, 60, 1, 1)]
@@ -40,7 +41,8 @@ def test_merging_holds_lab_rows_and_survives_a_stop(spark, tmp_path, stopped_tab
 
 def test_a_load_rebuilds_only_the_stays_that_it_touches(spark, tmp_path):
     chart = [reading(10 * stay + hour, stay, hour, 1, hour) for stay in (1, 2) for hour in (1, 3, 4)]
-    hospital = open_hospital(spark, write_tables(tmp_path, admissions=ADMISSIONS, chartevents=[*chart, reading(99, 2, 2, 1, 2)]))
+    chart.append(reading(99, 2, 2, 1, 2))
+    hospital = open_hospital(spark, write_tables(tmp_path, admissions=ADMISSIONS, chartevents=chart))
     early, late = hospital.readings.where("row_id < 99"), hospital.readings.where("row_id = 99")
     table = StayWindowsTable(spark, str(tmp_path / "windows"), items=[1], window_length=2)
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import groupby
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -9,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staycast.io.small_tables import small_frame
-from staycast.operators.fill import Carry, Fill
+from staycast.operators import fill
+from staycast.operators.fill import Carry, Fill, filled_rows
 from staycast.operators.timeline import Timeline
 from staycast.operators.windows import sliding_windows
+from tests.compare import assert_same_rows
 from tests.made_up import at
 
 ITEMS = [1, 2, 3]
@@ -42,21 +45,39 @@ def windows_by_loop(values, carry, length):
     return samples
 
 
+def random_values(chance):
+    def key():
+        return chance.choice([0, 1, 1, 1, 2, 3]), chance.randrange(14), chance.choices(ITEMS, [8, 3, 1])[0]
+
+    return {key(): float(number) for number in range(45)}
+
+
 @pytest.mark.parametrize("carry", Carry)
 @settings(max_examples=7, deadline=None, derandomize=True, database=None)
 @given(chance=st.randoms(use_true_random=True), length=st.integers(1, 4), block_rows=st.integers(1, 9))
 def test_windows_do_not_depend_on_where_blocks_are_cut(spark, carry, chance, length, block_rows):
-    keys = [(chance.choice([0, 1, 1, 1, 2, 3]), chance.randrange(14), chance.choices(ITEMS, [8, 3, 1])[0]) for _ in range(45)]
-    values = {key: float(number) for number, key in enumerate(keys)}
+    values = random_values(chance)
     timeline = replace(timeline_of(spark, values), block_rows=block_rows)
     samples = sliding_windows(timeline, Fill(ITEMS, carry), length).collect()
     found = sorted(((row.hadm_id, row.step), (row.x, row.y_hours)) for row in samples)
     assert found == sorted(windows_by_loop(values, carry, length).items())
 
 
+@pytest.mark.parametrize("carry", Carry)
+def test_the_fill_for_many_items_equals_the_one_for_few(spark, carry, monkeypatch):
+    timeline = replace(timeline_of(spark, random_values(Random(0))), block_rows=11)
+    rule = Fill([2, 3, 4, 5], carry, defaults={3: -7.0, 4: 0.5}, scales={2: (1.0, 3.0), 3: (-7.0, 0.1)})
+    expected = filled_rows(timeline, rule), sliding_windows(timeline, rule, 2)
+    monkeypatch.setattr(fill, "MAX_WINDOW_COLUMNS", 0)
+    monkeypatch.setattr(fill, "_VALUES_AT_ONCE", 12)
+    assert_same_rows(filled_rows(timeline, rule), expected[0], tolerance=0)
+    assert_same_rows(sliding_windows(timeline, rule, 2), expected[1], tolerance=0)
+
+
 def test_one_long_stay_is_shared_evenly_between_tasks(spark):
     values = {(0, hour, 1): float(hour) for hour in range(2000)} | {(0, 0, 2): -1.0}
-    samples = sliding_windows(replace(timeline_of(spark, values), block_rows=250), Fill([1, 2], Carry.FORWARD_IN_STAY), 3)
+    timeline = replace(timeline_of(spark, values), block_rows=250)
+    samples = sliding_windows(timeline, Fill([1, 2], Carry.FORWARD_IN_STAY), 3)
     assert sorted(row[1] for row in samples.groupBy(F.spark_partition_id()).count().collect()) == [247] + [250] * 7
     assert samples.where("step = 1999").first().x == [[1996, -1], [1997, -1], [1998, -1]]
 
