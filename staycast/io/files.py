@@ -61,10 +61,3 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that does not exist yet."""
-    file_system, location = _resolve(spark, source)
-    if not file_system.rename(location, _resolve(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}")

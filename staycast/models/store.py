@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from staycast.io import files
 from staycast.io.scratch import scratch_folder
 from staycast.io.versions import Versions
-from staycast.models.model import Checkpoint, LinearModel, Model
+from staycast.models.model import Checkpoint, LinearModel, Model, saved_ranges
 from staycast.models.trainer import Epoch, Progress
 
 log = logging.getLogger(__name__)
@@ -18,6 +18,21 @@ log = logging.getLogger(__name__)
 BEST = "best"
 
 
+def open_checkpoint(spark: SparkSession, model_dir: str) -> Checkpoint:
+    """Load the checkpoint that is in a folder or, if the folder is a :class:`ModelStore`, its best model."""
+    return Checkpoint.load(spark, checkpoint_folder(spark, model_dir))
+
+
+def checkpoint_items(spark: SparkSession, model_dir: str) -> list[int]:
+    """The items of the checkpoint that :func:`open_checkpoint` would load, without reading its weights."""
+    return saved_ranges(spark, checkpoint_folder(spark, model_dir)).items
+
+
+def checkpoint_folder(spark: SparkSession, model_dir: str) -> str:
+    """Where the tables of a folder's best model are; in the folder itself if it has no saved models."""
+    return ModelStore(spark, model_dir).versions(BEST).latest() or model_dir
+
+
 class ModelStore:
     """Everything is stored as versions, so a save that is cut off leaves the previous one in force."""
 

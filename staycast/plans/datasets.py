@@ -9,7 +9,7 @@ from staycast.functions.constants import constant_array
 from staycast.functions.metrics import deviation
 from staycast.io.scratch import materialize
 from staycast.io.small_tables import small_frame
-from staycast.models.model import saved_ranges
+from staycast.models.store import checkpoint_items
 from staycast.operators.datasets import per_stay_dataset, split_first_dataset, standard_dataset
 from staycast.operators.readings import of_items
 from staycast.operators.scaling import label_statistics
@@ -66,7 +66,7 @@ def build_dataset_per_stay(
     Stays that lack one of the items are dropped, and ranges are fitted anew on the others.
     """
     hospital = open_hospital(spark, data_dir)
-    readings = of_items(hospital.readings, saved_ranges(spark, model_dir or data_dir).items)
+    readings = of_items(hospital.readings, checkpoint_items(spark, model_dir or data_dir))
     return per_stay_dataset(hospital.cohort, readings, window_length).publish(out_dir)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.times import instant
 from staycast.io.scratch import scratch_folder
-from staycast.models.model import saved_ranges
+from staycast.models.store import checkpoint_items
 from staycast.operators.cohort import Cohort
 from staycast.operators.upkeep import FirstReadingsTable, StayWindowsTable
 from staycast.sources.hospital import open_hospital
@@ -49,7 +49,7 @@ def refresh_stay_windows(
     Readings without a ``storetime`` are in the first load. Loads that ``out_dir`` already has are skipped.
     """
     hospital = open_hospital(spark, data_dir)
-    items = saved_ranges(spark, model_dir or data_dir).items
+    items = checkpoint_items(spark, model_dir or data_dir)
     table = StayWindowsTable(spark, out_dir or scratch_folder(spark, "stay-windows"), items)
     load = _delivery_number(cutoffs, undated=1)
     for load_no in range(1, len(cutoffs) + 2):

@@ -1,11 +1,13 @@
 """Jobs that judge the released models by their logged forecasts and the real discharge times."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.constants import constant_array
 from staycast.functions.metrics import error_figures, huber, mae, quantile_columns
 from staycast.functions.times import hours_between
 from staycast.io.scratch import materialize
+from staycast.io.small_tables import small_frame
 from staycast.io.versions import publish
 from staycast.models.calibration import calibrate
 from staycast.operators.cohort import first_admissions
@@ -25,6 +27,11 @@ SHORT_STAY_HOURS = 168
 OLDEST_AGE_GROUP = 90
 TIE_HOURS = 1e-6
 
+_DUELS = (
+    "model_a bigint, model_b bigint, n_shared bigint, mae_a double, mae_b double, "
+    "wins_a bigint, wins_b bigint, n_ties bigint"
+)
+
 
 def _comparison(spark: SparkSession, data_dir: str, *admission_columns: str) -> DataFrame:
     """Every checkable forecast beside its outcome, with more columns of its admission's first record."""
@@ -157,27 +164,34 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two models on the instants that both have scored, by their latest forecast for each.
 
-    An instant is one row with at most one error per released model, a list whose length is checked.
-    Its duels are summed in the task that holds it, so there is no self-join and none is shuffled.
+    There is no self-join. An instant is one row with a column per released model, and each model sums
+    its figures against all those columns at once, so pairs exist only in the final totals.
     """
-    latest = _comparison(spark, data_dir).groupBy("hadm_id", "charttime", "model_id").agg(
-        F.max_by(F.abs("error_hours"), "forecast_id").alias("error")
-    )
-    instants = latest.groupBy("hadm_id", "charttime").agg(
-        F.sort_array(F.collect_list(F.struct("model_id", "error"))).alias("errors")
-    )
-    rivals = F.slice("errors", F.col("place") + 2, F.size("errors"))
-    challengers = instants.select("errors", F.posexplode("errors").alias("place", "a"))
-    duels = challengers.select("a", F.explode(rivals).alias("b"))
-    lead_of_a = F.col("b.error") - F.col("a.error")
-    return duels.groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b")).agg(
-        F.count("*").alias("n_shared"),
-        F.avg("a.error").alias("mae_a"),
-        F.avg("b.error").alias("mae_b"),
-        F.count_if(lead_of_a > TIE_HOURS).alias("wins_a"),
-        F.count_if(lead_of_a < -TIE_HOURS).alias("wins_b"),
-        F.count_if(F.abs(lead_of_a) <= TIE_HOURS).alias("n_ties"),
-    )
+    errors = {model: f"error_{place}" for place, model in enumerate(released_models(spark, data_dir))}
+    if not errors:
+        return small_frame(spark, [], _DUELS)
+
+    def latest_error(model: int) -> Column:
+        return F.max_by(F.abs("error_hours"), F.when(F.col("model_id") == model, F.col("forecast_id")))
+
+    def against(model: int) -> Column:
+        own, other = F.col("error"), F.col(errors[model])
+        return F.struct(
+            F.lit(model).cast("bigint").alias("model_b"),
+            F.count(other).alias("n_shared"),
+            F.avg(F.when(other.isNotNull(), own)).alias("mae_a"),
+            F.avg(other).alias("mae_b"),
+            F.count_if(other - own > TIE_HOURS).alias("wins_a"),
+            F.count_if(own - other > TIE_HOURS).alias("wins_b"),
+        )
+
+    instants = _comparison(spark, data_dir).groupBy("hadm_id", "charttime")
+    instants = instants.agg(*(latest_error(model).alias(name) for model, name in errors.items()))
+    by_model = F.map_from_arrays(constant_array(errors, "bigint"), F.array(*errors.values()))
+    scored = instants.select("*", F.explode(by_model).alias("model_a", "error")).where(F.col("error").isNotNull())
+    totals = scored.groupBy("model_a").agg(F.array(*map(against, errors)).alias("duels"))
+    duels = totals.select("model_a", F.inline("duels")).where("model_a < model_b AND n_shared > 0")
+    return duels.withColumn("n_ties", F.col("n_shared") - F.col("wins_a") - F.col("wins_b"))
 
 
 def recalibrate_models(spark: SparkSession, data_dir: str, min_forecasts: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from staycast.functions.metrics import quantile_columns
 from staycast.functions.numbers import is_number, to_number, unit_scale
 from staycast.functions.times import hours_between
+from staycast.models.store import checkpoint_folder
 from staycast.operators.cohort import first_admissions, with_bedside_data
 from staycast.operators.joins import lookup
 from staycast.operators.ordering import mark_middle
@@ -75,7 +76,7 @@ def approx_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_range_check(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Check new readings against a checkpoint's items and ranges before scoring with it."""
-    saved = read_table(spark, model_dir or data_dir, "checkpoint_features")
+    saved = read_table(spark, checkpoint_folder(spark, model_dir or data_dir), "checkpoint_features")
     value, low, high = F.col("value_num"), F.col("range_min"), F.col("range_max")
     values = lookup(_item_values(spark, data_dir), saved, ["itemid"], "left")
     # The saved rows join in without a value, so that an item with no readings is still reported.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from staycast.functions.numbers import to_number
 from staycast.functions.times import hours_between
-from staycast.models.model import Checkpoint, Model
+from staycast.models.model import Model
+from staycast.models.store import open_checkpoint
 from staycast.operators.keyed_table import KeyedTable
 from staycast.operators.latest import latest_windows, recent_readings
 from staycast.operators.readings import USABLE_READING, first_per_key, is_chart, of_items, usable_readings
@@ -148,5 +149,5 @@ def stream_stay_predictions(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Replay both feeds as streams, keeping a forecast of the hours left for every stay."""
-    model = Model.of_checkpoint(Checkpoint.load(spark, model_dir or data_dir))
+    model = Model.of_checkpoint(open_checkpoint(spark, model_dir or data_dir))
     return replay(partial(StayPredictionsStream, model=model), spark, data_dir, out_dir)
