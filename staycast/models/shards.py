@@ -104,8 +104,8 @@ def deal(dataset: Dataset, n_shards: int | None = None) -> Iterator[Shards]:
     """
     n_shards = n_shards or shard_count(dataset)
     draw = F.xxhash64(F.lit("shards"), *SAMPLE_KEY)
-    flat = dataset.samples.withColumn("x", F.flatten("x").cast("array<float>"))
-    packs = flat.repartition(n_shards, draw).sortWithinPartitions(draw, *SAMPLE_KEY).mapInArrow(_pack, "pack binary")
+    dealt = dataset.samples.repartition(n_shards, draw).sortWithinPartitions(draw, *SAMPLE_KEY)
+    packs = dealt.mapInArrow(_pack, "pack binary")
     try:
         yield Shards(packs.persist(), n_shards, dataset.n_features, dataset.samples.drop("x").schema)
     finally:
@@ -113,9 +113,12 @@ def deal(dataset: Dataset, n_shards: int | None = None) -> Iterator[Shards]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Most values repeat from one row of a window to the next, so light compression pays for itself."""
+    """Store each batch with flat, single-precision windows. Most values repeat, so they compress well."""
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    for batch in batches:
+    for samples in batches:
+        values = samples["x"].flatten().flatten().cast(pa.float32())
+        windows = pa.FixedSizeListArray.from_arrays(values, len(values) // samples.num_rows)
+        batch = samples.drop_columns("x").append_column("x", windows)
         content = pa.BufferOutputStream()
         with pa.ipc.new_stream(content, batch.schema, options=options) as writer:
             writer.write_batch(batch)

@@ -41,7 +41,8 @@ class Settings:
 class Learner:
     """One model to fit, with the names of its label and of the boolean columns that select its samples.
 
-    Without validation samples, the training loss decides which epoch is best.
+    Without validation samples, the training loss decides which epoch is best. Training figures are
+    gathered while an epoch runs, unless ``remeasure`` asks for them to be taken afterwards.
     """
 
     network: Network
@@ -49,10 +50,11 @@ class Learner:
     validates_on: str | None = None
     label: str = "y_norm"
     loss: Loss = huber_loss
+    remeasure: bool = False
 
 
 class Epoch(NamedTuple):
-    """Mean loss and absolute error after an epoch, on the training and the validation samples."""
+    """Mean loss and absolute error of an epoch, on the training and the validation samples."""
 
     loss: float
     mae: float
@@ -97,6 +99,16 @@ class Progress:
         return Progress(state, updates, state[0], later.history) if later.just_improved else later
 
 
+@dataclass(frozen=True)
+class _Order:
+    """What a pass does with a learner's state, which has had so many ``updates``."""
+
+    learner: Learner
+    updates: int
+    measure: bool
+    train: bool
+
+
 def fit(
     shards: Shards,
     learners: Mapping[str, Learner],
@@ -107,84 +119,88 @@ def fit(
     """Train all learners, from fresh weights or from where ``resume`` left them, until each is over."""
     runs = {name: Progress.fresh(learner.network, settings.seed) for name, learner in learners.items()}
     runs |= resume or {}
-    orders = {
-        name: {"state": run.state, "updates": run.updates, "measure": False, "train": True}
-        for name, run in runs.items()
-        if not run.is_over(settings)
-    }
+    states = {name: run.state for name, run in runs.items() if not run.is_over(settings)}
+    orders = {name: _Order(learners[name], runs[name].updates, measure=False, train=True) for name in states}
+    sums = {}
     while orders:
-        sums = shards.total(partial(_visit_shard, dict(learners), settings), orders)
-        following = {}
-        for name, order in orders.items():
-            if order["measure"]:
-                runs[name] = runs[name].after(order["state"], order["updates"], _mean_figures(sums[name, "figures"]))
+        previous_sums, sums = sums, shards.total(partial(_visit_shard, orders, settings), states)
+        for name, order in list(orders.items()):
+            if order.measure:
+                train = sums[name, "remeasured"] if order.learner.remeasure else previous_sums[name, "running"]
+                runs[name] = runs[name].after(states[name], order.updates, _epoch(train, sums[name, "validation"]))
                 log.info("%s, epoch %d: %s", name, len(runs[name].history), runs[name].history[-1])
                 if after_epoch:
                     after_epoch(name, runs[name])
-            if not runs[name].is_over(settings):
+            if runs[name].is_over(settings):
+                del orders[name], states[name]
+            else:
+                states[name], updates = _average_replica(name, sums)
                 is_last = len(runs[name].history) + 1 == settings.max_epochs
-                following[name] = {**_average(name, sums), "measure": True, "train": not is_last}
-        orders = following
+                orders[name] = _Order(order.learner, updates, measure=True, train=not is_last)
     return runs
 
 
-def _average(name: str, sums: Sums) -> dict:
-    n_samples, weighted_updates = sums[name, "counts"].tolist()
+def _average_replica(name: str, sums: Sums) -> tuple[np.ndarray, int]:
+    """The shards' states and numbers of updates, averaged by how many samples each trained on."""
+    n_samples = int(sums[name, "running"][0])
     if n_samples == 0:
         raise EmptyDatasetError(f"No sample is left to train {name} on")
-    return {"state": sums[name, "state"] / n_samples, "updates": math.ceil(weighted_updates / n_samples)}
+    return sums[name, "state"] / n_samples, math.ceil(sums[name, "updates"] / n_samples)
+
 
+def _totals(loss: Loss, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The number of samples, their total loss and their total absolute error."""
+    return np.array([len(labels), loss(outputs, labels)[0].sum(), np.abs(outputs - labels).sum()])
 
-def _mean_figures(figures: np.ndarray) -> Epoch:
-    train, validation = figures[0], figures[1] if figures[1, 0] else figures[0]
+
+def _epoch(train: np.ndarray, validation: np.ndarray) -> Epoch:
+    validation = validation if validation[0] else train
     return Epoch(*(train[1:] / train[0]).tolist(), *(validation[1:] / validation[0]).tolist())
 
 
 def _visit_shard(
-    learners: Mapping[str, Learner], settings: Settings, packs: Iterator[Pack], shard: int, orders: Mapping[str, dict]
+    orders: Mapping[str, _Order], settings: Settings, packs: Iterator[Pack], shard: int, states: dict
 ) -> Sums:
     """Stream one shard once, measuring each ordered state and training a copy of it."""
-    figures = {name: np.zeros((2, 3)) for name, order in orders.items() if order["measure"]}
-    replicas = {
-        name: _Replica(learners[name], settings, order["state"], order["updates"], shard)
-        for name, order in orders.items()
-        if order["train"]
-    }
+    sums = {(name, side): np.zeros(3) for name in orders for side in ("remeasured", "validation")}
+    replicas = {name: _Replica(order, settings, states[name], shard) for name, order in orders.items() if order.train}
     for pack in packs:
-        for name in figures:
-            figures[name] += _measure(learners[name], orders[name]["state"][0], pack)
-        for replica in replicas.values():
-            replica.train(pack)
-    sums = {(name, "figures"): value for name, value in figures.items()}
+        for name, order in orders.items():
+            learner, weights = order.learner, states[name][0]
+            if order.measure and learner.validates_on:
+                sums[name, "validation"] += _measure(learner, weights, pack, learner.validates_on)
+            if order.measure and learner.remeasure:
+                sums[name, "remeasured"] += _measure(learner, weights, pack, learner.trains_on)
+            if order.train:
+                replicas[name].train(pack)
     for name, replica in replicas.items():
-        sums[name, "state"] = replica.state * replica.n_samples
-        sums[name, "counts"] = np.array([1.0, replica.updates]) * replica.n_samples
+        n_samples = int(replica.running[0])
+        sums[name, "running"] = replica.running
+        sums[name, "state"] = replica.state * n_samples
+        sums[name, "updates"] = replica.updates * n_samples
     return sums
 
 
-def _measure(learner: Learner, weights: np.ndarray, pack: Pack) -> np.ndarray:
-    """Count, total loss and total absolute error of the training and of the validation samples."""
-    labels = pack[learner.label].astype(np.float64)
-    outputs = learner.network.predict(weights, pack.windows)
-    per_sample = np.stack([np.ones(len(labels)), learner.loss(outputs, labels)[0], np.abs(outputs - labels)], axis=1)
-    validating = pack[learner.validates_on] if learner.validates_on else []
-    return np.stack([per_sample[pack[learner.trains_on]].sum(0), per_sample[validating].sum(0)])
+def _measure(learner: Learner, weights: np.ndarray, pack: Pack, selector: str) -> np.ndarray:
+    chosen = pack[selector]
+    outputs = learner.network.predict(weights, pack.windows[chosen])
+    return _totals(learner.loss, outputs, pack[learner.label][chosen])
 
 
 class _Replica:
     """One shard's copy of a model during one epoch."""
 
-    def __init__(self, learner: Learner, settings: Settings, state: np.ndarray, updates: int, shard: int):
-        self.learner = learner
+    def __init__(self, order: _Order, settings: Settings, state: np.ndarray, shard: int):
+        self.learner = order.learner
         self.settings = settings
         self.state = state.copy()
-        self.updates = self._updates_at_start = updates
-        self.n_samples = 0
-        self._random = np.random.default_rng([settings.seed, updates, shard])
+        self.updates = order.updates
+        self.running = np.zeros(3)
+        self._random = np.random.default_rng([settings.seed, order.updates, shard])
 
     def train(self, pack: Pack) -> None:
         """Take one step for each shuffled batch of the pack's training samples."""
-        network, size = self.learner.network, self.settings.batch_size
+        network, loss, size = self.learner.network, self.learner.loss, self.settings.batch_size
         labels = pack[self.learner.label]
         chosen = self._random.permutation(np.flatnonzero(pack[self.learner.trains_on]))
         if len(chosen) and not self.updates:
@@ -193,9 +209,10 @@ class _Replica:
             batch = chosen[start : start + size]
             self.updates += 1
             # Running moments restart each epoch, or a short epoch would be judged by outdated ones.
-            step = TrainingStep(self._random, max(1 / (self.updates - self._updates_at_start), 1 - NORM_MOMENTUM))
-            self._adam(network.gradient(self.state[0], pack.windows[batch], labels[batch], self.learner.loss, step)[0])
-        self.n_samples += len(chosen)
+            step = TrainingStep(self._random, max(len(batch) / (len(batch) + int(self.running[0])), 1 - NORM_MOMENTUM))
+            gradient, outputs = network.gradient(self.state[0], pack.windows[batch], labels[batch], loss, step)
+            self.running += _totals(loss, outputs, labels[batch])
+            self._adam(gradient)
 
     def _adam(self, gradient: np.ndarray) -> None:
         weights, mean, square = self.state

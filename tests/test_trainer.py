@@ -58,12 +58,22 @@ def test_sums_over_many_shards_meet_in_a_tree(dataset, monkeypatch):
 
 def test_the_history_describes_the_weights_after_each_epoch(dataset, network):
     with shards.deal(dataset.with_split(), 3) as dealt:
-        run = fit(dealt, {"only": Learner(network, "is_train", "is_test")}, BRIEF)["only"]
+        learners = {str(flag): Learner(network, "is_train", "is_test", remeasure=flag) for flag in (True, False)}
+        run, with_running_figures = fit(dealt, learners, BRIEF).values()
         rows = dealt.outputs({"output": Model.fitted(network, run.state[0], dataset)}).toPandas()
     figures = rows.assign(loss=huber_loss(rows.output, rows.y_norm)[0], error=(rows.output - rows.y_norm).abs())
     expected = figures.groupby("is_test")[["loss", "error"]].mean()
     assert len(run.history) == 4
     assert run.history[-1] == pytest.approx(np.ravel(expected), rel=1e-5)
+    assert [epoch[2:] for epoch in with_running_figures.history] == [epoch[2:] for epoch in run.history]
+
+
+def test_running_figures_cover_every_training_sample_once(dataset):
+    network = Network.dense(dataset.window_length, dataset.n_features)
+    learners = {str(flag): Learner(network, "is_train", remeasure=flag) for flag in (True, False)}
+    with shards.deal(dataset.with_split(), 3) as dealt:
+        remeasured, running = fit(dealt, learners, replace(BRIEF, learning_rate=0)).values()
+    assert running.history[-1] == pytest.approx(remeasured.history[-1], rel=1e-5)
 
 
 def test_losing_the_cached_shards_changes_nothing(spark, dataset, network):
