@@ -26,6 +26,7 @@ from staycast.plans import (
     training,
 )
 from staycast.session import start_session
+from staycast.sources.cache import CACHE_SETTING
 from staycast.streaming import extracts as extract_streams
 from staycast.streaming import monitoring
 from staycast.streaming import readings as reading_streams
@@ -51,8 +52,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("data_dir", help="folder of Parquet tables or CSV extracts")
         command.add_argument("--save_as", help="write the returned rows to this new Parquet table; else show a few")
+        command.add_argument("--cache_dir", help="where typed copies of CSV extracts are kept between runs")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_options(command, parameter)
+            if parameter.name != "cache_dir":
+                _add_options(command, parameter)
     return parser
 
 
@@ -71,12 +74,12 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job on the cluster that ``spark-submit`` names, or on this machine."""
     options = vars(_parser().parse_args(arguments))
-    job, save_as = JOBS[options.pop("job")], options.pop("save_as")
+    job, save_as, cache_dir = JOBS[options.pop("job")], options.pop("save_as"), options.pop("cache_dir")
     if "settings" in inspect.signature(job).parameters:
         options["settings"] = Settings(**{name: options.pop(name) for name in asdict(Settings())})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staycast").setLevel(logging.INFO)
-    result = job(start_session(), **options)
+    result = job(start_session(settings={CACHE_SETTING: cache_dir} if cache_dir else None), **options)
     if save_as:
         result.write.parquet(save_as)
     else:

@@ -54,10 +54,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder inside ``parent``. That new folder goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``, and the only thing that this library ever deletes.
+
+    It goes at the end of its ``with`` block or, without one, when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._file_system, self._own_folder = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._own_folder)
+        self._file_system.deleteOnExit(self._own_folder)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error) -> None:
+        self._file_system.delete(self._own_folder, True)
+        self._file_system.cancelDeleteOnExit(self._own_folder)

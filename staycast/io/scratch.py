@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.io import files
+from staycast.io.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,9 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new, empty folder for the length of a ``with`` block."""
+    return TemporaryFolder(spark, shared_folder(spark), f"staycast-{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"staycast-{purpose}")
+    """A new, empty folder that lasts until the application ends, for tables that a result may still read."""
+    return temporary_folder(spark, purpose).path
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

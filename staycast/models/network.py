@@ -3,13 +3,13 @@
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from enum import StrEnum
 
 import numpy as np
 
 from staycast.errors import CheckpointError, SizeLimitError
 from staycast.models.layers import Dense, Normalise, Recurrent, Standardise, TrainingStep
 
-RECURRENT, DENSE = "recurrent", "dense"
 LSTM_UNITS = 128
 RECURRENT_DROPOUT, DENSE_DROPOUT = 0.3, 0.2
 
@@ -23,6 +23,13 @@ _SCORING_BATCH = 256
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+class Architecture(StrEnum):
+    """The kinds of network. Their names may be given as plain text."""
+
+    RECURRENT = "recurrent"
+    DENSE = "dense"
+
+
 def huber_loss(output: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Huber loss with threshold 1."""
     error = output - label
@@ -55,11 +62,9 @@ class Network:
     @classmethod
     def named(cls, architecture: str, window_length: int, n_features: int, lstm_units: int = LSTM_UNITS) -> "Network":
         """The 'recurrent' or the 'dense' network."""
-        if architecture == RECURRENT:
+        if Architecture(architecture) is Architecture.RECURRENT:
             return cls.recurrent(window_length, n_features, lstm_units)
-        if architecture == DENSE:
-            return cls.dense(window_length, n_features)
-        raise ValueError(f"The architecture is {RECURRENT!r} or {DENSE!r}, not {architecture!r}")
+        return cls.dense(window_length, n_features)
 
     @classmethod
     def recurrent(cls, window_length: int, n_features: int, units: int = LSTM_UNITS) -> "Network":

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-7
 NORM_MOMENTUM = 0.99
 
+_EPOCH_MESSAGE = "Run %s, epoch %d: loss %.4f, mae %.4f, val_loss %.4f, val_mae %.4f"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -128,7 +130,7 @@ def fit(
             if order.measure:
                 train = sums[name, "remeasured"] if order.learner.remeasure else previous_sums[name, "running"]
                 runs[name] = runs[name].after(states[name], order.updates, _epoch(train, sums[name, "validation"]))
-                log.info("%s, epoch %d: %s", name, len(runs[name].history), runs[name].history[-1])
+                log.info(_EPOCH_MESSAGE, name, len(runs[name].history), *runs[name].history[-1])
                 if after_epoch:
                     after_epoch(name, runs[name])
             if runs[name].is_over(settings):

@@ -37,7 +37,8 @@ class Dataset:
 
     def is_test(self, share: float = TEST_SHARE, seed: int = SEED) -> Column:
         """A predicate that holds out exactly that share of the samples, drawn one by one."""
-        return hold_out(self.labels, SAMPLE_KEY, self.n_samples, share, seed)
+        keys = materialize(self.labels.select(*SAMPLE_KEY), "sample-keys")
+        return hold_out(keys, SAMPLE_KEY, self.n_samples, share, seed)
 
     def with_columns(self, **columns: Column) -> "Dataset":
         """Add columns, which must not depend on the windows, to the samples and the labels."""

@@ -100,9 +100,10 @@ class Timeline:
 
 def gather_instants(first_readings: DataFrame) -> DataFrame:
     """One row per stay, instant and flag, with a ``measured`` map of at most one value per item."""
-    keys = [name for name in first_readings.columns if name not in ("itemid", "value_num", "feed", "row_id")]
+    stay_columns = first_readings.drop("charttime", "itemid", "value_num", "feed", "row_id").columns
     measured = F.map_from_entries(F.collect_list(F.struct("itemid", "value_num")))
-    return first_readings.groupBy(*keys).agg(measured.alias("measured"))
+    # This aggregate sorts, fastest when its first key differs between rows, as times do within a long stay.
+    return first_readings.groupBy("charttime", *stay_columns).agg(measured.alias("measured"))
 
 
 def measured_values(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from staycast.io.small_tables import small_frame
 from staycast.io.versions import Versions
 from staycast.schema import SOURCE_FILES
 from staycast.session import run_together
-from staycast.sources.cache import LoadedSource, load_sources
+from staycast.sources.cache import LoadedSource, cache_entries, load_sources
 from staycast.sources.extracts import Ingested, check_headers, csv_folder, ingest_lines, read_lines
 from staycast.sources.hospital import Hospital, open_hospital, within_cap
 from staycast.sources.tables import read_table
@@ -54,7 +54,7 @@ def rejected_extract_records(spark: SparkSession, data_dir: str, out_dir: str |
 
 def cached_extracts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Warm the cache and verify it: load every source twice and describe what each load returned."""
-    csv_dir, cache_dir = csv_folder(spark, data_dir), Versions(spark, cache_dir).folder
+    csv_dir, cache_dir = csv_folder(spark, data_dir), cache_entries(spark, cache_dir).folder
     summaries = [
         _describe_load(source, load_no, loaded)
         for load_no in (1, 2)

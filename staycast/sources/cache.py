@@ -14,21 +14,29 @@ from staycast.sources.extracts import Ingested, ingest_lines, locate_files, read
 
 log = logging.getLogger(__name__)
 
+CACHE_SETTING = "spark.staycast.cacheDir"
 _MANIFEST = "fingerprints.json"
+_NO_FILES = "no files"
 
 
 @dataclass(frozen=True)
 class LoadedSource:
-    """A source's typed rows, its refused files, and whether the cache already had them."""
+    """A source's typed rows and refused files, whether it has any file, and whether the cache had it."""
 
     rows: DataFrame
     refused_files: DataFrame
+    has_files: bool
     from_cache: bool
 
 
+def cache_entries(spark: SparkSession, cache_dir: str | None) -> Versions:
+    """The cache in ``cache_dir``, else in the folder that ``spark.staycast.cacheDir`` names, else a new one."""
+    return Versions(spark, cache_dir or spark.conf.get(CACHE_SETTING, None))
+
+
 def load_sources(spark: SparkSession, data_dir: str, cache_dir: str | None) -> dict[str, LoadedSource]:
     """Load the four sources. Those without a finished cache entry are ingested together, in one pass."""
-    entries = Versions(spark, cache_dir)
+    entries = cache_entries(spark, cache_dir)
     wanted = _fingerprints(spark, data_dir)
     found = _find_entries(entries, wanted)
     missing = {source: fingerprint for source, fingerprint in wanted.items() if source not in found}
@@ -42,7 +50,8 @@ def load_sources(spark: SparkSession, data_dir: str, cache_dir: str | None) -> d
     def loaded(source: str) -> LoadedSource:
         entry = Ingested(spark, [found[source]])
         refused = entry.refused_files().where(F.col("file_name") == SOURCE_FILES[source])
-        return LoadedSource(entry.source(source), refused, from_cache=source not in missing)
+        has_files = wanted[source] != _NO_FILES
+        return LoadedSource(entry.source(source), refused, has_files, from_cache=source not in missing)
 
     return {source: loaded(source) for source in SOURCE_FILES}
 
@@ -53,7 +62,7 @@ def _fingerprints(spark: SparkSession, data_dir: str) -> dict[str, str]:
     described = listing.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
     digest = F.hex(F.bit_xor(F.xxhash64(*described.columns)))
     digests = dict(locate_files(described, data_dir).groupBy("file_name").agg(digest).collect())
-    return {source: digests.get(file_name, "no files") for source, file_name in SOURCE_FILES.items()}
+    return {source: digests.get(file_name, _NO_FILES) for source, file_name in SOURCE_FILES.items()}
 
 
 def _find_entries(entries: Versions, wanted: dict[str, str]) -> dict[str, str]:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from staycast.functions.constants import constant_map
 from staycast.functions.csv_fields import field_text, is_blank, split_fields, typed, unquote
 from staycast.io import files
-from staycast.io.scratch import materialize, scratch_folder
+from staycast.io.scratch import scratch_folder, temporary_folder, write_table
 from staycast.operators.joins import lookup
 from staycast.schema import SOURCE_COLUMNS, SOURCE_FILES, TABLES, ddl
 from staycast.session import run_together
@@ -117,16 +117,18 @@ def ingest_lines(lines: DataFrame, data_dir: str, path: str) -> None:
     Lines are never shuffled to be numbered. Each gets a serial number within the split that read it,
     and a table with one row per split supplies the header and the count of earlier records.
     """
-    numbered = materialize(lines.withColumn("serial", F.monotonically_increasing_id()), "lines")
-    splits = materialize(_describe_splits(numbered, data_dir), "splits").where(F.col("file_name") != "")
-    layouts = splits.where("accepted").drop("matched_columns", "missing_columns", "accepted", "has_header")
-    records = _typed_records(lookup(numbered, layouts, ["path", "split_start"]))
-    refused = splits.where(F.col("has_header") & ~F.col("accepted")).select(*_REFUSAL)
-    run_together(
-        lines.sparkSession,
-        lambda: records.sortWithinPartitions("table", "row_id").write.partitionBy("table").parquet(f"{path}/records"),
-        lambda: refused.write.parquet(f"{path}/refused_files"),
-    )
+    with temporary_folder(lines.sparkSession, "lines") as staging:
+        numbered = write_table(lines.withColumn("serial", F.monotonically_increasing_id()), f"{staging}/lines")
+        splits = write_table(_describe_splits(numbered, data_dir), f"{staging}/splits").where(F.col("file_name") != "")
+        layouts = splits.where("accepted").drop("matched_columns", "missing_columns", "accepted", "has_header")
+        records = _typed_records(lookup(numbered, layouts, ["path", "split_start"]))
+        in_file_order = records.sortWithinPartitions("table", "row_id")
+        refused = splits.where(F.col("has_header") & ~F.col("accepted")).select(*_REFUSAL)
+        run_together(
+            lines.sparkSession,
+            lambda: in_file_order.write.partitionBy("table").parquet(f"{path}/records"),
+            lambda: refused.write.parquet(f"{path}/refused_files"),
+        )
 
 
 def _describe_splits(numbered: DataFrame, data_dir: str) -> DataFrame:

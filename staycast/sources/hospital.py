@@ -1,5 +1,6 @@
 """The four hospital tables, wherever they come from."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cache, cached_property, partial
 
@@ -16,6 +17,8 @@ from staycast.session import run_together
 from staycast.sources.cache import LoadedSource, load_sources
 from staycast.sources.tables import conform, read_table
 
+log = logging.getLogger(__name__)
+
 
 class Hospital:
     """Bedside readings, lab results, admissions and patients, each opened on first use."""
@@ -77,10 +80,12 @@ def within_cap(table: DataFrame, n_rows: int, row_cap: int) -> Column:
 
 
 def open_hospital(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> Hospital:
-    """Open a folder of Parquet tables or, if it has none, of CSV extracts through ``cache_dir``."""
+    """Open a folder of Parquet tables or, if it has none, of CSV extracts through the cache."""
     if any(files.exists(spark, f"{data_dir}/{source}.parquet") for source in SOURCE_FILES):
         return Hospital(partial(read_table, spark, data_dir))
     loaded = load_sources(spark, data_dir, cache_dir)
+    if not any(source.has_files for source in loaded.values()):
+        raise FileNotFoundError(f"{data_dir} has no hospital table and none of {', '.join(SOURCE_FILES.values())}")
     return Hospital(lambda source: conform(_usable_rows(loaded[source]), source))
 
 
@@ -92,7 +97,10 @@ def open_checked_hospital(spark: SparkSession, data_dir: str, cache_dir: str | N
 
 
 def _usable_rows(source: LoadedSource) -> DataFrame:
-    """A refused file is skipped, unless that leaves its source with nothing."""
-    if not source.rows.inputFiles() and (refused := source.refused_files.first()):
-        raise MissingColumnError(f"{refused.file_name} lacks the required column {', '.join(refused.missing_columns)}")
+    """Refused deliveries are skipped. A refused file in the data folder itself is the source, so that fails."""
+    if refused := source.refused_files.orderBy("folder").first():
+        fault = f"{refused.file_name} lacks the required column {', '.join(refused.missing_columns)}"
+        if not refused.folder:
+            raise MissingColumnError(fault)
+        log.warning("Skipping refused files, the first of them in %s: %s", refused.folder, fault)
     return source.rows

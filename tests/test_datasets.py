@@ -87,6 +87,11 @@ def test_a_source_whose_only_file_lacks_a_column_fails_the_build(spark, worked_d
         datasets.build_dataset_from_files(spark, str(worked_dir))
 
 
+def test_a_folder_without_any_source_is_named_in_the_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="has no hospital table"):
+        datasets.build_dataset(spark, str(tmp_path))
+
+
 def test_table_columns_match_in_lower_or_upper_case_only(spark, tmp_path):
     data_dir = write_tables(tmp_path, chartevents=[reading(1, 1, 0, 1, 5)])
     table = pq.read_table(tmp_path / "chartevents.parquet")

@@ -59,5 +59,5 @@ def test_normalisation_drops_its_share_and_tracks_the_moments():
 
 
 def test_an_unknown_architecture_is_refused():
-    with pytest.raises(ValueError, match="not 'wide'"):
+    with pytest.raises(ValueError, match="'wide' is not a valid"):
         Network.named("wide", 10, 3)

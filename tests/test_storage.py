@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.io.scratch import materialize, shared_folder
+from staycast.io import files
+from staycast.io.scratch import materialize, shared_folder, temporary_folder
 from staycast.io.small_tables import small_frame
 from staycast.io.versions import Versions, publish, read_published
 from staycast.operators.keyed_table import KeyedTable
@@ -31,6 +32,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert paths and all(shared_folder(spark).removeprefix("file:") in path for path in paths)
 
 
+def test_a_temporary_folder_takes_only_itself_away(spark):
+    neighbour = materialize(spark.range(5), "test")
+    with temporary_folder(spark, "test") as folder:
+        files.write_bytes(spark, f"{folder}/note", b"")
+    assert not files.exists(spark, folder)
+    assert neighbour.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
