@@ -39,10 +39,18 @@ def field_text(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)), unquote(field))
 
 
-def typed(text: Column, kind: str) -> Column:
-    """Text as a ``string``, ``int``, ``bigint`` or ``timestamp_ntz``; null if it is unreadable as that."""
+def typed(text: Column, kind: str, time_format: str | None = None) -> Column:
+    """Text as a ``string``, ``int``, ``bigint`` or ``timestamp_ntz``; null if it is unreadable as that.
+
+    A time is an ISO date with an optional time of day, or follows the Spark pattern ``time_format``.
+    """
     if kind == "string":
         return text
-    if kind == "timestamp_ntz":
-        return F.when(text.rlike(_TIME), text.try_cast(kind))
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
+    if kind != "timestamp_ntz":
+        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
+    iso = F.when(text.rlike(_TIME), text.try_cast(kind))
+    if not time_format:
+        return iso
+    # Unlike to_timestamp_ntz, the CSV parser gives null for bad text instead of failing.
+    options = {"timestampNTZFormat": time_format, "sep": "\x1f"}
+    return iso.otherwise(F.from_csv(text, f"time {kind}", options)["time"])

@@ -18,6 +18,8 @@ from staycast.operators.windows import has_label, sample_labels, sliding_windows
 from staycast.schema import SAMPLE_KEY, SEED, STAY, TEST_SHARE, WINDOW_LENGTH
 from staycast.session import run_together
 
+_NO_READINGS = "no numeric reading belongs to an admission with a flag and bedside data"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -71,7 +73,7 @@ def summarise_items(timeline: Timeline) -> tuple[FeatureRanges, dict[int, float]
 def standard_dataset(first_readings: DataFrame, window_length: int = WINDOW_LENGTH) -> Dataset:
     """Fill forward and backward across the whole table, and fit ranges and label statistics on all of it."""
     timeline = Timeline.of_readings(first_readings)
-    _require_rows(timeline, "no numeric reading belongs to an admission with a flag and bedside data")
+    _require_rows(timeline, _NO_READINGS)
     return _dataset(timeline, Carry.ACROSS_STAYS, window_length, fit_on=F.lit(True))
 
 
@@ -93,7 +95,7 @@ def split_first_dataset(
     """
     sides = newest_patients_split(cohort.readings(readings), test_share)
     timeline = Timeline.of_readings(cohort.described_by(sides, "subject_id").first_readings(readings))
-    _require_rows(timeline, "no numeric reading belongs to an admission with a flag and bedside data")
+    _require_rows(timeline, _NO_READINGS)
     return _dataset(timeline, Carry.FORWARD_IN_STAY, window_length, fit_on=F.col("split") == TRAIN)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -48,7 +48,7 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     n_salts = F.coalesce("_salts", F.lit(1))
     scalars = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.withColumn("_key", key_hash).join(salts, "_key", "left").select(*rows.columns, salt.alias("_salt"))
 
     spread = salted(facts, F.pmod(F.hash(*scalars), n_salts))

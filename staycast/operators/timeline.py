@@ -107,11 +107,8 @@ def gather_instants(first_readings: DataFrame) -> DataFrame:
 
 
 def measured_values(rows: DataFrame) -> DataFrame:
-    """The inverse of :func:`gather_instants`.
-
-    No map is empty, and the outer form keeps Catalyst from computing each one twice to check that.
-    """
-    return rows.select("*", F.explode_outer("measured").alias("itemid", "value_num")).drop("measured")
+    """The inverse of :func:`gather_instants`."""
+    return rows.select("*", F.explode("measured").alias("itemid", "value_num")).drop("measured")
 
 
 def sent_to_blocks(rows: DataFrame, first: Column, last: Column) -> DataFrame:

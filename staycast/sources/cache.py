@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staycast.io import files
 from staycast.io.versions import Versions
 from staycast.schema import SOURCE_FILES
-from staycast.sources.extracts import Ingested, ingest_lines, locate_files, read_lines
+from staycast.sources.extracts import Ingested, ingest_lines, locate_files, read_lines, time_format
 
 log = logging.getLogger(__name__)
 
@@ -57,10 +57,10 @@ def load_sources(spark: SparkSession, data_dir: str, cache_dir: str | None) -> d
 
 
 def _fingerprints(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """A digest of the paths, sizes and modification times of each source's files. No file is opened."""
+    """A digest of each source's paths, sizes and modification times, and the time format. No file is opened."""
     listing = spark.read.format("binaryFile").load(data_dir, recursiveFileLookup=True)
     described = listing.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
-    digest = F.hex(F.bit_xor(F.xxhash64(*described.columns)))
+    digest = F.hex(F.bit_xor(F.xxhash64(*described.columns, F.lit(time_format(spark) or ""))))
     digests = dict(locate_files(described, data_dir).groupBy("file_name").agg(digest).collect())
     return {source: digests.get(file_name, _NO_FILES) for source, file_name in SOURCE_FILES.items()}
 

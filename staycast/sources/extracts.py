@@ -23,6 +23,8 @@ from staycast.schema import SOURCE_COLUMNS, SOURCE_FILES, TABLES, ddl
 from staycast.session import run_together
 from staycast.sources.tables import read_table
 
+TIME_FORMAT_SETTING = "spark.staycast.timeFormat"
+
 # Every required column of any source with its type. The order agrees with each source's own.
 FIELDS = {name: TABLES[source][name] for source, names in SOURCE_COLUMNS.items() for name in names}
 RECORD_KEY = {"folder": "string", "file_name": "string", "record_no": "bigint"}
@@ -34,6 +36,11 @@ _REJECTED = "rejected"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def time_format(spark: SparkSession) -> str | None:
+    """The pattern that ``spark.staycast.timeFormat`` gives for times that are not in ISO form, if any."""
+    return spark.conf.get(TIME_FORMAT_SETTING, None)
+
+
 def unpack_lines(extract_lines: DataFrame, data_dir: str) -> None:
     """Restore archived lines as CSV files. A large file is written as parts, by many tasks."""
     ordered = extract_lines.orderBy("folder", "file_name", "line_id").drop("line_id")
@@ -167,7 +174,9 @@ def _typed_records(lines: DataFrame) -> DataFrame:
     # A column for each text would grow this stage's generated method past what the JVM will compile.
     texts = F.transform(F.array([f"{name}_at" for name in FIELDS]), lambda place: field_text(F.get("fields", place)))
     text = {name: F.get("texts", number) for number, name in enumerate(FIELDS)}
-    records = records.withColumn("texts", texts).withColumns({name: typed(text[name], FIELDS[name]) for name in FIELDS})
+    pattern = time_format(lines.sparkSession)
+    values = {name: typed(text[name], kind, pattern) for name, kind in FIELDS.items()}
+    records = records.withColumn("texts", texts).withColumns(values)
 
     def first_unreadable(*kinds: str) -> Column:
         names = [name for name, kind in FIELDS.items() if kind in kinds]

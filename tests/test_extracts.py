@@ -1,6 +1,7 @@
 """Real CSV files and the cache. All records, sound or corrupted, are made up."""
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -8,7 +9,7 @@ from staycast.io.versions import Versions
 from staycast.plans.extracts import ingest_extracts
 from staycast.sources import cache
 from staycast.sources.cache import load_sources
-from staycast.sources.extracts import Ingested
+from staycast.sources.extracts import TIME_FORMAT_SETTING, Ingested
 
 
 def write_file(path, text):
@@ -63,6 +64,19 @@ def test_a_hit_opens_no_file_and_a_change_reloads_only_its_source(spark, tmp_pat
     assert [row.value for row in loaded["labevents"].rows.collect()] == ["newer"]
 
 
+def test_another_time_format_can_be_named_and_renews_the_cache(spark, tmp_path):
+    session, data_dir, cache_dir = spark.newSession(), str(tmp_path / "data"), str(tmp_path / "cache")
+    records = '1,F,2050-03-04\n2,F,"04/03/2050, 02:30"\n3,F,"31/02/2050, 02:30"\n4,F,\n'
+    write_file(tmp_path / "data" / "PATIENTS.csv", "subject_id,gender,dob\n" + records)
+
+    def births():
+        return dict(load_sources(session, data_dir, cache_dir)["patients"].rows.select("subject_id", "dob").collect())
+
+    assert births() == {1: datetime(2050, 3, 4), 4: None}
+    session.conf.set(TIME_FORMAT_SETTING, "dd/MM/yyyy, HH:mm")
+    assert births() == {1: datetime(2050, 3, 4), 2: datetime(2050, 3, 4, 2, 30), 4: None}
+
+
 def test_an_unfinished_entry_is_a_miss(spark, tmp_path, monkeypatch):
     data_dir, cache_dir = str(tmp_path / "data"), str(tmp_path / "cache")
     write_file(tmp_path / "data" / "PATIENTS.csv", "subject_id,gender,dob\n1,F,\n")

@@ -11,7 +11,7 @@ from staycast.streaming import monitoring, monitoring_sql, readings, readings_sq
 from staycast.streaming.extracts import ExtractStream
 from tests.compare import assert_same_rows, run_sql
 from tests.interruptions import stopped_before_finishing
-from tests.made_up import write_rows
+from tests.made_up import reading, write_rows, write_tables
 
 
 def run_with_crash(make_job, spark, data_dir, folder, crashing_table):
@@ -100,6 +100,19 @@ def test_each_landed_file_is_taken_once_and_faults_do_not_halt_the_stream(spark,
     assert [row.line_text for row in job.ingested().rejected_records().collect()] == ["x,F,"]
 
 
+def test_a_live_job_takes_over_from_a_replay(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "history", chartevents=[reading(1, 1, 0, 1, 10), reading(2, 1, 1, 2, 20)])
+    readings.stream_latest_features(spark, data_dir, str(tmp_path))
+    job = readings.LatestFeaturesStream(spark, str(tmp_path / "landing"), str(tmp_path / "state"))
+    write_rows(tmp_path / "landing/labevents/new.parquet", "labevents", [reading(1, 1, 3, 1, 11)])
+    query = job.start(processingTime="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(job.result().select("itemid", "value_num", "age_hours").collect()) == [(1, 11, 0), (2, 20, 2)]
+
+
 def test_history_is_not_replayed_twice_into_one_folder(spark, odd_dir, tmp_path):
     (tmp_path / "landing").mkdir()
     with pytest.raises(FileExistsError):
