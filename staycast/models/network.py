@@ -118,7 +118,7 @@ class Network:
         """Fit the input layer, if there is one, to these windows, in place."""
         layer, tensors = self._bound(weights)[0]
         if isinstance(layer, Standardise):
-            layer.calibrate(windows[:, -1], **tensors)
+            layer.calibrate(windows[:, -self.window_length :], **tensors)
 
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """One output per window, at the precision of ``weights``. Longer windows give their last rows."""

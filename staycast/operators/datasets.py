@@ -1,5 +1,6 @@
 """Training sets: scaled, labelled windows together with the state fitted to make them."""
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from staycast.operators.windows import has_label, sample_labels, sliding_windows
 from staycast.schema import SAMPLE_KEY, SEED, STAY, TEST_SHARE, WINDOW_LENGTH
 from staycast.session import run_together
 
+log = logging.getLogger(__name__)
+
 _NO_READINGS = "no numeric reading belongs to an admission with a flag and bedside data"
 
 
@@ -133,4 +136,5 @@ def _fit_labels(labels: DataFrame, fit_on: Column) -> tuple[int, LabelScale]:
     n_samples, y_mean, y_std = labels.agg(F.count("*"), F.avg(hours), deviation(hours)).first()
     if y_mean is None:
         raise EmptyDatasetError("No sample to train on: no stay with a known end has more rows than a window")
+    log.info("%d samples; hours left have mean %.2f and deviation %.2f", n_samples, y_mean, y_std)
     return n_samples, LabelScale(y_mean, y_std)

@@ -22,7 +22,7 @@ def test_records_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     records = "".join(f"{n},F,2050-01-01\r\n" + "\r\n" * (n % 7 == 0) for n in range(1, 801))
-    write_file(tmp_path / "PATIENTS.csv", "﻿" + " \r\n" * 400 + "subject_id,gender,dob\r\n" + records)
+    write_file(tmp_path / "PATIENTS.csv", "\ufeff" + " \r\n" * 400 + "subject_id,gender,dob\r\n" + records)
     rows = ingest_extracts(session, str(tmp_path)).collect()
     assert sorted((row.folder, row.record_no, row.subject_id) for row in rows) == [("", n, n) for n in range(1, 801)]
 

@@ -25,7 +25,8 @@ def test_numbers_are_read_through_padding_percent_signs_and_commas(spark):
 
 def test_anything_else_is_no_number(spark):
     texts = [None, "", "%", ".", "-", "e5", "1e", "ERROR", "120/80", "<5", "5 mg", "1 2", "+-1", "1.2.3", "nan", "inf"]
-    texts += ["Infinity", "1e999", "1d", "1F", "0x1p3", "1_000", "٣٧", "−5", "5 ", "5 ", "\x005", "9" * 5000 + "x"]
+    texts += ["Infinity", "1e999", "1d", "1F", "0x1p3", "1_000", "٣٧"]
+    texts += ["\u22125", "5\u00a0", "5\u2028", "\x005", "9" * 5000 + "x"]
     assert evaluate(spark, to_number, texts) == dict.fromkeys(texts)
 
 
