@@ -2,11 +2,17 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.io.files import TemporaryFolder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -16,8 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="staycast-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
@@ -37,5 +42,31 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage: compute the rows once, into a table that outlives any executor."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    """Cut lineage: compute the rows once, into a table that outlives any executor.
+
+    The table lasts as long as the innermost :func:`scratch_scope`, or without one until the application ends.
+    """
+    return write_table(rows, _new_table_path(rows.sparkSession, purpose))
+
+
+def _new_table_path(spark: SparkSession, purpose: str) -> str:
+    scope = _scope.get()
+    return f"{scope}/{purpose}-{uuid4().hex}" if scope else f"{scratch_folder(spark, purpose)}/rows"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, when the block ends, every table that was materialised inside it."""
+    with temporary_folder(spark, "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def settle(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialise the result of ``compute`` and release the intermediate tables that it needed."""
+    path = _new_table_path(spark, purpose)
+    with scratch_scope(spark):
+        return write_table(compute(), path)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -28,9 +28,14 @@ def lookup(
     return _salted_join(facts, table, list(keys), how)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _fits_broadcast(table: DataFrame, max_rows: int | None) -> bool:
     """Measure the table, unless its columns have fixed widths and ``max_rows`` already proves it small."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_limit(table.sparkSession)
     fixed_width = 8 * (len(table.columns) + 1)
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) + 8 for name, kind in table.dtypes if kind == "string"]
     if max_rows is not None and not texts and max_rows * fixed_width <= limit:
