@@ -26,9 +26,10 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unboxed(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """Undo :func:`boxed` and add ``results``. A result takes the place of an input column of its name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    columns |= {name: column.alias(name) for name, column in (results or {}).items()}
-    return rows.select(*columns.values())
+    columns = {name.lower(): (name, F.col("row")[name]) for name in rows.schema["row"].dataType.names}
+    columns |= {name: (name, column) for name, column in (results or {}).items()}
+    # Names come last, or inside a lambda Spark would take an input column for the working column of that name.
+    return rows.select(*(column for _, column in columns.values())).toDF(*(name for name, _ in columns.values()))
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
