@@ -38,4 +38,6 @@ def nonzero(divisor: Column) -> Column:
 
 def unit_scale(value: Column, low: Column, high: Column) -> Column:
     """Map ``low`` to 0 and ``high`` to 1 without clipping. A constant feature becomes 0."""
-    return (value - low) / nonzero(high - low)
+    # A range can be too wide for a double, but half of it never is.
+    factor = F.when(is_finite(high - low), 1.0).otherwise(0.5)
+    return (value * factor - low * factor) / nonzero(high * factor - low * factor)

@@ -5,6 +5,8 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,3 +72,14 @@ def settle(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str)
     path = _new_table_path(spark, purpose)
     with scratch_scope(spark):
         return write_table(compute(), path)
+
+
+def releases_scratch[**Options](job: Callable[Concatenate[SparkSession, Options], DataFrame]):
+    """Run a job in a :func:`scratch_scope`. For jobs whose result reads only tables that they have published."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments: Options.args, **options: Options.kwargs) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped

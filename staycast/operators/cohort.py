@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.operators.joins import lookup
+from staycast.operators.joins import SALT, lookup, lookup_for_grouping
 from staycast.operators.readings import first_per_key, usable_readings
 from staycast.schema import FLAG, STAY
 
@@ -71,8 +71,25 @@ class Cohort:
 
     def first_readings(self, readings: DataFrame) -> DataFrame:
         """The one reading that counts for each stay, flag, instant and item."""
-        return first_per_key(self.readings(readings), [*self.stays.columns, "charttime", "itemid"])
+        return self._chosen(self._matched(readings, "charttime", "itemid")).drop(SALT)
+
+    def series(self, readings: DataFrame) -> DataFrame:
+        """One row per stay, flag and instant, with a ``measured`` map of each item's chosen value.
+
+        Matching, choosing and gathering share one shuffle of the readings.
+        """
+        chosen = self._chosen(self._matched(readings, "charttime", grouped_twice=True))
+        measured = F.map_from_entries(F.collect_list(F.struct("itemid", "value_num"))).alias("measured")
+        # This aggregate sorts, fastest when its first key differs between rows, as times do within a long stay.
+        return chosen.groupBy("charttime", *self.stays.columns, SALT).agg(measured).drop(SALT)
 
     def instants(self, readings: DataFrame) -> DataFrame:
         """The rows of the series without their values: each distinct stay, flag and instant."""
-        return self.readings(readings).select(*self.stays.columns, "charttime").distinct()
+        return self._matched(readings, "charttime").select(*self.stays.columns, "charttime", SALT).distinct().drop(SALT)
+
+    def _matched(self, readings: DataFrame, *within_stay: str, grouped_twice: bool = False) -> DataFrame:
+        usable = usable_readings(readings)
+        return lookup_for_grouping(usable, self.stays, STAY, within_stay, readings, self.max_rows, grouped_twice)
+
+    def _chosen(self, matched: DataFrame) -> DataFrame:
+        return first_per_key(matched, [*self.stays.columns, "charttime", "itemid", SALT])

@@ -73,9 +73,9 @@ def summarise_items(timeline: Timeline) -> tuple[FeatureRanges, dict[int, float]
     return FeatureRanges.of_rows(rows), {row.itemid: row.first_value for row in rows}
 
 
-def standard_dataset(first_readings: DataFrame, window_length: int = WINDOW_LENGTH) -> Dataset:
+def standard_dataset(series: DataFrame, window_length: int = WINDOW_LENGTH) -> Dataset:
     """Fill forward and backward across the whole table, and fit ranges and label statistics on all of it."""
-    timeline = Timeline.of_readings(first_readings)
+    timeline = Timeline.of(series)
     _require_rows(timeline, _NO_READINGS)
     return _dataset(timeline, Carry.ACROSS_STAYS, window_length, fit_on=F.lit(True))
 
@@ -83,7 +83,7 @@ def standard_dataset(first_readings: DataFrame, window_length: int = WINDOW_LENG
 def per_stay_dataset(cohort: Cohort, readings: DataFrame, window_length: int = WINDOW_LENGTH) -> Dataset:
     """Fill forward and backward within each stay, and keep only the stays that this leaves without gaps."""
     complete = cohort.narrowed_to(complete_stays(cohort.readings(readings)))
-    timeline = Timeline.of_readings(complete.first_readings(readings))
+    timeline = Timeline.of(complete.series(readings))
     _require_rows(timeline, "no stay has a numeric reading of every feature")
     return _dataset(timeline, Carry.BOTH_WAYS_IN_STAY, window_length, fit_on=F.lit(True))
 
@@ -97,7 +97,7 @@ def split_first_dataset(
     a test patient reaches a train sample.
     """
     sides = newest_patients_split(cohort.readings(readings), test_share)
-    timeline = Timeline.of_readings(cohort.described_by(sides, "subject_id").first_readings(readings))
+    timeline = Timeline.of(cohort.described_by(sides, "subject_id").series(readings))
     _require_rows(timeline, _NO_READINGS)
     return _dataset(timeline, Carry.FORWARD_IN_STAY, window_length, fit_on=F.col("split") == TRAIN)
 

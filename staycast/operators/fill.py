@@ -1,8 +1,10 @@
 """Turning sparse rows into feature vectors and closing their gaps."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +29,32 @@ class Carry(Enum):
     BOTH_WAYS_IN_STAY = auto()
 
 
+class Scale(NamedTuple):
+    """Turns a value into ``(value * factor - shift) / span``."""
+
+    factor: float = 1.0
+    shift: float = 0.0
+    span: float = 1.0
+
+    @classmethod
+    def to_unit(cls, low: float, high: float) -> "Scale":
+        """From a range to [0, 1]. A range of zero divides by 1, and one too wide for a double is halved first."""
+        factor = 1.0 if math.isfinite(high - low) else 0.5
+        return cls(factor, low * factor, (high * factor - low * factor) or 1.0)
+
+
 @dataclass(frozen=True)
 class Fill:
     """How feature vectors are made from measured values.
 
     A vector has an element for each of the ``items``. Values ``carry`` into gaps, and ``defaults`` close
-    those that they do not reach. Items in ``scales`` are then shifted and divided by its two numbers.
+    those that they do not reach. Items in ``scales`` are then scaled.
     """
 
     items: Sequence[int]
     carry: Carry
     defaults: Mapping[int, float] = field(default_factory=dict)
-    scales: Mapping[int, tuple[float, float]] = field(default_factory=dict)
+    scales: Mapping[int, Scale] = field(default_factory=dict)
 
 
 def feature_vector(items: Sequence[int]) -> Column:
@@ -87,8 +103,8 @@ def _fill_by_windows(fill: Fill) -> Column:
         if item in fill.defaults:
             value = f"coalesce({value}, double('{fill.defaults[item]}'))"
         if item in fill.scales:
-            low, span = fill.scales[item]
-            value = f"({value} - double('{low}')) / double('{span}')"
+            factor, shift, span = fill.scales[item]
+            value = f"({value} * {factor}D - double('{shift}')) / double('{span}')"
         return value
 
     return F.expr(f"CAST(array({', '.join(map(element, fill.items))}) AS array<double>)")
@@ -98,7 +114,7 @@ def _fill_by_batches(blocks: DataFrame, fill: Fill) -> DataFrame:
     """The same fill on Arrow batches, as a plan whose size does not depend on the number of items."""
     items, width = list(fill.items), len(fill.items)
     defaults = np.array([fill.defaults.get(item, np.nan) for item in items])
-    lows, spans = np.array([fill.scales.get(item, (0.0, 1.0)) for item in items]).T
+    factors, shifts, spans = np.array([fill.scales.get(item, Scale()) for item in items]).T
     kept, rows_at_once = blocks.drop("measured"), max(_VALUES_AT_ONCE // width, 1)
     kept_names = kept.columns
 
@@ -109,7 +125,7 @@ def _fill_by_batches(blocks: DataFrame, fill: Fill) -> DataFrame:
                 rows = batch.slice(start, rows_at_once)
                 filled = _carry_down(rows, items, carried)
                 carried = filled[-1]
-                values = (np.where(np.isnan(filled), defaults, filled) - lows) / spans
+                values = (np.where(np.isnan(filled), defaults, filled) * factors - shifts) / spans
                 offsets = np.arange(0, values.size + 1, width)
                 vectors = pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=True))
                 yield rows.select(kept_names).append_column("features", vectors)

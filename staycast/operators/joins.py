@@ -9,6 +9,8 @@ from pyspark.sql.types import AtomicType
 from staycast.io.small_tables import small_frame
 
 BROADCAST_LIMIT_SETTING = "spark.staycast.broadcastBytes"
+SALT = "_salt"
+
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _PIECES_PER_PARTITION = 16
 _MAX_PIECES = 200_000
@@ -25,7 +27,29 @@ def lookup(
     """
     if _fits_broadcast(table, max_rows):
         return facts.join(F.broadcast(table), list(keys), how)
-    return _salted_join(facts, table, list(keys), how)
+    scalars = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    return _salted_join(facts, table, list(keys), how, scalars, facts).drop(SALT)
+
+
+def lookup_for_grouping(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    within_key: Sequence[str],
+    raw_facts: DataFrame,
+    max_rows: int | None = None,
+    grouped_twice: bool = False,
+) -> DataFrame:
+    """An inner :func:`lookup` that shares one shuffle with the groupings after it.
+
+    Those must be by at least ``keys``, ``within_key`` and the added column :data:`SALT`. A busy key is spread by its
+    ``within_key`` values. How busy it is comes from the key columns of ``raw_facts``, which are cheaper to read
+    than ``facts`` are to compute. A single grouping after a broadcast makes its own shuffle, of partial results.
+    """
+    if not _fits_broadcast(table, max_rows):
+        return _salted_join(facts, table, list(keys), "inner", within_key, raw_facts)
+    joined = facts.join(F.broadcast(table), list(keys)).withColumn(SALT, F.lit(0))
+    return joined.repartition(*keys, *within_key) if grouped_twice else joined
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -43,22 +67,23 @@ def _fits_broadcast(table: DataFrame, max_rows: int | None) -> bool:
     return (table.agg(F.sum(sum(texts, F.lit(fixed_width)))).first()[0] or 0) <= limit
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], counted: DataFrame
+) -> DataFrame:
     """Spread each busy key's facts over several salts and repeat its table rows under each.
 
-    The salt is a hash of the row, so a retried task deals its rows exactly as before.
+    The salt is a hash of ``spread_by``, so a retried task deals its rows exactly as before.
     """
     key_hash = F.xxhash64(*keys)
-    salts = F.broadcast(_salt_counts(facts.select(key_hash.alias("_key"))))
+    salts = F.broadcast(_salt_counts(counted.select(key_hash.alias("_key"))))
     n_salts = F.coalesce("_salts", F.lit(1))
-    scalars = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.withColumn("_key", key_hash).join(salts, "_key", "left").select(*rows.columns, salt.alias("_salt"))
+        return rows.withColumn("_key", key_hash).join(salts, "_key", "left").select(*rows.columns, salt.alias(SALT))
 
-    spread = salted(facts, F.pmod(F.hash(*scalars), n_salts))
+    spread = salted(facts, F.pmod(F.hash(*spread_by), n_salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(repeated, [*keys, SALT], how)
 
 
 def _salt_counts(keys: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.metrics import deviation
 from staycast.io.small_tables import collect_at_most, write_small_table
-from staycast.operators.fill import Carry, Fill
+from staycast.operators.fill import Carry, Fill, Scale
 
 # Feature vectors are dense and every task holds the item list, so their width has a limit.
 MAX_FEATURES = 20_000
@@ -52,7 +52,7 @@ class FeatureRanges:
         A gap without a default becomes 0.
         """
         lows = {item: low for item, (low, _) in self.bounds.items()}
-        scales = {item: (low, (high - low) or 1.0) for item, (low, high) in self.bounds.items()}
+        scales = {item: Scale.to_unit(*bounds) for item, bounds in self.bounds.items()}
         return Fill(self.items, carry, {**lows, **(defaults or {})}, scales)
 
     def save(self, spark: SparkSession, path: str) -> None:

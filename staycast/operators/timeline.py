@@ -37,7 +37,7 @@ class Timeline:
     block_rows: int
 
     @classmethod
-    def of_instants(cls, instants: DataFrame) -> "Timeline":
+    def of(cls, instants: DataFrame) -> "Timeline":
         """Number rows that are distinct in stay, ``charttime`` and flag, and label them."""
         spark = instants.sparkSession
         labelled = instants.withColumn("y_hours", hours_between("charttime", "dischtime")).drop("dischtime")
@@ -46,14 +46,6 @@ class Timeline:
         wanted = min(per_slot, int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS))))
         return cls(rows, n_rows, max(wanted, math.ceil(n_rows / _MAX_BLOCKS)))
 
-    @classmethod
-    def of_readings(cls, first_readings: DataFrame) -> "Timeline":
-        """Gather chosen readings into numbered rows with a sparse ``measured`` map.
-
-        Grouping and sorting share one range shuffle.
-        """
-        return cls.of_instants(gather_instants(first_readings.repartitionByRange(*SERIES_KEY)))
-
     @property
     def n_blocks(self) -> int:
         """How many blocks, and so tasks, the rows are cut into."""
@@ -98,16 +90,8 @@ class Timeline:
         return self.own_rows(self.blocks([self.stay_starts()]).withColumn("step", step()))
 
 
-def gather_instants(first_readings: DataFrame) -> DataFrame:
-    """One row per stay, instant and flag, with a ``measured`` map of at most one value per item."""
-    stay_columns = first_readings.drop("charttime", "itemid", "value_num", "feed", "row_id").columns
-    measured = F.map_from_entries(F.collect_list(F.struct("itemid", "value_num")))
-    # This aggregate sorts, fastest when its first key differs between rows, as times do within a long stay.
-    return first_readings.groupBy("charttime", *stay_columns).agg(measured.alias("measured"))
-
-
 def measured_values(rows: DataFrame) -> DataFrame:
-    """The inverse of :func:`gather_instants`."""
+    """Rows of a series once per ``itemid`` and ``value_num`` of their ``measured`` map."""
     return rows.select("*", F.explode("measured").alias("itemid", "value_num")).drop("measured")
 
 

@@ -110,5 +110,5 @@ class StayWindowsTable:
             return
         touched = admission_ids(load)
         chosen = cohort.narrowed_to(touched).first_readings(of_items(all_readings, self._fill.items))
-        windows = sliding_windows(Timeline.of_readings(chosen), self._fill, self._window_length).where(has_label())
+        windows = sliding_windows(Timeline.of(chosen), self._fill, self._window_length).where(has_label())
         self._windows.write(load_no, windows.withColumn("load_no", F.lit(load_no)), cleared=touched)

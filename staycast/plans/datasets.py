@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.constants import constant_array
 from staycast.functions.metrics import deviation
-from staycast.io.scratch import materialize
+from staycast.io.scratch import materialize, releases_scratch
 from staycast.io.small_tables import small_frame
 from staycast.models.store import checkpoint_items
 from staycast.operators.datasets import per_stay_dataset, split_first_dataset, standard_dataset
@@ -24,6 +24,7 @@ from staycast.sources.hospital import open_checked_hospital, open_hospital
 SWEPT_LENGTHS = (2, 5, 10, 20, 50)
 
 
+@releases_scratch
 def build_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, window_length: int = WINDOW_LENGTH
 ) -> DataFrame:
@@ -33,9 +34,10 @@ def build_dataset(
     ``samples``, ``features`` (item order and ranges) and ``label_scale``. It fails if a table lacks a
     required column, or if no cleaned row or no sample remains.
     """
-    return standard_dataset(open_checked_hospital(spark, data_dir).first_readings(), window_length).publish(out_dir)
+    return standard_dataset(open_checked_hospital(spark, data_dir).series(), window_length).publish(out_dir)
 
 
+@releases_scratch
 def build_dataset_from_files(
     spark: SparkSession,
     data_dir: str,
@@ -51,9 +53,10 @@ def build_dataset_from_files(
     hospital = open_checked_hospital(spark, csv_folder(spark, data_dir), cache_dir)
     if row_cap is not None:
         hospital = hospital.capped(row_cap)
-    return standard_dataset(hospital.first_readings(), window_length).publish(out_dir)
+    return standard_dataset(hospital.series(), window_length).publish(out_dir)
 
 
+@releases_scratch
 def build_dataset_per_stay(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +73,7 @@ def build_dataset_per_stay(
     return per_stay_dataset(hospital.cohort, readings, window_length).publish(out_dir)
 
 
+@releases_scratch
 def build_dataset_split_first(
     spark: SparkSession,
     data_dir: str,
@@ -84,7 +88,7 @@ def build_dataset_split_first(
 
 
 def _labels(spark: SparkSession, data_dir: str, window_length: int) -> DataFrame:
-    return sample_labels(Timeline.of_instants(open_hospital(spark, data_dir).instants()), window_length)
+    return sample_labels(Timeline.of(open_hospital(spark, data_dir).instants()), window_length)
 
 
 def target_statistics(spark: SparkSession, data_dir: str, window_length: int = WINDOW_LENGTH) -> DataFrame:
@@ -96,7 +100,7 @@ def window_length_sweep(spark: SparkSession, data_dir: str, lengths: tuple[int,
     """Show how each window length would change the size and labels of the training set."""
     hospital = open_hospital(spark, data_dir)
     items = hospital.cohort.readings(hospital.readings).select("itemid").distinct()
-    timeline, n_features = run_together(spark, lambda: Timeline.of_instants(hospital.instants()), items.count)
+    timeline, n_features = run_together(spark, lambda: Timeline.of(hospital.instants()), items.count)
     length, hours = F.col("window_length"), F.col("y_hours")
     samples = (
         sample_labels(timeline, min(lengths))
@@ -114,6 +118,7 @@ def window_length_sweep(spark: SparkSession, data_dir: str, lengths: tuple[int,
     )
 
 
+@releases_scratch
 def train_test_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
@@ -121,7 +126,7 @@ def train_test_split(
 
     Overlapping windows of one stay fall on both sides. :func:`split_by_patient` avoids that.
     """
-    dataset = standard_dataset(open_hospital(spark, data_dir).first_readings())
+    dataset = standard_dataset(open_hospital(spark, data_dir).series())
     samples = dataset.samples.select("*", split_name(dataset.is_test(test_share, seed)))
     return replace(dataset, samples=samples).publish(out_dir).select(*SAMPLE_KEY, "y_hours", "split")
 

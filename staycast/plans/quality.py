@@ -8,38 +8,50 @@ from pyspark.sql import functions as F
 from staycast.functions.numbers import is_number
 from staycast.io.scratch import materialize
 from staycast.io.versions import publish
-from staycast.operators.cohort import admission_ids, with_bedside_data
+from staycast.operators.cohort import Cohort, admission_ids, with_bedside_data
 from staycast.operators.joins import lookup
 from staycast.operators.readings import first_per_key, is_chart, usable_readings
 from staycast.operators.timeline import Timeline
-from staycast.schema import FLAG, READING_KEY, SERIES_KEY, STAY, WINDOW_LENGTH
+from staycast.schema import FLAG, READING_KEY, STAY, WINDOW_LENGTH
 from staycast.sources.hospital import Hospital, open_hospital
 
 
 def stage_counts(spark: SparkSession, data_dir: str, window_length: int = WINDOW_LENGTH) -> DataFrame:
-    """Count what survives each stage of preparation, and tell whether a build would fail for lack of rows."""
+    """Count what survives each stage of preparation, and tell whether a build would fail for lack of rows.
+
+    The readings are read once, and every count is taken from their reduction to one row per stay and item.
+    """
     hospital = open_hospital(spark, data_dir)
-    matched = hospital.cohort.readings(hospital.readings)
-    rows = matched.groupBy(*SERIES_KEY, "dischtime").agg(F.count_distinct("itemid").alias("n_items"))
-    stays = rows.groupBy(*STAY, "dischtime").agg(F.sum("n_items").alias("n_items"), F.count("*").alias("n_rows"))
+    tallies = materialize(_tally_by_stay_and_item(hospital.readings), "tallies")
+    bedside = tallies.where(F.col("chart_rows") > 0)
+    cohort = Cohort.of(hospital.admissions, bedside)
+    matched = tallies.where(F.col("itemid").isNotNull()).join(cohort.stays, list(STAY))
+    stays = matched.groupBy(*STAY, "dischtime").agg(*(F.sum(name).alias(name) for name in ("n_values", "n_rows")))
     n_samples = F.when(F.col("dischtime").isNotNull(), F.greatest(F.col("n_rows") - window_length, F.lit(0)))
     totals = [
-        _as_stages(
-            hospital.readings,
-            chart_rows=F.count_if(is_chart()),
-            lab_rows=F.count_if(~is_chart()),
-            numeric_readings=F.count_if(is_number(F.col("value"))),
-        ),
-        _as_stages(
-            with_bedside_data(admission_ids(hospital.admissions), hospital.chartevents), cohort_admissions=F.count("*")
-        ),
+        _as_stages(tallies, **{stage: F.sum(stage) for stage in ("chart_rows", "lab_rows", "numeric_readings")}),
+        _as_stages(with_bedside_data(admission_ids(hospital.admissions), bedside), cohort_admissions=F.count("*")),
         _as_stages(matched, features=F.count_distinct("itemid")),
-        _as_stages(stays, first_readings=F.sum("n_items"), series_rows=F.sum("n_rows"), samples=F.sum(n_samples)),
+        _as_stages(stays, first_readings=F.sum("n_values"), series_rows=F.sum("n_rows"), samples=F.sum(n_samples)),
     ]
     fatal = F.col("stage").isin("series_rows", "samples") & (F.col("n") == 0)
     return reduce(DataFrame.unionByName, totals).fillna({"n": 0}).withColumn("fatal", fatal)
 
 
+def _tally_by_stay_and_item(readings: DataFrame) -> DataFrame:
+    """How many instants have a value of the item. An instant's own counts go to one of its items, or to a null one."""
+    is_numeric = F.col("is_numeric")
+    counts = {"chart_rows": is_chart(), "lab_rows": ~is_chart(), "numeric_readings": is_numeric}
+    instants = readings.withColumn("is_numeric", is_number(F.col("value"))).groupBy("charttime", *STAY).agg(
+        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+        F.lit(1).alias("n_rows"),
+        F.collect_set(F.when(is_numeric & F.col("charttime").isNotNull(), F.col("itemid"))).alias("items"),
+    )
+    once = [F.sum(F.when(F.col("place") > 0, 0).otherwise(F.col(name))).alias(name) for name in (*counts, "n_rows")]
+    values = instants.select("*", F.posexplode_outer("items").alias("place", "itemid"))
+    return values.groupBy(*STAY, "itemid").agg(*once, F.count("itemid").alias("n_values"))
+
+
 def _as_stages(rows: DataFrame, **counts: Column) -> DataFrame:
     return rows.agg(*(count.alias(stage) for stage, count in counts.items())).unpivot([], list(counts), "stage", "n")
 
@@ -133,7 +145,7 @@ def fill_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
     every value comes from that stay; likewise for a patient and for the whole table. The counts are
     differences between the lengths of those stretches.
     """
-    timeline = Timeline.of_readings(open_hospital(spark, data_dir).first_readings())
+    timeline = Timeline.of(open_hospital(spark, data_dir).series())
 
     def stretch(*scope: str) -> Column:
         """The scope has one row per item at this point, so it is a safe window partition."""

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from staycast.functions.numbers import to_number, unit_scale
 from staycast.functions.times import hours_between
-from staycast.io.scratch import materialize
-from staycast.io.small_tables import small_frame
+from staycast.io.scratch import materialize, releases_scratch
 from staycast.io.versions import publish
 from staycast.operators.cohort import cohort_admissions, first_admissions
 from staycast.operators.joins import lookup
+from staycast.operators.ordering import number_rows
 from staycast.operators.readings import numeric_readings
-from staycast.operators.scaling import collect_items, item_ranges
+from staycast.operators.scaling import item_ranges
 from staycast.schema import FLAG, SERIES_KEY, STAY
 from staycast.sources.hospital import open_hospital
 
@@ -46,15 +46,19 @@ def first_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_hospital(spark, data_dir).first_readings().select(*SERIES_KEY, "itemid", "value_num", "feed", "row_id")
 
 
+@releases_scratch
 def feature_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the item order and each feature's scaling range, and store them as ``features``."""
-    items = collect_items(item_ranges(open_hospital(spark, data_dir).first_readings(), F.count("*").alias("n_values")))
-    ranges = small_frame(
-        spark,
-        [(item, number, n_values, low, high, low == high) for number, (item, low, high, n_values) in enumerate(items)],
-        "itemid bigint, feature_no int, n_values bigint, range_min double, range_max double, is_constant boolean",
+    items = item_ranges(open_hospital(spark, data_dir).first_readings(), F.count("*").alias("n_values"))
+    ranges = number_rows(items, ["itemid"], "place")[0].select(
+        "itemid",
+        F.col("place").cast("int").alias("feature_no"),
+        "n_values",
+        "range_min",
+        "range_max",
+        (F.col("range_min") == F.col("range_max")).alias("is_constant"),
     )
-    return publish(ranges.coalesce(1), out_dir, "features")
+    return publish(ranges, out_dir, "features")
 
 
 def scaled_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.io.scratch import materialize, write_table
+from staycast.io.scratch import materialize, releases_scratch, write_table
 from staycast.io.versions import Versions, publish
 from staycast.operators.datasets import summarise_items
 from staycast.operators.fill import Carry, Fill, count_gaps, feature_vector, filled_rows
 from staycast.operators.scaling import FeatureRanges, item_ranges
-from staycast.operators.timeline import Timeline, gather_instants, measured_values
+from staycast.operators.timeline import Timeline, measured_values
 from staycast.schema import SERIES_KEY, STAY, WINDOW_LENGTH
 from staycast.sources.hospital import open_hospital
 
 
 def _timeline(spark: SparkSession, data_dir: str) -> Timeline:
-    return Timeline.of_readings(open_hospital(spark, data_dir).first_readings())
+    return Timeline.of(open_hospital(spark, data_dir).series())
 
 
+@releases_scratch
 def wide_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pivot the chosen readings on exact times, and store the ``series`` with its item order, ``features``."""
-    chosen = open_hospital(spark, data_dir).first_readings().drop("dischtime")
-    rows = materialize(gather_instants(chosen.repartition(*SERIES_KEY)), "instants")
+    rows = materialize(open_hospital(spark, data_dir).series().drop("dischtime"), "instants")
     ranges = FeatureRanges.of_table(item_ranges(measured_values(rows)))
     with Versions(spark, out_dir).create() as path:
         ranges.save(spark, f"{path}/features")
@@ -44,6 +44,7 @@ def forward_fill_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*SERIES_KEY, "features", count_gaps(F.col("features")).alias("n_missing"))
 
 
+@releases_scratch
 def timeline_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the series in patient, stay and time order, with each row's place overall and in its stay.
 

@@ -60,6 +60,10 @@ class Hospital:
         """The cohort's chosen readings, of all items or of the given ones."""
         return self.cohort.first_readings(self.readings if items is None else of_items(self.readings, items))
 
+    def series(self, items: Sequence[int] | None = None) -> DataFrame:
+        """The same readings gathered into one row per instant."""
+        return self.cohort.series(self.readings if items is None else of_items(self.readings, items))
+
     def instants(self) -> DataFrame:
         """The rows of the cohort's series, without values."""
         return self.cohort.instants(self.readings)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from staycast.errors import EmptyDatasetError, MissingColumnError, SizeLimitError
+from staycast.io import scratch
 from staycast.io.versions import Versions, read_published
 from staycast.operators import scaling
 from staycast.plans import datasets, extracts, quality, readings, series
@@ -121,7 +122,54 @@ def test_a_build_that_leaves_nothing_says_so(spark, tmp_path, job, values, end,
 def test_too_many_items_fail_instead_of_being_cut(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(scaling, "MAX_FEATURES", 3)
     with pytest.raises(SizeLimitError, match="more than 3 items"):
-        readings.feature_ranges(spark, odd_dir)
+        datasets.build_dataset(spark, odd_dir)
+
+
+def test_ranges_are_fitted_for_more_items_than_a_feature_vector_holds(spark, tmp_path):
+    items = range(scaling.MAX_FEATURES + 1)
+    chart = [reading(item, 1, 0, 3 * item, item) for item in items]
+    ranges = readings.feature_ranges(spark, write_tables(tmp_path, chartevents=chart, admissions=[admission(1, 1, 9)]))
+    assert sorted(ranges.collect()) == [(3 * item, item, 1, item, item, True) for item in items]
+
+
+def test_a_range_too_wide_for_a_double_still_scales_to_the_unit_range(spark, tmp_path):
+    chart = [reading(hour, 1, hour, 1, value) for hour, value in enumerate([-1e308, 0, 1e308, 5])]
+    data_dir = write_tables(tmp_path, chartevents=chart, admissions=[admission(1, 1, 9)])
+    assert sorted(row.scaled for row in readings.scaled_readings(spark, data_dir).collect()) == [0, 0.5, 0.5, 1]
+    assert datasets.build_dataset(spark, data_dir, window_length=3).first().x == [[0], [0.5], [1]]
+
+
+def test_a_hundred_features_are_filled_across_stays_and_scaled(strained_spark, tmp_path):
+    """Item k is 10 at hour k and 20 at hour k + 1 of the first stay; the second stay measures only item 0."""
+    chart = [reading(2 * item + later, 1, item + later, item, 10 + 10 * later) for item in range(100) for later in (0, 1)]
+    chart += [reading(200 + hour, 2, hour, 0, 15) for hour in range(3)]
+    data_dir = write_tables(tmp_path, chartevents=chart, admissions=[admission(1, 1, 200), admission(2, 2, 200)])
+    rows = [[float(item < hour) for item in range(100)] for hour in range(101)]
+    expected = [(1, step, rows[step - 2 : step]) for step in range(2, 101)] + [(2, 2, [[0.5] + [1] * 99] * 2)]
+    samples = datasets.build_dataset(strained_spark, data_dir, window_length=2)
+    assert sorted(samples.select("hadm_id", "step", "x").collect()) == expected
+
+
+def test_nothing_about_a_test_patient_reaches_the_train_side(spark, tmp_path):
+    def build(name, newest_values, newest_end):
+        chart = [reading(10 * stay + n, stay, stay + n, 1, 10 * stay + 10 * n) for stay in range(4) for n in (0, 1)]
+        chart += [reading(90 + n, 9, 50 + n, item, value) for n, (item, value) in enumerate(newest_values)]
+        stays = [*(admission(stay, stay, 3) for stay in range(4)), admission(9, 9, newest_end)]
+        data_dir = write_tables(tmp_path / name, chartevents=chart, admissions=stays)
+        samples = datasets.build_dataset_split_first(spark, data_dir, window_length=1)
+        return sorted(samples.select("hadm_id", "split", "x", "y_hours", "y_norm").collect())
+
+    *train, test = build("one", [(1, 80), (1, 5)], 52)
+    assert [row[:4] for row in train] == [(stay, "train", [[stay / 4]], 2 - stay) for stay in range(4)]
+    assert test == (9, "test", [[2]], 1, pytest.approx(0.5 / 1.25**0.5))
+    assert build("other", [(2, 7), (1, -999)], 5000)[:-1] == train
+
+
+def test_a_build_leaves_nothing_in_the_shared_folder(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path / "shared"))
+    samples = datasets.train_test_split(spark, odd_dir, str(tmp_path / "out"))
+    assert list((tmp_path / "shared").iterdir()) == []
+    assert samples.count() > 0
 
 
 def test_the_sample_split_is_exact_repeatable_and_stored_with_windows(spark, strained_spark, odd_dir, tmp_path):

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from staycast.operators.datasets import standard_dataset
-from staycast.plans import evaluation, readings
-from staycast.sources.hospital import open_hospital
+from staycast.plans import evaluation, quality, readings
+from staycast.sources.hospital import Hospital, open_hospital
 
 
 @pytest.fixture
@@ -30,8 +30,20 @@ def test_repeats_collapse_before_the_shuffle_which_spreads_a_stay(spark, small_d
     assert "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+@pytest.mark.parametrize("step", [Hospital.first_readings, Hospital.series])
+def test_the_readings_are_shuffled_once_with_or_without_broadcasts(request, small_dir, plan_of, session, step):
+    plan = plan_of(step(open_hospital(request.getfixturevalue(session), small_dir)), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("charttime" in columns for columns in shuffled) == 1
+
+
+def test_stage_counts_come_from_one_reduction_of_the_readings(spark, small_dir):
+    assert not any("events" in path for path in quality.stage_counts(spark, small_dir).inputFiles())
+
+
 def test_windows_are_built_in_blocks_inside_the_jvm_and_never_shuffled(spark, small_dir, plan_of):
-    plan = plan_of(standard_dataset(open_hospital(spark, small_dir).first_readings()).samples)
+    plan = plan_of(standard_dataset(open_hospital(spark, small_dir).series()).samples)
     after_last_shuffle = plan.partition("Exchange")[0]
     assert not re.search("Python|Arrow|Pandas|Join|Cartesian|SinglePartition", plan)
     assert "collect_list" in after_last_shuffle

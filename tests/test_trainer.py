@@ -25,7 +25,7 @@ BRIEF = Settings(max_epochs=4, batch_size=16)
 
 @pytest.fixture(scope="module")
 def dataset(spark, odd_dir):
-    built = standard_dataset(open_hospital(spark, odd_dir).first_readings())
+    built = standard_dataset(open_hospital(spark, odd_dir).series())
     return replace(built, samples=built.publish(None))
 
 

@@ -1,5 +1,6 @@
 """Block-wise filling and windowing against a loop over the whole sorted table."""
 
+from collections import defaultdict
 from dataclasses import replace
 from itertools import groupby
 from random import Random
@@ -11,22 +12,25 @@ from pyspark.sql import functions as F
 
 from staycast.io.small_tables import small_frame
 from staycast.operators import fill
-from staycast.operators.fill import Carry, Fill, filled_rows
+from staycast.operators.fill import Carry, Fill, Scale, filled_rows
 from staycast.operators.timeline import Timeline
 from staycast.operators.windows import sliding_windows
 from tests.compare import assert_same_rows
 from tests.made_up import at
 
 ITEMS = [1, 2, 3]
-READINGS = (
+SERIES = (
     "subject_id bigint, hadm_id bigint, charttime timestamp_ntz, hospital_expire_flag int, "
-    "dischtime timestamp_ntz, itemid bigint, value_num double"
+    "dischtime timestamp_ntz, measured map<bigint, double>"
 )
 
 
 def timeline_of(spark, values):
-    rows = [(stay // 2, stay, at(hour), 0, at(10), item, value) for (stay, hour, item), value in values.items()]
-    return Timeline.of_readings(small_frame(spark, rows, READINGS))
+    measured = defaultdict(list)
+    for (stay, hour, item), value in values.items():
+        measured[stay, hour].append((item, value))
+    rows = [(stay // 2, stay, at(hour), 0, at(10), own) for (stay, hour), own in measured.items()]
+    return Timeline.of(small_frame(spark, rows, SERIES))
 
 
 def windows_by_loop(values, carry, length):
@@ -66,7 +70,7 @@ def test_windows_do_not_depend_on_where_blocks_are_cut(spark, carry, chance, len
 @pytest.mark.parametrize("carry", Carry)
 def test_the_fill_for_many_items_equals_the_one_for_few(spark, carry, monkeypatch):
     timeline = replace(timeline_of(spark, random_values(Random(0))), block_rows=11)
-    rule = Fill([2, 3, 4, 5], carry, defaults={3: -7.0, 4: 0.5}, scales={2: (1.0, 3.0), 3: (-7.0, 0.1)})
+    rule = Fill([2, 3, 4, 5], carry, defaults={3: -7.0, 4: 0.5}, scales={2: Scale(1, 1, 3), 3: Scale(0.5, -7, 0.1)})
     expected = filled_rows(timeline, rule), sliding_windows(timeline, rule, 2)
     monkeypatch.setattr(fill, "MAX_WINDOW_COLUMNS", 0)
     monkeypatch.setattr(fill, "_VALUES_AT_ONCE", 12)
