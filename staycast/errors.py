@@ -15,3 +15,7 @@ class CheckpointError(ValueError):
 
 class SizeLimitError(ValueError):
     """Something that has to be small, such as the list of features, is not."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit did not reach its tolerance."""

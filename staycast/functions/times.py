@@ -12,3 +12,8 @@ def hours_between(start: str, end: str) -> Column:
 def instant(text: str) -> Column:
     """A zone-less timestamp literal."""
     return F.lit(text).cast("timestamp_ntz")
+
+
+def next_midnight(time: Column) -> Column:
+    """The date of the first midnight at or after a time."""
+    return F.date_add((time - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), 1)

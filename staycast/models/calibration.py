@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from staycast.errors import ConvergenceError
 from staycast.functions.constants import constant_map
 from staycast.functions.metrics import huber
 from staycast.io.small_tables import small_frame
@@ -36,6 +37,8 @@ def calibrate(points: DataFrame, model_ids: Sequence[int], min_rows: int) -> Dat
         if not candidates:
             break
         tried, improved = _evaluate(points, candidates), set()
+    else:
+        raise ConvergenceError(f"The lines of models {sorted(candidates)} still improve after {_MAX_PASSES} passes")
     return small_frame(
         points.sparkSession,
         [(model, row.n, row.intercept, row.slope, before[model].loss, row.loss) for model, row in best.items()],

@@ -162,7 +162,7 @@ class Standardise:
 
     One slipped decimal point squeezes a min-max scaled feature into a sliver of its range. Measuring
     the spread between quantiles undoes that. A feature that rarely changes mostly tells whose stay it
-    is, which invites memorising, so it is damped. The tensors are calibrated, not trained.
+    is, which invites memorising, so it is damped. The tensors are fitted beforehand, not trained.
     """
 
     name: str
@@ -175,13 +175,6 @@ class Standardise:
     def fresh(self, random: np.random.Generator) -> dict[str, np.ndarray]:
         return {"centre": np.zeros(self.units), "spread": np.ones(self.units), "gain": np.ones(self.units)}
 
-    def calibrate(self, windows: np.ndarray, centre: np.ndarray, spread: np.ndarray, gain: np.ndarray) -> None:
-        """Set the tensors in place: the median, a robust deviation, and the relative rate of change."""
-        low, centre[:], high = np.quantile(windows[:, -1], [0.16, 0.5, 0.84], axis=0)
-        spread[:] = np.where(high > low, (high - low) / 2, 1)
-        changes = 1 + (windows[:, 1:] != windows[:, :-1]).sum((0, 1))
-        gain[:] = changes / changes.max()
-
     def __call__(self, x, training, centre, spread, gain):
         standard = np.clip((x.transpose(1, 0, 2) - centre) / spread, -3, 3) * gain
         return standard.reshape(len(standard), -1), lambda d_output: (None, {})

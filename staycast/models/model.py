@@ -120,21 +120,37 @@ class Model:
         return Checkpoint(self.tensors() | {"window/length": np.array([self.window_length])}, self.ranges)
 
     def score(self, windows: DataFrame) -> DataFrame:
-        """Replace each row's window ``x`` by its ``predicted_hours``, on Arrow batches in double precision."""
-        network, n_features = self.network, len(self.ranges.items)
-        weights = windows.sparkSession.sparkContext.broadcast(self.weights)
-
-        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            precise_weights = weights.value.astype(np.float64)
-            for batch in batches:
-                values = batch["x"].flatten().flatten().to_numpy().reshape(batch.num_rows, -1, n_features)
-                output = network.predict(precise_weights, values).round(_OUTPUT_DECIMALS)
-                yield batch.drop_columns("x").append_column("output", pa.array(output))
-
-        outputs = windows.mapInArrow(on_partition, windows.drop("x").withColumn("output", F.lit(0.0)).schema)
+        """Replace each row's window ``x`` by its ``predicted_hours``."""
+        outputs = apply_networks(windows, {"output": self})
         return outputs.withColumn("predicted_hours", self.label_scale.to_hours(F.col("output"))).drop("output")
 
 
+def precise_outputs(network: Network, weights: np.ndarray, windows: np.ndarray) -> pa.Array:
+    """A network's outputs in double precision, equal for equal windows."""
+    return pa.array(network.predict(weights.astype(np.float64), windows).round(_OUTPUT_DECIMALS))
+
+
+def window_array(batch: pa.RecordBatch, n_features: int) -> np.ndarray:
+    """The ``x`` of an Arrow batch as (sample, window row, feature)."""
+    return batch["x"].flatten().flatten().to_numpy().reshape(batch.num_rows, -1, n_features)
+
+
+def apply_networks(windows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Replace each row's window ``x`` by the raw outputs of models with the same features, under their names."""
+    networks = {name: model.network for name, model in models.items()}
+    [n_features] = {len(model.ranges.items) for model in models.values()}
+    weights = windows.sparkSession.sparkContext.broadcast({name: model.weights for name, model in models.items()})
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scored, values = batch.drop_columns("x"), window_array(batch, n_features)
+            for name, network in networks.items():
+                scored = scored.append_column(name, precise_outputs(network, weights.value[name], values))
+            yield scored
+
+    return windows.mapInArrow(on_partition, windows.drop("x").withColumns(dict.fromkeys(models, F.lit(0.0))).schema)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A weight per window row and feature, and a bias. It is applied without leaving the JVM."""
@@ -171,3 +187,7 @@ class LinearModel:
         weights = constant_array(self.kernel.ravel().tolist(), "double")
         terms = F.zip_with(F.flatten(x), weights, lambda value, weight: value * weight)
         return F.aggregate(terms, F.lit(self.bias), lambda total, term: total + term)
+
+    def score(self, windows: DataFrame) -> DataFrame:
+        """Replace each row's window ``x`` by its ``predicted_hours``."""
+        return windows.withColumn("predicted_hours", self.label_scale.to_hours(self.output(F.col("x")))).drop("x")

@@ -114,12 +114,6 @@ class Network:
         """Views into a weight vector, by full name."""
         return {f"{layer.name}/{name}": view for layer, own in self._bound(weights) for name, view in own.items()}
 
-    def calibrate(self, weights: np.ndarray, windows: np.ndarray) -> None:
-        """Fit the input layer, if there is one, to these windows, in place."""
-        layer, tensors = self._bound(weights)[0]
-        if isinstance(layer, Standardise):
-            layer.calibrate(windows[:, -self.window_length :], **tensors)
-
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """One output per window, at the precision of ``weights``. Longer windows give their last rows."""
         bound = self._bound(weights)

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from staycast.io.scratch import materialize
-from staycast.models.model import Model
+from staycast.io.scratch import scratch_folder, temporary_folder, write_table
+from staycast.models.model import Model, precise_outputs
 from staycast.operators.datasets import Dataset
 from staycast.schema import SAMPLE_KEY
-from staycast.session import task_slots
 
+REPLICAS = 8
 # A shard needs enough samples for a run of updates, and few enough that losing its task costs little.
 _MIN_SHARD_SAMPLES = 512
 _MAX_SHARD_SAMPLES = 1_000_000
+_PACK_SAMPLES = 2048
 # No task, and no collect, receives more partial sums than this.
 _FAN_IN = 32
 _PARTIAL_SUMS = "shard int, sums binary"
@@ -71,6 +72,24 @@ class Shards:
         finally:
             broadcast.destroy()
 
+    @contextmanager
+    def in_turns(self, size: int) -> Iterator[list["Shards"]]:
+        """The shards in groups of ``size``. Several groups are stored apart, so that a turn reads only its own."""
+        if self._n_shards <= size:
+            yield [self]
+            return
+        shard = F.spark_partition_id()
+        places = {"turn": F.floor(shard / size), "seat": shard % size, "serial": F.monotonically_increasing_id()}
+        with temporary_folder(self.spark, "turns") as folder:
+            self._packs.withColumns(places).write.partitionBy("turn").parquet(f"{folder}/packs")
+            stored = self.spark.read.parquet(f"{folder}/packs")
+
+            def turn(number: int) -> Shards:
+                packs = stored.where(F.col("turn") == number).repartitionById(size, "seat").sortWithinPartitions("serial")
+                return Shards(packs.select("pack"), size, self._n_features, self._columns)
+
+            yield [turn(number) for number in range(math.ceil(self._n_shards / size))]
+
     def outputs(self, models: Mapping[str, Model]) -> DataFrame:
         """A stored table of the samples, with each model's raw output under its name in place of ``x``."""
         n_features = self._n_features
@@ -81,18 +100,17 @@ class Shards:
             for pack in _unpack(batches, n_features):
                 scored = pack.columns
                 for name, network in networks.items():
-                    output = network.predict(weights.value[name], pack.windows)
-                    scored = scored.append_column(name, pa.array(output.astype(np.float64)))
+                    scored = scored.append_column(name, precise_outputs(network, weights.value[name], pack.windows))
                 yield scored
 
         schema = StructType([*self._columns, *(StructField(name, DoubleType()) for name in models)])
-        return materialize(self._packs.mapInArrow(on_shard, schema), "outputs")
+        return write_table(self._packs.mapInArrow(on_shard, schema), f"{scratch_folder(self.spark, 'outputs')}/rows")
 
 
-def shard_count(dataset: Dataset) -> int:
-    """One shard per task slot, within the limits on a shard's size."""
-    fewest, most = math.ceil(dataset.n_samples / _MAX_SHARD_SAMPLES), max(dataset.n_samples // _MIN_SHARD_SAMPLES, 1)
-    return max(fewest, min(task_slots(dataset.samples.sparkSession), most))
+def shard_count(n_samples: int, replicas: int = REPLICAS, shard_samples: int = _MAX_SHARD_SAMPLES) -> int:
+    """A whole number of shards per replica, of about ``shard_samples`` at most. The cluster has no say in it."""
+    n_turns = math.ceil(n_samples / (replicas * shard_samples))
+    return replicas * n_turns if n_turns > 1 else min(replicas, max(n_samples // _MIN_SHARD_SAMPLES, 1))
 
 
 @contextmanager
@@ -102,9 +120,10 @@ def deal(dataset: Dataset, n_shards: int | None = None) -> Iterator[Shards]:
     A hash of the sample's key sets its shard and its place there. Every shard is then a fair draw
     however long single stays are, and a lost shard is rebuilt exactly as it was.
     """
-    n_shards = n_shards or shard_count(dataset)
+    n_shards = n_shards or shard_count(dataset.n_samples)
     draw = F.xxhash64(F.lit("shards"), *SAMPLE_KEY)
-    dealt = dataset.samples.repartition(n_shards, draw).sortWithinPartitions(draw, *SAMPLE_KEY)
+    flat = dataset.samples.withColumn("x", F.flatten("x").cast("array<float>"))
+    dealt = flat.repartition(n_shards, draw).sortWithinPartitions(draw, *SAMPLE_KEY)
     packs = dealt.mapInArrow(_pack, "pack binary")
     try:
         yield Shards(packs.persist(), n_shards, dataset.n_features, dataset.samples.drop("x").schema)
@@ -113,10 +132,10 @@ def deal(dataset: Dataset, n_shards: int | None = None) -> Iterator[Shards]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Store each batch with flat, single-precision windows. Most values repeat, so they compress well."""
+    """Store the samples in packs of a fixed size. Most values repeat, so they compress well."""
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    for samples in batches:
-        values = samples["x"].flatten().flatten().cast(pa.float32())
+    for samples in _even_batches(batches):
+        values = samples["x"].flatten()
         windows = pa.FixedSizeListArray.from_arrays(values, len(values) // samples.num_rows)
         batch = samples.drop_columns("x").append_column("x", windows)
         content = pa.BufferOutputStream()
@@ -125,6 +144,21 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"pack": [content.getvalue().to_pybytes()]})
 
 
+def _even_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut anew what Spark sends, since the size of its batches is a setting that must not shape the model."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += batch.num_rows
+        while n_waiting >= _PACK_SAMPLES:
+            n_waiting -= _PACK_SAMPLES
+            cut = waiting[-1].num_rows - n_waiting
+            yield pa.concat_batches([*waiting[:-1], waiting[-1][:cut]])
+            waiting = [waiting[-1][cut:]]
+    if n_waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _unpack(batches: Iterator[pa.RecordBatch], n_features: int) -> Iterator[Pack]:
     return (Pack(content.as_buffer(), n_features) for batch in batches for content in batch["pack"])
 

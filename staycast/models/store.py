@@ -1,6 +1,7 @@
 """A checkpoint folder: named models, the best model, and the progress of training runs."""
 
 import io
+import json
 import logging
 import re
 
@@ -10,17 +11,35 @@ from pyspark.sql import SparkSession
 from staycast.io import files
 from staycast.io.scratch import scratch_folder
 from staycast.io.versions import Versions
+from staycast.models.ensembles import ENSEMBLES, Ensemble
 from staycast.models.model import Checkpoint, LinearModel, Model, saved_ranges
 from staycast.models.trainer import Epoch, Progress
 
 log = logging.getLogger(__name__)
 
 BEST = "best"
+LINEAR, TUNED, BY_STAY_LENGTH, INTERVALS = "linear", "tuned", "by_stay_length", "intervals"
 
+Predictor = Model | LinearModel | Ensemble
 
-def open_checkpoint(spark: SparkSession, model_dir: str) -> Checkpoint:
-    """Load the checkpoint that is in a folder or, if the folder is a :class:`ModelStore`, its best model."""
-    return Checkpoint.load(spark, checkpoint_folder(spark, model_dir))
+_ENSEMBLE_FILE = "ensemble.json"
+
+
+def open_checkpoint(spark: SparkSession, model_dir: str, name: str = BEST) -> Checkpoint:
+    """Load the checkpoint that is in a folder or, if the folder is a :class:`ModelStore`, the one of that name."""
+    return Checkpoint.load(spark, checkpoint_folder(spark, model_dir, name))
+
+
+def open_predictor(spark: SparkSession, model_dir: str, name: str = BEST) -> Predictor:
+    """Load a model of any kind from stored state alone; it is found as in :func:`open_checkpoint`."""
+    folder = checkpoint_folder(spark, model_dir, name)
+    if files.exists(spark, f"{folder}/{_ENSEMBLE_FILE}"):
+        fields = json.loads(files.read_bytes(spark, f"{folder}/{_ENSEMBLE_FILE}"))
+        parts = {part: Model.of_checkpoint(Checkpoint.load(spark, f"{folder}/{part}")) for part in fields.pop("parts")}
+        return ENSEMBLES[fields.pop("kind")](parts, **fields)
+    checkpoint = Checkpoint.load(spark, folder)
+    has_layers = any(not tensor.startswith(("linear/", "target/", "window/")) for tensor in checkpoint.tensors)
+    return (Model if has_layers else LinearModel).of_checkpoint(checkpoint)
 
 
 def checkpoint_items(spark: SparkSession, model_dir: str) -> list[int]:
@@ -28,9 +47,13 @@ def checkpoint_items(spark: SparkSession, model_dir: str) -> list[int]:
     return saved_ranges(spark, checkpoint_folder(spark, model_dir)).items
 
 
-def checkpoint_folder(spark: SparkSession, model_dir: str) -> str:
-    """Where the tables of a folder's best model are; in the folder itself if it has no saved models."""
-    return ModelStore(spark, model_dir).versions(BEST).latest() or model_dir
+def checkpoint_folder(spark: SparkSession, model_dir: str, name: str = BEST) -> str:
+    """Where the tables of a folder's named model are; in the folder itself if that holds a single model."""
+    if saved := ModelStore(spark, model_dir).versions(name).latest():
+        return saved
+    if any(files.exists(spark, f"{model_dir}/{part}") for part in ("checkpoint_features.parquet", _ENSEMBLE_FILE)):
+        return model_dir
+    raise FileNotFoundError(f"No model named {name} in {model_dir}")
 
 
 class ModelStore:
@@ -46,16 +69,16 @@ class ModelStore:
             raise ValueError(f"A model's name has only letters, digits, dots, dashes and underscores, unlike {name!r}")
         return Versions(self.spark, f"{self.folder}/models/{name}")
 
-    def save(self, name: str, model: Model | LinearModel) -> None:
-        """Save a model, replacing any that has this name."""
-        with self.versions(name).create() as path:
-            model.checkpoint().save(self.spark, path)
-
-    def save_together(self, name: str, parts: dict[str, Model]) -> None:
-        """Save models that only make sense as a set. Either all of them are replaced or none is."""
+    def save(self, name: str, model: Predictor) -> None:
+        """Save a model, replacing any that has this name. Of an ensemble, all parts are replaced or none is."""
         with self.versions(name).create() as path:
-            for part, model in parts.items():
-                model.checkpoint().save(self.spark, f"{path}/{part}")
+            if isinstance(model, Ensemble):
+                for part, network in model.parts.items():
+                    network.checkpoint().save(self.spark, f"{path}/{part}")
+                fields = vars(model) | {"kind": type(model).__name__, "parts": list(model.parts)}
+                files.write_bytes(self.spark, f"{path}/{_ENSEMBLE_FILE}", json.dumps(fields).encode())
+            else:
+                model.checkpoint().save(self.spark, path)
 
     def checkpoint(self, name: str, part: str | None = None) -> Checkpoint:
         """The stored form of a saved model, or of one part of a saved set."""
@@ -74,21 +97,21 @@ class ModelStore:
         log.info("%s best checkpoint in %s", "Loading the" if found else "Keeping the current model: no", self.folder)
         return (self.load(BEST) if found else current), found
 
-    def save_progress(self, run: str, progress: Progress, n_shards: int) -> None:
-        """Record where a run stands, with the number of shards that its result depends on."""
+    def save_progress(self, run: str, progress: Progress) -> None:
+        """Record where a run stands."""
         content = io.BytesIO()
-        np.savez(content, n_shards=n_shards, **vars(progress))
+        np.savez(content, **vars(progress))
         with self._run(run).create(len(progress.history)) as path:
             files.write_bytes(self.spark, f"{path}/progress.npz", content.getvalue())
 
-    def load_progress(self, run: str) -> tuple[Progress, int] | None:
-        """A run's last completely recorded epoch and its number of shards, if it has one."""
+    def load_progress(self, run: str) -> Progress | None:
+        """A run's last completely recorded epoch, if it has one."""
         path = self._run(run).latest()
         if path is None:
             return None
         saved = np.load(io.BytesIO(files.read_bytes(self.spark, f"{path}/progress.npz")))
         history = tuple(Epoch(*figures) for figures in saved["history"].tolist())
-        return Progress(saved["state"], int(saved["updates"]), saved["best_weights"], history), int(saved["n_shards"])
+        return Progress(saved["state"], int(saved["updates"]), saved["best_weights"], history, float(saved["loss_to_beat"]))
 
     def _run(self, run: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/runs/{run}")

@@ -1,14 +1,14 @@
 """Data-parallel training by model averaging.
 
-In an epoch every shard runs Adam over its own samples from the same starting point, and the results
-are averaged by the shards' sizes. One Spark job measures the previous epoch and trains the next, and
-it does so for any number of models at once.
+A fixed number of replicas each run Adam over one shard from the same starting point, and the results
+are averaged by the shards' sizes. An epoch is as many such turns as it takes to visit all shards. The
+Spark job of a turn also measures the previous epoch, and it serves any number of models at once.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ import numpy as np
 from staycast.errors import EmptyDatasetError
 from staycast.models.layers import TrainingStep
 from staycast.models.network import Loss, Network, huber_loss
-from staycast.models.shards import Pack, Shards, Sums
+from staycast.models.shards import REPLICAS, Pack, Shards, Sums, shard_count
 from staycast.schema import MAX_EPOCHS, PATIENCE, SEED
 
 log = logging.getLogger(__name__)
@@ -30,13 +30,23 @@ _EPOCH_MESSAGE = "Run %s, epoch %d: loss %.4f, mae %.4f, val_loss %.4f, val_mae
 
 @dataclass(frozen=True)
 class Settings:
-    """How long and how fast to train."""
+    """How long and how fast to train. With the data they decide the model; the cluster does not.
+
+    ``replicas`` copies train side by side, and are averaged after about ``average_every`` batches each at most.
+    More replicas use more executors and take fewer steps in a row.
+    """
 
     max_epochs: int = MAX_EPOCHS
     patience: int = PATIENCE
     batch_size: int = 64
     learning_rate: float = 0.001
     seed: int = SEED
+    replicas: int = REPLICAS
+    average_every: int = 256
+
+    def shard_count(self, n_samples: int) -> int:
+        """Into how many shards to deal the samples."""
+        return shard_count(n_samples, self.replicas, self.average_every * self.batch_size)
 
 
 @dataclass(frozen=True)
@@ -66,24 +76,27 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class Progress:
-    """All that is needed to continue a run. ``state`` stacks the weights and Adam's two moments."""
+    """All that is needed to continue a run. ``state`` stacks the weights and Adam's two moments.
+
+    ``loss_to_beat`` is the validation loss of weights that were trained before the run, which count as epoch 0.
+    """
 
     state: np.ndarray
     updates: int
     best_weights: np.ndarray
     history: tuple[Epoch, ...] = ()
+    loss_to_beat: float = math.inf
 
     @classmethod
-    def fresh(cls, network: Network, seed: int) -> "Progress":
+    def starting_at(cls, weights: np.ndarray, loss_to_beat: float = math.inf) -> "Progress":
         """A run before its first epoch."""
-        weights = network.fresh_weights(seed)
-        return cls(np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]), 0, weights)
+        return cls(np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]), 0, weights, (), loss_to_beat)
 
     @property
     def best_epoch(self) -> int:
-        """The earliest epoch with the lowest finite validation loss, counted from 1; 0 without one."""
-        finite = [(epoch.val_loss, n) for n, epoch in enumerate(self.history, 1) if math.isfinite(epoch.val_loss)]
-        return min(finite, default=(math.inf, 0))[1]
+        """The earliest epoch with the lowest finite validation loss; 0 if no trained one has it."""
+        losses = [self.loss_to_beat, *(epoch.val_loss for epoch in self.history)]
+        return min(((loss, n) for n, loss in enumerate(losses) if math.isfinite(loss)), default=(math.inf, 0))[1]
 
     @property
     def just_improved(self) -> bool:
@@ -97,8 +110,8 @@ class Progress:
 
     def after(self, state: np.ndarray, updates: int, epoch: Epoch) -> "Progress":
         """The run one epoch later."""
-        later = Progress(state, updates, self.best_weights, (*self.history, epoch))
-        return Progress(state, updates, state[0], later.history) if later.just_improved else later
+        later = replace(self, state=state, updates=updates, history=(*self.history, epoch))
+        return replace(later, best_weights=state[0]) if later.just_improved else later
 
 
 @dataclass(frozen=True)
@@ -119,35 +132,53 @@ def fit(
     after_epoch: Callable[[str, Progress], None] | None = None,
 ) -> dict[str, Progress]:
     """Train all learners, from fresh weights or from where ``resume`` left them, until each is over."""
-    runs = {name: Progress.fresh(learner.network, settings.seed) for name, learner in learners.items()}
+    runs = {name: Progress.starting_at(learner.network.fresh_weights(settings.seed)) for name, learner in learners.items()}
     runs |= resume or {}
     states = {name: run.state for name, run in runs.items() if not run.is_over(settings)}
     orders = {name: _Order(learners[name], runs[name].updates, measure=False, train=True) for name in states}
     sums = {}
-    while orders:
-        previous_sums, sums = sums, shards.total(partial(_visit_shard, orders, settings), states)
-        for name, order in list(orders.items()):
-            if order.measure:
-                train = sums[name, "remeasured"] if order.learner.remeasure else previous_sums[name, "running"]
-                runs[name] = runs[name].after(states[name], order.updates, _epoch(train, sums[name, "validation"]))
-                log.info(_EPOCH_MESSAGE, name, len(runs[name].history), *runs[name].history[-1])
-                if after_epoch:
-                    after_epoch(name, runs[name])
-            if runs[name].is_over(settings):
-                del orders[name], states[name]
-            else:
-                states[name], updates = _average_replica(name, sums)
-                is_last = len(runs[name].history) + 1 == settings.max_epochs
-                orders[name] = _Order(order.learner, updates, measure=True, train=not is_last)
+    with shards.in_turns(settings.replicas) as turns:
+        while orders:
+            previous_sums, (sums, trained, updates) = sums, _one_pass(turns, orders, states, settings)
+            for name, order in list(orders.items()):
+                if order.measure:
+                    train = sums[name, "remeasured"] if order.learner.remeasure else previous_sums[name, "running"]
+                    runs[name] = runs[name].after(states[name], order.updates, _epoch(train, sums[name, "validation"]))
+                    log.info(_EPOCH_MESSAGE, name, len(runs[name].history), *runs[name].history[-1])
+                    if after_epoch:
+                        after_epoch(name, runs[name])
+                if runs[name].is_over(settings):
+                    del orders[name], states[name]
+                elif not sums[name, "running"][0]:
+                    raise EmptyDatasetError(f"No sample is left to train {name} on")
+                else:
+                    is_last = len(runs[name].history) + 1 == settings.max_epochs
+                    states[name], orders[name] = trained[name], _Order(order.learner, updates[name], True, not is_last)
     return runs
 
 
-def _average_replica(name: str, sums: Sums) -> tuple[np.ndarray, int]:
-    """The shards' states and numbers of updates, averaged by how many samples each trained on."""
-    n_samples = int(sums[name, "running"][0])
-    if n_samples == 0:
-        raise EmptyDatasetError(f"No sample is left to train {name} on")
-    return sums[name, "state"] / n_samples, math.ceil(sums[name, "updates"] / n_samples)
+def measure(shards: Shards, learner: Learner, weights: np.ndarray) -> Epoch:
+    """The figures of the given weights on the learner's training and validation samples."""
+    orders = {"": _Order(replace(learner, remeasure=True), updates=0, measure=True, train=False)}
+    sums, _, _ = _one_pass([shards], orders, {"": weights[None]}, Settings())
+    return _epoch(sums["", "remeasured"], sums["", "validation"])
+
+
+def _one_pass(
+    turns: Sequence[Shards], orders: Mapping[str, _Order], states: Mapping[str, np.ndarray], settings: Settings
+) -> tuple[Sums, dict[str, np.ndarray], dict[str, int]]:
+    """Visit all shards. Returns the figures, and each learner's state and number of updates after the last turn."""
+    measured = {name: states[name][0] for name, order in orders.items() if order.measure}
+    states, orders = {name: states[name] for name, order in orders.items() if order.train}, dict(orders)
+    figures = {(name, side): np.zeros(3) for name in orders for side in ("running", "remeasured", "validation")}
+    for turn in turns:
+        sums = turn.total(partial(_visit_shard, orders, settings), (measured, states))
+        figures = {key: total + sums.get(key, 0) for key, total in figures.items()}
+        for name in states:
+            if n_samples := int(sums[name, "running"][0]):
+                states[name] = sums[name, "state"] / n_samples
+                orders[name] = replace(orders[name], updates=math.ceil(sums[name, "updates"] / n_samples))
+    return figures, states, {name: order.updates for name, order in orders.items()}
 
 
 def _totals(loss: Loss, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -161,14 +192,15 @@ def _epoch(train: np.ndarray, validation: np.ndarray) -> Epoch:
 
 
 def _visit_shard(
-    orders: Mapping[str, _Order], settings: Settings, packs: Iterator[Pack], shard: int, states: dict
+    orders: Mapping[str, _Order], settings: Settings, packs: Iterator[Pack], shard: int, shared: tuple[dict, dict]
 ) -> Sums:
-    """Stream one shard once, measuring each ordered state and training a copy of it."""
+    """Stream one shard once, measuring the weights that the pass began with and training a copy of each state."""
+    measured, states = shared
     sums = {(name, side): np.zeros(3) for name in orders for side in ("remeasured", "validation")}
     replicas = {name: _Replica(order, settings, states[name], shard) for name, order in orders.items() if order.train}
     for pack in packs:
         for name, order in orders.items():
-            learner, weights = order.learner, states[name][0]
+            learner, weights = order.learner, measured.get(name)
             if order.measure and learner.validates_on:
                 sums[name, "validation"] += _measure(learner, weights, pack, learner.validates_on)
             if order.measure and learner.remeasure:
@@ -190,7 +222,7 @@ def _measure(learner: Learner, weights: np.ndarray, pack: Pack, selector: str) -
 
 
 class _Replica:
-    """One shard's copy of a model during one epoch."""
+    """One shard's copy of a model during one turn."""
 
     def __init__(self, order: _Order, settings: Settings, state: np.ndarray, shard: int):
         self.learner = order.learner
@@ -210,7 +242,7 @@ class _Replica:
         for start in range(0, len(chosen), size):
             batch = chosen[start : start + size]
             self.updates += 1
-            # Running moments restart each epoch, or a short epoch would be judged by outdated ones.
+            # Running moments restart each turn, or a short epoch would be judged by outdated ones.
             step = TrainingStep(self._random, max(len(batch) / (len(batch) + int(self.running[0])), 1 - NORM_MOMENTUM))
             gradient, outputs = network.gradient(self.state[0], pack.windows[batch], labels[batch], loss, step)
             self.running += _totals(loss, outputs, labels[batch])

@@ -1,6 +1,7 @@
 """Training sets: scaled, labelled windows together with the state fitted to make them."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,21 +13,26 @@ from staycast.io.scratch import materialize, write_table
 from staycast.io.versions import Versions
 from staycast.operators.cohort import Cohort
 from staycast.operators.fill import Carry
+from staycast.operators.ordering import among_first
 from staycast.operators.scaling import FeatureRanges, LabelScale, collect_items, item_ranges
-from staycast.operators.splits import TRAIN, hold_out, newest_patients_split
+from staycast.operators.splits import TRAIN, hold_out, newest_patients_split, random_order
 from staycast.operators.timeline import Timeline
 from staycast.operators.windows import has_label, sample_labels, sliding_windows
-from staycast.schema import SAMPLE_KEY, SEED, STAY, TEST_SHARE, WINDOW_LENGTH
+from staycast.schema import SAMPLE_KEY, SEED, SERIES_KEY, STAY, TEST_SHARE, WINDOW_LENGTH
 from staycast.session import run_together
 
 log = logging.getLogger(__name__)
 
+_VALIDATION_SEED = SEED + 1
 _NO_READINGS = "no numeric reading belongs to an admission with a flag and bedside data"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """``samples`` with their windows ``x``, and the same rows as ``labels`` without them."""
+    """``samples`` with their windows ``x``, and the same rows as ``labels`` without them.
+
+    ``source`` is the series that they were cut from.
+    """
 
     samples: DataFrame
     labels: DataFrame
@@ -34,12 +40,17 @@ class Dataset:
     window_length: int
     ranges: FeatureRanges
     label_scale: LabelScale
+    source: Timeline
 
     @property
     def n_features(self) -> int:
         """How many values each row of a window has."""
         return len(self.ranges.items)
 
+    def digest(self) -> int:
+        """A hash of every key, value and label behind the samples, whatever their order and partitioning."""
+        return self.source.values().agg(F.bit_xor(F.xxhash64(*SERIES_KEY, "itemid", "value_num", "y_hours"))).first()[0]
+
     def is_test(self, share: float = TEST_SHARE, seed: int = SEED) -> Column:
         """A predicate that holds out exactly that share of the samples, drawn one by one."""
         keys = materialize(self.labels.select(*SAMPLE_KEY), "sample-keys")
@@ -53,6 +64,16 @@ class Dataset:
         """Add the boolean columns ``is_test`` and ``is_train`` of the default split."""
         return self.with_columns(is_test=self.is_test()).with_columns(is_train=~F.col("is_test"))
 
+    def with_validation(self, among: Column, keys: Sequence[str] = SAMPLE_KEY) -> "Dataset":
+        """Part the samples that meet ``among`` into those that ``fits`` marks and those that ``validates`` does.
+
+        A tenth of their distinct ``keys``, rounded down, validates, so that training can stop without the test side.
+        """
+        members = materialize(self.labels.where(among).select(*keys).distinct(), "validation-keys")
+        n_members = members.count()
+        drawn = among_first(members, n_members, random_order(keys, _VALIDATION_SEED), n_members // 10)
+        return self.with_columns(fits=among & ~drawn, validates=among & drawn)
+
     def standardised_on(self, condition: Column) -> "Dataset":
         """Standardise all labels anew, by the statistics of only those that meet the condition."""
         _, scale = _fit_labels(self.labels, condition)
@@ -102,6 +123,22 @@ def split_first_dataset(
     return _dataset(timeline, Carry.FORWARD_IN_STAY, window_length, fit_on=F.col("split") == TRAIN)
 
 
+def windows_in_ranges(timeline: Timeline, ranges: FeatureRanges, window_length: int) -> DataFrame:
+    """Every window, labelled or not, filled as in :func:`standard_dataset` but scaled by ranges fitted earlier."""
+    _, first_values = summarise_items(timeline)
+    return sliding_windows(timeline, ranges.scaled_fill(Carry.ACROSS_STAYS, first_values), window_length)
+
+
+def dataset_in_scale(series: DataFrame, ranges: FeatureRanges, scale: LabelScale, window_length: int) -> Dataset:
+    """The labelled :func:`windows_in_ranges`, standardised by label statistics fitted earlier."""
+    timeline = Timeline.of(series)
+    _require_rows(timeline, _NO_READINGS)
+    labels = sample_labels(timeline, window_length)
+    windows = windows_in_ranges(timeline, ranges, window_length).where(has_label())
+    samples = windows.withColumn("y_norm", scale.standardise(F.col("y_hours")))
+    return Dataset(samples, labels, _fit_labels(labels, F.lit(True))[0], window_length, ranges, scale, timeline)
+
+
 def complete_stays(readings: DataFrame) -> DataFrame:
     """The stays that have every item found in the readings. In any other stay all rows keep a gap."""
     stay_items = materialize(readings.select(*STAY, "itemid").distinct(), "stay-items")
@@ -127,7 +164,7 @@ def _dataset(timeline: Timeline, carry: Carry, window_length: int, fit_on: Colum
         labels.sparkSession, scaled_windows, lambda: _fit_labels(labels, fit_on)
     )
     samples = windows.withColumn("y_norm", scale.standardise(F.col("y_hours")))
-    return Dataset(samples, labels, n_samples, window_length, ranges, scale)
+    return Dataset(samples, labels, n_samples, window_length, ranges, scale, timeline)
 
 
 def _fit_labels(labels: DataFrame, fit_on: Column) -> tuple[int, LabelScale]:

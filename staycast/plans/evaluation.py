@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.constants import constant_array
 from staycast.functions.metrics import error_figures, huber, mae, quantile_columns
-from staycast.functions.times import hours_between
+from staycast.functions.times import hours_between, next_midnight
 from staycast.io.scratch import materialize
 from staycast.io.small_tables import small_frame
 from staycast.io.versions import publish
@@ -198,3 +198,37 @@ def recalibrate_models(spark: SparkSession, data_dir: str, min_forecasts: int =
     """Correct each model's offset and slope against real discharges, without letting outliers dominate."""
     points = _comparison(spark, data_dir).select("model_id", "pred_norm", standardised_actual().alias("label"))
     return calibrate(materialize(points, "calibration"), list(released_models(spark, data_dir)), min_forecasts)
+
+
+def backtest_daily_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each midnight with only the forecasts known by then, and count expected against real discharges that day.
+
+    The midnights are those of the days on which anything was scored. No forecast is joined to them: a stay's forecasts
+    are reduced to one per day on which they became known, and each is repeated only for the days it stays the latest.
+    """
+    forecasts, admissions = (read_table(spark, data_dir, table) for table in ("forecasts", "admissions"))
+    days = materialize(forecasts.select(F.col("scored_at").cast("date").alias("census_date")).distinct(), "census-days")
+    first_day, last_day = (F.lit(day).cast("date") for day in days.agg(F.min("census_date"), F.max("census_date")).first())
+    stays = first_admissions(admissions, "admittime", "dischtime").dropna()
+    compared = compare_with_discharges(forecasts.dropna(), released_models(spark, data_dir), stays, admissions.count())
+
+    known_from = F.greatest(next_midnight(F.greatest("charttime", "scored_at", "admittime")), first_day)
+    news = compared.groupBy("model_id", "hadm_id", "dischtime", known_from.alias("known_from")).agg(
+        F.max(F.struct("charttime", "forecast_id", "predicted_hours")).alias("forecast")
+    )
+    by_day = Window.partitionBy("model_id", "hadm_id").orderBy("known_from")
+    known_until = F.least(F.date_sub(F.least(F.lead("known_from").over(by_day), next_midnight(F.col("dischtime"))), 1), last_day)
+    spans = news.withColumns({"forecast": F.max("forecast").over(by_day), "known_until": known_until})
+    census = spans.where(F.col("known_from") <= F.col("known_until")).select(
+        "model_id", "dischtime", "forecast.*", F.explode(F.sequence("known_from", "known_until")).alias("census_date")
+    )
+
+    expected = F.col("predicted_hours") <= hours_between("charttime", "day_end")
+    left = F.col("dischtime") <= F.col("day_end")
+    counts = census.withColumn("day_end", F.date_add("census_date", 1).cast("timestamp_ntz")).groupBy("model_id", "census_date").agg(
+        F.count("*").alias("n_stays"),
+        F.count_if(expected).alias("n_expected"),
+        F.count_if(left).alias("n_actual"),
+        F.count_if(expected & left).alias("n_both"),
+    )
+    return counts.join(days, "census_date", "semi").select(counts.columns)

@@ -90,3 +90,17 @@ SELECT a.model_id AS model_a, b.model_id AS model_b, count(*) AS n_shared, avg(a
        n_shared - wins_a - wins_b AS n_ties
 FROM latest a JOIN latest b USING (hadm_id, charttime) WHERE a.model_id < b.model_id GROUP BY model_a, model_b
 """
+
+BACKTEST_DAILY_DISCHARGES = f"""
+WITH census AS (
+    SELECT model_id, census_date, dischtime <= census_date + INTERVAL 24 HOURS AS is_actual,
+           epoch_us(charttime) - epoch_us(census_date) + predicted_hours * 3600e6 <= 24 * 3600e6 AS is_expected
+    FROM ({COMPARISON}) JOIN (SELECT DISTINCT forecast_id, scored_at FROM forecasts) USING (forecast_id)
+    JOIN (SELECT DISTINCT CAST(scored_at AS DATE) AS census_date FROM forecasts)
+      ON admittime <= census_date AND census_date < dischtime AND charttime <= census_date AND scored_at <= census_date
+    QUALIFY row_number() OVER (PARTITION BY model_id, hadm_id, census_date ORDER BY charttime DESC, forecast_id DESC) = 1
+)
+SELECT model_id, census_date, count(*) AS n_stays, count(*) FILTER (is_expected) AS n_expected,
+       count(*) FILTER (is_actual) AS n_actual, count(*) FILTER (is_expected AND is_actual) AS n_both
+FROM census GROUP BY model_id, census_date
+"""

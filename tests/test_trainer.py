@@ -7,16 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.errors import EmptyDatasetError
+from staycast.errors import ConvergenceError, EmptyDatasetError
 from staycast.io import files
-from staycast.models import linear, shards
+from staycast.models import calibration, linear, shards
+from staycast.models.input_scaling import fit_input_scaling
 from staycast.models.model import Model
 from staycast.models.network import Network, huber_loss
-from staycast.models.run import TrainingRun
+from staycast.models.run import TrainingRun, fit_and_score
 from staycast.models.store import BEST, ModelStore
 from staycast.models.trainer import Epoch, Learner, Progress, Settings, fit
+from staycast.operators import timeline
 from staycast.operators.datasets import standard_dataset
-from staycast.plans import studies
+from staycast.plans import evaluation, scoring, studies, training
 from staycast.sources.hospital import open_hospital
 from tests.made_up import admission, reading, write_tables
 
@@ -104,7 +106,7 @@ def test_a_run_stopped_while_saving_continues_from_the_epoch_before(spark, datas
         restarted.train(dealt)
     assert restarted.progress.history == straight.progress.history
     np.testing.assert_array_equal(store.load(BEST).weights, straight.progress.best_weights)
-    assert not TrainingRun(dataset, network, replace(BRIEF, learning_rate=0.1), store).progress.history
+    assert TrainingRun(dataset, network, replace(BRIEF, learning_rate=0.1), store).progress is None
 
 
 def test_saving_under_a_name_replaces_and_an_empty_store_falls_back(spark, dataset, network, tmp_path):
@@ -139,7 +141,80 @@ def test_the_linear_solver_needs_no_full_covariance(dataset, monkeypatch):
 def test_with_one_kind_of_stay_every_window_goes_to_its_model(spark, tmp_path):
     chart = [reading(hour, 1, hour, 1, hour) for hour in range(30)]
     data_dir = write_tables(tmp_path, chartevents=chart, admissions=[admission(1, 1, 2000, admittime=None)])
-    rows = studies.models_by_stay_length(spark, data_dir, settings=BRIEF).toPandas()
+    rows = studies.models_by_stay_length(spark, data_dir, str(tmp_path / "models"), settings=BRIEF).toPandas()
     assert len(rows) == 20
     assert not rows.is_long.any() and not rows.routed_long.any()
     assert np.isfinite(rows.predicted_hours).all()
+    reloaded = scoring.score_saved_model(spark, data_dir, str(tmp_path / "models"), "by_stay_length").toPandas()
+    assert sorted(reloaded.predicted_hours.dropna()) == pytest.approx(sorted(rows.predicted_hours))
+
+
+def test_a_fit_that_does_not_converge_raises(spark, dataset, odd_dir, monkeypatch):
+    for solver in (linear, calibration):
+        monkeypatch.setattr(solver, "_MAX_PASSES", 1)
+    with shards.deal(dataset) as dealt, pytest.raises(ConvergenceError):
+        linear.fit_huber_ridge(dealt, penalty=0.01)
+    with pytest.raises(ConvergenceError):
+        evaluation.recalibrate_models(spark, odd_dir)
+
+
+def test_input_scaling_covers_all_of_the_selected_samples_and_no_others(dataset):
+    samples = dataset.with_columns(even=F.col("step") % 2 == 0, all=F.lit(True)).samples
+    for selector, tensors in fit_input_scaling(samples, ["even", "all"]).items():
+        windows = np.array([row.x for row in samples.where(F.col(selector)).collect()])
+        low, centre, high = np.quantile(windows[:, -1], [0.16, 0.5, 0.84], axis=0, method="inverted_cdf")
+        changes = 1 + (windows[:, -1] != windows[:, -2]).sum(axis=0)
+        expected = [centre, np.where(high > low, (high - low) / 2, 1), changes / changes.max()]
+        np.testing.assert_allclose(list(tensors.values()), expected, atol=1e-7)
+
+
+@pytest.mark.parametrize("settings", [BRIEF, replace(BRIEF, replicas=2, average_every=2, max_epochs=2)])
+def test_neither_task_slots_nor_arrow_batches_shape_the_model(spark, odd_dir, monkeypatch, settings):
+    monkeypatch.setattr(shards, "_PACK_SAMPLES", 20)
+    monkeypatch.setattr(timeline, "_SMALLEST_USEFUL_BLOCK", 20)
+
+    def weights(slots, arrow_rows):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", arrow_rows)
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", slots)
+        data = standard_dataset(open_hospital(session, odd_dir).series()).with_validation(F.lit(True))
+        learner = Learner(Network.dense(data.window_length, data.n_features), "fits", "validates")
+        return fit_and_score(data, {"only": learner}, settings)[0]["only"].weights
+
+    np.testing.assert_array_equal(weights(4, 10_000), weights(200, 7))
+
+
+def test_an_epoch_of_several_turns_visits_every_sample_once_and_takes_more_steps(dataset):
+    learners = {"only": Learner(Network.dense(dataset.window_length, dataset.n_features), "is_train", "is_test")}
+    still = replace(BRIEF, learning_rate=0, max_epochs=1, batch_size=1000)
+    with shards.deal(dataset.with_split(), 6) as dealt:
+        at_once, in_turns = (fit(dealt, learners, replace(still, replicas=replicas))["only"] for replicas in (6, 2))
+    assert in_turns.history[0] == pytest.approx(at_once.history[0], rel=1e-5)
+    assert (at_once.updates, in_turns.updates) == (1, 3)
+
+
+def test_corrected_values_are_trained_on_anew_and_unchanged_ones_resume(spark, tmp_path):
+    def predictions(values, folder):
+        chart = [reading(hour, 1, hour, 1, value) for hour, value in enumerate(values)]
+        data_dir = write_tables(tmp_path / "data", chartevents=chart, admissions=[admission(1, 1, 50)])
+        return sorted(training.train_evaluate(spark, data_dir, checkpoint_dir=str(tmp_path / folder), settings=BRIEF).collect())
+
+    def saved_epochs():
+        return len(list((tmp_path / "used").glob("runs/*/v*")))
+
+    rising, falling = range(40), range(39, -1, -1)
+    first = predictions(rising, "used")
+    assert predictions(falling, "used") == predictions(falling, "fresh") != first
+    assert saved_epochs() == 2 * BRIEF.max_epochs
+    assert predictions(rising, "used") == first
+    assert saved_epochs() == 2 * BRIEF.max_epochs
+
+
+def test_fine_tuning_that_only_harms_keeps_the_saved_network(spark, odd_dir, tmp_path):
+    good, harmed = str(tmp_path / "good"), str(tmp_path / "harmed")
+    training.train_evaluate(spark, odd_dir, checkpoint_dir=good, settings=BRIEF)
+    ruinous = Settings(patience=2, learning_rate=30)
+    rows = training.fine_tune_checkpoint(spark, odd_dir, good, checkpoint_dir=harmed, settings=ruinous).toPandas()
+    assert (set(rows.best_epoch), set(rows.last_epoch)) == ({0}, {2})
+    assert rows.tuned_hours.equals(rows.saved_hours)
+    np.testing.assert_array_equal(*(ModelStore(spark, folder).load(BEST).weights for folder in (good, harmed)))
