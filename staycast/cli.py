@@ -64,6 +64,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Settings:
         for name, value in asdict(default).items():
             command.add_argument(f"--{name}", type=type(value), default=value, help=shown)
+    elif kind is bool:
+        command.add_argument(f"--{parameter.name}", action=argparse.BooleanOptionalAction, default=default)
     elif get_origin(kind) is tuple:
         command.add_argument(f"--{parameter.name}", type=get_args(kind)[0], nargs="+", default=default, help=shown)
     else:

@@ -19,3 +19,7 @@ class SizeLimitError(ValueError):
 
 class ConvergenceError(RuntimeError):
     """An iterative fit did not reach its tolerance."""
+
+
+class DeliveryError(ValueError):
+    """A delivery lacks a file, or has one that cannot be loaded."""

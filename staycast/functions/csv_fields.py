@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 _WHOLE_NUMBER = r"\A[+-]?\d++(?:\.0)?\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 
@@ -27,6 +29,21 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def has_broken_quotes(record: Column) -> Column:
+    """Whether a field opens with a quote that never closes, or goes on after it has closed."""
+    return record.contains('"') & ~record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends in the middle of a quoted field."""
+    return line.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+
+
+def without_return(line: Column) -> Column:
+    """A line without the carriage return of its line end, if it has one."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def unquote(field: Column) -> Column:
     """A field without its enclosing quotes, with doubled quotes inside made single."""
     enclosed = field.startswith('"') & field.endswith('"') & (field != '"')

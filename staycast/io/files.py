@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can read."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def children(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """Whether each entry of a folder is a folder itself, by name. Names that Spark would hide are included."""
+    file_system, location = _resolve(spark, folder)
+    return {status.getPath().getName(): status.isDirectory() for status in file_system.listStatus(location)}
+
+
+def literal(path: str) -> str:
+    """A path spelled so that Spark's readers take none of its characters as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. An existing file is an error."""
     file_system, location = _resolve(spark, path)
@@ -54,21 +66,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder inside ``parent``, and the only thing that this library ever deletes.
-
-    It goes at the end of its ``with`` block or, without one, when the application ends.
-    """
+class OwnFolder:
+    """A new, uniquely named folder inside ``parent``, and the only thing that this library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         self._file_system, self._own_folder = _resolve(spark, self.path)
         self._file_system.mkdirs(self._own_folder)
+
+    def remove(self) -> None:
+        """Delete the folder with all that has been written into it."""
+        self._file_system.delete(self._own_folder, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that goes at the end of its ``with`` block or, without one, when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
         self._file_system.deleteOnExit(self._own_folder)
 
     def __enter__(self) -> str:
         return self.path
 
     def __exit__(self, *error) -> None:
-        self._file_system.delete(self._own_folder, True)
+        self.remove()
         self._file_system.cancelDeleteOnExit(self._own_folder)

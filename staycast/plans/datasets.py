@@ -18,8 +18,8 @@ from staycast.operators.timeline import Timeline
 from staycast.operators.windows import sample_labels
 from staycast.schema import SAMPLE_KEY, SEED, TEST_SHARE, WINDOW_LENGTH
 from staycast.session import run_together
-from staycast.sources.extracts import csv_folder
-from staycast.sources.hospital import open_checked_hospital, open_hospital
+from staycast.sources.extracts import is_archive
+from staycast.sources.hospital import open_archived_hospital, open_checked_hospital, open_hospital
 
 SWEPT_LENGTHS = (2, 5, 10, 20, 50)
 
@@ -49,8 +49,10 @@ def build_dataset_from_files(
     """Run :func:`build_dataset` on CSV extracts, which are read only if ``cache_dir`` lacks them.
 
     File order is folder, then record. ``row_cap`` cuts each source to its leading rows for a trial run.
+    A folder in which one of the four sources has no accepted file is an error.
     """
-    hospital = open_checked_hospital(spark, csv_folder(spark, data_dir), cache_dir)
+    open_files = open_archived_hospital if is_archive(spark, data_dir) else open_checked_hospital
+    hospital = open_files(spark, data_dir, cache_dir)
     if row_cap is not None:
         hospital = hospital.capped(row_cap)
     return standard_dataset(hospital.series(), window_length).publish(out_dir)

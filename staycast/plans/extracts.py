@@ -2,17 +2,20 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staycast.errors import DeliveryError
 from staycast.functions.csv_fields import is_blank
+from staycast.io.scratch import materialize
 from staycast.io.small_tables import small_frame
 from staycast.io.versions import Versions
 from staycast.schema import SOURCE_FILES
 from staycast.session import run_together
 from staycast.sources.cache import LoadedSource, cache_entries, load_sources
-from staycast.sources.extracts import Ingested, check_headers, csv_folder, ingest_lines, read_lines
+from staycast.sources.extracts import Ingested, check_headers, csv_folder, file_headers, ingest_files, is_archive, read_lines
 from staycast.sources.hospital import Hospital, open_hospital, within_cap
+from staycast.sources.listing import Listing
 from staycast.sources.tables import read_table
 
 ROW_CAPS = (1_000, 1_000_000)
@@ -21,35 +24,77 @@ _TIME_COLUMN = {"chartevents": "charttime", "labevents": "charttime", "admission
 
 
 def check_extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each archived file's header for its required columns, before anything is loaded."""
-    lines = read_table(spark, data_dir, "extract_lines")
-    filled = lines.where(F.col("file_name").isin(*SOURCE_FILES.values()) & ~is_blank(F.col("line_text")))
-    headers = filled.groupBy("folder", "file_name").agg(
-        F.min_by("line_text", "line_id").alias("header"), (F.count("*") - 1).alias("n_records")
-    )
+    """Check each delivered or archived file's header for its required columns, before anything is loaded."""
+    if is_archive(spark, data_dir):
+        lines = read_table(spark, data_dir, "extract_lines")
+        filled = lines.where(F.col("file_name").isin(*SOURCE_FILES.values()) & ~is_blank(F.col("line_text")))
+        headers = filled.groupBy("folder", "file_name").agg(
+            F.min_by("line_text", "line_id").alias("header"), (F.count("*") - 1).alias("n_records")
+        )
+    else:
+        headers = _headers(spark, Listing.of(spark, data_dir))
     checked = check_headers(headers)
     return checked.select("folder", "file_name", "matched_columns", "missing_columns", "accepted", "n_records")
 
 
-def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None) -> Ingested:
-    csv_dir = csv_folder(spark, data_dir)
+def _headers(spark: SparkSession, listing: Listing) -> DataFrame:
+    return file_headers(read_lines(spark.read, listing.source_paths()), listing.data_dir)
+
+
+def inspect_deliveries(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Give every file that a delivery needs or holds a status, and tell which deliveries are ready to load.
+
+    A file is 'stray' if no source has its name, else 'missing', 'empty', 'refused' for its header, or 'ok'.
+    With ``strict``, the job fails unless all deliveries are ready, and names each missing file and column.
+    """
+    listing = Listing.of(spark, csv_folder(spark, data_dir))
+    needed = {(folder, name) for folder in listing.deliveries for name in SOURCE_FILES.values()}
+    present = {file[:2] for file in listing.files}
+    unread = [(*file, "stray" if file not in needed else "empty" if file in present else "missing") for file in needed | present]
+    listed = small_frame(spark, unread, "folder string, file_name string, unread string")
+    checked = listed.join(check_headers(_headers(spark, listing)), ["folder", "file_name"], "left")
+    status = F.when(F.col("accepted"), "ok").when(~F.col("accepted"), "refused").otherwise(F.col("unread"))
+    report = checked.select(
+        "folder",
+        "file_name",
+        status.alias("status"),
+        F.coalesce("missing_columns", F.array()).alias("missing_columns"),
+        (F.count_if("accepted").over(Window.partitionBy("folder")) == len(SOURCE_FILES)).alias("folder_ready"),
+    )
+    if strict:
+        report = materialize(report, "deliveries")
+        faults = sorted(report.where(~F.col("status").isin("ok", "stray")).collect())
+        if faults or not needed:
+            raise DeliveryError("; ".join(map(_describe_fault, faults)) or f"{data_dir} holds no delivery")
+    return report
+
+
+def _describe_fault(file: Row) -> str:
+    fault = f"lacks the required column {', '.join(file.missing_columns)}" if file.missing_columns else f"is {file.status}"
+    return f"{file.folder or '.'}/{file.file_name} {fault}"
+
+
+def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, multi_line: bool) -> Ingested:
     with Versions(spark, out_dir).create() as path:
-        ingest_lines(read_lines(spark.read, csv_dir), csv_dir, path)
+        ingest_files(spark, Listing.of(spark, csv_folder(spark, data_dir)), path, multi_line=multi_line)
     return Ingested(spark, [path])
 
 
-def ingest_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = False) -> DataFrame:
     """Validate the CSV extracts, store one typed table per source, and return their records.
 
-    Columns are matched by each file's own header. Files that lack a required column are listed in
-    ``refused_files``; unreadable records go to a quarantine table. Neither stops the job.
+    Columns are matched by each file's own header. Files that lack a required column are listed in ``headers`` and those
+    of another name in ``stray_files``; unreadable records go to a quarantine table. None of this stops the job. With
+    ``multi_line`` a line break inside quotes belongs to its field; without, a line that ends inside quotes is unreadable.
     """
-    return _ingest(spark, data_dir, out_dir).records()
+    return _ingest(spark, data_dir, out_dir, multi_line).records()
 
 
-def rejected_extract_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the CSV extracts and return the quarantine: records with surplus fields, bad ids or bad times."""
-    return _ingest(spark, data_dir, out_dir).rejected_records()
+def rejected_extract_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Ingest the CSV extracts and return the quarantine: records with broken quotes, surplus fields, bad ids or times."""
+    return _ingest(spark, data_dir, out_dir, multi_line).rejected_records()
 
 
 def cached_extracts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:

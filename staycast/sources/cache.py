@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from staycast.io import files
 from staycast.io.versions import Versions
 from staycast.schema import SOURCE_FILES
-from staycast.sources.extracts import Ingested, ingest_lines, locate_files, read_lines, time_format
+from staycast.sources.extracts import Ingested, allows_line_breaks, ingest_files, locate_files, time_format
+from staycast.sources.listing import Listing
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +22,10 @@ _NO_FILES = "no files"
 
 @dataclass(frozen=True)
 class LoadedSource:
-    """A source's typed rows and refused files, whether it has any file, and whether the cache had it."""
+    """A source's typed rows, the checked headers of its files, and whether the cache had it."""
 
     rows: DataFrame
-    refused_files: DataFrame
-    has_files: bool
+    headers: DataFrame
     from_cache: bool
 
 
@@ -36,32 +36,31 @@ def cache_entries(spark: SparkSession, cache_dir: str | None) -> Versions:
 
 def load_sources(spark: SparkSession, data_dir: str, cache_dir: str | None) -> dict[str, LoadedSource]:
     """Load the four sources. Those without a finished cache entry are ingested together, in one pass."""
-    entries = cache_entries(spark, cache_dir)
-    wanted = _fingerprints(spark, data_dir)
+    entries, listing = cache_entries(spark, cache_dir), Listing.of(spark, data_dir)
+    wanted = _fingerprints(spark, listing)
     found = _find_entries(entries, wanted)
     missing = {source: fingerprint for source, fingerprint in wanted.items() if source not in found}
     if missing:
         log.info("Reading %s from the CSV files in %s", ", ".join(missing), data_dir)
         with entries.create() as path:
-            ingest_lines(read_lines(spark.read, data_dir, missing), data_dir, path)
+            ingest_files(spark, listing, path, missing)
             files.write_bytes(spark, f"{path}/{_MANIFEST}", json.dumps(missing).encode())
         found |= dict.fromkeys(missing, path)
 
     def loaded(source: str) -> LoadedSource:
         entry = Ingested(spark, [found[source]])
-        refused = entry.refused_files().where(F.col("file_name") == SOURCE_FILES[source])
-        has_files = wanted[source] != _NO_FILES
-        return LoadedSource(entry.source(source), refused, has_files, from_cache=source not in missing)
+        headers = entry.headers().where(F.col("file_name") == SOURCE_FILES[source])
+        return LoadedSource(entry.source(source), headers, from_cache=source not in missing)
 
     return {source: loaded(source) for source in SOURCE_FILES}
 
 
-def _fingerprints(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """A digest of each source's paths, sizes and modification times, and the time format. No file is opened."""
-    listing = spark.read.format("binaryFile").load(data_dir, recursiveFileLookup=True)
-    described = listing.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
-    digest = F.hex(F.bit_xor(F.xxhash64(*described.columns, F.lit(time_format(spark) or ""))))
-    digests = dict(locate_files(described, data_dir).groupBy("file_name").agg(digest).collect())
+def _fingerprints(spark: SparkSession, listing: Listing) -> dict[str, str]:
+    """A digest of each source's paths, sizes and modification times, and of how they are read. No file is opened."""
+    found = spark.read.format("binaryFile").load(listing.source_paths(), recursiveFileLookup=True)
+    described = found.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
+    digest = F.hex(F.bit_xor(F.xxhash64(*described.columns, F.lit(repr((time_format(spark), allows_line_breaks(spark)))))))
+    digests = dict(locate_files(described, listing.data_dir).groupBy("file_name").agg(digest).collect())
     return {source: digests.get(file_name, _NO_FILES) for source, file_name in SOURCE_FILES.items()}
 
 

@@ -1,13 +1,12 @@
 """Delivered CSV extracts: checking their headers, typing their records and setting faults aside.
 
-A data folder holds the source files directly or in one subfolder per delivery. A file is a plain CSV
-file, or a folder of that name whose ``part-`` files continue each other. Folder names may have
-Spark's ``name=value`` form. A record is one line.
+A record is one line, unless ``spark.staycast.multiLine`` lets quoted fields hold line breaks.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -15,14 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from staycast.functions.constants import constant_map
-from staycast.functions.csv_fields import field_text, is_blank, split_fields, typed, unquote
+from staycast.functions.csv_fields import field_text, has_broken_quotes, is_blank, split_fields, typed, unquote, without_return
 from staycast.io import files
-from staycast.io.scratch import scratch_folder, temporary_folder, write_table
+from staycast.io.scratch import materialize, scratch_folder, scratch_scope
+from staycast.io.small_tables import write_small_table
 from staycast.operators.joins import lookup
 from staycast.schema import SOURCE_COLUMNS, SOURCE_FILES, TABLES, ddl
 from staycast.session import run_together
+from staycast.sources.listing import EMPTY_PARTITION, Listing
+from staycast.sources.multiline import SPLIT, join_quoted_lines, splits_in_file
 from staycast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+MULTI_LINE_SETTING = "spark.staycast.multiLine"
 TIME_FORMAT_SETTING = "spark.staycast.timeFormat"
 
 # Every required column of any source with its type. The order agrees with each source's own.
@@ -30,10 +35,9 @@ FIELDS = {name: TABLES[source][name] for source, names in SOURCE_COLUMNS.items()
 RECORD_KEY = {"folder": "string", "file_name": "string", "record_no": "bigint"}
 
 _FAULT = {"reason": "string", "bad_column": "string", "line_text": "string"}
-_REFUSAL = {"folder": "string", "file_name": "string", "missing_columns": "array<string>"}
+_FILE = {"folder": "string", "file_name": "string"}
+_HEADER = _FILE | {"missing_columns": "array<string>", "accepted": "boolean"}
 _REJECTED = "rejected"
-# How Spark spells an empty value in a folder name.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def time_format(spark: SparkSession) -> str | None:
@@ -41,35 +45,47 @@ def time_format(spark: SparkSession) -> str | None:
     return spark.conf.get(TIME_FORMAT_SETTING, None)
 
 
+def allows_line_breaks(spark: SparkSession) -> bool:
+    """Whether ``spark.staycast.multiLine`` is on."""
+    return spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
+
+
 def unpack_lines(extract_lines: DataFrame, data_dir: str) -> None:
     """Restore archived lines as CSV files. A large file is written as parts, by many tasks."""
     ordered = extract_lines.orderBy("folder", "file_name", "line_id").drop("line_id")
     ordered.write.mode("append").partitionBy("folder", "file_name").text(data_dir)
 
 
+def is_archive(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a data folder holds its CSV files line by line in the table ``extract_lines``."""
+    return files.exists(spark, f"{data_dir}/extract_lines.parquet")
+
+
 def csv_folder(spark: SparkSession, data_dir: str) -> str:
     """Where the CSV files are: in ``data_dir`` itself, or unpacked from its ``extract_lines`` archive."""
-    if not files.exists(spark, f"{data_dir}/extract_lines.parquet"):
+    if not is_archive(spark, data_dir):
         return data_dir
     unpacked = scratch_folder(spark, "extracts")
     unpack_lines(read_table(spark, data_dir, "extract_lines"), unpacked)
     return unpacked
 
 
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, data_dir: str, sources: Iterable[str] = SOURCE_FILES
-) -> DataFrame:
-    """The non-blank lines of the sources' files, each with the ``path`` and ``split_start`` it was read from."""
-    text, path = F.col("value"), F.col("_metadata.file_path")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The raw lines of the source files at ``paths``, each with the ``path`` and ``split_start`` it was read from."""
+    path = F.col("_metadata.file_path")
     return (
-        reader.text(data_dir, lineSep="\n", recursiveFileLookup=True)
-        .where(reduce(or_, (path.contains(SOURCE_FILES[source]) for source in sources)) & ~is_blank(text))
-        .select(
-            path.alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            without_return.alias("line_text"),
-        )
+        reader.text(paths, lineSep="\n", recursiveFileLookup=True)
+        .where(reduce(or_, (path.contains(name) for name in SOURCE_FILES.values())))
+        .select(path.alias("path"), F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line_text"))
+    )
+
+
+def file_headers(lines: DataFrame, data_dir: str) -> DataFrame:
+    """Of :func:`read_lines`, each source file's first non-blank line as ``header`` and the ``n_records`` after it."""
+    splits = _tally_splits(_single_line_records(lines))
+    in_order = F.struct(F.length("path"), *SPLIT)
+    return locate_files(splits, data_dir).where(F.col("file_name") != "").groupBy(*_FILE).agg(
+        F.min_by("first_line", in_order).alias("header"), (F.sum("n_lines") - 1).alias("n_records")
     )
 
 
@@ -80,7 +96,7 @@ def locate_files(rows: DataFrame, data_dir: str) -> DataFrame:
     layout = rf"\A[^/]*(?://[^/]*)?{root}/(?:(folder=)?(.*)/)?(?:file_name=)?({names})(?:/part-[^/]*)?\z"
     path = _unescape(F.col("path"))
     prefix, folder, file_name = (F.regexp_extract(path, layout, group) for group in (1, 2, 3))
-    folder = F.when(prefix == "", folder).when(folder == _EMPTY_PARTITION, "").otherwise(_unescape(folder))
+    folder = F.when(prefix == "", folder).when(folder == EMPTY_PARTITION, "").otherwise(_unescape(folder))
     return rows.withColumns({"folder": folder, "file_name": file_name})
 
 
@@ -91,9 +107,9 @@ def _unescape(text: Column) -> Column:
 def check_headers(headers: DataFrame) -> DataFrame:
     """Match each ``header`` with the columns that its ``file_name`` requires.
 
-    A column is the first name that spells it in lower case or, failing that, in upper case. Adds
-    ``n_fields``, the place ``<column>_at`` of each required column, ``matched_columns``,
-    ``missing_columns`` and ``accepted``.
+    A column is the first name that spells it in lower case or, failing that, in upper case. A byte-order
+    mark is no part of a name. Adds ``n_fields``, the place ``<column>_at`` of each required column,
+    ``matched_columns``, ``missing_columns`` and ``accepted``.
     """
     names = F.col("header_names")
 
@@ -108,7 +124,7 @@ def check_headers(headers: DataFrame) -> DataFrame:
     matched = [F.get(names, f"{name}_at") for name in FIELDS]
     missing = [F.when(is_required(name) & F.col(f"{name}_at").isNull(), name) for name in FIELDS]
     return (
-        headers.withColumn("header_names", F.transform(split_fields(F.col("header")), unquote))
+        headers.withColumn("header_names", F.transform(split_fields(F.ltrim("header", F.lit("\ufeff"))), unquote))
         .withColumns({"n_fields": F.size(names), **{f"{name}_at": place(name) for name in FIELDS}})
         .withColumns(
             {"matched_columns": F.array_compact(F.array(matched)), "missing_columns": F.array_compact(F.array(missing))}
@@ -118,36 +134,57 @@ def check_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def ingest_lines(lines: DataFrame, data_dir: str, path: str) -> None:
+def ingest_files(
+    spark: SparkSession, listing: Listing, path: str, sources: Iterable[str] = SOURCE_FILES, multi_line: bool = False
+) -> None:
+    """Run :func:`ingest_lines` on the listed files of some sources, and report the files that belong to no source."""
+    ingest_lines(read_lines(spark.read, listing.source_paths(sources)), listing.data_dir, path, multi_line)
+    if strays := listing.strays():
+        log.warning("Not loading %d files without a source's name, the first being %s", len(strays), "/".join(strays[0]))
+        write_small_table(spark, strays, ddl(_FILE), f"{path}/stray_files")
+
+
+def ingest_lines(lines: DataFrame, data_dir: str, path: str, multi_line: bool = False) -> None:
     """Type the :func:`read_lines` of whole files and store them under ``path`` for :class:`Ingested`.
 
-    Lines are never shuffled to be numbered. Each gets a serial number within the split that read it,
-    and a table with one row per split supplies the header and the count of earlier records.
+    Records of one line are never shuffled to be numbered. Each gets a serial number within the split that
+    read it, and a table with one row per split supplies the header and the count of earlier records.
     """
-    with temporary_folder(lines.sparkSession, "lines") as staging:
-        numbered = write_table(lines.withColumn("serial", F.monotonically_increasing_id()), f"{staging}/lines")
-        splits = write_table(_describe_splits(numbered, data_dir), f"{staging}/splits").where(F.col("file_name") != "")
+    spark = lines.sparkSession
+    with scratch_scope(spark):
+        if multi_line or allows_line_breaks(spark):
+            serial = F.monotonically_increasing_id()
+            texts = join_quoted_lines(lines.withColumn("serial", serial), partial(locate_files, data_dir=data_dir))
+        else:
+            texts = _single_line_records(lines)
+        numbered = materialize(texts, "lines")
+        splits = materialize(_describe_splits(numbered, data_dir), "splits").where(F.col("file_name") != "")
         layouts = splits.where("accepted").drop("matched_columns", "missing_columns", "accepted", "has_header")
-        records = _typed_records(lookup(numbered, layouts, ["path", "split_start"]))
-        in_file_order = records.sortWithinPartitions("table", "row_id")
-        refused = splits.where(F.col("has_header") & ~F.col("accepted")).select(*_REFUSAL)
+        in_file_order = _typed_records(lookup(numbered, layouts, SPLIT)).sortWithinPartitions("table", "row_id")
         run_together(
-            lines.sparkSession,
+            spark,
             lambda: in_file_order.write.partitionBy("table").parquet(f"{path}/records"),
-            lambda: refused.write.parquet(f"{path}/refused_files"),
+            lambda: splits.where("has_header").select(*_HEADER).write.parquet(f"{path}/headers"),
         )
 
 
-def _describe_splits(numbered: DataFrame, data_dir: str) -> DataFrame:
-    """Per split, its file's checked header and what to add to a serial to get ``record_no`` and ``row_id``."""
-    splits = numbered.groupBy("path", "split_start").agg(
+def _single_line_records(lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    return lines.where(~is_blank(text)).withColumns({"line_text": without_return(text), "serial": F.monotonically_increasing_id()})
+
+
+def _tally_splits(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy(SPLIT).agg(
         F.count("*").alias("n_lines"),
         F.min("serial").alias("first_serial"),
         F.min_by("line_text", "serial").alias("first_line"),
     )
-    parts = F.length("path"), "path", "split_start"
-    in_file = Window.partitionBy("file_name", "folder").orderBy(*parts)
-    in_source = Window.partitionBy("file_name").orderBy("folder", *parts)
+
+
+def _describe_splits(numbered: DataFrame, data_dir: str) -> DataFrame:
+    """Per split, its file's checked header and what to add to a serial to get ``record_no`` and ``row_id``."""
+    splits, in_file = _tally_splits(numbered), splits_in_file()
+    in_source = Window.partitionBy("file_name").orderBy("folder", F.length("path"), *SPLIT)
     past_last_serial = F.col("first_serial") + F.col("n_lines")
     described = locate_files(splits, data_dir).select(
         "path",
@@ -185,7 +222,8 @@ def _typed_records(lines: DataFrame) -> DataFrame:
     surplus = F.size("fields") > F.col("n_fields")
     bad_number, bad_time = first_unreadable("bigint", "int"), first_unreadable("timestamp_ntz")
     reason = (
-        F.when(surplus, "surplus_fields")
+        F.when(has_broken_quotes(F.col("line_text")), "broken_quotes")
+        .when(surplus, "surplus_fields")
         .when(bad_number.isNotNull(), "bad_number")
         .when(bad_time.isNotNull(), "bad_time")
     )
@@ -196,7 +234,7 @@ def _typed_records(lines: DataFrame) -> DataFrame:
         "row_id",
         *FIELDS,
         "reason",
-        F.when(~surplus, F.coalesce(bad_number, bad_time)).alias("bad_column"),
+        F.when(F.col("reason").startswith("bad_"), F.coalesce(bad_number, bad_time)).alias("bad_column"),
         F.when(is_rejected, F.col("line_text")).alias("line_text"),
         F.when(is_rejected, _REJECTED).otherwise(source_of[F.col("file_name")]).alias("table"),
     )
@@ -222,9 +260,17 @@ class Ingested:
         """The quarantine: each unreadable record with its text and what is wrong with it."""
         return self._scan([f"records/table={_REJECTED}"], RECORD_KEY | _FAULT)
 
+    def headers(self) -> DataFrame:
+        """Every file that has a header, with its ``missing_columns`` and whether it was ``accepted``."""
+        return self._scan(["headers"], _HEADER)
+
+    def stray_files(self) -> DataFrame:
+        """The files that were not loaded because no source has their name."""
+        return self._scan(["stray_files"], _FILE)
+
     def refused_files(self) -> DataFrame:
         """The files that were not loaded, with the required columns that their headers lack."""
-        return self._scan(["refused_files"], _REFUSAL)
+        return self.headers().where(~F.col("accepted")).drop("accepted")
 
     def _scan(self, tables: Sequence[str], columns: dict[str, str]) -> DataFrame:
         folders = [f"{path}/{table}" for path in self.paths for table in tables]

@@ -14,7 +14,8 @@ from staycast.operators.ordering import among_first
 from staycast.operators.readings import combine_feeds, of_items
 from staycast.schema import SOURCE_FILES
 from staycast.session import run_together
-from staycast.sources.cache import LoadedSource, load_sources
+from staycast.sources.cache import load_sources
+from staycast.sources.extracts import csv_folder
 from staycast.sources.tables import conform, read_table
 
 log = logging.getLogger(__name__)
@@ -84,27 +85,42 @@ def within_cap(table: DataFrame, n_rows: int, row_cap: int) -> Column:
 
 
 def open_hospital(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> Hospital:
-    """Open a folder of Parquet tables or, if it has none, of CSV extracts through the cache."""
+    """Open a folder of Parquet tables or, if it has none, of CSV extracts through the cache.
+
+    Using a source that has no table, or no accepted file, is an error.
+    """
     if any(files.exists(spark, f"{data_dir}/{source}.parquet") for source in SOURCE_FILES):
         return Hospital(partial(read_table, spark, data_dir))
     loaded = load_sources(spark, data_dir, cache_dir)
-    if not any(source.has_files for source in loaded.values()):
-        raise FileNotFoundError(f"{data_dir} has no hospital table and none of {', '.join(SOURCE_FILES.values())}")
-    return Hospital(lambda source: conform(_usable_rows(loaded[source]), source))
+
+    def open_table(source: str) -> DataFrame:
+        _require_accepted_file(loaded[source].headers, SOURCE_FILES[source], data_dir)
+        return conform(loaded[source].rows, source)
+
+    return Hospital(open_table)
 
 
 def open_checked_hospital(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> Hospital:
-    """Open all four tables at once, so that a missing column fails a long job at its start."""
+    """Open all four tables at once, so that a missing source or column fails a long job at its start."""
     hospital = open_hospital(spark, data_dir, cache_dir)
     run_together(spark, *(partial(hospital.table, source) for source in SOURCE_FILES))
     return hospital
 
 
-def _usable_rows(source: LoadedSource) -> DataFrame:
-    """Refused deliveries are skipped. A refused file in the data folder itself is the source, so that fails."""
-    if refused := source.refused_files.orderBy("folder").first():
-        fault = f"{refused.file_name} lacks the required column {', '.join(refused.missing_columns)}"
-        if not refused.folder:
+def open_archived_hospital(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> Hospital:
+    """Open whatever the folder's ``extract_lines`` hold. An archive may be partial, so an absent source is empty."""
+    loaded = load_sources(spark, csv_folder(spark, data_dir), cache_dir)
+    return Hospital(lambda source: conform(loaded[source].rows, source))
+
+
+def _require_accepted_file(headers: DataFrame, file_name: str, data_dir: str) -> None:
+    """Refused deliveries are skipped while others remain. A refused file in the data folder itself always fails."""
+    first_refused = F.min(F.when(~F.col("accepted"), F.struct("folder", "missing_columns")))
+    n_accepted, refused = headers.agg(F.count_if("accepted"), first_refused).first()
+    if refused:
+        fault = f"{file_name} lacks the required column {', '.join(refused.missing_columns)}"
+        if not (n_accepted and refused.folder):
             raise MissingColumnError(fault)
         log.warning("Skipping refused files, the first of them in %s: %s", refused.folder, fault)
-    return source.rows
+    elif not n_accepted:
+        raise FileNotFoundError(f"{data_dir} has no hospital table, and no file named {file_name} with a header")

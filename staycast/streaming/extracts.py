@@ -13,8 +13,8 @@ from staycast.streaming.job import StreamJob, replay_folders
 class ExtractStream(StreamJob):
     """Adds each CSV file that lands to the typed tables, exactly once.
 
-    A file must land whole: write it elsewhere and move it in. Refused files and rejected records are
-    recorded and do not halt the stream.
+    A file must land whole: write it elsewhere, or in a folder whose name begins with "_" or ".", which
+    the stream does not watch, and move it in. Refused files and rejected records are recorded and do not halt it.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str):

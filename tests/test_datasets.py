@@ -88,6 +88,12 @@ def test_a_source_whose_only_file_lacks_a_column_fails_the_build(spark, worked_d
         datasets.build_dataset_from_files(spark, str(worked_dir))
 
 
+def test_a_source_without_a_file_of_its_name_fails_the_build(spark, worked_dir):
+    (worked_dir / "LABEVENTS.csv").rename(worked_dir / "LABEVENTS.csv.gz")
+    with pytest.raises(FileNotFoundError, match="no file named LABEVENTS.csv"):
+        datasets.build_dataset_from_files(spark, str(worked_dir), window_length=2)
+
+
 def test_a_folder_without_any_source_is_named_in_the_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="has no hospital table"):
         datasets.build_dataset(spark, str(tmp_path))

@@ -1,15 +1,20 @@
 """Real CSV files and the cache. All records, sound or corrupted, are made up."""
 
+import csv
+import gzip
+import io
 import os
+import random
 from datetime import datetime
 
 import pytest
 
+from staycast.errors import DeliveryError
 from staycast.io.versions import Versions
-from staycast.plans.extracts import ingest_extracts
-from staycast.sources import cache
+from staycast.plans.extracts import check_extract_headers, ingest_extracts, inspect_deliveries
+from staycast.sources import cache, multiline
 from staycast.sources.cache import load_sources
-from staycast.sources.extracts import TIME_FORMAT_SETTING, Ingested
+from staycast.sources.extracts import MULTI_LINE_SETTING, TIME_FORMAT_SETTING, Ingested
 
 
 def write_file(path, text):
@@ -80,15 +85,86 @@ def test_another_time_format_can_be_named_and_renews_the_cache(spark, tmp_path):
 def test_an_unfinished_entry_is_a_miss(spark, tmp_path, monkeypatch):
     data_dir, cache_dir = str(tmp_path / "data"), str(tmp_path / "cache")
     write_file(tmp_path / "data" / "PATIENTS.csv", "subject_id,gender,dob\n1,F,\n")
-    ingest_lines = cache.ingest_lines
+    ingest_files = cache.ingest_files
 
     def ingest_then_stop(*arguments):
-        ingest_lines(*arguments)
+        ingest_files(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(cache, "ingest_lines", ingest_then_stop)
+        patch.setattr(cache, "ingest_files", ingest_then_stop)
         load_sources(spark, data_dir, cache_dir)
     patients = load_sources(spark, data_dir, cache_dir)["patients"]
     assert not patients.from_cache
     assert patients.rows.count() == 1
+
+
+def test_every_file_is_loaded_or_reported_whatever_its_folder_is_called(spark, tmp_path, caplog):
+    data, out_dir, folders = tmp_path / "data", str(tmp_path / "out"), ["_late", ".hidden", "a/_b", "wild[*]{x}"]
+    for folder in folders:
+        write_file(data / folder / "PATIENTS.csv", "\ufeffsubject_id,gender,dob\n1,F,\n")
+    (data / "_late" / "LABEVENTS.csv.gz").write_bytes(gzip.compress(b"subject_id,hadm_id,charttime,itemid,value\n"))
+    assert sorted(row.folder for row in ingest_extracts(spark, str(data), out_dir).collect()) == sorted(folders)
+    assert Ingested(spark, [Versions(spark, out_dir).latest()]).stray_files().collect() == [("_late", "LABEVENTS.csv.gz")]
+    assert "_late/LABEVENTS.csv.gz" in caplog.text
+    checked = check_extract_headers(spark, str(data)).select("folder", "accepted", "n_records")
+    assert sorted(checked.collect()) == [(folder, True, 1) for folder in sorted(folders)]
+
+
+def test_deliveries_are_inspected_file_by_file(spark, tmp_path):
+    readings = "subject_id,hadm_id,charttime,itemid,value\n"
+    sound = {"CHARTEVENTS.csv": readings, "LABEVENTS.csv": readings, "PATIENTS.csv": "subject_id,gender,dob\nx\n"}
+    sound |= {"ADMISSIONS.csv": "subject_id,hadm_id,admittime,dischtime,hospital_expire_flag", "_notes": ""}
+    for name, text in sound.items():
+        write_file(tmp_path / "_good" / name, text)
+    assert inspect_deliveries(spark, str(tmp_path), strict=True).count() == 5
+
+    for name, text in {"CHARTEVENTS.csv": "", "LABEVENTS.csv": " \n", "PATIENTS.csv": "subject_id", "admissions.csv": "x"}.items():
+        write_file(tmp_path / "bad" / name, text)
+    (tmp_path / "none").mkdir()
+    assert sorted(inspect_deliveries(spark, str(tmp_path)).collect()) == [
+        *(("_good", name, "stray" if name == "_notes" else "ok", [], True) for name in sorted(sound)),
+        ("bad", "ADMISSIONS.csv", "missing", [], False),
+        ("bad", "CHARTEVENTS.csv", "empty", [], False),
+        ("bad", "LABEVENTS.csv", "empty", [], False),
+        ("bad", "PATIENTS.csv", "refused", ["gender", "dob"], False),
+        ("bad", "admissions.csv", "stray", [], False),
+        *(("none", name, "missing", [], False) for name in sorted(sound)[:4]),
+    ]
+    with pytest.raises(DeliveryError, match="bad/ADMISSIONS.csv is missing.*bad/PATIENTS.csv lacks the required column gender, dob"):
+        inspect_deliveries(spark, str(tmp_path), strict=True)
+
+
+def test_quoted_line_breaks_survive_any_cut_between_splits(spark, tmp_path):
+    session, chance = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    session.conf.set(MULTI_LINE_SETTING, "true")
+
+    def text():
+        return "x" * chance.randrange(2) + "".join(chance.choices('"",,\n\n\n\r \\é', k=chance.choice([1, 3, 12])))
+
+    rows = [(text(), number, "", text()) for number in range(1, 301)] + [("", 301, "", "long\n\n" * 300)]
+    content = io.StringIO()
+    csv.writer(content).writerows([("note", "subject_id", "dob", "gender"), *rows[:100], (), *rows[100:]])
+    write_file(tmp_path / "PATIENTS.csv", content.getvalue() + ',302,,5" tall\n,303,,F')
+    found = ingest_extracts(session, str(tmp_path)).select("record_no", "subject_id", "gender")
+    expected = [*((number, number, gender) for _, number, _, gender in rows), (302, 302, '5" tall'), (303, 303, "F")]
+    assert sorted(found.collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "multi_line, limit, loaded, set_aside",
+    [
+        (False, 99, [1, 4], ['2,"two', 'lines",2050-01-01', '3,"never']),
+        (True, 99, [1, 2], ['3,"never\n4,M,']),
+        (True, 10, [1], ['2,"two', '3,"never']),
+    ],
+)
+def test_no_half_of_a_record_is_loaded(spark, tmp_path, monkeypatch, multi_line, limit, loaded, set_aside):
+    monkeypatch.setattr(multiline, "MAX_RECORD_BYTES", limit)
+    write_file(tmp_path / "data/PATIENTS.csv", 'subject_id,gender,dob\n1,F,\n2,"two\nlines",2050-01-01\n3,"never\n4,M,\n')
+    records = ingest_extracts(spark, str(tmp_path / "data"), str(tmp_path / "out"), multi_line)
+    assert sorted(row.subject_id for row in records.collect()) == loaded
+    rejected = sorted(Ingested(spark, [Versions(spark, str(tmp_path / "out")).latest()]).rejected_records().collect())
+    assert [row.line_text for row in rejected] == set_aside
+    assert rejected[-1].reason == "broken_quotes"
