@@ -29,6 +29,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the paths that match a pattern. Hadoop sorts them, so the others need not be fetched."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def children(spark: SparkSession, folder: str) -> dict[str, bool]:
     """Whether each entry of a folder is a folder itself, by name. Names that Spark would hide are included."""
     file_system, location = _resolve(spark, folder)
@@ -70,13 +77,14 @@ class OwnFolder:
     """A new, uniquely named folder inside ``parent``, and the only thing that this library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._own_folder = _resolve(spark, self.path)
         self._file_system.mkdirs(self._own_folder)
 
-    def remove(self) -> None:
-        """Delete the folder with all that has been written into it."""
-        self._file_system.delete(self._own_folder, True)
+    def remove(self, subfolder: str = "") -> None:
+        """Delete the folder with all that has been written into it, or one of its subfolders."""
+        self._file_system.delete(self._own_folder.suffix(f"/{subfolder}"), True)
 
 
 class TemporaryFolder(OwnFolder):

@@ -2,7 +2,7 @@
 
 Every write goes to a new subfolder, which counts once its marker file exists. A job that stops
 half way therefore leaves the previous result readable and can simply be run again. Nothing is
-overwritten or deleted; how long old versions stay is up to the owner of the folder.
+overwritten, and how long the versions of earlier runs stay is up to the owner of the folder.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from staycast.io import files
 from staycast.io.scratch import scratch_folder, write_table
 
 _MARKER = "_FINISHED"
+_MARKERS = f"v[0-9]*-*/{_MARKER}"
 
 
 class Versions:
@@ -23,24 +24,34 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str | None):
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "output")
+        self._own: list[files.OwnFolder] = []
 
     def finished(self) -> dict[int, str]:
         """The path of each finished version by its number, oldest first."""
-        paths = (path.rpartition("/")[0] for path in files.glob(self.spark, f"{self.folder}/v[0-9]*-*/{_MARKER}"))
+        paths = (path.rpartition("/")[0] for path in files.glob(self.spark, f"{self.folder}/{_MARKERS}"))
         return {int(path.rpartition("/v")[2].partition("-")[0]): path for path in paths}
 
     def latest(self) -> str | None:
         """The path of the newest finished version, if there is one."""
-        return next(reversed(self.finished().values()), None)
+        marker = files.last_match(self.spark, f"{self.folder}/{_MARKERS}")
+        return marker and marker.rpartition("/")[0]
 
     @contextmanager
     def create(self, number: int | None = None) -> Iterator[str]:
         """Yield the path of a new version, which is finished when the block ends without an error."""
         if number is None:
             number = max(self.finished(), default=0) + 1
-        path = f"{self.folder}/v{number:010d}-{uuid4().hex[:8]}"
-        yield path
-        files.write_bytes(self.spark, f"{path}/{_MARKER}", b"")
+        version = files.OwnFolder(self.spark, self.folder, f"v{number:010d}")
+        yield version.path
+        files.write_bytes(self.spark, f"{version.path}/{_MARKER}", b"")
+        self._own.append(version)
+
+    def expire_own(self, keep: int) -> int:
+        """Remove all but the newest ``keep`` of the versions that this object created, and tell how many went."""
+        expired, self._own = self._own[:-keep], self._own[-keep:]
+        for version in expired:
+            version.remove()
+        return len(expired)
 
 
 def publish(rows: DataFrame, out_dir: str | None, table: str) -> DataFrame:

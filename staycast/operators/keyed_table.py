@@ -1,24 +1,56 @@
 """A Parquet table that numbered batches keep current by key."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staycast.io import files
-from staycast.io.scratch import write_table
-from staycast.io.small_tables import small_frame
 from staycast.io.versions import Versions
 from staycast.operators.joins import lookup
 
+BUCKETS_SETTING = "spark.staycast.tableBuckets"
+_DEFAULT_BUCKETS = 16
+_MANIFEST = "manifest.json"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The table after a batch. Paths are relative to its ``parts`` folder.
+
+    ``buckets`` lists each bucket's parts, oldest first, as [path, times merged]. ``changes`` are the parts that the
+    batch itself brought, and ``batches`` all numbers stored so far, as [first, last] runs.
+    """
+
+    buckets: list[list[list]]
+    changes: list[str] = field(default_factory=list)
+    batches: list[list[int]] = field(default_factory=list)
+
+    def has(self, batch: int) -> bool:
+        return any(first <= batch <= last for first, last in self.batches)
+
+    def batches_with(self, batch: int) -> list[list[int]]:
+        if self.has(batch - 1):
+            return [*self.batches[:-1], [self.batches[-1][0], batch]]
+        return [*self.batches, [batch, batch]]
+
+    def paths(self) -> set[str]:
+        return {*self.changes, *(path for parts in self.buckets for path, _ in parts)}
+
 
 class KeyedTable:
-    """Each batch stores only its changes, as one version, and reading applies them.
+    """Each batch stores only its changes, in buckets by a hash of the first key, and reading applies them.
+
+    A batch reads and writes only the buckets that it touches, appears entirely or not at all, and has no effect when
+    it is repeated. Its rows replace all earlier rows with the same ``keys``, unless ``combine`` gives an aggregation
+    that merges them instead. Whenever a bucket has ``merge_parts`` parts of the same age they become one, so a row is
+    rewritten only log n times in n batches.
 
-    A batch therefore costs what it changes, appears entirely or not at all, and has no effect when
-    it is repeated. A batch's rows replace all earlier rows with the same ``keys``, unless ``combine``
-    gives an aggregation that merges them instead. After ``compact_after`` batches the table is
-    stored whole, and the versions before that are no longer read.
+    The table stays readable as of its last ``keep_batches`` batches. This object removes what it wrote itself once that
+    is needed for none of them; what earlier runs left behind is listed by :meth:`superseded`.
     """
 
     def __init__(
@@ -28,83 +60,156 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = 32,
+        merge_parts: int = 8,
+        keep_batches: int = 8,
     ):
+        if merge_parts < 2 or keep_batches < 2:
+            raise ValueError("A table merges at least two parts, and keeps at least two batches so that one can be redone")
         self.spark = spark
         self.versions = Versions(spark, folder)
         self.schema = schema
         self.keys = list(keys)
         self.combine = combine
-        self.compact_after = compact_after
+        self.merge_parts = merge_parts
+        self.keep_batches = keep_batches
+        self._parts_dir = f"{folder}/parts"
+        self._own_parts: dict[files.OwnFolder, set[str]] = {}
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been stored."""
-        return batch in self.versions.finished()
+        return self._manifest().has(batch)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch.
 
-        ``matching`` narrows it to the rows that agree with one of its rows in all its columns.
+        ``matching``, which must have the first key, narrows it to the rows that agree with one of its rows in all its
+        columns. Only their buckets are then read, and in those only their range of that key.
         """
-        parts = self._parts(before)
-        if not parts:
-            return small_frame(self.spark, [], self.schema)
-        return self._merged(parts, matching)
+        buckets = self._manifest(before).buckets
+        if matching is None or not any(buckets):
+            return self._live(self._current(buckets))
+        key = F.col(self.keys[0])
+        touched, low, high = matching.agg(F.collect_set(self._bucket(len(buckets))), F.min(key), F.max(key)).first()
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            return lookup(stored.where(key.between(low, high)), matching, matching.columns, "semi").select(stored.columns)
+
+        return self._live(self._current([buckets[number] for number in touched], narrow))
 
     def write(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
-        """Store a batch, unless it is stored already, and return a scan of its rows.
+        """Store a batch, unless it is stored already, and return a scan of its rows while it is kept.
 
         The keys in ``cleared`` lose their earlier rows even if ``rows`` has none for them.
         """
-        finished = self.versions.finished()
-        if batch in finished:
-            return self._live(self._scan(f"{finished[batch]}/changes"))
-        if batch < max(finished, default=batch):
-            raise ValueError(f"Batch {batch} cannot follow batch {max(finished)} in {self.versions.folder}")
+        before = self._manifest()
+        if before.has(batch):
+            kept = self.versions.finished().get(batch)
+            return self._live(self._scan(self._load(kept).changes if kept else []))
+        if before.batches and batch < before.batches[-1][1]:
+            raise ValueError(f"Batch {batch} cannot follow batch {before.batches[-1][1]} in {self.versions.folder}")
         changes = self._tagged(rows, batch)
-        if cleared is not None and finished:
+        if cleared is not None and any(before.buckets):
             tombstones = self._tagged(cleared.select(*self.keys), batch, live=False)
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        parts = self._parts(batch)
+
+        folder = files.OwnFolder(self.spark, self._parts_dir, f"b{batch}")
+        added = self._store(changes, len(before.buckets), folder, "changes")
+        buckets = [[*parts, [added[number], 0]] if number in added else parts for number, parts in enumerate(before.buckets)]
+        after = _Manifest(self._merge_due(buckets, folder), list(added.values()), before.batches_with(batch))
         with self.versions.create(batch) as path:
-            written = write_table(changes, f"{path}/changes")
-            if len(parts) >= self.compact_after:
-                whole = self._merged(parts | {batch: f"{path}/changes"})
-                self._tagged(whole, batch).write.parquet(f"{path}/whole")
-        return self._live(written)
-
-    def _parts(self, before: int | None) -> dict[int, str]:
-        """The folders to read, by batch: the newest whole copy and the changes since."""
-        copies = set(files.glob(self.spark, f"{self.versions.folder}/*/whole"))
-        parts = {}
-        for batch, path in self.versions.finished().items():
-            if before is not None and batch >= before:
-                break
-            if f"{path}/whole" in copies:
-                parts = {batch: f"{path}/whole"}
+            files.write_bytes(self.spark, f"{path}/{_MANIFEST}", json.dumps(asdict(after)).encode())
+        self._own_parts[folder] = after.paths() - before.paths()
+        self._expire_own()
+        return self._live(self._scan(after.changes))
+
+    def superseded(self) -> list[str]:
+        """The folders that no kept batch needs, for the owner of the table to delete while no batch is being written."""
+        needed = {path.partition("/")[0] for path in self._needed_parts()}
+        written = files.children(self.spark, self._parts_dir) if files.exists(self.spark, self._parts_dir) else {}
+        old_manifests = list(self.versions.finished().values())[: -self.keep_batches]
+        return old_manifests + [f"{self._parts_dir}/{name}" for name in sorted(written.keys() - needed)]
+
+    def _manifest(self, before: int | None = None) -> _Manifest:
+        if not (latest := self.versions.latest()):
+            return _Manifest([[]] * int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS))))
+        manifest = self._load(latest)
+        if before is None or before > manifest.batches[-1][1]:
+            return manifest
+        earlier = [min(last, before - 1) for first, last in manifest.batches if first < before]
+        if not earlier:
+            return _Manifest([[]] * len(manifest.buckets))
+        if not (kept := self.versions.finished().get(earlier[-1])):
+            raise ValueError(f"{self.versions.folder} no longer keeps its state after batch {earlier[-1]}")
+        return self._load(kept)
+
+    def _load(self, version: str) -> _Manifest:
+        return _Manifest(**json.loads(files.read_bytes(self.spark, f"{version}/{_MANIFEST}")))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        key = StructType.fromDDL(self.schema)[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(n_buckets))
+
+    def _store(self, rows: DataFrame, n_buckets: int, folder: files.OwnFolder, name: str) -> dict[int, str]:
+        """Write one part per bucket that has rows. Rebalancing lets several tasks share a bucket with a busy key."""
+        dealt = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", self.keys[0]).write.partitionBy("bucket").parquet(f"{folder.path}/{name}")
+        parts = [part for part in files.children(self.spark, f"{folder.path}/{name}") if part.startswith("bucket=")]
+        return {int(part.removeprefix("bucket=")): f"{folder.name}/{name}/{part}" for part in parts}
+
+    def _merge_due(self, buckets: list[list[list]], folder: files.OwnFolder) -> list[list[list]]:
+        """Merge the newest parts of each bucket as a counter carries its digits."""
+        due = {}
+        for number, parts in enumerate(buckets):
+            ages = [age for _, age in parts]
+            while ages[-self.merge_parts :] == ages[-1:] * self.merge_parts and ages:
+                ages[-self.merge_parts :] = [ages[-1] + 1]
+                due[number] = len(ages) - 1, ages[-1]
+        if not due:
+            return buckets
+        merged = self._current([buckets[number][first:] for number, (first, _) in due.items()])
+        hides_older_rows = self._bucket(len(buckets)).isin([number for number, (first, _) in due.items() if first])
+        stored = self._store(merged.where(F.col("_live") | hides_older_rows), len(buckets), folder, "merged")
+        buckets = list(buckets)
+        for number, (first, age) in due.items():
+            buckets[number] = buckets[number][:first] + ([[stored[number], age]] if number in stored else [])
+        return buckets
+
+    def _needed_parts(self) -> set[str]:
+        kept = list(self.versions.finished().values())[-self.keep_batches :]
+        return {path for version in kept for path in self._load(version).paths()}
+
+    def _expire_own(self) -> None:
+        if not self.versions.expire_own(self.keep_batches):
+            return
+        needed = self._needed_parts()
+        for folder, parts in list(self._own_parts.items()):
+            if parts & needed:
+                for part in parts - needed:
+                    folder.remove(part.partition("/")[2])
+                parts &= needed
             else:
-                parts[batch] = f"{path}/changes"
-        return parts
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _batch bigint, _live boolean").parquet(*paths)
-
-    def _merged(self, parts: dict[int, str], matching: DataFrame | None = None) -> DataFrame:
-        wanted = stored = self._scan(*parts.values())
-        if matching is not None:
-            wanted = lookup(stored, matching, matching.columns, "semi").select(stored.columns)
-        if len(parts) == 1:
-            return self._live(wanted)
+                folder.remove()
+                del self._own_parts[folder]
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _batch bigint, _live boolean")
+        return reader.parquet(*(f"{self._parts_dir}/{part}" for part in parts))
+
+    def _current(self, buckets: list[list[list]], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows and tombstones in force in the given parts of some buckets."""
+        stored = narrow(self._scan(path for parts in buckets for path, _ in parts))
+        later_parts = [path for parts in buckets for path, _ in parts[1:]]
+        if not later_parts:
+            return stored
         if self.combine:
-            return self.combine(self._live(wanted))
-        # Only the keys changed since the oldest part are looked up, so the bulk need not be shuffled.
-        changes = stored.where(F.col("_batch") > min(parts))
-        marked = lookup(wanted, changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest")), self.keys, "left")
-        current = marked.where(F.col("_newest").isNull() | (F.col("_batch") == F.col("_newest")))
-        return self._live(current.select(stored.columns))
+            return self._tagged(self.combine(self._live(stored)), None)
+        # Only the keys changed since a bucket's oldest part are looked up, so the bulk need not be shuffled.
+        newest = self._scan(later_parts).groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
+        marked = lookup(stored, newest, self.keys, "left")
+        return marked.where(F.col("_newest").isNull() | (F.col("_batch") == F.col("_newest"))).select(stored.columns)
 
     @staticmethod
-    def _tagged(rows: DataFrame, batch: int, live: bool = True) -> DataFrame:
+    def _tagged(rows: DataFrame, batch: int | None, live: bool = True) -> DataFrame:
         return rows.withColumns({"_batch": F.lit(batch).cast("bigint"), "_live": F.lit(live)})
 
     @staticmethod

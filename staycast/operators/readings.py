@@ -34,7 +34,9 @@ def numeric_readings(readings: DataFrame) -> DataFrame:
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
-    """The numeric readings that say whose they are, when they were taken and of what."""
+    """The numeric readings that say whose they are, when they were taken and of what. Cleaned ones pass unchanged."""
+    if "value_num" in readings.columns:
+        return readings
     return numeric_readings(readings.where(" AND ".join(f"{name} IS NOT NULL" for name in READING_KEY)))
 
 

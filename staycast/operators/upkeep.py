@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.io.scratch import materialize, scratch_scope
 from staycast.operators.cohort import Cohort, admission_ids, flagged_stays
 from staycast.operators.fill import Carry, Fill
 from staycast.operators.joins import lookup
@@ -31,14 +32,26 @@ _WINDOW = (
 )
 
 
+def _bedside_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The admissions for which any bedside reading has been delivered."""
+    return KeyedTable(spark, f"{folder}/bedside", "hadm_id bigint", ["hadm_id"], DataFrame.distinct)
+
+
+def _touched_admissions(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``hadm_id`` of a delivery, and those of them that come with a bedside reading."""
+    known = readings.where(F.col("hadm_id").isNotNull())
+    touched = materialize(known.groupBy("hadm_id").agg(F.bool_or(is_chart()).alias("at_bedside")), "touched")
+    return touched.select("hadm_id"), touched.where("at_bedside").select("hadm_id")
+
+
 class FirstReadingsTable:
     """The chosen reading of every stay, instant and item among all that has been delivered."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._chosen = KeyedTable(spark, f"{folder}/chosen", _STORED_READING, _CELL_KEY, _newest_choices)
-        self._held = KeyedTable(spark, f"{folder}/held", USABLE_READING, ["row_id"])
-        self._bedside = KeyedTable(spark, f"{folder}/bedside", "hadm_id bigint", ["hadm_id"], DataFrame.distinct)
+        self._chosen = KeyedTable(spark, f"{folder}/chosen", _STORED_READING, ["hadm_id"], _newest_choices)
+        self._held = KeyedTable(spark, f"{folder}/held", USABLE_READING, ["hadm_id", "row_id"])
+        self._bedside = _bedside_table(spark, folder)
 
     def read(self) -> DataFrame:
         """The table, with the batches in which each row was inserted and last replaced."""
@@ -53,20 +66,27 @@ class FirstReadingsTable:
 
         The chosen readings are written last, so they change only once everything else is safe.
         """
-        if self._chosen.has(batch):
-            return
-        self._bedside.write(batch, admission_ids(readings.where(is_chart())))
-        bedside = self._bedside.read()
+        if not self._chosen.has(batch):
+            with scratch_scope(self.spark):
+                self._merge(batch, readings, admissions)
+
+    def _merge(self, batch: int, readings: DataFrame, admissions: DataFrame) -> None:
+        touched, at_bedside = _touched_admissions(readings)
+        self._bedside.write(batch, at_bedside)
+        bedside, held, stored = run_together(
+            self.spark,
+            partial(self._bedside.read, matching=touched),
+            *(partial(table.read, batch, touched) for table in (self._held, self._chosen)),
+        )
         n_bedside, n_admissions = run_together(self.spark, bedside.count, admissions.count)
         by_bedside = partial(lookup, table=bedside, keys=["hadm_id"], max_rows=n_bedside)
 
         usable = usable_readings(readings).select(*READING_KEY, *_CHOICE)
-        labs, held = usable.where(~is_chart()), self._held.read(before=batch)
+        labs = usable.where(~is_chart())
         self._held.write(batch, by_bedside(labs, how="anti"), cleared=by_bedside(held, how="semi"))
 
         ready = usable.where(is_chart()).unionByName(by_bedside(labs.unionByName(held), how="semi"))
         winners = first_per_key(lookup(ready, flagged_stays(admissions), STAY, max_rows=n_admissions), _CELL_KEY)
-        stored = self._chosen.read(before=batch, matching=admission_ids(readings))
         self._chosen.write(batch, _inserts_and_updates(winners, stored, batch))
 
 
@@ -93,22 +113,37 @@ class StayWindowsTable:
     """Labelled windows over fixed items, unscaled and filled forward within the stay.
 
     Nothing in them depends on another stay, so a load needs to rebuild only the admissions it touches.
+    Their earlier readings come from the table's own buckets, never from the sources.
     """
 
     def __init__(self, spark: SparkSession, folder: str, items: Sequence[int], window_length: int = WINDOW_LENGTH):
+        self.spark = spark
         self._fill = Fill(items, Carry.FORWARD_IN_STAY)
         self._window_length = window_length
-        self._windows = KeyedTable(spark, folder, _WINDOW, ["hadm_id"])
+        self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOW, ["hadm_id"])
+        self._readings = KeyedTable(spark, f"{folder}/readings", USABLE_READING, ["hadm_id"], partial(first_per_key, keys=READING_KEY))
+        self._bedside = _bedside_table(spark, folder)
 
     def read(self) -> DataFrame:
         """The current windows, each with the load that built it."""
         return self._windows.read()
 
-    def refresh(self, load_no: int, load: DataFrame, cohort: Cohort, all_readings: DataFrame) -> None:
-        """Replace all windows of the admissions in ``load``, from ``all_readings`` delivered so far."""
+    def refresh(self, load_no: int, load: DataFrame, admissions: DataFrame) -> None:
+        """Take in a load of both feeds, and replace all windows of the admissions in it."""
         if self._windows.has(load_no):
             return
-        touched = admission_ids(load)
-        chosen = cohort.narrowed_to(touched).first_readings(of_items(all_readings, self._fill.items))
-        windows = sliding_windows(Timeline.of(chosen), self._fill, self._window_length).where(has_label())
-        self._windows.write(load_no, windows.withColumn("load_no", F.lit(load_no)), cleared=touched)
+        with scratch_scope(self.spark):
+            touched, at_bedside = _touched_admissions(load)
+
+            def so_far(table: KeyedTable, arrivals: DataFrame) -> DataFrame:
+                table.write(load_no, table.combine(arrivals))
+                return table.read(matching=touched)
+
+            bedside, readings = run_together(
+                self.spark,
+                partial(so_far, self._bedside, at_bedside),
+                partial(so_far, self._readings, usable_readings(of_items(load, self._fill.items))),
+            )
+            timeline = Timeline.of(Cohort.of(admissions, bedside).series(readings))
+            windows = sliding_windows(timeline, self._fill, self._window_length).where(has_label())
+            self._windows.write(load_no, windows.withColumn("load_no", F.lit(load_no)), cleared=touched)

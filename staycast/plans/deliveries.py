@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from staycast.functions.times import instant
 from staycast.io.scratch import scratch_folder
 from staycast.models.store import checkpoint_items
-from staycast.operators.cohort import Cohort
 from staycast.operators.upkeep import FirstReadingsTable, StayWindowsTable
 from staycast.sources.hospital import open_hospital
 
@@ -53,7 +52,5 @@ def refresh_stay_windows(
     table = StayWindowsTable(spark, out_dir or scratch_folder(spark, "stay-windows"), items)
     load = _delivery_number(cutoffs, undated=1)
     for load_no in range(1, len(cutoffs) + 2):
-        cohort = Cohort.of(hospital.admissions, hospital.chartevents.where(load <= load_no))
-        so_far = hospital.readings.where(load <= load_no)
-        table.refresh(load_no, hospital.readings.where(load == load_no), cohort, so_far)
+        table.refresh(load_no, hospital.readings.where(load == load_no), hospital.admissions)
     return table.read()

@@ -34,6 +34,8 @@ class StreamJob(ABC):
     """
 
     tables: tuple[str, ...] = ("chartevents", "labevents")
+    # Whether store() reads its batch more than once, which makes it worth keeping in memory meanwhile.
+    rereads_batches = False
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str):
         self.spark = spark
@@ -54,9 +56,15 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from saved progress, with any arguments of ``DataStreamWriter.trigger``."""
-        writer = self.stream().writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.stream().writeStream.outputMode("update").foreachBatch(self._store_cached if self.rereads_batches else self.store)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.state_dir}/progress")
 
+    def _store_cached(self, rows: DataFrame, batch: int) -> None:
+        try:
+            self.store(rows.persist(), batch)
+        finally:
+            rows.unpersist()
+
     def catch_up(self) -> None:
         """Process everything that has landed, then stop."""
         self.start(availableNow=True).awaitTermination()

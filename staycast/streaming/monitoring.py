@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.io.versions import Versions, read_published
+from staycast.io.scratch import materialize, scratch_scope
 from staycast.operators.cohort import admission_ids, first_admissions
 from staycast.operators.forecasts import FORECAST_COLUMNS, compare_with_discharges, distinct_forecasts
 from staycast.operators.keyed_table import KeyedTable
@@ -22,56 +22,68 @@ _DISCHARGE = "hadm_id bigint, row_id bigint, dischtime timestamp_ntz"
 _ERROR_SUMS = (
     "hadm_id bigint, model_id bigint, discharge_date date, n bigint, sizes double, squares double, errors double"
 )
+_DAILY = "model_id bigint, discharge_date date, n bigint, mae double, rmse double, bias double"
+
+
+def _discharge_date() -> Column:
+    return F.col("dischtime").cast("date").alias("discharge_date")
 
 
 class ForecastErrorsStream(StreamJob):
     """Keeps each model's errors by day of discharge, whichever of forecast and discharge comes first.
 
     A stream-stream join cannot take a match back when an admission's first record arrives last. So
-    both sides are stored, and each batch recomputes the error sums of the admissions that it touches.
+    both sides are stored, and each batch recomputes the error sums of the admissions that it touches,
+    and the figures of the days on which those end or were thought to end.
     """
 
     tables = ("forecasts", "admissions")
+    rereads_batches = True
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str, models: Mapping[int, LabelScale]):
         super().__init__(spark, landing_dir, state_dir)
         self.models = models
-        self.forecasts = KeyedTable(spark, f"{state_dir}/forecasts", _FORECAST, ["forecast_id"], distinct_forecasts)
+        self.forecasts = KeyedTable(spark, f"{state_dir}/forecasts", _FORECAST, ["hadm_id"], distinct_forecasts)
         self.discharges = KeyedTable(spark, f"{state_dir}/discharges", _DISCHARGE, ["hadm_id"], self._first_records)
-        self.stay_errors = KeyedTable(spark, f"{state_dir}/stay_errors", _ERROR_SUMS, ["hadm_id"])
-        self.daily = Versions(spark, f"{state_dir}/daily")
+        self.stay_errors = KeyedTable(spark, f"{state_dir}/stay_errors", _ERROR_SUMS, ["discharge_date", "hadm_id"])
+        self.daily = KeyedTable(spark, f"{state_dir}/daily", _DAILY, ["discharge_date"])
 
     def stream(self) -> DataFrame:
         discharges = self.landed("admissions").select("hadm_id", "row_id", "dischtime")
         return self.landed("forecasts").select(*FORECAST_COLUMNS).unionByName(discharges, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.daily.finished():
-            return
-        touched = admission_ids(rows)
+        if not self.daily.has(batch):
+            with scratch_scope(self.spark):
+                self._update(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self.daily.read()
+
+    def _update(self, rows: DataFrame, batch: int) -> None:
+        touched = materialize(admission_ids(rows), "touched")
 
         def stored_with(table: KeyedTable, arrivals: DataFrame) -> DataFrame:
             table.write(batch, table.combine(arrivals))
             return table.read(matching=touched)
 
-        forecasts, discharges = run_together(
+        forecasts, discharges, earlier = run_together(
             self.spark,
             lambda: stored_with(self.forecasts, rows.where(F.col("forecast_id").isNotNull())),
             lambda: stored_with(self.discharges, rows.where(F.col("row_id").isNotNull())),
+            lambda: self.discharges.read(before=batch, matching=touched),
         )
-        self.stay_errors.write(batch, self._error_sums(forecasts, discharges), cleared=touched)
-        with self.daily.create(batch) as path:
-            self._daily_figures(self.stay_errors.read()).write.parquet(f"{path}/errors")
-
-    def result(self) -> DataFrame:
-        return read_published(self.spark, self.daily.folder, "errors")
+        ends = materialize(discharges.unionByName(earlier).select(_discharge_date(), "hadm_id").dropna().distinct(), "ends")
+        self.stay_errors.write(batch, self._error_sums(forecasts, discharges), cleared=ends)
+        days = ends.select("discharge_date").distinct()
+        self.daily.write(batch, self._daily_figures(self.stay_errors.read(matching=days)), cleared=days)
 
     @staticmethod
     def _first_records(admissions: DataFrame) -> DataFrame:
         return first_admissions(admissions, "row_id", "dischtime")
 
     def _error_sums(self, forecasts: DataFrame, discharges: DataFrame) -> DataFrame:
-        error, day = F.col("error_hours"), F.col("dischtime").cast("date").alias("discharge_date")
+        error, day = F.col("error_hours"), _discharge_date()
         return compare_with_discharges(forecasts, self.models, discharges).groupBy("hadm_id", "model_id", day).agg(
             F.count("*").alias("n"),
             F.sum(F.abs(error)).alias("sizes"),

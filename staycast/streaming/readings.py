@@ -109,6 +109,8 @@ class StayPredictionsStream(StreamJob):
     Per stay it remembers just the readings that can still reach the latest window.
     """
 
+    rereads_batches = True
+
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str, model: Model):
         super().__init__(spark, landing_dir, state_dir)
         self.model = model

@@ -9,7 +9,7 @@ from staycast.io import files
 from staycast.io.scratch import materialize, shared_folder, temporary_folder
 from staycast.io.small_tables import small_frame
 from staycast.io.versions import Versions, publish, read_published
-from staycast.operators.keyed_table import KeyedTable
+from staycast.operators.keyed_table import BUCKETS_SETTING, KeyedTable
 
 SCHEMA = "key bigint, amount bigint"
 
@@ -50,7 +50,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_batches_replace_and_clear_keys_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_parts=2)
     batches = [
         ([(1, 10), (1, 11), (2, 20), (3, 30)], [], [(1, 10), (1, 11), (2, 20), (3, 30)]),
         ([(1, 12)], [1, 2], [(1, 12), (3, 30)]),
@@ -61,7 +61,7 @@ def test_batches_replace_and_clear_keys_through_compaction(spark, tmp_path):
     for batch, (rows, cleared, expected) in enumerate(batches):
         table.write(batch, small_frame(spark, rows, SCHEMA), small_frame(spark, zip(cleared), "key bigint"))
         assert sorted(table.read().collect()) == expected
-    assert not any("v0000000001" in path for path in table.read().inputFiles())
+    assert not any("/b0-" in path for path in table.read().inputFiles())
     assert sorted(table.read(before=2).collect()) == batches[1][2]
     assert table.read(matching=small_frame(spark, [(4,)], "key bigint")).collect() == [(4, 41)]
 
@@ -70,9 +70,46 @@ def test_a_repeated_batch_counts_once_and_an_older_one_is_refused(spark, tmp_pat
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], add_up, compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], add_up, merge_parts=2)
     for batch in (1, 3, 3, 4, 4, 1, 5):
         table.write(batch, small_frame(spark, [(1, batch)], SCHEMA))
     assert table.read().collect() == [(1, 13)]
     with pytest.raises(ValueError, match="cannot follow"):
         table.write(2, small_frame(spark, [], SCHEMA))
+
+
+def test_a_cleared_key_stays_cleared_when_only_newer_parts_are_merged(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "1")
+    table = KeyedTable(session, str(tmp_path), SCHEMA, ["key"], merge_parts=2)
+    for batch in range(8):
+        cleared = small_frame(session, [(0,)] * (batch == 4), "key bigint")
+        table.write(batch, small_frame(session, [(batch, 0)], SCHEMA), cleared)
+        assert sorted(row.key for row in table.read().collect()) == list(range(batch >= 4, batch + 1))
+
+
+def test_a_batch_for_one_key_reads_and_writes_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_parts=2)
+    table.write(0, small_frame(spark, [(key, 0) for key in range(200)], SCHEMA))
+    before = set(table.read().inputFiles())
+    [own_file] = table.read(matching=small_frame(spark, [(7,)], "key bigint")).inputFiles()
+    table.write(1, small_frame(spark, [(7, 1)], SCHEMA))
+    assert len(before) == 16
+    assert before - set(table.read().inputFiles()) == {own_file}
+    assert sorted(table.read().collect()) == [(key, int(key == 7)) for key in range(200)]
+
+
+def test_a_hundred_batches_leave_few_files_and_spare_those_of_an_earlier_run(spark, tmp_path):
+    def open_table():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_parts=5, keep_batches=2)
+
+    open_table().write(0, small_frame(spark, [(0, 0)], SCHEMA))
+    earlier_files, table = set(tmp_path.rglob("*")), open_table()
+    for batch in range(1, 101):
+        table.write(batch, small_frame(spark, [(0, batch)], SCHEMA))
+        assert len(list(tmp_path.glob("v*"))) <= 3 and len(list(tmp_path.rglob("*.parquet"))) <= 14
+    assert table.read().collect() == [(0, 100)] and table.has(50)
+    assert earlier_files <= set(tmp_path.rglob("*"))
+    assert [path.rpartition("/")[2].partition("-")[0] for path in table.superseded()] == ["v0000000000", "b0"]
+    with pytest.raises(ValueError, match="no longer keeps"):
+        table.read(before=50)

@@ -39,20 +39,21 @@ def test_merging_holds_lab_rows_and_survives_a_stop(spark, tmp_path, stopped_tab
     assert table.held().count() == 0
 
 
-def test_a_load_rebuilds_only_the_stays_that_it_touches(spark, tmp_path):
+@pytest.mark.parametrize("stopped_table", ["readings", "windows"])
+def test_a_load_rebuilds_only_the_stays_that_it_touches(spark, tmp_path, stopped_table):
     chart = [reading(10 * stay + hour, stay, hour, 1, hour) for stay in (1, 2) for hour in (1, 3, 4)]
     chart.append(reading(99, 2, 2, 1, 2))
     hospital = open_hospital(spark, write_tables(tmp_path, admissions=ADMISSIONS, chartevents=chart))
     early, late = hospital.readings.where("row_id < 99"), hospital.readings.where("row_id = 99")
-    table = StayWindowsTable(spark, str(tmp_path / "windows"), items=[1], window_length=2)
+    table = StayWindowsTable(spark, str(tmp_path / "table"), items=[1], window_length=2)
 
     def stored():
         return sorted(table.read().select("hadm_id", "step", "x", "y_hours", "load_no").collect())
 
-    table.refresh(1, early, hospital.cohort, early)
-    with stopped_before_finishing("windows"):
-        table.refresh(2, late, hospital.cohort, hospital.readings)
+    table.refresh(1, early, hospital.admissions)
+    with stopped_before_finishing(stopped_table):
+        table.refresh(2, late, hospital.admissions)
     assert stored() == [(1, 2, [[1], [3]], 6, 1), (2, 2, [[1], [3]], 6, 1)]
     for _ in range(2):
-        table.refresh(2, late, hospital.cohort, hospital.readings)
+        table.refresh(2, late, hospital.admissions)
         assert stored() == [(1, 2, [[1], [3]], 6, 1), (2, 2, [[1], [2]], 7, 2), (2, 3, [[2], [3]], 6, 2)]
