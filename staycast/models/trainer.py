@@ -237,8 +237,6 @@ class _Replica:
         network, loss, size = self.learner.network, self.learner.loss, self.settings.batch_size
         labels = pack[self.learner.label]
         chosen = self._random.permutation(np.flatnonzero(pack[self.learner.trains_on]))
-        if len(chosen) and not self.updates:
-            network.calibrate(self.state[0], pack.windows[chosen])
         for start in range(0, len(chosen), size):
             batch = chosen[start : start + size]
             self.updates += 1
