@@ -7,7 +7,6 @@ overwritten, and how long the versions of earlier runs stay is up to the owner o
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.io.scratch import materialize, scratch_scope
-from staycast.operators.cohort import Cohort, admission_ids, flagged_stays
+from staycast.operators.cohort import Cohort, flagged_stays
 from staycast.operators.fill import Carry, Fill
 from staycast.operators.joins import lookup
 from staycast.operators.keyed_table import KeyedTable
