@@ -85,7 +85,8 @@ class Shards:
             stored = self.spark.read.parquet(f"{folder}/packs")
 
             def turn(number: int) -> Shards:
-                packs = stored.where(F.col("turn") == number).repartitionById(size, "seat").sortWithinPartitions("serial")
+                seated = stored.where(F.col("turn") == number).repartitionById(size, "seat")
+                packs = seated.sortWithinPartitions("serial")
                 return Shards(packs.select("pack"), size, self._n_features, self._columns)
 
             yield [turn(number) for number in range(math.ceil(self._n_shards / size))]

@@ -111,7 +111,9 @@ class ModelStore:
             return None
         saved = np.load(io.BytesIO(files.read_bytes(self.spark, f"{path}/progress.npz")))
         history = tuple(Epoch(*figures) for figures in saved["history"].tolist())
-        return Progress(saved["state"], int(saved["updates"]), saved["best_weights"], history, float(saved["loss_to_beat"]))
+        return Progress(
+            saved["state"], int(saved["updates"]), saved["best_weights"], history, float(saved["loss_to_beat"])
+        )
 
     def _run(self, run: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/runs/{run}")

@@ -132,7 +132,9 @@ def fit(
     after_epoch: Callable[[str, Progress], None] | None = None,
 ) -> dict[str, Progress]:
     """Train all learners, from fresh weights or from where ``resume`` left them, until each is over."""
-    runs = {name: Progress.starting_at(learner.network.fresh_weights(settings.seed)) for name, learner in learners.items()}
+    runs = {
+        name: Progress.starting_at(learner.network.fresh_weights(settings.seed)) for name, learner in learners.items()
+    }
     runs |= resume or {}
     states = {name: run.state for name, run in runs.items() if not run.is_over(settings)}
     orders = {name: _Order(learners[name], runs[name].updates, measure=False, train=True) for name in states}

@@ -64,7 +64,9 @@ class KeyedTable:
         keep_batches: int = 8,
     ):
         if merge_parts < 2 or keep_batches < 2:
-            raise ValueError("A table merges at least two parts, and keeps at least two batches so that one can be redone")
+            raise ValueError(
+                "A table merges at least two parts, and keeps at least two batches so that one can be redone"
+            )
         self.spark = spark
         self.versions = Versions(spark, folder)
         self.schema = schema
@@ -92,7 +94,8 @@ class KeyedTable:
         touched, low, high = matching.agg(F.collect_set(self._bucket(len(buckets))), F.min(key), F.max(key)).first()
 
         def narrow(stored: DataFrame) -> DataFrame:
-            return lookup(stored.where(key.between(low, high)), matching, matching.columns, "semi").select(stored.columns)
+            in_range = stored.where(key.between(low, high))
+            return lookup(in_range, matching, matching.columns, "semi").select(stored.columns)
 
         return self._live(self._current([buckets[number] for number in touched], narrow))
 
@@ -114,7 +117,9 @@ class KeyedTable:
 
         folder = files.OwnFolder(self.spark, self._parts_dir, f"b{batch}")
         added = self._store(changes, len(before.buckets), folder, "changes")
-        buckets = [[*parts, [added[number], 0]] if number in added else parts for number, parts in enumerate(before.buckets)]
+        buckets = [
+            [*parts, [added[number], 0]] if number in added else parts for number, parts in enumerate(before.buckets)
+        ]
         after = _Manifest(self._merge_due(buckets, folder), list(added.values()), before.batches_with(batch))
         with self.versions.create(batch) as path:
             files.write_bytes(self.spark, f"{path}/{_MANIFEST}", json.dumps(asdict(after)).encode())
@@ -123,7 +128,7 @@ class KeyedTable:
         return self._live(self._scan(after.changes))
 
     def superseded(self) -> list[str]:
-        """The folders that no kept batch needs, for the owner of the table to delete while no batch is being written."""
+        """The folders that no kept batch needs, for the table's owner to delete while nothing is being written."""
         needed = {path.partition("/")[0] for path in self._needed_parts()}
         written = files.children(self.spark, self._parts_dir) if files.exists(self.spark, self._parts_dir) else {}
         old_manifests = list(self.versions.finished().values())[: -self.keep_batches]
@@ -195,7 +200,9 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema}, _batch bigint, _live boolean")
         return reader.parquet(*(f"{self._parts_dir}/{part}" for part in parts))
 
-    def _current(self, buckets: list[list[list]], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def _current(
+        self, buckets: list[list[list]], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The rows and tombstones in force in the given parts of some buckets."""
         stored = narrow(self._scan(path for parts in buckets for path, _ in parts))
         later_parts = [path for parts in buckets for path, _ in parts[1:]]

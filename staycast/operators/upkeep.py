@@ -121,7 +121,9 @@ class StayWindowsTable:
         self._fill = Fill(items, Carry.FORWARD_IN_STAY)
         self._window_length = window_length
         self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOW, ["hadm_id"])
-        self._readings = KeyedTable(spark, f"{folder}/readings", USABLE_READING, ["hadm_id"], partial(first_per_key, keys=READING_KEY))
+        self._readings = KeyedTable(
+            spark, f"{folder}/readings", USABLE_READING, ["hadm_id"], partial(first_per_key, keys=READING_KEY)
+        )
         self._bedside = _bedside_table(spark, folder)
 
     def read(self) -> DataFrame:

@@ -208,7 +208,8 @@ def backtest_daily_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     forecasts, admissions = (read_table(spark, data_dir, table) for table in ("forecasts", "admissions"))
     days = materialize(forecasts.select(F.col("scored_at").cast("date").alias("census_date")).distinct(), "census-days")
-    first_day, last_day = (F.lit(day).cast("date") for day in days.agg(F.min("census_date"), F.max("census_date")).first())
+    span = days.agg(F.min("census_date"), F.max("census_date")).first()
+    first_day, last_day = (F.lit(day).cast("date") for day in span)
     stays = first_admissions(admissions, "admittime", "dischtime").dropna()
     compared = compare_with_discharges(forecasts.dropna(), released_models(spark, data_dir), stays, admissions.count())
 
@@ -217,7 +218,8 @@ def backtest_daily_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.struct("charttime", "forecast_id", "predicted_hours")).alias("forecast")
     )
     by_day = Window.partitionBy("model_id", "hadm_id").orderBy("known_from")
-    known_until = F.least(F.date_sub(F.least(F.lead("known_from").over(by_day), next_midnight(F.col("dischtime"))), 1), last_day)
+    outdated_from = F.least(F.lead("known_from").over(by_day), next_midnight(F.col("dischtime")))
+    known_until = F.least(F.date_sub(outdated_from, 1), last_day)
     spans = news.withColumns({"forecast": F.max("forecast").over(by_day), "known_until": known_until})
     census = spans.where(F.col("known_from") <= F.col("known_until")).select(
         "model_id", "dischtime", "forecast.*", F.explode(F.sequence("known_from", "known_until")).alias("census_date")
@@ -225,7 +227,8 @@ def backtest_daily_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
 
     expected = F.col("predicted_hours") <= hours_between("charttime", "day_end")
     left = F.col("dischtime") <= F.col("day_end")
-    counts = census.withColumn("day_end", F.date_add("census_date", 1).cast("timestamp_ntz")).groupBy("model_id", "census_date").agg(
+    census = census.withColumn("day_end", F.date_add("census_date", 1).cast("timestamp_ntz"))
+    counts = census.groupBy("model_id", "census_date").agg(
         F.count("*").alias("n_stays"),
         F.count_if(expected).alias("n_expected"),
         F.count_if(left).alias("n_actual"),

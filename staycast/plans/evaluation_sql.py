@@ -98,7 +98,8 @@ WITH census AS (
     FROM ({COMPARISON}) JOIN (SELECT DISTINCT forecast_id, scored_at FROM forecasts) USING (forecast_id)
     JOIN (SELECT DISTINCT CAST(scored_at AS DATE) AS census_date FROM forecasts)
       ON admittime <= census_date AND census_date < dischtime AND charttime <= census_date AND scored_at <= census_date
-    QUALIFY row_number() OVER (PARTITION BY model_id, hadm_id, census_date ORDER BY charttime DESC, forecast_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY model_id, hadm_id, census_date
+                               ORDER BY charttime DESC, forecast_id DESC) = 1
 )
 SELECT model_id, census_date, count(*) AS n_stays, count(*) FILTER (is_expected) AS n_expected,
        count(*) FILTER (is_actual) AS n_actual, count(*) FILTER (is_expected AND is_actual) AS n_both

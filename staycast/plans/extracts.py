@@ -13,7 +13,15 @@ from staycast.io.versions import Versions
 from staycast.schema import SOURCE_FILES
 from staycast.session import run_together
 from staycast.sources.cache import LoadedSource, cache_entries, load_sources
-from staycast.sources.extracts import Ingested, check_headers, csv_folder, file_headers, ingest_files, is_archive, read_lines
+from staycast.sources.extracts import (
+    Ingested,
+    check_headers,
+    csv_folder,
+    file_headers,
+    ingest_files,
+    is_archive,
+    read_lines,
+)
 from staycast.sources.hospital import Hospital, open_hospital, within_cap
 from staycast.sources.listing import Listing
 from staycast.sources.tables import read_table
@@ -50,7 +58,8 @@ def inspect_deliveries(spark: SparkSession, data_dir: str, strict: bool = False)
     listing = Listing.of(spark, csv_folder(spark, data_dir))
     needed = {(folder, name) for folder in listing.deliveries for name in SOURCE_FILES.values()}
     present = {file[:2] for file in listing.files}
-    unread = [(*file, "stray" if file not in needed else "empty" if file in present else "missing") for file in needed | present]
+    statuses = {"stray": present - needed, "missing": needed - present, "empty": needed & present}
+    unread = [(*file, status) for status, found in statuses.items() for file in found]
     listed = small_frame(spark, unread, "folder string, file_name string, unread string")
     checked = listed.join(check_headers(_headers(spark, listing)), ["folder", "file_name"], "left")
     status = F.when(F.col("accepted"), "ok").when(~F.col("accepted"), "refused").otherwise(F.col("unread"))
@@ -70,7 +79,8 @@ def inspect_deliveries(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def _describe_fault(file: Row) -> str:
-    fault = f"lacks the required column {', '.join(file.missing_columns)}" if file.missing_columns else f"is {file.status}"
+    columns = ", ".join(file.missing_columns)
+    fault = f"lacks the required column {columns}" if columns else f"is {file.status}"
     return f"{file.folder or '.'}/{file.file_name} {fault}"
 
 
@@ -80,12 +90,14 @@ def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, multi_line:
     return Ingested(spark, [path])
 
 
-def ingest_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = False) -> DataFrame:
+def ingest_extracts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Validate the CSV extracts, store one typed table per source, and return their records.
 
     Columns are matched by each file's own header. Files that lack a required column are listed in ``headers`` and those
     of another name in ``stray_files``; unreadable records go to a quarantine table. None of this stops the job. With
-    ``multi_line`` a line break inside quotes belongs to its field; without, a line that ends inside quotes is unreadable.
+    ``multi_line`` a line break inside quotes belongs to its field; otherwise such a line is unreadable.
     """
     return _ingest(spark, data_dir, out_dir, multi_line).records()
 
@@ -93,7 +105,7 @@ def ingest_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def rejected_extract_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Ingest the CSV extracts and return the quarantine: records with broken quotes, surplus fields, bad ids or times."""
+    """Ingest the CSV extracts and return the quarantine: records with bad quotes, ids or times, or extra fields."""
     return _ingest(spark, data_dir, out_dir, multi_line).rejected_records()
 
 

@@ -59,7 +59,8 @@ def _fingerprints(spark: SparkSession, listing: Listing) -> dict[str, str]:
     """A digest of each source's paths, sizes and modification times, and of how they are read. No file is opened."""
     found = spark.read.format("binaryFile").load(listing.source_paths(), recursiveFileLookup=True)
     described = found.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
-    digest = F.hex(F.bit_xor(F.xxhash64(*described.columns, F.lit(repr((time_format(spark), allows_line_breaks(spark)))))))
+    options = F.lit(repr((time_format(spark), allows_line_breaks(spark))))
+    digest = F.hex(F.bit_xor(F.xxhash64(*described.columns, options)))
     digests = dict(locate_files(described, listing.data_dir).groupBy("file_name").agg(digest).collect())
     return {source: digests.get(file_name, _NO_FILES) for source, file_name in SOURCE_FILES.items()}
 

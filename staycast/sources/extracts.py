@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from staycast.functions.constants import constant_map
-from staycast.functions.csv_fields import field_text, has_broken_quotes, is_blank, split_fields, typed, unquote, without_return
+from staycast.functions.csv_fields import (
+    field_text,
+    has_broken_quotes,
+    is_blank,
+    split_fields,
+    typed,
+    unquote,
+    without_return,
+)
 from staycast.io import files
 from staycast.io.scratch import materialize, scratch_folder, scratch_scope
 from staycast.io.small_tables import write_small_table
@@ -76,7 +84,11 @@ def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     return (
         reader.text(paths, lineSep="\n", recursiveFileLookup=True)
         .where(reduce(or_, (path.contains(name) for name in SOURCE_FILES.values())))
-        .select(path.alias("path"), F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line_text"))
+        .select(
+            path.alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line_text"),
+        )
     )
 
 
@@ -140,7 +152,9 @@ def ingest_files(
     """Run :func:`ingest_lines` on the listed files of some sources, and report the files that belong to no source."""
     ingest_lines(read_lines(spark.read, listing.source_paths(sources)), listing.data_dir, path, multi_line)
     if strays := listing.strays():
-        log.warning("Not loading %d files without a source's name, the first being %s", len(strays), "/".join(strays[0]))
+        log.warning(
+            "Not loading %d files without a source's name, the first being %s", len(strays), "/".join(strays[0])
+        )
         write_small_table(spark, strays, ddl(_FILE), f"{path}/stray_files")
 
 
@@ -170,7 +184,9 @@ def ingest_lines(lines: DataFrame, data_dir: str, path: str, multi_line: bool =
 
 def _single_line_records(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
-    return lines.where(~is_blank(text)).withColumns({"line_text": without_return(text), "serial": F.monotonically_increasing_id()})
+    return lines.where(~is_blank(text)).withColumns(
+        {"line_text": without_return(text), "serial": F.monotonically_increasing_id()}
+    )
 
 
 def _tally_splits(numbered: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from saved progress, with any arguments of ``DataStreamWriter.trigger``."""
-        writer = self.stream().writeStream.outputMode("update").foreachBatch(self._store_cached if self.rereads_batches else self.store)
+        store = self._store_cached if self.rereads_batches else self.store
+        writer = self.stream().writeStream.outputMode("update").foreachBatch(store)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.state_dir}/progress")
 
     def _store_cached(self, rows: DataFrame, batch: int) -> None:

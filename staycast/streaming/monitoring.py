@@ -73,7 +73,8 @@ class ForecastErrorsStream(StreamJob):
             lambda: stored_with(self.discharges, rows.where(F.col("row_id").isNotNull())),
             lambda: self.discharges.read(before=batch, matching=touched),
         )
-        ends = materialize(discharges.unionByName(earlier).select(_discharge_date(), "hadm_id").dropna().distinct(), "ends")
+        ends = discharges.unionByName(earlier).select(_discharge_date(), "hadm_id")
+        ends = materialize(ends.dropna().distinct(), "ends")
         self.stay_errors.write(batch, self._error_sums(forecasts, discharges), cleared=ends)
         days = ends.select("discharge_date").distinct()
         self.daily.write(batch, self._daily_figures(self.stay_errors.read(matching=days)), cleared=days)

@@ -147,7 +147,9 @@ def test_a_range_too_wide_for_a_double_still_scales_to_the_unit_range(spark, tmp
 
 def test_a_hundred_features_are_filled_across_stays_and_scaled(strained_spark, tmp_path):
     """Item k is 10 at hour k and 20 at hour k + 1 of the first stay; the second stay measures only item 0."""
-    chart = [reading(2 * item + later, 1, item + later, item, 10 + 10 * later) for item in range(100) for later in (0, 1)]
+    chart = [
+        reading(2 * item + later, 1, item + later, item, 10 + 10 * later) for item in range(100) for later in (0, 1)
+    ]
     chart += [reading(200 + hour, 2, hour, 0, 15) for hour in range(3)]
     data_dir = write_tables(tmp_path, chartevents=chart, admissions=[admission(1, 1, 200), admission(2, 2, 200)])
     rows = [[float(item < hour) for item in range(100)] for hour in range(101)]

@@ -105,7 +105,9 @@ def test_every_file_is_loaded_or_reported_whatever_its_folder_is_called(spark, t
         write_file(data / folder / "PATIENTS.csv", "\ufeffsubject_id,gender,dob\n1,F,\n")
     (data / "_late" / "LABEVENTS.csv.gz").write_bytes(gzip.compress(b"subject_id,hadm_id,charttime,itemid,value\n"))
     assert sorted(row.folder for row in ingest_extracts(spark, str(data), out_dir).collect()) == sorted(folders)
-    assert Ingested(spark, [Versions(spark, out_dir).latest()]).stray_files().collect() == [("_late", "LABEVENTS.csv.gz")]
+    assert Ingested(spark, [Versions(spark, out_dir).latest()]).stray_files().collect() == [
+        ("_late", "LABEVENTS.csv.gz")
+    ]
     assert "_late/LABEVENTS.csv.gz" in caplog.text
     checked = check_extract_headers(spark, str(data)).select("folder", "accepted", "n_records")
     assert sorted(checked.collect()) == [(folder, True, 1) for folder in sorted(folders)]
@@ -119,7 +121,8 @@ def test_deliveries_are_inspected_file_by_file(spark, tmp_path):
         write_file(tmp_path / "_good" / name, text)
     assert inspect_deliveries(spark, str(tmp_path), strict=True).count() == 5
 
-    for name, text in {"CHARTEVENTS.csv": "", "LABEVENTS.csv": " \n", "PATIENTS.csv": "subject_id", "admissions.csv": "x"}.items():
+    faulty = {"CHARTEVENTS.csv": "", "LABEVENTS.csv": " \n", "PATIENTS.csv": "subject_id", "admissions.csv": "x"}
+    for name, text in faulty.items():
         write_file(tmp_path / "bad" / name, text)
     (tmp_path / "none").mkdir()
     assert sorted(inspect_deliveries(spark, str(tmp_path)).collect()) == [
@@ -131,7 +134,9 @@ def test_deliveries_are_inspected_file_by_file(spark, tmp_path):
         ("bad", "admissions.csv", "stray", [], False),
         *(("none", name, "missing", [], False) for name in sorted(sound)[:4]),
     ]
-    with pytest.raises(DeliveryError, match="bad/ADMISSIONS.csv is missing.*bad/PATIENTS.csv lacks the required column gender, dob"):
+    with pytest.raises(
+        DeliveryError, match="bad/ADMISSIONS.csv is missing.*bad/PATIENTS.csv lacks the required column gender, dob"
+    ):
         inspect_deliveries(spark, str(tmp_path), strict=True)
 
 
@@ -162,7 +167,9 @@ def test_quoted_line_breaks_survive_any_cut_between_splits(spark, tmp_path):
 )
 def test_no_half_of_a_record_is_loaded(spark, tmp_path, monkeypatch, multi_line, limit, loaded, set_aside):
     monkeypatch.setattr(multiline, "MAX_RECORD_BYTES", limit)
-    write_file(tmp_path / "data/PATIENTS.csv", 'subject_id,gender,dob\n1,F,\n2,"two\nlines",2050-01-01\n3,"never\n4,M,\n')
+    write_file(
+        tmp_path / "data/PATIENTS.csv", 'subject_id,gender,dob\n1,F,\n2,"two\nlines",2050-01-01\n3,"never\n4,M,\n'
+    )
     records = ingest_extracts(spark, str(tmp_path / "data"), str(tmp_path / "out"), multi_line)
     assert sorted(row.subject_id for row in records.collect()) == loaded
     rejected = sorted(Ingested(spark, [Versions(spark, str(tmp_path / "out")).latest()]).rejected_records().collect())

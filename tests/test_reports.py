@@ -19,7 +19,10 @@ def forecast(forecast_id, model, stay, hours, predicted, scored=None):
 @pytest.fixture
 def report(spark, tmp_path):
     def run(job, *options, **tables):
-        return sorted(map(tuple, job(spark, write_tables(tmp_path, released_models=MODELS, **tables), *options).collect()), key=repr)
+        return sorted(
+            map(tuple, job(spark, write_tables(tmp_path, released_models=MODELS, **tables), *options).collect()),
+            key=repr,
+        )
 
     return run
 
@@ -59,7 +62,11 @@ def test_patients_are_grouped_by_their_first_record(report):
         {"row_id": 2, "subject_id": 1, "gender": "M", "dob": datetime(2100, 1, 1)},
         {"row_id": 3, "subject_id": 2, "gender": "F", "dob": datetime(2091, 12, 31)},
     ]
-    stays = [admission(1, 1, 10, hospital_expire_flag=1), admission(2, 2, 10), admission(3, 3, 10, hospital_expire_flag=None)]
+    stays = [
+        admission(1, 1, 10, hospital_expire_flag=1),
+        admission(2, 2, 10),
+        admission(3, 3, 10, hospital_expire_flag=None),
+    ]
     forecasts = [forecast(1, 1, 1, 0, 11), forecast(2, 1, 2, 0, 3), forecast(3, 1, 3, 0, 12)]
     assert report(evaluation.error_by_patient_group, patients=patients, admissions=stays, forecasts=forecasts) == [
         (1, "age", "40", 1, 7, 7, -7),
@@ -122,7 +129,14 @@ def test_each_fault_of_an_admission_is_one_issue(report):
         "chartevents": [reading(1, 1, 10, 1, "asleep"), reading(2, 2, 0, 1, 5)],
         "labevents": [reading(1, 3, 0, 1, 5)],
     }
-    of_second = ["end_conflict", "ends_before_start", "flag_conflict", "patient_conflict", "readings_after_end", "repeated"]
+    of_second = [
+        "end_conflict",
+        "ends_before_start",
+        "flag_conflict",
+        "patient_conflict",
+        "readings_after_end",
+        "repeated",
+    ]
     of_third = ["no_bedside_data", "no_end", "no_flag", "no_patient"]
     expected = [(2, issue, 2) for issue in of_second] + [(3, issue, 4) for issue in of_third]
     assert report(quality.admission_checks, **tables) == expected
@@ -141,7 +155,9 @@ def test_stages_count_what_survives_them(report):
     stays = [admission(1, 1, 9), admission(2, 1, 9, hospital_expire_flag=1), admission(3, 2, 9), admission(4, 3, 9)]
     chart = [reading(1, 1, 0, 1, 5), reading(2, 1, 0, 1, 6), reading(3, 1, 1, 2, 7), reading(4, 2, 0, 1, "asleep")]
     labs = [reading(1, 1, 1, 3, 8), reading(2, 3, 0, 4, 9)]
-    counts = {stage: n for stage, n, _ in report(quality.stage_counts, 3, admissions=stays, chartevents=chart, labevents=labs)}
+    counts = {
+        stage: n for stage, n, _ in report(quality.stage_counts, 3, admissions=stays, chartevents=chart, labevents=labs)
+    }
     assert counts == {
         "chart_rows": 4,
         "lab_rows": 2,

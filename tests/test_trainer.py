@@ -197,7 +197,9 @@ def test_corrected_values_are_trained_on_anew_and_unchanged_ones_resume(spark, t
     def predictions(values, folder):
         chart = [reading(hour, 1, hour, 1, value) for hour, value in enumerate(values)]
         data_dir = write_tables(tmp_path / "data", chartevents=chart, admissions=[admission(1, 1, 50)])
-        return sorted(training.train_evaluate(spark, data_dir, checkpoint_dir=str(tmp_path / folder), settings=BRIEF).collect())
+        return sorted(
+            training.train_evaluate(spark, data_dir, checkpoint_dir=str(tmp_path / folder), settings=BRIEF).collect()
+        )
 
     def saved_epochs():
         return len(list((tmp_path / "used").glob("runs/*/v*")))
