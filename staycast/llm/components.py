@@ -18,7 +18,7 @@ def join_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links (``left``, ``right``): each ``node`` and the smallest node it reaches, as ``root``, unless that is itself.
+    """For links (``left``, ``right``): each ``node`` that reaches a smaller one, and the smallest as ``root``.
 
     In each pass a node's parent is its smallest neighbour. The node is hung under its grandparent, and its other
     links move to the parents of their ends. Paths halve and links never multiply, until only stars are left.

@@ -20,7 +20,7 @@ _ATTRIBUTE = re.compile(r"""(?<![\w:-])([\w:-]++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+
 
 
 def read_page(markup: str) -> tuple[str, dict]:
-    """The page's text, a line per block element, and a description with ``title``, ``lang``, ``links`` and ``metas``."""
+    """The page's text, a line per block element, and its ``title``, ``lang``, ``links`` and ``metas``."""
     markup = _UNSEEN.sub("", markup.replace("\0", ""))
     blocks = _ANY_TAG.sub("", _BLOCK_TAG.sub("\0", markup))
     lines = (" ".join(block.split()) for block in unescape(blocks).split("\0") if block)

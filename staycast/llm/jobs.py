@@ -54,7 +54,8 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return pii.find_personal_data(texts(read_corpus_table(spark, data_dir))).select(
         "doc_id",
@@ -125,4 +126,5 @@ def search_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_eve
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal and the smallest id of its group of near duplicates."""
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
-    return simhash.near_duplicate_groups(read_corpus_table(spark, data_dir)).select("doc_id", fingerprint, "component_id")
+    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir))
+    return groups.select("doc_id", fingerprint, "component_id")

@@ -52,7 +52,8 @@ def _copied_lines(corpus: DataFrame, min_chars: int) -> DataFrame:
     spark = corpus.sparkSession
     stretches = settle(spark, lambda: _stretches(corpus, min_chars), "stretches")
     where = [*_DOCUMENT, "start"]
-    firsts = stretches.groupBy("symbols").agg(F.min(F.struct(*where, "sizes")).alias("first")).select("symbols", "first.*")
+    first = F.min(F.struct(*where, "sizes")).alias("first")
+    firsts = stretches.groupBy("symbols").agg(first).select("symbols", "first.*")
     firsts = materialize(firsts.orderBy(where).withColumn("sequence", F.monotonically_increasing_id()), "sequences")
 
     whole = stretches.select(*where, F.size("symbols").alias("n_lines")).join(firsts, where, "anti")
@@ -76,7 +77,8 @@ def _stretches(corpus: DataFrame, min_chars: int) -> DataFrame:
     line_ids = materialize(repeated.select(*_DIGEST, F.monotonically_increasing_id().alias("line_id")), "line-ids")
     stretch = F.col("line_no") - F.dense_rank().over(Window.partitionBy(_DOCUMENT).orderBy("line_no"))
     members = F.sort_array(F.collect_set(F.struct("line_no", "line_id", "size"))).alias("members")
-    grouped = lookup(lines, line_ids, _DIGEST).withColumn("stretch", stretch).groupBy(*_DOCUMENT, "stretch").agg(members)
+    identified = lookup(lines, line_ids, _DIGEST).withColumn("stretch", stretch)
+    grouped = identified.groupBy(*_DOCUMENT, "stretch").agg(members)
     return grouped.select(
         *_DOCUMENT,
         F.col("members")[0]["line_no"].alias("start"),

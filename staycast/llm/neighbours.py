@@ -42,14 +42,17 @@ class PermutationIndex:
     entries: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, n_pivots: int = N_PIVOTS, prefix_length: int = PREFIX_LENGTH) -> "PermutationIndex":
+    def build(
+        cls, vectors: DataFrame, n_pivots: int = N_PIVOTS, prefix_length: int = PREFIX_LENGTH
+    ) -> "PermutationIndex":
         """Index every vector. The pivots are the directions of a hash sample of at most ``n_pivots`` of them."""
         if not (0 < n_pivots <= 1 << 16 and 0 < prefix_length < 1 << 8):
             raise ValueError("An index takes up to 65,536 pivots and prefixes of up to 255")
         usable = _usable(vectors)
         commonest = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
         dimensions = commonest.n if commonest else 1
-        sample = usable.where(F.size("embedding") == dimensions).orderBy(F.xxhash64("vec_id", "embedding")).limit(n_pivots)
+        draw = F.xxhash64("vec_id", "embedding")
+        sample = usable.where(F.size("embedding") == dimensions).orderBy(draw).limit(n_pivots)
         pivots = np.unique(_directions(_matrix(sample.toArrow()["embedding"].combine_chunks(), dimensions)), axis=0)
         prefix_length = min(prefix_length, len(pivots))
         return cls(pivots, prefix_length, materialize(_represented(vectors, pivots, prefix_length), "permutations"))
@@ -80,7 +83,9 @@ class PermutationIndex:
         matched = self.exact_search(queries, k).select(keys).join(self.search(queries, k), keys, "left")
         return matched.agg(F.avg(F.col("rank").isNotNull().cast("int"))).first()[0]
 
-    def _best(self, queries: DataFrame, k: int, promise: Callable | None, shard_vectors: int, block_queries: int) -> DataFrame:
+    def _best(
+        self, queries: DataFrame, k: int, promise: Callable | None, shard_vectors: int, block_queries: int
+    ) -> DataFrame:
         """Let every block of queries meet every shard, and merge the best of each meeting."""
         dimensions = self.pivots.shape[1]
         asked = materialize(_represented(queries, self.pivots, self.prefix_length), "queries")

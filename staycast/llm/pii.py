@@ -32,7 +32,7 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers' estimated reliabilities, and a logistic model with a bias per kind and a weight per vote or trait."""
+    """The labelers' reliabilities, and a logistic model with a bias per kind and a weight per vote or trait."""
 
     reliabilities: dict[str, float]
     kind_biases: list[float]
@@ -49,7 +49,8 @@ class SpanClassifier:
         reliabilities, targets = estimate_reliabilities(evidence[:, : len(LABELERS)], counts)
         # Damped counts keep one very common pattern from deciding all weights.
         weights = fit_logistic(np.hstack([np.eye(len(KINDS))[kinds], evidence]), targets, np.log2(1 + counts)).tolist()
-        return cls(dict(zip(LABELERS, reliabilities.tolist(), strict=True)), weights[: len(KINDS)], weights[len(KINDS) :])
+        by_name = dict(zip(LABELERS, reliabilities.tolist(), strict=True))
+        return cls(by_name, weights[: len(KINDS)], weights[len(KINDS) :])
 
     def spans(self, text: Column | str) -> Column:
         """A text's spans as (``kind``, ``start``, ``end``, ``base``), by start and then in the order of the kinds.
@@ -145,7 +146,8 @@ def _candidates_of(kind: Kind, text: Column) -> Column:
         return once(_running(steps, lambda left, right: left + right), partial(described, matches, gaps))
 
     def of_matches(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, once(F.split(text, kind.pattern), partial(located, matches))).otherwise(F.array())
+        candidates = once(F.split(text, kind.pattern), partial(located, matches))
+        return F.when(F.size(matches) > 0, candidates).otherwise(F.array())
 
     return once(F.regexp_extract_all(text, F.lit(kind.pattern), 0), of_matches)
 

@@ -31,6 +31,8 @@ NOT_NAMES = (
 )
 # Words that introduce a name without being part of it.
 FORMS_OF_ADDRESS = "Dear|Dr|Frau|Herr|Madame|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora"
+# Words after which a number or code is nobody's.
+TECHNICAL_CUES = "build|checksum|commit|isbn|md5|order|sha[0-9-]*|version"
 # The words that end a street's name, and the openings of well-known access keys.
 STREET_TYPES = "Ave|Avenue|Blvd|Boulevard|Court|Drive|Lane|Place|Rd|Road|St|Street|Way"
 KEY_PREFIXES = "AIza|AKIA|ASIA|gh[opsu]_|github_pat_|[ps]k_live_|xox[abp]-"
@@ -45,11 +47,15 @@ def _passes_luhn(digits: Column) -> Column:
         value = F.substring(digits, -place, 1).cast("int") * (2 - place % 2)
         return F.when(value > 9, value - 9).otherwise(value)
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda total, place: total + term(place)) % 10 == 0
+    places = F.sequence(F.lit(1), F.length(digits))
+    return F.aggregate(places, F.lit(0), lambda total, place: total + term(place)) % 10 == 0
 
 
 def _is_card(span: Column) -> Column:
-    return once(_digits(span), lambda digits: F.when(F.length(digits).between(12, 19), _passes_luhn(digits)).otherwise(False))
+    def is_valid(digits: Column) -> Column:
+        return F.when(F.length(digits).between(12, 19), _passes_luhn(digits)).otherwise(False)
+
+    return once(_digits(span), is_valid)
 
 
 def _is_iban(span: Column) -> Column:
@@ -194,7 +200,8 @@ def _vote(vote: int, condition: Column) -> Column:
 
 def _follows(before: Column, words: str) -> Column:
     """Whether one of the words comes just before, with at most a filler such as "number is" in between."""
-    return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?: (?:at|is|me|no|number|on|us)){{0,2}}[^\p{{L}}\p{{N}}]{{1,5}}\z")
+    filler = "(?: (?:at|is|me|no|number|on|us)){0,2}"
+    return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words}){filler}[^\p{{L}}\p{{N}}]{{1,5}}\z")
 
 
 # Each labeler votes 1 for personal data, -1 against, or 0 to abstain.
@@ -206,7 +213,7 @@ LABELERS: dict[str, Callable[[Candidate], Column]] = {
     "gazetteer_surname": lambda c: _vote(1, c.span.rlike(f" (?:{SURNAMES})$")),
     "gazetteer_not_a_name": lambda c: _vote(-1, c.span.rlike(rf"^(?:\p{{L}}++ ){{0,2}}(?:{NOT_NAMES})\b")),
     "context_cue": lambda c: _vote(1, _follows(c.before, c.kind.cues)),
-    "context_technical": lambda c: _vote(-1, _follows(c.before, "build|checksum|commit|isbn|md5|order|sha[0-9-]*|version")),
+    "context_technical": lambda c: _vote(-1, _follows(c.before, TECHNICAL_CUES)),
     "context_unit": lambda c: _vote(-1, c.after.rlike(r"^ ?(?:bytes|[GM]B|k[gm]|ms|px)\b")),
 }
 

@@ -58,7 +58,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``: the smallest id reachable over near fingerprints.
+    """``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``: the smallest id reached over near links.
 
     Every input row gives one row, also if it is repeated. Null, empty and blank texts share fingerprint 0 and link
     like any other. Rows without an id take no part. An empty table gives an empty table; other columns are ignored.

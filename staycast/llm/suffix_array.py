@@ -61,7 +61,8 @@ def _with_common_prefixes(ordered: DataFrame) -> DataFrame:
     suffixes follow the same symbol not even that is needed: the match ends where it ends for the suffix one longer.
     """
     own = ordered.withColumn("rest", F.col("length") - F.col("offset"))
-    earlier = own.select((F.col("place") + 1).alias("place"), F.struct(*_SUFFIX, "preceding", "ranks", "rest").alias("other"))
+    other = F.struct(*_SUFFIX, "preceding", "ranks", "rest").alias("other")
+    earlier = own.select((F.col("place") + 1).alias("place"), other)
     n_equal = F.size(F.filter("ranks", lambda rank, level: rank == F.get("other.ranks", level)))
     too_long, room = F.pow(2, n_equal).cast("bigint"), F.least("rest", "other.rest")
     is_implied = F.coalesce(F.col("preceding") == F.col("other.preceding"), F.lit(False))
@@ -75,8 +76,9 @@ def _with_common_prefixes(ordered: DataFrame) -> DataFrame:
     )
     pairs = materialize(pairs, "neighbours")
 
-    def symbols(name: str) -> DataFrame:
-        return ordered.select(*_SUFFIX, F.col("ranks")[0]).toDF(f"{name}_sequence", f"{name}_at", name)
+    def with_symbol(steps: DataFrame, side: str) -> DataFrame:
+        at = [f"{side}_sequence", f"{side}_at"]
+        return steps.join(ordered.select(*_SUFFIX, F.col("ranks")[0]).toDF(*at, side), at)
 
     steps = pairs.where(F.col("at_least") < F.col("at_most"))
     steps = steps.withColumn("step", F.explode(F.sequence("at_least", F.col("at_most") - 1))).withColumns(
@@ -86,11 +88,12 @@ def _with_common_prefixes(ordered: DataFrame) -> DataFrame:
             "other_at": F.col("other_offset") + F.col("step"),
         }
     )
-    compared = steps.join(symbols("own"), ["own_sequence", "own_at"]).join(symbols("other"), ["other_sequence", "other_at"])
+    compared = with_symbol(with_symbol(steps, "own"), "other")
     mismatches = compared.where(F.col("own") != F.col("other")).groupBy(_SUFFIX).agg(F.min("step").alias("mismatch"))
     match_end = F.col("offset") + F.coalesce("mismatch", "at_most")
     carried_end = F.last(match_end, ignorenulls=True).over(Window.partitionBy("sequence").orderBy("offset"))
-    return pairs.join(mismatches, _SUFFIX, "left").select("place", *_SUFFIX, (carried_end - F.col("offset")).alias("lcp"))
+    lcp = (carried_end - F.col("offset")).alias("lcp")
+    return pairs.join(mismatches, _SUFFIX, "left").select("place", *_SUFFIX, lcp)
 
 
 def with_intervals(prefixes: DataFrame, n_suffixes: int) -> DataFrame:

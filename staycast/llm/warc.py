@@ -30,7 +30,15 @@ from staycast.llm.warc_records import (
     split_records,
 )
 
-_TEXT_COLUMNS = ("record_type", "record_id", "refers_to", "target_uri", "block_digest", "source_payload_digest", "problem")
+_TEXT_COLUMNS = (
+    "record_type",
+    "record_id",
+    "refers_to",
+    "target_uri",
+    "block_digest",
+    "source_payload_digest",
+    "problem",
+)
 _DERIVED = pa.list_(pa.struct([*((name, pa.string()) for name in _TEXT_COLUMNS), ("record", pa.binary())]))
 _DERIVED_DDL = f"array<struct<{', '.join(f'{name}: string' for name in _TEXT_COLUMNS)}, record: binary>>"
 _RECORDS_PER_BATCH = 256
@@ -44,10 +52,10 @@ def derive_records(records: DataFrame) -> DataFrame:
     The conversion is the whole visible text in UTF-8. Rows have the new ``record`` and, for filtering, ``record_type``,
     ``record_id``, ``refers_to``, ``target_uri``, ``block_digest``, ``source_payload_digest`` and ``problem``.
 
-    A null or unreadable record, or a response without an id, gives one row of type ``rejected`` with the problem. A body
-    that cannot be decoded gives metadata only; that and a wrong digest are named in ``problem``. An empty page gives an
-    empty conversion. Other record types and an empty table give nothing, and a repeated response gives the same records
-    again. Other columns are repeated on each derived row, unless a new column has their name.
+    A null or unreadable record, or a response without an id, gives one row of type ``rejected`` with the problem. A
+    body that cannot be decoded gives metadata only; that and a wrong digest are named in ``problem``. An empty page
+    gives an empty conversion. Other record types and an empty table give nothing, and a repeated response gives the
+    same records again. Other columns are repeated on each derived row, unless a new column has their name.
     """
     bound_text_batches(records.sparkSession)
 
@@ -115,7 +123,11 @@ def _examine(source: Message) -> tuple[dict, str | None]:
     for part, content in (("block", source.body), ("payload", payload.body)):
         stated = source.get(f"WARC-{part}-Digest")
         holds = digest_matches(stated, content)
-        description |= {f"{part}_length": len(content), f"{part}_digest": stated or digest(content), f"{part}_verified": holds}
+        description |= {
+            f"{part}_length": len(content),
+            f"{part}_digest": stated or digest(content),
+            f"{part}_verified": holds,
+        }
         if holds is False:
             description["problems"].append(f"wrong {part} digest")
     return description, text

@@ -32,7 +32,10 @@ def expected(rank_file):
 
 
 def library_encoder(rank_file):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(rank_file).read_bytes().splitlines())}
+    ranks = {
+        base64.b64decode(token): int(rank)
+        for token, rank in map(bytes.split, Path(rank_file).read_bytes().splitlines())
+    }
     return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 

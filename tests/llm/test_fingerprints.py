@@ -20,7 +20,8 @@ def test_differences_are_those_of_the_paragraph_sets(spark):
     def some_lines():
         return "\n".join(f"paragraph {draw.randrange(80)}" for _ in range(draw.randrange(60)))
 
-    pairs = [(some_lines(), some_lines()) for _ in range(300)] + [(old, new) for _, old in ODD_ROWS for _, new in ODD_ROWS[:6]]
+    pairs = [(some_lines(), some_lines()) for _ in range(300)]
+    pairs += [(old, new) for _, old in ODD_ROWS for _, new in ODD_ROWS[:6]]
     versions = small_frame(spark, pairs, "old string, new string")
     rows = versions.withColumn("found", compare_versions("old", "new")).collect()
     for row in rows:
@@ -37,7 +38,8 @@ def test_stored_fingerprints_reveal_a_small_edit_of_a_long_text_and_give_up_on_a
     assert {len(part) for pair in prints for part in pair} == {60 * CELLS_PER_ROW}
     stored = small_frame(spark, [*prints, (None, prints[1][1])], "old binary, new binary")
     small, rewrite, missing = (row[0] for row in stored.select(compare_fingerprints("old", "new")).collect())
-    assert (set(small.removed), set(small.added)) == (digests(LONG_TEXT) - digests(edited), digests(edited) - digests(LONG_TEXT))
+    assert set(small.removed) == digests(LONG_TEXT) - digests(edited)
+    assert set(small.added) == digests(edited) - digests(LONG_TEXT)
     assert rewrite is None and missing is None
 
 

@@ -11,7 +11,9 @@ from tests.llm.corpus import CLASHING, LONG_TEXT, ODD_ROWS, documents_of, uses_p
 
 def later_copies(texts, min_chars):
     """The (document, line) of every line in a long enough run that also begins earlier."""
-    suffixes = [(doc, at, text.split("\n")[at:]) for doc, text in enumerate(texts) for at in range(text.count("\n") + 1)]
+    suffixes = [
+        (doc, at, text.split("\n")[at:]) for doc, text in enumerate(texts) for at in range(text.count("\n") + 1)
+    ]
     removed = set()
     for number, (doc, at, lines) in enumerate(suffixes):
         run = max((commonprefix([lines, earlier]) for _, _, earlier in suffixes[:number]), key=len, default=[])
@@ -29,7 +31,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
     suffixes = [sequences[row.sequence][row.offset :] for row in rows]
     assert [row.place for row in rows] == list(range(len(rows)))
     assert suffixes == sorted(sequence[at:] for sequence in sequences for at in range(len(sequence)))
-    assert [row.lcp for row in rows] == [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes, strict=False)]
+    assert [row.lcp for row in rows] == [
+        len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes, strict=False)
+    ]
 
 
 def test_exactly_the_later_copies_of_maximal_runs_go(strained_spark):
@@ -60,7 +64,11 @@ def test_odd_rows_and_no_python(odd_documents):
 
 
 def test_a_very_long_repeat_is_one_run(spark):
-    rows = [(1, LONG_TEXT), (2, f"new start\n{LONG_TEXT}\nnew end"), (3, "\n".join(["the same line over and over"] * 5000))]
+    rows = [
+        (1, LONG_TEXT),
+        (2, f"new start\n{LONG_TEXT}\nnew end"),
+        (3, "\n".join(["the same line over and over"] * 5000)),
+    ]
     first, copy, stutter = sorted(remove_repeated_runs(documents_of(spark, rows)).collect())
     assert first.text == LONG_TEXT
     assert (copy.text, copy.removed_runs) == ("new start\nnew end", [(1, 8001)])

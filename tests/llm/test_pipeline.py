@@ -17,7 +17,9 @@ def test_each_stage_does_its_part_and_run_chains_them(spark, small_dir, tmp_path
     for name, stage in corpus_pipeline.STAGES:
         tables.append(write_table(stage(spark, tables[-1], small_dir), f"{tmp_path}/{name}"))
     *documents, pieces = tables
-    assert all(table.dtypes == tables[0].dtypes and table.where("n_chars != length(text)").isEmpty() for table in documents)
+    assert all(
+        table.dtypes == tables[0].dtypes and table.where("n_chars != length(text)").isEmpty() for table in documents
+    )
     raw, good, trimmed, distinct, redacted = (dict(table.select("doc_id", "text").collect()) for table in documents)
 
     labels = dict(jobs.read_corpus_table(spark, small_dir, "labels").select("doc_id", "quality").collect())
@@ -26,7 +28,9 @@ def test_each_stage_does_its_part_and_run_chains_them(spark, small_dir, tmp_path
 
     long_lines = [line for text in trimmed.values() for line in text.split("\n") if len(line) >= 20]
     assert trimmed.keys() == good.keys()
-    assert sorted(long_lines) == sorted({line for text in good.values() for line in text.split("\n") if len(line) >= 20})
+    assert sorted(long_lines) == sorted(
+        {line for text in good.values() for line in text.split("\n") if len(line) >= 20}
+    )
 
     assert distinct.items() < trimmed.items() and len(set(distinct.values())) == len(distinct)
 

@@ -52,8 +52,8 @@ def test_passages_cover_the_whole_text_and_ignore_the_batch():
 def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_path):
     labels = jobs.read_corpus_table(spark, medium_dir, "labels")
     scored = jobs.score_quality(spark, medium_dir)
-    right = scored.where("held_out").join(labels, "doc_id").groupBy("quality")
-    assert min(row[1] for row in right.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect()) > 0.95
+    held_out = scored.where("held_out").join(labels, "doc_id").toPandas()
+    assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() > 0.95
 
     flipped = F.when(jobs.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")

@@ -30,7 +30,8 @@ def plain_components(fingerprints, max_distance=3):
         reached = [] if first in smallest else [first]
         while reached:
             current = fingerprints[reached.pop()]
-            near = [n for n, other in fingerprints.items() if n not in smallest and (current ^ other).bit_count() <= max_distance]
+            unseen = fingerprints.keys() - smallest.keys()
+            near = [other for other in unseen if (current ^ fingerprints[other]).bit_count() <= max_distance]
             smallest |= dict.fromkeys(near, first)
             reached += near
     return smallest
@@ -64,9 +65,12 @@ def test_overfull_shards_lose_no_link_whether_broadcast_or_shuffled(request, ses
     values = [draw.getrandbits(64) for _ in range(8)] + [0, 2**64 - 1]
     while len(values) < 700:
         values.append(flipped(draw, draw.choice(values), draw.randint(0, 6)))
-    rows = small_frame(request.getfixturevalue(session), enumerate(map(signed, values)), "doc_id bigint, fingerprint bigint")
+    rows = small_frame(
+        request.getfixturevalue(session), enumerate(map(signed, values)), "doc_id bigint, fingerprint bigint"
+    )
     found = dict(fingerprint_components(rows, 3, tree_nodes=8).collect())
-    assert {number: found[signed(value)] for number, value in enumerate(values)} == plain_components(dict(enumerate(values)))
+    expected = plain_components(dict(enumerate(values)))
+    assert {number: found[signed(value)] for number, value in enumerate(values)} == expected
 
 
 def test_a_long_chain_and_a_large_star_become_components(spark):
@@ -80,7 +84,9 @@ def test_odd_rows(odd_documents):
     fingerprints = {doc_id: plain_simhash(text) for doc_id, text in ODD_ROWS if doc_id is not None}
     components = plain_components(fingerprints)
     found = near_duplicate_groups(odd_documents).drop("text_hash").collect()
-    wanted = [(doc_id, signed(fingerprints[doc_id]), components[doc_id]) for doc_id, _ in ODD_ROWS if doc_id is not None]
+    wanted = [
+        (doc_id, signed(fingerprints[doc_id]), components[doc_id]) for doc_id, _ in ODD_ROWS if doc_id is not None
+    ]
     assert Counter(map(tuple, found)) == Counter(wanted)
     kept = drop_near_duplicates(odd_documents).collect()
     assert sorted(row.doc_id for row in kept) == [-7, 1, 4, 5, 2**40]
@@ -93,5 +99,7 @@ def test_an_empty_table(no_documents):
 
 def test_the_job_equals_comparing_all_pairs(spark, medium_dir):
     fingerprints = {doc_id: plain_simhash(text) for doc_id, text in stored_texts(medium_dir).items()}
-    wanted = [(doc_id, f"{fingerprints[doc_id]:016x}", first) for doc_id, first in plain_components(fingerprints).items()]
+    wanted = [
+        (doc_id, f"{fingerprints[doc_id]:016x}", first) for doc_id, first in plain_components(fingerprints).items()
+    ]
     assert sorted(jobs.group_near_duplicates(spark, medium_dir).collect()) == sorted(wanted)
