@@ -27,6 +27,11 @@ def lookup(
     """
     if _fits_broadcast(table, max_rows):
         return facts.join(F.broadcast(table), list(keys), how)
+    return shuffled_lookup(facts, table, keys, how)
+
+
+def shuffled_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`lookup` that never tries a broadcast, for a table with about as many rows as the facts."""
     scalars = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
     return _salted_join(facts, table, list(keys), how, scalars, facts).drop(SALT)
 
