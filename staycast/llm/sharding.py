@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staycast.functions.constants import constant_array
 from staycast.io.scratch import materialize, settle
 from staycast.llm.documents import boxed, unboxed
-from staycast.operators.joins import lookup
+from staycast.operators.joins import shuffled_lookup
 from staycast.operators.ordering import number_rows
 
 # A group is heavy above this part of what one bucket gives one shard.
@@ -73,7 +73,7 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, n_shards: int, g
         sized = materialize(sized, "sized")
         groups = materialize(sized.groupBy("group").agg(F.sum("size").alias("size")), "groups")
         shards = _place_groups(groups, n_shards, groups_per_part * n_shards).select("group", "shard")
-        dealt = lookup(sized.withColumn("draw", F.xxhash64(F.to_json("row"))), shards, ["group"])
+        dealt = shuffled_lookup(sized.withColumn("draw", F.xxhash64(F.to_json("row"))), shards, ["group"])
         numbered, _ = number_rows(dealt.select("row", "shard", "draw"), ["shard", "draw"], "place")
         counts = dict(numbered.groupBy("shard").count().collect())
         firsts = constant_array(accumulate((counts.get(shard, 0) for shard in range(n_shards)), initial=0), "bigint")
