@@ -1,27 +1,21 @@
 """Packing tokenised documents into training sequences by first-fit decreasing."""
 
-from functools import partial
-from itertools import batched
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from staycast.llm.arrays import blobs, bounds_of, flat_lists, owners_of, ranges
 from staycast.llm.documents import bound_text_batches, texts
-from staycast.llm.words import ID_LISTS, WordEncoder, cut_words, spell, with_corpus_lexicon
+from staycast.llm.tokenizer_files import text_encoder
 
 ID_BYTES = 4
 SEQUENCES = (
     "sequence_id bigint, token_ids binary, "
     "pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
-_STRINGS_PER_CALL = 256
 
 
 def first_fit(lengths: list[int], capacity: int) -> list[int]:
@@ -63,9 +57,10 @@ def pack_documents(
     Every input row is packed, also if it is repeated or lacks an id. A null or empty text is ``end_id`` alone.
     Pieces of equal length are placed in id order. An empty table gives no sequences; other columns are ignored.
     """
-    bound_text_batches(documents.sparkSession)
-    corpus = texts(documents)
-    tokenize = _text_encoder(corpus, tokenizer_file)
+    spark = documents.sparkSession
+    bound_text_batches(spark)
+    corpus = texts(documents).withColumn("text", F.make_valid_utf8("text"))
+    tokenize = text_encoder(tokenizer_file)
     # Each row counts for something, so that a corpus of empty texts is spread too.
     n_bytes = corpus.agg(F.sum(F.octet_length("text").cast("bigint") + 64)).first()[0] or 1
 
@@ -77,8 +72,10 @@ def pack_documents(
         sequence_ids = (group["group"][0].as_py() << 32) + np.arange(len(pieces))
         return pa.table({"sequence_id": sequence_ids, "token_ids": token_ids, "pieces": pieces})
 
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(ceil(n_bytes / group_bytes)))
-    return corpus.withColumn("group", group).groupBy("group").applyInArrow(pack_group, SEQUENCES)
+    n_groups = ceil(n_bytes / group_bytes)
+    n_tasks = min(n_groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = corpus.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(n_groups)).cast("int"))
+    return dealt.repartitionById(n_tasks, "group").groupBy("group").applyInArrow(pack_group, SEQUENCES)
 
 
 def _pack(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int) -> tuple[pa.Array, pa.Array]:
@@ -103,25 +100,3 @@ def _pack(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity:
     )
     token_ids = blobs(packed.astype("<u4"), ID_BYTES * token_bounds[piece_bounds]).cast(pa.binary())
     return token_ids, pa.ListArray.from_arrays(piece_bounds, pieces)
-
-
-def _text_encoder(corpus: DataFrame, tokenizer_file: str) -> WordEncoder:
-    """A function from texts to ids. Plain byte-level tokenizers are only asked about distinct words."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = partial(_encode_strings, corpus.sparkSession.sparkContext.broadcast(tokenizer))
-    splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
-        return encode
-    encode_words = with_corpus_lexicon(corpus, encode)
-    return lambda text: spell(cut_words(text), encode_words)
-
-
-def _encode_strings(shared_tokenizer: Broadcast, strings: pa.Array) -> pa.LargeListArray:
-    tokenizer = shared_tokenizer.value
-    tokenizer.encode_special_tokens = True
-    decoded = (value.decode(errors="replace") for value in strings.cast(pa.large_binary()).to_pylist())
-    calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(decoded, _STRINGS_PER_CALL))
-    parts = [pa.array([encoding.ids for encoding in encodings], ID_LISTS) for encodings in calls]
-    return pa.chunked_array(parts, ID_LISTS).combine_chunks()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.io.scratch import materialize, scratch_scope
-from staycast.llm.arrays import blobs, flat_bytes
+from staycast.llm.arrays import blobs, bounds_of, flat_bytes
 
 ID_LISTS = pa.large_list(pa.int32())
 LEXICON_WORDS = 1 << 18
@@ -38,6 +38,24 @@ def cut_words(texts: pa.Array) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), blobs(data, cuts))
 
 
+def in_phrases(encode: WordEncoder, token_bytes: np.ndarray, phrase_words: int = 64) -> WordEncoder:
+    """An encoder that hands ``encode`` words joined into phrases, which spares its cost per string.
+
+    ``token_bytes`` is the length of each token by id, and tells where in a phrase's ids a word ends.
+    """
+
+    def encode_words(words: pa.Array) -> pa.LargeListArray:
+        data, bounds = flat_bytes(words)
+        starts = bounds[:-1]
+        second_bytes = data.take(starts + 1, mode="clip")
+        can_follow = (np.diff(bounds) > 1) & (data[starts] == ord(" ")) & _STARTS_VISIBLE[second_bytes]
+        can_follow[::phrase_words] = False
+        ids = encode(blobs(data, np.append(starts[~can_follow], len(data)))).flatten()
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(token_bytes[ids.to_numpy()]), bounds), ids)
+
+    return encode_words
+
+
 def spell(word_lists: pa.LargeListArray, encode: WordEncoder) -> pa.LargeListArray:
     """The ids of each list of words, with ``encode`` seeing every distinct word once."""
     coded = word_lists.values.dictionary_encode()

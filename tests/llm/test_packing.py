@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from staycast.llm import jobs
 from staycast.llm.packing import first_fit, pack_documents
+from staycast.llm.tokenizer_files import text_encoder
 from tests.llm.corpus import ODD_ROWS, stored_texts
 
 
@@ -46,6 +48,14 @@ def test_odd_rows_come_back_from_the_sequences_of_many_groups(odd_documents, tok
     assert found == wanted
 
 
+def test_every_kind_of_character_gets_the_library_ids(tokenizer_dir):
+    path = f"{tokenizer_dir}/{jobs.TOKENIZER_FILE}"
+    signs = map(chr, [*range(0x3100), *range(0x1F600, 0x1F650)])
+    texts = [f"a{sign}'s {sign}.  {sign}\n\n{sign} 1 " for sign in signs] + ["a" + "\n" * 1_100_000 + "b"]
+    found = text_encoder(path)(pa.array(texts)).to_pylist()
+    assert [[*ids, 1] for ids in found] == list(map(library_encoder(path), texts))
+
+
 def test_an_empty_table(no_documents):
     assert jobs.packed_pieces(no_documents).collect() == []
 
