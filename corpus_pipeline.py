@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last return
-the columns of ``documents``.
+the columns that they were given, whatever their names and nulls, and an empty table stays empty.
+
+A null text is judged like an empty one. Repeated rows and rows without an id pass the first two stages; the third
+keeps one of the former, none of the latter, and among equals the smallest id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the later copies of repeated runs of lines. Whole copies become empty, and fall to the next stage."""
-    return _edited(line_dedup.remove_repeated_runs(docs), docs)
+    return _recounted(line_dedup.remove_repeated_runs(docs, report=False))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +31,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every span of personal data by a marker of its kind."""
-    return _edited(pii.redact_personal_data(docs), docs)
+    return _recounted(pii.redact_personal_data(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +39,9 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return jobs.packed_pieces(docs)
 
 
-def _edited(result: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` following the edited text."""
-    recounted = result.withColumn("n_chars", F.length("text").cast("bigint"))
-    return recounted.drop(*(set(recounted.columns) - set(docs.columns)))
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Let ``n_chars`` follow the edited text."""
+    return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
 
 
 STAGES = [

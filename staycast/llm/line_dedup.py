@@ -23,12 +23,13 @@ _DOCUMENT = ["doc_id", "version"]
 _DIGEST = ["digest_high", "digest_low"]
 
 
-def remove_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def remove_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS, report: bool = True) -> DataFrame:
     """The documents without every run of whole lines that also begins at an earlier place in the corpus.
 
     Lines end at "\\n", and places are ordered by ``doc_id`` and line. A run counts from ``min_chars`` characters on,
-    inner line ends included, so that a lone "Yes." or "}" stays. ``text`` is replaced; ``removed_lines`` counts
-    what went and ``removed_runs`` lists it as (``start``, ``end``) line numbers, from 0 and with the end excluded.
+    inner line ends included, so that a lone "Yes." or "}" stays. ``text`` is replaced. With ``report``,
+    ``removed_lines`` counts what went and ``removed_runs`` lists it as (``start``, ``end``) line numbers, from 0 and
+    with the end excluded.
 
     Every row is returned with its other columns; the two new ones replace any of their name. A null text stays null,
     a whole copy becomes empty, and a row without an id is left alone. Rows equal in id and text are one document
@@ -39,11 +40,9 @@ def remove_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -
     corpus = rows.where(F.col("doc_id").isNotNull()).select(*_DOCUMENT, text.alias("text"))
     copies = settle(documents.sparkSession, lambda: _copied_lines(corpus, min_chars), "copied-lines")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    results = {
-        "text": F.when(F.col("removed").isNull(), text).otherwise(_without_lines(text, removed)),
-        "removed_lines": F.size(removed).cast("bigint"),
-        "removed_runs": _as_runs(removed),
-    }
+    results = {"text": F.when(F.col("removed").isNull(), text).otherwise(_without_lines(text, removed))}
+    if report:
+        results |= {"removed_lines": F.size(removed).cast("bigint"), "removed_runs": _as_runs(removed)}
     return unboxed(rows.join(copies, _DOCUMENT, "left"), results)
 
 

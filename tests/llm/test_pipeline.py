@@ -2,9 +2,14 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from staycast.io.scratch import write_table
+from staycast.io.small_tables import small_frame
 from staycast.llm import jobs
+from tests.llm.corpus import ODD_ROWS, documents_of
 from tests.llm.test_pii import base_spans
 
 
@@ -40,3 +45,15 @@ def test_each_stage_does_its_part_and_run_chains_them(spark, small_dir, tmp_path
 
     assert {row.doc_id for row in pieces.collect()} == redacted.keys()
     assert sorted(corpus_pipeline.run(spark, small_dir).collect()) == sorted(pieces.collect())
+
+
+@pytest.mark.parametrize("rows, kept", [(ODD_ROWS, [-7, 1, 4, 5, 2**40]), ([], [])], ids=["odd", "empty"])
+def test_odd_rows_and_an_empty_table_go_through_every_stage(spark, tmp_path, rows, kept):
+    labels = small_frame(spark, [(5, 1), (None, 0), (4, None)], "doc_id bigint, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    tables = [documents_of(spark, rows).withColumn("removed_lines", F.lit("kept"))]
+    for name, stage in corpus_pipeline.STAGES:
+        tables.append(write_table(stage(spark, tables[-1], str(tmp_path)), f"{tmp_path}/{name}"))
+    *_, documents, pieces = tables
+    assert sorted(documents.collect()) == sorted({row for row in tables[0].collect() if row.doc_id in kept})
+    assert sorted(row.doc_id for row in pieces.where("start = 0").collect()) == kept
