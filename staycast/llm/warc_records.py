@@ -11,6 +11,8 @@ from functools import cached_property
 from typing import BinaryIO
 
 RECORD_END = b"\r\n\r\n"
+# A few crafted kilobytes can inflate to gigabytes. Beyond this size a body is reported as undecodable.
+MAX_INFLATED_BYTES = 128 << 20
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -107,11 +109,19 @@ def decoded_body(response: Message) -> bytes:
     try:
         if "chunked" in response.get("Transfer-Encoding", "").lower():
             body = b"".join(_chunks(io.BytesIO(body)))
-        return body if encoding in ("", "identity") else zlib.decompress(body, zlib.MAX_WBITS | 32)
+        return body if encoding in ("", "identity") else _inflated(body)
     except (ValueError, OverflowError, zlib.error) as error:
         raise RecordError("the body cannot be decoded") from error
 
 
+def _inflated(body: bytes) -> bytes:
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
+    if not inflater.eof:
+        raise RecordError("the compressed body is cut off or too large")
+    return inflated
+
+
 def _chunks(stream: BinaryIO) -> Iterator[bytes]:
     while size := int(stream.readline().partition(b";")[0], 16):
         yield stream.read(size)
@@ -122,6 +132,6 @@ def as_text(body: bytes, content_type: str) -> str:
     """Decode by the charset of the content type, else by one near the top of the body, else as UTF-8."""
     declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
     try:
-        return body.decode(declared[1].decode() if declared else "utf-8", "replace").removeprefix("﻿")
+        return body.decode(declared[1].decode() if declared else "utf-8", "replace").removeprefix("\ufeff")
     except (LookupError, ValueError):
         return body.decode(errors="replace")

@@ -40,7 +40,7 @@ def library_encoder(rank_file):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text("aaelst'' \n\t\r\x0b\x1c\x85\xa0 　.!01é漢🙂\0", max_size=60), max_size=6))
+@given(st.lists(st.text("aaelst'' \n\t\r\x0b\x1c\x85\xa0 \u3000.!01é漢🙂\0", max_size=60), max_size=6))
 def test_any_texts_get_the_library_ids(vocabulary, expected, texts):
     ids = spell(cut_words(pa.array(texts, pa.string())), vocabulary.encode_words)
     assert ids.to_pylist() == [expected(text) for text in texts]
