@@ -30,6 +30,10 @@ class Versions:
         paths = (path.rpartition("/")[0] for path in files.glob(self.spark, f"{self.folder}/{_MARKERS}"))
         return {int(path.rpartition("/v")[2].partition("-")[0]): path for path in paths}
 
+    def has(self, number: int) -> bool:
+        """Whether the version of that number is finished."""
+        return files.last_match(self.spark, f"{self.folder}/v{number:010d}-*/{_MARKER}") is not None
+
     def latest(self) -> str | None:
         """The path of the newest finished version, if there is one."""
         marker = files.last_match(self.spark, f"{self.folder}/{_MARKERS}")

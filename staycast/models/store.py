@@ -39,7 +39,8 @@ def open_predictor(spark: SparkSession, model_dir: str, name: str = BEST) -> Pre
         return ENSEMBLES[fields.pop("kind")](parts, **fields)
     checkpoint = Checkpoint.load(spark, folder)
     has_layers = any(not tensor.startswith(("linear/", "target/", "window/")) for tensor in checkpoint.tensors)
-    return (Model if has_layers else LinearModel).of_checkpoint(checkpoint)
+    is_linear = "linear/kernel" in checkpoint.tensors and (name == LINEAR or not has_layers)
+    return (LinearModel if is_linear else Model).of_checkpoint(checkpoint)
 
 
 def checkpoint_items(spark: SparkSession, model_dir: str) -> list[int]:
@@ -48,10 +49,11 @@ def checkpoint_items(spark: SparkSession, model_dir: str) -> list[int]:
 
 
 def checkpoint_folder(spark: SparkSession, model_dir: str, name: str = BEST) -> str:
-    """Where the tables of a folder's named model are; in the folder itself if that holds a single model."""
+    """Where a folder's named model is stored. A folder that is one checkpoint answers to 'best' and 'linear'."""
     if saved := ModelStore(spark, model_dir).versions(name).latest():
         return saved
-    if any(files.exists(spark, f"{model_dir}/{part}") for part in ("checkpoint_features.parquet", _ENSEMBLE_FILE)):
+    own_parts = (f"{model_dir}/{part}" for part in ("checkpoint_features.parquet", _ENSEMBLE_FILE))
+    if name in (BEST, LINEAR) and any(files.exists(spark, part) for part in own_parts):
         return model_dir
     raise FileNotFoundError(f"No model named {name} in {model_dir}")
 

@@ -91,7 +91,7 @@ def actual_vs_predicted_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_sample(spark: SparkSession, data_dir: str, n_points: int = 500, seed: int = SEED) -> DataFrame:
     """Draw a repeatable, even sample of each model's forecasts that is small enough to plot."""
     columns = "forecast_id", "model_id", "actual_hours", "predicted_hours"
-    points = _comparison(spark, data_dir).select(*columns)
+    points = materialize(_comparison(spark, data_dir).select(*columns), "points")
     totals = points.groupBy("model_id").agg(F.count("*").alias("n_total"))
     drawn = top_per_group(points, ["model_id"], random_order(["forecast_id"], seed), n_points)
     return drawn.join(totals, "model_id").select(*columns, "n_total")

@@ -61,12 +61,14 @@ def reading_loss_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The stored ``dropped_readings`` name each lost reading and its reason.
     """
-    screened = _screen_readings(open_hospital(spark, data_dir))
+    screened = materialize(_screen_readings(open_hospital(spark, data_dir)), "screened")
     contenders = screened.where(F.col("fault").isNull()).withColumn("value_num", F.lit(None).cast("double"))
-    winners = first_per_key(contenders, READING_KEY).select("feed", "row_id", F.lit("used").alias("verdict"))
-    outcome = F.coalesce("fault", "verdict", F.lit("superseded")).alias("outcome")
-    judged = screened.join(winners, ["feed", "row_id"], "left").select("feed", "row_id", "hadm_id", outcome)
-    judged = materialize(judged, "audit")
+    clashes = first_per_key(contenders, READING_KEY, F.count("*").alias("n")).where(F.col("n") > 1)
+    winners = clashes.select(*READING_KEY, is_chart().alias("chart_won"), F.col("row_id").alias("winner"))
+    has_lost = (is_chart() != F.col("chart_won")) | (F.col("row_id") != F.col("winner"))
+    outcome = F.coalesce("fault", F.when(has_lost, "superseded"), F.lit("used")).alias("outcome")
+    judged = lookup(screened, materialize(winners, "winners"), READING_KEY, "left")
+    judged = judged.select("feed", "row_id", "hadm_id", outcome)
     dropped = judged.where(F.col("outcome") != "used").select("feed", "row_id", F.col("outcome").alias("reason"))
     publish(dropped, out_dir, "dropped_readings")
     return judged.groupBy("feed", "outcome").agg(

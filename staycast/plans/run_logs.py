@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.metrics import deviation
 from staycast.functions.numbers import is_finite
+from staycast.io.scratch import materialize
 from staycast.operators.joins import lookup
 from staycast.operators.stopping import latest_entries, run_outcomes, walk_epochs
 from staycast.schema import PATIENCE
@@ -26,6 +27,7 @@ def checkpoint_saves(spark: SparkSession, data_dir: str, patience: int = PATIENC
     """List the epochs at which each run would save its best checkpoint, and mark the best of all runs."""
     in_run = Window.partitionBy("run_id").orderBy("epoch")
     saves = walk_epochs(_entries(spark, data_dir), patience).where(F.col("improves") & F.col("reaches"))
+    saves = materialize(saves.select("run_id", "epoch", "val_loss", "val_mae"), "saves")
     best = saves.orderBy("val_loss", "run_id").limit(1).select("run_id", "epoch", F.lit(True).alias("is_overall_best"))
     numbered = saves.select(
         "run_id",

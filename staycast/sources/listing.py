@@ -40,6 +40,8 @@ class Listing:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Listing":
         """Walk a data folder, at one request to the file system per delivery."""
+        if not files.exists(spark, data_dir):
+            raise FileNotFoundError(f"There is no folder {data_dir}")
         listing, waiting = cls(data_dir), [()]
         while waiting:
             steps = waiting.pop()

@@ -26,7 +26,7 @@ class ExtractStream(StreamJob):
         return read_lines(self.reader(), self.landing_dir)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if batch not in self.batches.finished():
+        if not self.batches.has(batch):
             with self.batches.create(batch) as path:
                 ingest_lines(rows, self.landing_dir, path)
 
