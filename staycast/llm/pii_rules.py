@@ -31,7 +31,9 @@ NOT_NAMES = (
 )
 # Words that introduce a name without being part of it.
 FORMS_OF_ADDRESS = "Dear|Dr|Frau|Herr|Madame|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora"
-# Words after which a number or code is nobody's.
+# Words that announce a card, a phone number, or a number or code that is nobody's.
+CARD_CUES = "amex|card|carte|karte|mastercard|tarjeta|visa"
+PHONE_CUES = "call|fax|mobile|phone|tel|telefon|teléfono|téléphone"
 TECHNICAL_CUES = "build|checksum|commit|isbn|md5|order|sha[0-9-]*|version"
 # The words that end a street's name, and the openings of well-known access keys.
 STREET_TYPES = "Ave|Avenue|Blvd|Boulevard|Court|Drive|Lane|Place|Rd|Road|St|Street|Way"
@@ -91,6 +93,7 @@ class Kind:
 
 
 DIGIT = "[0-9]"
+# The base kinds come first.
 KINDS = (
     Kind(
         "email",
@@ -113,7 +116,7 @@ KINDS = (
         "card",
         clue=DIGIT,
         pattern=r"[0-9](?:[ -]?[0-9])++",
-        cues="amex|card|carte|karte|mastercard|tarjeta|visa",
+        cues=CARD_CUES,
         valid=_is_card,
         gazetteer=r"^(?:3[47]|4|5[1-5]|6011)[0-9 -]{11,22}$",
         base=True,
@@ -122,7 +125,7 @@ KINDS = (
         "phone",
         clue=DIGIT,
         pattern=r"\+[0-9][ ().0-9-]+[0-9]",
-        cues="call|fax|mobile|phone|tel|telefon|teléfono|téléphone",
+        cues=PHONE_CUES,
         valid=lambda span: F.length(_digits(span)).between(9, 15),
         gazetteer=r"^\+(?:1|3[349]|4[1349]|52|61|8[16]|91)[^+]{8}",
         base=True,
@@ -131,9 +134,17 @@ KINDS = (
         "local_phone",
         clue=DIGIT,
         pattern=r"(?<![0-9-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])",
-        cues="call|fax|mobile|phone|tel|telefon|teléfono|téléphone",
+        cues=PHONE_CUES,
         valid=_matches(r"^\(?[2-9]..[^0-9]+[2-9]"),
     ),
+    # Beside another number, a card is part of a longer match of "card", which fails.
+    Kind(
+        "adjoining_card",
+        clue=DIGIT,
+        pattern=r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
+        cues=CARD_CUES,
+        valid=_is_card,
+    ),
     Kind(
         "national_id",
         clue=DIGIT,
