@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import bounds_of, flat_bytes
 from staycast.llm.documents import bound_text_batches, texts
-from staycast.llm.words import LEXICON_WORDS, cut_words, spell, with_corpus_lexicon, with_known
+from staycast.llm.words import LEXICON_WORDS, cut_words, in_phrases, spell, with_corpus_lexicon, with_known
 
 # The pieces within which byte-level vocabularies of the GPT-2 family merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = -1
+_PAIRS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,13 @@ class Vocabulary:
         return np.where(self.pairs[places] == wanted, self.merged[places], _NONE)
 
     def encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of each word. A piece of the split pattern that is a token already needs no merging."""
+        """The ids of each word."""
+        return in_phrases(self._encode_phrases, np.diff(flat_bytes(self.tokens)[1]))(words)
+
+    def _encode_phrases(self, phrases: pa.Array) -> pa.LargeListArray:
+        """A piece of the split pattern that is a token already needs no merging."""
         split = regex.compile(SPLIT_PATTERN).findall
-        pieces = [split(word.decode(errors="replace")) for word in words.to_pylist()]
+        pieces = [split(phrase.decode()) for phrase in phrases.to_pylist()]
         ids = np.arange(len(self.tokens) + 1, dtype=np.int32)
         whole_tokens = pa.LargeListArray.from_arrays(ids, ids[:-1])
         encode = with_known(self.tokens, whole_tokens, lambda rest: _MergeReplay(self, rest).run())
@@ -95,7 +100,8 @@ class _MergeReplay:
 
     def run(self) -> pa.LargeListArray:
         """Apply all merges and return each piece's ids."""
-        self._index_pairs(np.arange(len(self.token), dtype=np.int32))
+        for start in range(0, len(self.token), _PAIRS_AT_ONCE):
+            self._index_pairs(np.arange(start, min(start + _PAIRS_AT_ONCE, len(self.token)), dtype=np.int32))
         while self.ranks:
             rank = heapq.heappop(self.ranks)
             at = np.concatenate(self.positions.pop(rank))
@@ -112,7 +118,7 @@ class _MergeReplay:
         at = at[self.pending[at] != _NONE]
         at = at[np.argsort(self.pending[at])]
         ranks = self.pending[at]
-        starts = np.flatnonzero(np.diff(ranks, prepend=_NONE)).tolist()
+        starts = np.flatnonzero(_is_new(ranks)).tolist()
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(at)], strict=False):
             if rank not in self.positions:
                 self.positions[rank] = []
@@ -134,7 +140,13 @@ class _MergeReplay:
         self.before[following[following != _NONE]] = at[following != _NONE]
         preceding = self.before[at]
         touched = np.sort(np.concatenate([preceding[preceding != _NONE], at]))
-        self._index_pairs(touched[np.diff(touched, prepend=_NONE) > 0])
+        self._index_pairs(touched[_is_new(touched)])
+
+
+def _is_new(ascending: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(ascending), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    return is_new
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -144,10 +156,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LE
     words once per batch of documents in which they occur. Texts are never shuffled.
 
     Every input row gives one row, also if it is repeated or lacks an id. A null or empty text has no ids, an
-    empty table gives an empty table, and other columns are ignored.
+    empty table gives an empty table, and other columns are ignored. Bytes that are not UTF-8 count as U+FFFD.
     """
     bound_text_batches(documents.sparkSession)
-    corpus = texts(documents)
+    corpus = texts(documents).withColumn("text", F.make_valid_utf8("text"))
     encode_words = with_corpus_lexicon(corpus, vocabulary.encode_words, lexicon_words)
 
     @F.arrow_udf("array<int>")

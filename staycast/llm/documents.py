@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -38,9 +38,9 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def bound_text_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python workers 8 MiB of rows at a time, unless the session has chosen a size itself.
+    """Have Spark hand Python workers 4 MiB of rows at a time, unless the session has chosen a size itself.
 
-    A worker needs about ten times its batch, and Spark's default of 10,000 rows suits numbers, not whole
+    A worker needs some twenty times its batch, and Spark's default of 10,000 rows suits numbers, not whole
     documents. No result depends on the size.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
