@@ -3,7 +3,6 @@
 A record is one line, unless ``spark.staycast.multiLine`` lets quoted fields hold line breaks.
 """
 
-import logging
 import re
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
@@ -33,8 +32,6 @@ from staycast.sources.listing import EMPTY_PARTITION, Listing
 from staycast.sources.multiline import SPLIT, join_quoted_lines, splits_in_file
 from staycast.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 MULTI_LINE_SETTING = "spark.staycast.multiLine"
 TIME_FORMAT_SETTING = "spark.staycast.timeFormat"
 
@@ -149,12 +146,9 @@ def check_headers(headers: DataFrame) -> DataFrame:
 def ingest_files(
     spark: SparkSession, listing: Listing, path: str, sources: Iterable[str] = SOURCE_FILES, multi_line: bool = False
 ) -> None:
-    """Run :func:`ingest_lines` on the listed files of some sources, and report the files that belong to no source."""
+    """Run :func:`ingest_lines` on the listed files of some sources, and list the files that belong to no source."""
     ingest_lines(read_lines(spark.read, listing.source_paths(sources)), listing.data_dir, path, multi_line)
     if strays := listing.strays():
-        log.warning(
-            "Not loading %d files without a source's name, the first being %s", len(strays), "/".join(strays[0])
-        )
         write_small_table(spark, strays, ddl(_FILE), f"{path}/stray_files")
 
 

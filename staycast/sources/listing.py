@@ -6,6 +6,7 @@ its name whose ``part-`` files continue each other. Names may have Spark's ``fol
 Spark's own listing would pass over empty files and folders, and over any delivery whose name begins with "_" or ".".
 """
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from pyspark.sql import SparkSession
 from staycast.io import files
 from staycast.schema import SOURCE_FILES
 
+log = logging.getLogger(__name__)
+
 # How Spark spells an empty value in a folder name, and what its writers leave beside their output.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITER_TRACES = ("_SUCCESS", "_temporary", "_spark_metadata")
@@ -57,6 +60,8 @@ class Listing:
             listing.files.extend(found)
             if any(file.file_name in SOURCE_FILES.values() for file in found) or steps and len(waiting) == n_waiting:
                 listing.deliveries.add(folder)
+        if strays := listing.strays():
+            log.warning("%d files have no source's name and will not load, such as %s/%s", len(strays), *strays[0])
         return listing
 
     def source_paths(self, sources: Iterable[str] = SOURCE_FILES) -> list[str]:
