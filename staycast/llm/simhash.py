@@ -19,7 +19,7 @@ from staycast.io.scratch import materialize, settle
 from staycast.llm.bk_trees import TREE, build_trees, link_probes
 from staycast.llm.components import connected_components
 from staycast.llm.documents import bound_text_batches, boxed, text_or_empty, texts, unboxed
-from staycast.operators.joins import broadcast_limit, lookup
+from staycast.operators.joins import broadcast_limit, lookup, shuffled_lookup
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -69,7 +69,8 @@ def near_duplicate_groups(
     def grouped() -> DataFrame:
         hashes = F.xxhash64("text").alias("text_hash"), simhash("text", shingle_words).alias("fingerprint")
         rows = materialize(texts(documents).where(F.col("doc_id").isNotNull()).select("doc_id", *hashes), "simhashes")
-        return lookup(rows, fingerprint_components(rows, max_distance), ["fingerprint"])
+        linked = shuffled_lookup(rows, fingerprint_components(rows, max_distance), ["fingerprint"], "left")
+        return linked.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
     return settle(spark, grouped, "near-duplicates").select("doc_id", "text_hash", "fingerprint", "component_id")
 
@@ -88,20 +89,20 @@ def drop_near_duplicates(
 
 
 def fingerprint_components(rows: DataFrame, max_distance: int, tree_nodes: int = TREE_NODES) -> DataFrame:
-    """Each distinct ``fingerprint`` of the rows with ``component_id``, the smallest ``doc_id`` that it reaches.
+    """Each ``fingerprint`` that links several rows, with ``component_id``, the smallest ``doc_id`` it reaches.
 
     Equal fingerprints are reduced to one first, and no tree has many more than ``tree_nodes`` nodes.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
+    tallies = F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*tallies), "fingerprints")
     roots = connected_components(_links(_shard_trees(distinct, max_distance, tree_nodes), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
-    smallest = materialize(smallest.where(F.col("n") > 1).drop("n"), "smallest")
-    component_id = F.coalesce("smallest", "doc_id").alias("component_id")
-    return lookup(rooted, smallest, ["root"], "left").select("fingerprint", component_id)
+    members = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
+    shared = distinct.join(members, "fingerprint", "left").where(F.col("root").isNotNull() | (F.col("n_rows") > 1))
+    shared = materialize(shared.withColumn("root", F.coalesce("root", "fingerprint")), "shared")
+    smallest = shared.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return shuffled_lookup(shared, smallest, ["root"]).select("fingerprint", "component_id")
 
 
 def shard_masks(n_fingerprints: int, max_distance: int) -> list[int]:

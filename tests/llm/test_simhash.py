@@ -70,7 +70,7 @@ def test_overfull_shards_lose_no_link_whether_broadcast_or_shuffled(request, ses
     )
     found = dict(fingerprint_components(rows, 3, tree_nodes=8).collect())
     expected = plain_components(dict(enumerate(values)))
-    assert {number: found[signed(value)] for number, value in enumerate(values)} == expected
+    assert {number: found.get(signed(value), number) for number, value in enumerate(values)} == expected
 
 
 def test_a_long_chain_and_a_large_star_become_components(spark):
