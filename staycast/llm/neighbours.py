@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from staycast.io.scratch import materialize
@@ -23,8 +23,9 @@ from staycast.operators.ordering import top_per_group
 N_PIVOTS = 1024
 PREFIX_LENGTH = 128
 SHARD_VECTORS = 8192
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 8192
 
+_QUERIES_AT_ONCE = 512
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -94,9 +95,11 @@ class PermutationIndex:
         def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
             if not (len(block) and len(shard)):
                 return _FOUND.empty_table()
-            return _rerank(block, shard, dimensions, k, promise(block, shard) if promise else None)
+            parts = (block.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(block), _QUERIES_AT_ONCE))
+            found = [_rerank(part, shard, dimensions, k, promise(part, shard) if promise else None) for part in parts]
+            return pa.concat_tables(found)
 
-        def cells(rows: DataFrame, shard: Column, block: Column):
+        def cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
             placed = rows.withColumn("shard", shard).withColumn("block", block)
             return placed.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
 
@@ -136,7 +139,8 @@ def _rerank(block: pa.Table, shard: pa.Table, dimensions: int, k: int, overlaps:
     for number, (query_id, query) in enumerate(zip(block["vec_id"].to_pylist(), queries, strict=True)):
         promise = np.zeros(len(ids)) if overlaps is None else (overlaps[number] + 1.0) * lengths
         levels = np.sort(promise)[::-1]
-        is_open, n_wanted = ids != query_id, max(4 * k, len(ids) // 32)
+        is_open = ids != query_id
+        n_wanted = np.count_nonzero(~is_open) + max(4 * k, len(ids) // 32)
         best, scores = np.empty(0, np.int64), np.empty(0)
         while is_open.any():
             portion = np.flatnonzero(is_open & (promise >= levels[min(n_wanted, len(ids)) - 1]))
