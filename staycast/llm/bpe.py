@@ -7,23 +7,21 @@ positions at once, and only the pairs next to a merge are indexed anew.
 
 import base64
 import heapq
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import bounds_of, flat_bytes
 from staycast.llm.documents import bound_text_batches, texts
+from staycast.llm.splitting import piece_splitter
 from staycast.llm.words import LEXICON_WORDS, cut_words, in_phrases, spell, with_corpus_lexicon, with_known
 
-# The pieces within which byte-level vocabularies of the GPT-2 family merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _NONE = -1
 _PAIRS_AT_ONCE = 1 << 17
 
@@ -36,6 +34,7 @@ class Vocabulary:
     byte_ids: np.ndarray
     pairs: np.ndarray
     merged: np.ndarray
+    splitter: re.Pattern
 
     @classmethod
     def load(cls, rank_file: str) -> "Vocabulary":
@@ -52,7 +51,7 @@ class Vocabulary:
         pairs, merged = np.array([*merges, (np.iinfo(np.int64).max, _NONE)]).T
         tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
         byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-        return cls(tokens, byte_ids, pairs.copy(), merged.astype(np.int32))
+        return cls(tokens, byte_ids, pairs.copy(), merged.astype(np.int32), piece_splitter())
 
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair merges into, or -1."""
@@ -66,8 +65,7 @@ class Vocabulary:
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.LargeListArray:
         """A piece of the split pattern that is a token already needs no merging."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        pieces = [split(phrase.decode()) for phrase in phrases.to_pylist()]
+        pieces = [self.splitter.findall(phrase.decode()) for phrase in phrases.to_pylist()]
         ids = np.arange(len(self.tokens) + 1, dtype=np.int32)
         whole_tokens = pa.LargeListArray.from_arrays(ids, ids[:-1])
         encode = with_known(self.tokens, whole_tokens, lambda rest: _MergeReplay(self, rest).run())

@@ -6,11 +6,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from staycast.llm.bpe import SPLIT_PATTERN
+from staycast.llm.splitting import SPLIT_PATTERN, piece_splitter
 from staycast.llm.words import ID_LISTS, cut_words, in_phrases, spell
 
 _PLAIN_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -29,14 +28,14 @@ def text_encoder(tokenizer_file: str) -> Callable[[pa.Array], pa.LargeListArray]
         tokenizer.no_padding()
         return partial(_encode_each, partial(_ordinary_ids, tokenizer))
     splitting_by = partial(tiktoken.Encoding, "byte-level", mergeable_ranks=ranks, special_tokens={})
-    encoding = splitting_by(pat_str=SPLIT_PATTERN)
+    encoding, splitter = splitting_by(pat_str=SPLIT_PATTERN), piece_splitter()
 
     def encode(phrase: str) -> list[int]:
         if len(phrase) < _LONG_PHRASE:
             return encoding.encode_ordinary(phrase)
         # A very long run of white space would overflow the stack of tiktoken's own splitter.
         unsplit = splitting_by(pat_str="(?s).+")
-        return [token for piece in regex.findall(SPLIT_PATTERN, phrase) for token in unsplit.encode_ordinary(piece)]
+        return [token for piece in splitter.findall(phrase) for token in unsplit.encode_ordinary(piece)]
 
     token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
     encode_words = in_phrases(partial(_encode_each, encode), token_bytes)

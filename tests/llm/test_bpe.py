@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staycast.llm import bpe, jobs
+from staycast.llm.splitting import SPLIT_PATTERN
 from staycast.llm.words import cut_words, spell
 from tests.llm.corpus import ODD_ROWS, stored_texts
 
@@ -36,7 +37,7 @@ def library_encoder(rank_file):
         base64.b64decode(token): int(rank)
         for token, rank in map(bytes.split, Path(rank_file).read_bytes().splitlines())
     }
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 @settings(max_examples=150, deadline=None)
@@ -52,6 +53,12 @@ def test_long_runs_merge_from_the_left(vocabulary, expected):
     assert spell(cut_words(pa.array(texts)), vocabulary.encode_words).to_pylist() == [expected(text) for text in texts]
 
 
+def test_characters_of_any_unicode_version_split_as_in_the_library(vocabulary, expected):
+    # A contraction is one token after a letter or number, and falls apart after a sign.
+    texts = [f"{chr(point)}'s" for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000]
+    assert spell(cut_words(pa.array(texts)), vocabulary.encode_words).to_pylist() == [expected(text) for text in texts]
+
+
 @pytest.mark.parametrize("lexicon_words", [0, 10])
 def test_odd_rows_whatever_the_lexicon_holds(odd_documents, vocabulary, expected, lexicon_words):
     encoded = bpe.encode(odd_documents, vocabulary, lexicon_words)
