@@ -4,9 +4,9 @@ A table of records has one whole WARC record per row in the binary column ``reco
 a host that holds most of a crawl is no problem, and ids are hashes, so a retried task writes the same bytes.
 """
 
-import gzip
 import io
 import json
+import zlib
 from collections.abc import Iterator
 from itertools import batched
 from uuid import NAMESPACE_URL, uuid5
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.documents import bound_text_batches, boxed, unboxed
+from staycast.llm.gzip_members import MEMBER_START, GzipMembers
 from staycast.llm.html import read_page
 from staycast.llm.warc_records import (
     RECORD_END,
@@ -41,6 +42,7 @@ _TEXT_COLUMNS = (
 )
 _DERIVED = pa.list_(pa.struct([*((name, pa.string()) for name in _TEXT_COLUMNS), ("record", pa.binary())]))
 _DERIVED_DDL = f"array<struct<{', '.join(f'{name}: string' for name in _TEXT_COLUMNS)}, record: binary>>"
+_READ = pa.schema({"file": pa.string(), "record_no": pa.int64(), "record": pa.binary()})
 _RECORDS_PER_BATCH = 256
 
 
@@ -136,23 +138,35 @@ def _examine(source: Message) -> tuple[dict, str | None]:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the plain or gzipped archives at ``path``, with their ``file`` and ``record_no``.
 
-    An archive cannot be split without an index, so a task holds one whole file, which Spark limits to 2 GB.
+    An archive cannot be split without an index, so a task holds one whole file, which Spark limits to 2 GB. A damaged
+    or cut-off gzip member gives a null record, which :func:`derive_records` rejects, and reading goes on at the next.
     """
     bound_text_batches(spark)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                plain = gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
-                for some in batched(enumerate(split_records(plain)), _RECORDS_PER_BATCH):
+                for some in batched(enumerate(_records_of(memoryview(content.as_buffer()))), _RECORDS_PER_BATCH):
                     numbers, found = zip(*some, strict=True)
-                    yield pa.record_batch({"file": [file] * len(some), "record_no": numbers, "record": found})
+                    yield pa.record_batch([[file] * len(some), numbers, found], schema=_READ)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(unpack, "file string, record_no bigint, record binary")
 
 
+def _records_of(archive: memoryview) -> Iterator[bytes | None]:
+    if not (member := MEMBER_START.match(archive)):
+        yield from split_records(io.BufferedReader(pa.BufferReader(archive)))
+    while member:
+        members = GzipMembers(archive, member.start())
+        try:
+            yield from split_records(io.BufferedReader(members))
+            return
+        except zlib.error:
+            yield None
+            member = MEMBER_START.search(archive, members.member_start + 1)
+
+
 def write_warc(records: DataFrame, path: str, records_per_file: int = 20_000, compression: str = "gzip") -> None:
     """Write the non-null records to archives in the new folder ``path``, committed like any Spark output."""
     # The text writer passes bytes through unchanged and ends each row with the separator.

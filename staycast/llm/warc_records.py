@@ -94,7 +94,8 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
         elif head:
             header, head = b"".join([*head, line]), []
             try:
-                yield header + stream.read(_content_length(Message.parse(header))) + RECORD_END
+                block = stream.read(length := _content_length(Message.parse(header)))
+                yield header + block + (RECORD_END if len(block) == length else b"")
             except RecordError:
                 yield header
     if head:
