@@ -15,6 +15,7 @@ from staycast.operators.ordering import number_rows
 
 _END = -1
 _SUFFIX = ["sequence", "offset"]
+_HALVES = ["first_half", "second_half"]
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
@@ -30,8 +31,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
 def _ranked_by_doubling(sequences: DataFrame) -> DataFrame:
     """Give each suffix the ``ranks`` of its first 1, 2, 4, ... symbols, so that these arrays sort as the suffixes do.
 
-    A prefix is ranked by the ranks of its two halves. Only distinct pairs of halves are sorted, and Spark splits
-    the join where one pair is very common. A sequence leaves once the prefixes are as long as it is.
+    A prefix is ranked by the ranks of its two halves. A sequence leaves once the prefixes are as long as it is.
     """
     longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
     first_symbols = F.transform(
@@ -41,19 +41,32 @@ def _ranked_by_doubling(sequences: DataFrame) -> DataFrame:
         ),
     )
     suffixes = sequences.select("sequence", F.size("symbols").alias("length"), F.inline(first_symbols))
-    columns, rank, halves = suffixes.columns, F.element_at("ranks", -1), ["first_half", "second_half"]
+    columns, rank = suffixes.columns, F.element_at("ranks", -1)
     finished, width = [], 1
     while width < longest:
         second_half = F.lead(rank, width, _END).over(Window.partitionBy("sequence").orderBy("offset"))
         paired = materialize(suffixes.withColumn("second_half", second_half), "halves")
         finished.append(paired.where(F.col("length") <= width).select(columns))
         going_on = paired.where(F.col("length") > width).withColumn("first_half", rank)
-        ranked = going_on.select(halves).distinct().orderBy(halves).withColumn("rank", F.monotonically_increasing_id())
-        suffixes = going_on.join(ranked, halves).withColumn("ranks", F.array_append("ranks", F.col("rank")))
+        suffixes = rank_pairs(going_on).withColumn("ranks", F.array_append("ranks", F.col("rank")))
         suffixes, width = suffixes.select(columns), 2 * width
     return reduce(DataFrame.unionByName, finished, materialize(suffixes, "ranks"))
 
 
+def rank_pairs(suffixes: DataFrame) -> DataFrame:
+    """Add a ``rank`` that orders the stored rows as (``first_half``, ``second_half``) does, equal for equal pairs.
+
+    Only distinct pairs are sorted. Rows are salted by their ``sequence``, and a pair's rank goes to just the salts
+    under which it occurs: a footer that ends a third of all sequences is spread out, and a rare pair costs one row.
+    """
+    n_salts = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = suffixes.withColumn("salt", F.pmod(F.hash("sequence"), F.lit(n_salts)))
+    pairs = salted.groupBy(_HALVES).agg(F.collect_set("salt").alias("salts"))
+    ranked = pairs.orderBy(_HALVES).withColumn("rank", F.monotonically_increasing_id())
+    ranked = ranked.select(*_HALVES, "rank", F.explode("salts").alias("salt"))
+    return salted.join(ranked, [*_HALVES, "salt"]).drop("salt")
+
+
 def _with_common_prefixes(ordered: DataFrame) -> DataFrame:
     """Compare each suffix with the one before it, in work that is n log n even for very repetitive sequences.
 

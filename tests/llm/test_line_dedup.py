@@ -1,11 +1,14 @@
 """The suffix array and the deleted lines equal those found by comparing everything with everything."""
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
+from pyspark.sql import functions as F
+
 from staycast.io.small_tables import small_frame
 from staycast.llm.line_dedup import remove_repeated_runs
-from staycast.llm.suffix_array import suffix_array
+from staycast.llm.suffix_array import rank_pairs, suffix_array
 from tests.llm.corpus import CLASHING, LONG_TEXT, ODD_ROWS, documents_of, uses_python
 
 
@@ -36,6 +39,16 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
     ]
 
 
+def test_a_very_common_pair_gets_one_rank_in_several_tasks(strained_spark):
+    rows = [(number, *((7, -1) if number % 3 else (number % 11, number))) for number in range(900)]
+    pairs = small_frame(strained_spark, rows, "sequence bigint, first_half bigint, second_half bigint")
+    ranked = rank_pairs(pairs).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.sequence, row.first_half, row.second_half) for row in ranked) == rows
+    ranks = [rank for *_, rank in sorted({(row.first_half, row.second_half, row.rank) for row in ranked})]
+    assert len(ranks) == 301 and ranks == sorted(set(ranks))
+    assert max(Counter(row.task for row in ranked if row.second_half == -1).values()) < 450
+
+
 def test_exactly_the_later_copies_of_maximal_runs_go(strained_spark):
     draw = random.Random(1)
     common = ["", "a", "bb", "ccc", "seven..", "a line that counts by itself"]
