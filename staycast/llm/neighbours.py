@@ -13,10 +13,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.io.scratch import materialize
+from staycast.io.small_tables import write_small_table
+from staycast.io.versions import Versions
 from staycast.llm.arrays import blobs, bounds_of, flat_bytes
 from staycast.operators.ordering import top_per_group
 
@@ -26,6 +28,7 @@ SHARD_VECTORS = 8192
 BLOCK_QUERIES = 8192
 
 _QUERIES_AT_ONCE = 512
+_PIVOTS = "prefix_length int, dimensions int, components array<float>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -58,6 +61,23 @@ class PermutationIndex:
         prefix_length = min(prefix_length, len(pivots))
         return cls(pivots, prefix_length, materialize(_represented(vectors, pivots, prefix_length), "permutations"))
 
+    def save(self, folder: str) -> None:
+        """Store the index as the newest version in ``folder``, so that later applications can search it."""
+        spark = self.entries.sparkSession
+        pivots = self.prefix_length, self.pivots.shape[1], self.pivots.ravel()
+        with Versions(spark, folder).create() as path:
+            write_small_table(spark, [pivots], _PIVOTS, f"{path}/pivots")
+            self.entries.write.parquet(f"{path}/entries")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PermutationIndex":
+        """Open the newest index that was saved whole in ``folder``."""
+        if (path := Versions(spark, folder).latest()) is None:
+            raise FileNotFoundError(f"No finished index in {folder}")
+        prefix_length, dimensions, components = spark.read.parquet(f"{path}/pivots").first()
+        pivots = np.array(components, np.float32).reshape(-1, dimensions)
+        return cls(pivots, prefix_length, spark.read.parquet(f"{path}/entries"))
+
     def search(
         self, queries: DataFrame, k: int, shard_vectors: int = SHARD_VECTORS, block_queries: int = BLOCK_QUERIES
     ) -> DataFrame:

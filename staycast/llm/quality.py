@@ -4,10 +4,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.io.small_tables import small_frame
+from staycast.io.versions import publish, read_published
 from staycast.llm.arrays import blobs, bounds_of, flat_bytes
 from staycast.llm.attention import GatedAttention
 from staycast.llm.documents import bound_text_batches, boxed, text_or_empty, texts, unboxed
@@ -53,6 +54,18 @@ def fit_quality_model(
     return GatedAttention.fit(passages, np.diff(bounds) // _VECTOR_BYTES, sample["target"].to_numpy())
 
 
+def save_quality_model(spark: SparkSession, model: GatedAttention, folder: str) -> None:
+    """Store the weights as the newest version in ``folder``, to score later crawls without their labels."""
+    tensors = [(name, list(weights.shape), weights.ravel()) for name, weights in model.weights.items()]
+    publish(small_frame(spark, tensors, "name string, shape array<int>, weights array<double>"), folder, "tensors")
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> GatedAttention:
+    """The newest model that was saved whole in ``folder``."""
+    tensors = read_published(spark, folder, "tensors").collect()
+    return GatedAttention({name: np.reshape(weights, shape) for name, shape, weights in tensors})
+
+
 def quality_score(text: Column | str, model: GatedAttention) -> Column:
     """The probability that a text is of good quality, from all its passages and nothing else.
 

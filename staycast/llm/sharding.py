@@ -82,6 +82,14 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, n_shards: int, g
     return unboxed(settle(rows.sparkSession, placed, "shards"), {"shard": F.col("shard"), "slot": F.col("slot")})
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the rows of :func:`assign_shards` as Parquet to the new folder ``path``, with a subfolder per shard.
+
+    A shard's files hold its slots in the order of their names. Many tasks write one shard; an empty one is left out.
+    """
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def _place_groups(groups: DataFrame, n_shards: int, bucket_groups: int) -> DataFrame:
     """Difference the groups in hashed buckets, in parallel.
 

@@ -72,3 +72,15 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_nothing_to_find(spark, rows):
     table = small_frame(spark, rows, VECTORS)
     assert PermutationIndex.build(table).search(table, 20).collect() == []
+
+
+@pytest.mark.parametrize("n_vectors", [0, 300])
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path, n_vectors):
+    table = small_frame(spark, enumerate(np.random.default_rng(0).normal(size=(n_vectors, 8)).tolist()), VECTORS)
+    with pytest.raises(FileNotFoundError):
+        PermutationIndex.load(spark, str(tmp_path))
+    index = PermutationIndex.build(table, n_pivots=32, prefix_length=8)
+    index.save(str(tmp_path))
+    loaded = PermutationIndex.load(spark, str(tmp_path))
+    assert np.array_equal(loaded.pivots, index.pivots)
+    assert sorted(loaded.search(table, 3).collect()) == sorted(index.search(table, 3).collect())

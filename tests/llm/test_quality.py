@@ -9,7 +9,13 @@ from staycast.io.small_tables import small_frame
 from staycast.llm import jobs
 from staycast.llm.attention import GatedAttention
 from staycast.llm.passages import N_FEATURES, encode_passages
-from staycast.llm.quality import fit_quality_model, keep_good_documents, score_documents
+from staycast.llm.quality import (
+    fit_quality_model,
+    keep_good_documents,
+    load_quality_model,
+    save_quality_model,
+    score_documents,
+)
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS
 
 LABELS = "doc_id bigint, quality int"
@@ -76,3 +82,10 @@ def test_without_labelled_documents_everything_is_kept(spark, odd_documents, no_
     model = fit_quality_model(no_documents, small_frame(spark, [], LABELS))
     assert keep_good_documents(odd_documents, model).count() == len(ODD_ROWS)
     assert score_documents(no_documents, model).collect() == []
+
+
+def test_the_newest_saved_model_comes_back_exactly(spark, tmp_path):
+    old, new = (GatedAttention.initial(N_FEATURES, np.random.default_rng(seed)) for seed in range(2))
+    for model in (old, new):
+        save_quality_model(spark, model, str(tmp_path))
+    np.testing.assert_equal(load_quality_model(spark, str(tmp_path)).weights, new.weights)

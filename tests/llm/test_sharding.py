@@ -5,11 +5,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from staycast.io.small_tables import small_frame
 from staycast.llm import jobs
-from staycast.llm.sharding import assign_shards, largest_differencing
+from staycast.llm.sharding import assign_shards, largest_differencing, write_shards
 from tests.llm.corpus import ODD_ROWS, stored_texts
 
 
@@ -61,3 +62,12 @@ def test_the_job_balances_the_stored_documents(spark, large_dir):
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     loads = loads_with_gapless_slots(rows, lambda row: row.size)
     assert len(loads) == 40 and loads[-1] < 1.001 * loads[0]
+
+
+def test_the_files_of_a_shard_hold_its_slots_in_order(strained_spark, tmp_path):
+    rows = [(shard, slot, f"text {shard} {slot}") for shard, size in enumerate([300, 40]) for slot in range(size)]
+    shuffled = random.Random(0).sample(rows, len(rows))
+    write_shards(small_frame(strained_spark, shuffled, "shard int, slot bigint, text string"), f"{tmp_path}/shards")
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    assert sum(file.parent.name == "shard=0" for file in files) > 1
+    assert [text for file in files for text in pq.read_table(file)["text"].to_pylist()] == [text for *_, text in rows]
