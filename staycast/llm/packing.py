@@ -4,12 +4,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.io.scratch import materialize
 from staycast.llm.arrays import blobs, bounds_of, flat_lists, owners_of, ranges
 from staycast.llm.documents import bound_text_batches, texts
 from staycast.llm.tokenizer_files import text_encoder
+from staycast.operators.joins import lookup
 
 ID_BYTES = 4
 SEQUENCES = (
@@ -17,6 +19,8 @@ SEQUENCES = (
     "pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
 
+_PORTIONS_PER_GROUP = 16
+
 
 def first_fit(lengths: list[int], capacity: int) -> list[int]:
     """The bin of each item, taken in the given order: always the leftmost bin that has room.
@@ -61,23 +65,54 @@ def pack_documents(
     bound_text_batches(spark)
     corpus = texts(documents).withColumn("text", F.make_valid_utf8("text"))
     tokenize = text_encoder(tokenizer_file)
-    # Each row counts for something, so that a corpus of empty texts is spread too.
-    n_bytes = corpus.agg(F.sum(F.octet_length("text").cast("bigint") + 64)).first()[0] or 1
 
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        group = group.take(owners_of(group["copies"].to_numpy()))
         ids, lengths = flat_lists(tokenize(group["text"].combine_chunks()))
         ids = np.insert(ids, np.cumsum(lengths), end_id)
         token_ids, pieces = _pack(group["doc_id"].combine_chunks(), ids, lengths + 1, sequence_length)
         sequence_ids = (group["group"][0].as_py() << 32) + np.arange(len(pieces))
         return pa.table({"sequence_id": sequence_ids, "token_ids": token_ids, "pieces": pieces})
 
-    n_groups = ceil(n_bytes / group_bytes)
+    dealt, n_groups = deal_into_groups(corpus, group_bytes, seed)
     n_tasks = min(n_groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = corpus.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(n_groups)).cast("int"))
     return dealt.repartitionById(n_tasks, "group").groupBy("group").applyInArrow(pack_group, SEQUENCES)
 
 
+def deal_into_groups(documents: DataFrame, group_bytes: int, seed: int) -> tuple[DataFrame, int]:
+    """Rows of ``doc_id``, ``text``, the ``copies`` that each stands for and its ``group``; and the number of groups.
+
+    No hash tells rows of equal id and text apart. Where those weigh enough to swell a group, they are counted and
+    dealt in portions instead.
+    """
+    portion_bytes = group_bytes // _PORTIONS_PER_GROUP
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rows = texts(documents).withColumns({"draw": draw, "copies": F.lit(1).cast("bigint")})
+    weights = rows.groupBy("draw").agg(F.sum(_weight()).alias("bytes"), F.count("*").alias("copies"))
+    is_heavy = (F.col("copies") > 1) & (F.col("bytes") > portion_bytes)
+    n_bytes, n_heavy = weights.agg(F.sum("bytes"), F.count_if(is_heavy)).first()
+    if n_heavy:
+        heavy = materialize(weights.where(is_heavy).select("draw"), "repeated-rows")
+        repeated, others = (lookup(rows, heavy, ["draw"], how, max_rows=n_heavy) for how in ("semi", "anti"))
+        rows = others.unionByName(_in_portions(repeated, portion_bytes))
+    n_groups = ceil((n_bytes or 1) / group_bytes)
+    return rows.select("doc_id", "text", "copies", F.pmod("draw", F.lit(n_groups)).cast("int").alias("group")), n_groups
+
+
+def _weight() -> Column:
+    """A row's bytes. Each counts for something, so that a corpus of empty texts is spread too."""
+    return F.octet_length("text").cast("bigint") + 64
+
+
+def _in_portions(repeated: DataFrame, portion_bytes: int) -> DataFrame:
+    count, step = F.col("count"), F.greatest(F.floor(portion_bytes / _weight()), F.lit(1))
+    first = F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1, step))
+    portions = repeated.groupBy("doc_id", "text", "draw").count().withColumn("first", first)
+    copies = F.least(step, count - F.col("first"))
+    return portions.select("doc_id", "text", F.xxhash64("draw", "first").alias("draw"), copies.alias("copies"))
+
+
 def _pack(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int) -> tuple[pa.Array, pa.Array]:
     """The ids and the pieces of each sequence that one group's documents fill."""
     n_pieces = -(-doc_tokens // capacity)

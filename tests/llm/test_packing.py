@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from staycast.llm import jobs
-from staycast.llm.packing import first_fit, pack_documents
+from staycast.llm.packing import deal_into_groups, first_fit, pack_documents
 from staycast.llm.tokenizer_files import text_encoder
-from tests.llm.corpus import ODD_ROWS, stored_texts
+from tests.llm.corpus import ODD_ROWS, documents_of, stored_texts
 
 
 def library_encoder(path):
@@ -48,6 +48,20 @@ def test_odd_rows_come_back_from_the_sequences_of_many_groups(odd_documents, tok
     assert found == wanted
 
 
+def test_one_row_repeated_for_a_third_of_the_corpus_is_spread_and_packed_each_time(spark, tokenizer_dir):
+    path = f"{tokenizer_dir}/{jobs.TOKENIZER_FILE}"
+    rows = [(number, f"Text number {number}.") for number in range(2000)] + [(None, "Again and again.")] * 1001
+    documents = documents_of(spark, rows)
+    dealt, n_groups = deal_into_groups(documents, group_bytes=16_000, seed=0)
+    sizes = [size for _, size in dealt.groupBy("group").sum("copies").collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 1.5 * len(rows) / n_groups
+
+    encode = library_encoder(path)
+    sequences = pack_documents(documents, path, end_id=1, group_bytes=16_000).collect()
+    found = Counter((piece.doc_id, piece.length) for row in sequences for piece in row.pieces)
+    assert found == Counter((doc_id, len(encode(text))) for doc_id, text in rows)
+
+
 def test_every_kind_of_character_gets_the_library_ids(tokenizer_dir):
     path = f"{tokenizer_dir}/{jobs.TOKENIZER_FILE}"
     signs = map(chr, [*range(0x3100), *range(0x1F600, 0x1F650)])
