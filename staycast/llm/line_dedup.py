@@ -16,20 +16,20 @@ from staycast.llm.documents import boxed, once, unboxed
 from staycast.llm.suffix_array import suffix_array, with_intervals
 from staycast.operators.joins import lookup
 
-MIN_RUN_CHARS = 20
-
 # Rows that share an id are told apart by a hash of their text.
 _DOCUMENT = ["doc_id", "version"]
 _DIGEST = ["digest_high", "digest_low"]
 
 
-def remove_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS, report: bool = True) -> DataFrame:
+def remove_repeated_runs(documents: DataFrame, min_chars: int = 1, report: bool = True) -> DataFrame:
     """The documents without every run of whole lines that also begins at an earlier place in the corpus.
 
-    Lines end at "\\n", and places are ordered by ``doc_id`` and line. A run counts from ``min_chars`` characters on,
-    inner line ends included, so that a lone "Yes." or "}" stays. ``text`` is replaced. With ``report``,
-    ``removed_lines`` counts what went and ``removed_runs`` lists it as (``start``, ``end``) line numbers, from 0 and
-    with the end excluded.
+    Lines end at "\\n", and places are ordered by ``doc_id`` and line. Every repeated text goes, however short. A
+    lone empty line holds no text and stays as a paragraph break. To spare lines such as "}" in source code, a caller
+    can ask for runs of at least ``min_chars`` characters, inner line ends included.
+
+    ``text`` is replaced. With ``report``, ``removed_lines`` counts what went and ``removed_runs`` lists it as
+    (``start``, ``end``) line numbers, from 0 and with the end excluded.
 
     Every row is returned with its other columns; the two new ones replace any of their name. A null text stays null,
     a whole copy becomes empty, and a row without an id is left alone. Rows equal in id and text are one document

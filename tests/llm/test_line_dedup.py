@@ -67,6 +67,22 @@ def test_exactly_the_later_copies_of_maximal_runs_go(strained_spark):
         assert row.text == "\n".join(line for at, line in enumerate(lines) if at not in gone)
 
 
+def test_a_short_footer_on_a_third_of_the_rows_stays_only_in_the_first(spark):
+    rows = [(number, f"story {number}" + "\nRead more" * (number % 3 == 0)) for number in range(30)]
+    texts = dict(remove_repeated_runs(documents_of(spark, rows)).select("doc_id", "text").collect())
+    assert texts == {number: f"story {number}" for number in range(30)} | {0: "story 0\nRead more"}
+
+
+def test_the_shortest_repeats_go_and_lone_paragraph_breaks_stay(spark):
+    draw = random.Random(2)
+    texts = ["x\none\n\ntwo", "three\n\nfour\nx"]
+    texts += ["\n".join(draw.choices(["", "", "a", "}", "Yes.", f"own {doc}"], k=4)) for doc in range(40)]
+    rows = sorted(remove_repeated_runs(documents_of(spark, list(enumerate(texts)))).collect())
+    gone = {(row.doc_id, at) for row in rows for start, end in row.removed_runs for at in range(start, end)}
+    assert [row.text for row in rows[:2]] == [texts[0], "three\n\nfour"]
+    assert gone == later_copies(texts, 1)
+
+
 def test_odd_rows_and_no_python(odd_documents):
     result = remove_repeated_runs(odd_documents.withColumnRenamed("source", "removed_lines"))
     assert not uses_python(result)
