@@ -12,27 +12,34 @@ from pyspark.sql import functions as F
 from staycast.functions.constants import constant_array
 from staycast.io.scratch import materialize, settle
 from staycast.llm.documents import boxed, unboxed
-from staycast.operators.joins import shuffled_lookup
+from staycast.operators.joins import lookup, shuffled_lookup
 from staycast.operators.ordering import number_rows
 
 # A group is heavy above this part of what one bucket gives one shard.
 _HEAVY_PART = 1 / 4
+# Parts are numbered through all buckets: those of a bucket begin at its number times the number of shards.
+_IN_PARTS = "group bigint, size bigint, part bigint"
 
 
 def largest_differencing(sizes: np.ndarray, loads: np.ndarray) -> np.ndarray:
-    """The shard of each item, for shards that already hold ``loads``.
+    """The shard of each of the ``sizes``, for shards that already hold ``loads``.
 
-    Every item starts as a partial partition with all other parts empty, and the loads are one more. The two with
-    the largest spread are combined, the fullest part of one with the emptiest of the other, until one is left.
+    An item is one size, or a row with a size per shard. Every item starts as a partial partition with any other parts
+    empty, and the loads are one more. The two with the largest spread are combined, the fullest part of one with the
+    emptiest of the other, until one is left.
     """
-    n_items, n_shards = len(sizes), len(loads)
+    items = sizes[:, None] if sizes.ndim == 1 else sizes
+    (n_items, width), n_shards = items.shape, len(loads)
+    by_size = np.argsort(-items, axis=1, kind="stable")
+    items, empty_parts = np.take_along_axis(items, by_size, 1), np.zeros(n_shards - width, items.dtype)
+    spreads = items[:, 0] - (items[:, -1] if width == n_shards else 0)
     shards_by_load = np.argsort(-loads, kind="stable")
     sums = {n_items: loads[shards_by_load]}
-    by_spread = [(-spread, node) for node, spread in enumerate([*sizes.tolist(), np.ptp(loads)])]
+    by_spread = [(-spread, node) for node, spread in enumerate([*spreads.tolist(), np.ptp(loads)])]
     heapq.heapify(by_spread)
 
     def parts(node: int) -> np.ndarray:
-        return sums.pop(node) if node >= n_items else sizes[node] * (np.arange(n_shards) == 0)
+        return sums.pop(node) if node >= n_items else np.concatenate([items[node], empty_parts])
 
     combined = []
     while len(by_spread) > 1:
@@ -52,7 +59,10 @@ def largest_differencing(sizes: np.ndarray, loads: np.ndarray) -> np.ndarray:
         final_part[second] = final_part[first][::-1]
     shard_of_part = np.empty(n_shards, np.int32)
     shard_of_part[final_part[n_items]] = shards_by_load
-    return shard_of_part[[final_part[item][0] for item in range(n_items)]]
+    shards = np.empty(items.shape, np.int32)
+    for item in range(n_items):
+        shards[item, by_size[item]] = shard_of_part[final_part[item][:width]]
+    return shards.reshape(sizes.shape)
 
 
 def assign_shards(rows: DataFrame, group: Column, size: Column, n_shards: int, groups_per_part: int = 512) -> DataFrame:
@@ -91,24 +101,65 @@ def write_shards(placed: DataFrame, path: str) -> None:
 
 
 def _place_groups(groups: DataFrame, n_shards: int, bucket_groups: int) -> DataFrame:
-    """Difference the groups in hashed buckets, in parallel.
+    """Difference the groups in hashed buckets, in parallel, and then the buckets against each other.
 
     Groups too heavy for one bucket to even out are placed first, in the same way; they are a small fraction of all.
     Each bucket then starts from an equal share of the loads that they leave, so together the buckets level them.
+    Whole groups cannot match those shares exactly, so one bucket comes last and starts from the actual loads.
     """
     n_groups, total = groups.agg(F.count("*"), F.sum("size")).first()
-    n_buckets = max(ceil(n_groups / bucket_groups), 1)
-    loads, heavy = np.zeros(n_shards), None
-    if n_buckets > 1:
-        is_heavy = F.col("size") > _HEAVY_PART * total / (n_buckets * n_shards)
-        heavy, groups = _place_groups(groups.where(is_heavy), n_shards, bucket_groups), groups.where(~is_heavy)
-        for shard, load in heavy.groupBy("shard").sum("size").collect():
-            loads[shard] = load / n_buckets
-
-    def place(bucket: pa.Table) -> pa.Table:
+    n_buckets, fan_in = ceil(n_groups / bucket_groups), bucket_groups // n_shards
+    if n_buckets <= 1:
+        return _difference_in_buckets(groups, 1, np.zeros(n_shards), fan_in)
+
+    def loads(placed: DataFrame) -> np.ndarray:
+        sums = dict(placed.groupBy("shard").sum("size").collect())
+        return np.array([sums.get(shard, 0) for shard in range(n_shards)], float)
+
+    is_heavy = F.col("size") > _HEAVY_PART * total / (n_buckets * n_shards)
+    is_last = F.pmod("group", F.lit(n_buckets)) == 0
+    heavy, light = _place_groups(groups.where(is_heavy), n_shards, bucket_groups), groups.where(~is_heavy)
+    bulk = _difference_in_buckets(light.where(~is_last), n_buckets - 1, loads(heavy) / n_buckets, fan_in)
+    placed = bulk.unionByName(heavy)
+    return placed.unionByName(_difference_in_buckets(light.where(is_last), 1, loads(placed), fan_in))
+
+
+def _difference_in_buckets(groups: DataFrame, n_buckets: int, loads: np.ndarray, fan_in: int) -> DataFrame:
+    """The groups with their ``shard``, from ``n_buckets`` buckets that each start from ``loads``."""
+    n_shards = len(loads)
+
+    def place(key: tuple, bucket: pa.Table) -> pa.Table:
         bucket = bucket.select(["group", "size"]).sort_by("group")
-        return bucket.append_column("shard", pa.array(largest_differencing(bucket["size"].to_numpy(), loads)))
+        parts = largest_differencing(bucket["size"].to_numpy(), loads).astype(np.int64)
+        return bucket.append_column("part", pa.array(key[0].as_py() * n_shards + parts))
 
     buckets = groups.withColumn("bucket", F.pmod("group", F.lit(n_buckets))).groupBy("bucket")
-    light = materialize(buckets.applyInArrow(place, "group bigint, size bigint, shard int"), "placed")
-    return light if heavy is None else light.unionByName(heavy)
+    placed = materialize(buckets.applyInArrow(place, _IN_PARTS), "placed")
+    return _combine_buckets(placed, n_buckets, loads, fan_in)
+
+
+def _combine_buckets(placed: DataFrame, n_buckets: int, loads: np.ndarray, fan_in: int, span: int = 1) -> DataFrame:
+    """Turn each group's ``part`` into its ``shard``, by differencing the buckets' partial partitions.
+
+    One task combines the part sums of ``fan_in`` buckets into a wider bucket, in which the parts are the groups, until
+    one is left. A bucket of ``placed`` spans up to ``span`` of the first ``n_buckets``, each of which levels ``loads``.
+    """
+    if span >= n_buckets:
+        return placed.select("group", "size", F.col("part").cast("int").alias("shard"))
+    n_shards, wider_span = len(loads), span * fan_in
+
+    def combine(key: tuple, sums: pa.Table) -> pa.Table:
+        number = key[0].as_py()
+        member, part = np.divmod(sums["group"].to_numpy() % (fan_in * n_shards), n_shards)
+        partitions = np.zeros((member.max() + 1, n_shards), np.int64)
+        partitions[member, part] = sums["size"].to_numpy()
+        share = loads * min(wider_span, n_buckets - number * wider_span)
+        parts = largest_differencing(partitions, share)[member, part].astype(np.int64)
+        return sums.select(["group", "size"]).append_column("part", pa.array(number * n_shards + parts))
+
+    part_sums = placed.groupBy("part").sum("size").toDF("group", "size")
+    wider = part_sums.withColumn("bucket", F.floor(F.col("group") / (fan_in * n_shards))).groupBy("bucket")
+    combined = materialize(wider.applyInArrow(combine, _IN_PARTS), "combined")
+    shards = _combine_buckets(combined, n_buckets, loads, fan_in, wider_span)
+    shards = shards.select(F.col("group").alias("part"), "shard")
+    return lookup(placed, shards, ["part"], max_rows=ceil(n_buckets / span) * n_shards).drop("part")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from staycast.io.small_tables import small_frame
@@ -34,6 +35,23 @@ def test_existing_loads_are_levelled():
     assert (loads + np.bincount(largest_differencing(sizes, loads), sizes)).tolist() == [10, 10, 10]
 
 
+def test_partial_partitions_are_combined_in_opposite_order():
+    partitions = np.array([[4, 9, 6], [5, 2, 7]])
+    shards = largest_differencing(partitions, np.zeros(3))
+    assert np.sort(shards).tolist() == [[0, 1, 2]] * 2
+    assert np.bincount(shards.ravel(), partitions.ravel()).tolist() == [11, 11, 11]
+
+
+@pytest.mark.parametrize("heavy", [[], [(-1, 20_000), (-2, 7000)]], ids=["equal", "heavy"])
+def test_the_leftovers_of_many_buckets_cancel(strained_spark, heavy):
+    rows = [(group, 100) for group in range(3001)] + heavy
+    table = small_frame(strained_spark, rows, "family bigint, bytes bigint")
+    placed = assign_shards(table, F.col("family"), F.col("bytes"), 6, groups_per_part=16).collect()
+    assert Counter((row.family, row.bytes) for row in placed) == Counter(rows)
+    loads = loads_with_gapless_slots(placed, lambda row: row.bytes)
+    assert len(loads) == 6 and loads[-1] - loads[0] == 100
+
+
 def test_many_buckets_level_heavy_groups_and_isolate_a_dominant_one(strained_spark):
     draw = random.Random(0)
     rows = [(group, draw.randint(1, 1000)) for group in range(3000)]
