@@ -220,3 +220,27 @@ def test_fine_tuning_that_only_harms_keeps_the_saved_network(spark, odd_dir, tmp
     assert (set(rows.best_epoch), set(rows.last_epoch)) == ({0}, {2})
     assert rows.tuned_hours.equals(rows.saved_hours)
     np.testing.assert_array_equal(*(ModelStore(spark, folder).load(BEST).weights for folder in (good, harmed)))
+
+
+def test_more_shards_widen_the_turns_and_every_sample_is_still_visited_once(dataset):
+    learners = {"only": Learner(Network.dense(dataset.window_length, dataset.n_features), "is_train", "is_test")}
+    still = replace(BRIEF, learning_rate=0, max_epochs=1, batch_size=1000)
+    with shards.deal(dataset.with_split(), 11) as dealt:
+        at_once, in_turns = (fit(dealt, learners, replace(still, replicas=replicas))["only"] for replicas in (11, 1))
+    assert in_turns.history[0] == pytest.approx(at_once.history[0], rel=1e-5)
+    assert in_turns.updates == 4
+
+
+def test_a_large_shard_is_shared_by_replicas_that_are_averaged_in_time(dataset, monkeypatch):
+    def in_small_packs(batches, pack=shards._pack):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 10):
+                yield from pack([batch[start : start + 10]])
+
+    monkeypatch.setattr(shards, "_pack", in_small_packs)
+    learners = {"only": Learner(Network.dense(dataset.window_length, dataset.n_features), "all")}
+    still = replace(BRIEF, learning_rate=0, max_epochs=1, batch_size=10)
+    with shards.deal(dataset.with_columns(all=F.lit(True)), 1) as dealt:
+        alone, shared = (fit(dealt, learners, replace(still, average_every=every))["only"] for every in (10_000, 2))
+    assert shared.history[0] == pytest.approx(alone.history[0], rel=1e-5)
+    assert (alone.updates, shared.updates) == (math.ceil(dataset.n_samples / 10), 2)
