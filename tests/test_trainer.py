@@ -1,6 +1,7 @@
 """Training mechanics on small odd rows: shards, stopping, checkpoints and restarts."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.errors import ConvergenceError, EmptyDatasetError
 from staycast.io import files
-from staycast.models import calibration, linear, shards
+from staycast.models import calibration, linear, shards, trainer
 from staycast.models.input_scaling import fit_input_scaling
 from staycast.models.model import Model
 from staycast.models.network import Network, huber_loss
@@ -244,3 +245,15 @@ def test_a_large_shard_is_shared_by_replicas_that_are_averaged_in_time(dataset,
         alone, shared = (fit(dealt, learners, replace(still, average_every=every))["only"] for every in (10_000, 2))
     assert shared.history[0] == pytest.approx(alone.history[0], rel=1e-5)
     assert (alone.updates, shared.updates) == (math.ceil(dataset.n_samples / 10), 2)
+
+
+def test_an_adam_step_needs_no_new_array_of_the_size_of_the_weights():
+    gradient = np.resize(np.float32([2, -3]), 100_000)
+    expected = -0.001 * np.sign(gradient)
+    replica = trainer._Replica(trainer._Order(None, 1, False, True), Settings(), np.zeros((3, 100_000), np.float32), 0)
+    tracemalloc.start()
+    replica._adam(gradient)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < gradient.nbytes
+    np.testing.assert_allclose(replica.state[0], expected, rtol=1e-5)
