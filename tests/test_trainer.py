@@ -257,3 +257,19 @@ def test_an_adam_step_needs_no_new_array_of_the_size_of_the_weights():
     tracemalloc.stop()
     assert peak < gradient.nbytes
     np.testing.assert_allclose(replica.state[0], expected, rtol=1e-5)
+
+
+def test_the_driver_receives_one_sum_per_turn(dataset, monkeypatch):
+    frame, received = type(dataset.samples), []
+
+    def counting(rows, collect=frame.collect):
+        received.append(collect(rows))
+        return received[-1]
+
+    def summarise(packs, shard, shared):
+        return {"samples": sum(len(pack.windows) for pack in packs)}
+
+    with shards.deal(dataset, 12) as dealt:
+        monkeypatch.setattr(frame, "collect", counting)
+        assert sum(turn.total(summarise, None)["samples"] for turn in dealt.in_turns(1)) == dataset.n_samples
+    assert [len(rows) for rows in received] == [1, 1, 1, 1]
