@@ -37,18 +37,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return temporary_folder(spark, purpose).path
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Cut lineage: compute the rows once, into a table that outlives any executor.
 
     The table lasts as long as the innermost :func:`scratch_scope`, or without one until the application ends.
     """
-    return write_table(rows, _new_table_path(rows.sparkSession, purpose))
+    return write_table(rows, _new_table_path(rows.sparkSession, purpose), compression)
 
 
 def _new_table_path(spark: SparkSession, purpose: str) -> str:

@@ -162,10 +162,9 @@ def ingest_lines(lines: DataFrame, data_dir: str, path: str, multi_line: bool =
     with scratch_scope(spark):
         if multi_line or allows_line_breaks(spark):
             serial = F.monotonically_increasing_id()
-            texts = join_quoted_lines(lines.withColumn("serial", serial), partial(locate_files, data_dir=data_dir))
+            numbered = join_quoted_lines(lines.withColumn("serial", serial), partial(locate_files, data_dir=data_dir))
         else:
-            texts = _single_line_records(lines)
-        numbered = materialize(texts, "lines")
+            numbered = materialize(_single_line_records(lines), "lines")
         splits = materialize(_describe_splits(numbered, data_dir), "splits").where(F.col("file_name") != "")
         layouts = splits.where("accepted").drop("matched_columns", "missing_columns", "accepted", "has_header")
         in_file_order = _typed_records(lookup(numbered, layouts, SPLIT)).sortWithinPartitions("table", "row_id")

@@ -1,12 +1,16 @@
 """Joining the lines of CSV records whose quoted fields hold line breaks, without reading a file in one task.
 
 Whether a line ends inside quotes depends only on the line and on whether it began inside them. So a line either fixes
-that state, flips it or leaves it, and so does any run of lines. Each input split works out its own effect, a table with
-one row per split tells it the state that it starts in, and records are then numbered in the same two steps.
+that state, flips it or leaves it, and so does any run of lines. Each input split is followed from both states as it is
+read, and a table with one row per split then tells which of the two it starts in and how many records came before.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ MAX_RECORD_BYTES = 16 << 20
 
 SPLIT = ["path", "split_start"]
 _RECORD = ["file", "record"]
+# Whether a line begins inside quotes, and the records begun up to it, if its split starts outside (0) or inside (1).
+_TRACES = {"inside_0": "boolean", "inside_1": "boolean", "begun_0": "bigint", "begun_1": "bigint"}
 
 
 def splits_in_file() -> WindowSpec:
@@ -30,27 +36,30 @@ def join_quoted_lines(lines: DataFrame, locate: Callable[[DataFrame], DataFrame]
     """Turn raw lines with a ``serial`` into the same table of non-blank records, as if each file were one split.
 
     ``locate`` adds the ``folder`` and ``file_name`` of a path. A record that is too long is represented by its first
-    line, whose open quote then has it set aside.
+    line, whose open quote then has it set aside. ``lines`` must come straight from the files, and the result reads
+    only stored tables.
     """
-    text, in_split = F.col("line_text"), Window.partitionBy(SPLIT).orderBy("serial")
-    opens, stays_open = (ends_inside_quotes(line).cast("int") for line in (text, F.concat(F.lit('"'), text)))
-    effects = lines.withColumns({"opens": opens, "stays_open": stays_open}).select(
-        *lines.columns,
-        F.when(F.col("opens") == F.col("stays_open"), F.col("opens")).alias("fixes"),
-        (F.col("opens") > F.col("stays_open")).cast("int").alias("flips"),
+    text = F.col("line_text")
+    effects = lines.withColumns(
+        {
+            "opens": text.contains('"') & ends_inside_quotes(text),
+            "stays_open": ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)),
+            "is_blank": is_blank(text),
+        }
     )
-    effects = materialize(_with_effect_of_earlier(effects, in_split), "quote-effects")
+    schema = effects.withColumns({name: F.lit(None).cast(kind) for name, kind in _TRACES.items()}).schema
+    traced = materialize(effects.mapInArrow(_trace_quotes, schema), "traced-lines", compression="zstd")
 
-    def begins_record(state_of_split: Column | int) -> Column:
-        return ~_is_inside(state_of_split) & ~is_blank(text)
-
-    fixed_after = F.coalesce("fixes", F.col("base") + F.col("earlier_flips") + F.col("flips"))
-    splits = effects.groupBy(SPLIT).agg(
-        F.max_by(fixed_after, "serial").alias("fixes"),
-        F.sum("flips").alias("flips"),
-        F.array(F.count_if(begins_record(0)), F.count_if(begins_record(1))).alias("n_records"),
+    from_outside, from_inside = (
+        F.max_by(F.when(F.col(inside), F.col("stays_open")).otherwise(F.col("opens")), "serial").cast("int")
+        for inside in ("inside_0", "inside_1")
+    )
+    splits = traced.groupBy(SPLIT).agg(
+        F.when(from_outside == from_inside, from_outside).alias("fixes"),
+        (from_outside > from_inside).cast("int").alias("flips"),
+        F.array(F.max("begun_0"), F.max("begun_1")).alias("n_records"),
     )
-    splits = _with_effect_of_earlier(locate(splits), splits_in_file()).withColumn("state", _is_inside(0).cast("int"))
+    splits = _with_state(locate(splits), splits_in_file())
     n_records = F.col("n_records")[F.col("state")]
     splits = splits.select(
         *SPLIT,
@@ -59,31 +68,48 @@ def join_quoted_lines(lines: DataFrame, locate: Callable[[DataFrame], DataFrame]
         (F.sum(n_records).over(splits_in_file()) - n_records).alias("earlier_records"),
     )
 
-    state = F.col("state")
-    placed = lookup(effects, materialize(splits, "splits"), SPLIT).where(_is_inside(state) | ~is_blank(text))
+    def actual(trace: str) -> Column:
+        return F.when(F.col("state") == 0, F.col(f"{trace}_0")).otherwise(F.col(f"{trace}_1"))
+
+    placed = lookup(traced, materialize(splits, "splits"), SPLIT).where(actual("inside") | ~F.col("is_blank"))
     placed = placed.select(
         "file",
-        (F.col("earlier_records") + F.count_if(begins_record(state)).over(in_split)).alias("record"),
+        (F.col("earlier_records") + actual("begun")).alias("record"),
         F.struct(F.length("path").alias("path_length"), *SPLIT, "serial", "line_text").alias("line"),
-        begins_record(state).alias("is_first"),
-        (begins_record(state) & ~ends_inside_quotes(text)).alias("is_whole"),
+        (~actual("inside")).alias("is_first"),
+        (~actual("inside") & ~F.col("opens")).alias("is_whole"),
     )
-    records = _assembled(materialize(placed, "placed-lines"))
+    records = _assembled(placed)
     return records.select("file", F.lit(0), without_return(text), "record").toDF(*SPLIT, "line_text", "serial")
 
 
-def _with_effect_of_earlier(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add ``earlier_flips`` and ``base``, whose sum is odd if a row begins inside quotes.
+def _trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the traces to lines in the order in which they are read. A window function would shuffle them first."""
+    split = None
+    for lines in (part for batch in batches for part in _cut_at_splits(batch)):
+        if split != (current := [lines[name][0].as_py() for name in SPLIT]):
+            split, states, counts = current, np.array([[False], [True]]), 0
+        opens, stays_open, blank = (np.asarray(lines[name]) for name in ("opens", "stays_open", "is_blank"))
+        flipped = np.logical_xor.accumulate(opens & ~stays_open)
+        fixed_at = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
+        after = np.where(fixed_at < 0, states, (opens ^ flipped)[fixed_at]) ^ flipped
+        inside = np.hstack([states, after[:, :-1]])
+        begun = counts + np.cumsum(~inside & ~blank, axis=1)
+        states, counts = after[:, -1:], begun[:, -1:]
+        yield pa.record_batch([*lines.columns, *inside, *begun], names=[*lines.schema.names, *_TRACES])
 
-    ``base`` is null until a row fixes the state; before that, the state in which the window began takes its place.
-    """
-    flipped = rows.withColumn("earlier_flips", F.sum("flips").over(in_order) - F.col("flips"))
-    base = F.col("fixes") - F.col("earlier_flips") - F.col("flips")
-    return flipped.withColumn("base", F.last(base, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+
+def _cut_at_splits(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = {end for name in SPLIT for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+    return (batch[start:end] for start, end in pairwise([0, *sorted(ends)]))
 
 
-def _is_inside(first_state: Column | int) -> Column:
-    return F.pmod(F.coalesce("base", F.lit(first_state)) + F.col("earlier_flips"), F.lit(2)) == 1
+def _with_state(splits: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add the ``state`` that a split starts in: the last fixed one, or 0 for outside quotes, after all later flips."""
+    flipped = splits.withColumn("earlier_flips", F.sum("flips").over(in_order) - F.col("flips"))
+    base = F.col("fixes") - F.col("earlier_flips") - F.col("flips")
+    last_base = F.last(base, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return flipped.withColumn("state", F.pmod(F.zeroifnull(last_base) + F.col("earlier_flips"), F.lit(2)).cast("int"))
 
 
 def _assembled(placed: DataFrame) -> DataFrame:
@@ -93,4 +119,4 @@ def _assembled(placed: DataFrame) -> DataFrame:
     parts = lookup(parts, sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES), _RECORD, "left")
     text = F.array_join(F.sort_array(F.collect_list("line"))["line_text"], "\n").alias("line_text")
     joined = parts.where(F.col("is_first") | F.col("n_bytes").isNull()).groupBy(_RECORD).agg(text)
-    return placed.where("is_whole").select(*_RECORD, "line.line_text").unionByName(joined)
+    return placed.where("is_whole").select(*_RECORD, "line.line_text").unionByName(materialize(joined, "joined"))

@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 
 from staycast.errors import DeliveryError
+from staycast.io import scratch
 from staycast.io.versions import Versions
 from staycast.plans.extracts import check_extract_headers, ingest_extracts, inspect_deliveries
 from staycast.sources import cache, multiline
@@ -175,3 +176,23 @@ def test_no_half_of_a_record_is_loaded(spark, tmp_path, monkeypatch, multi_line,
     rejected = sorted(Ingested(spark, [Versions(spark, str(tmp_path / "out")).latest()]).rejected_records().collect())
     assert [row.line_text for row in rejected] == set_aside
     assert rejected[-1].reason == "broken_quotes"
+
+
+def test_joining_lines_stores_them_once_and_unshuffled_whatever_the_batch_size(spark, tmp_path, monkeypatch, capsys):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+
+    def noting_large_tables(rows, *arguments, write_table=scratch.write_table):
+        stored = write_table(rows, *arguments)
+        if stored.count() > 50:
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return stored
+
+    monkeypatch.setattr(scratch, "write_table", noting_large_tables)
+    genders = {number: "F" if number % 20 else "a\n\nb\n" * 3 for number in range(1, 61)}
+    records = "".join(f'{number},"{gender}",\n' for number, gender in genders.items())
+    write_file(tmp_path / "PATIENTS.csv", "subject_id,gender,dob\n" + records)
+    found = ingest_extracts(session, str(tmp_path), multi_line=True)
+    assert sorted(found.select("record_no", "gender").collect()) == list(genders.items())
+    assert len(plans) == 1 and "Exchange" not in plans[0]
