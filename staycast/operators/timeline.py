@@ -9,7 +9,7 @@ describe, and as copies of the rows just before it.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from staycast.session import task_slots
 BLOCK_ROWS_SETTING = "spark.staycast.blockRows"
 _DEFAULT_BLOCK_ROWS = 250_000
 _SMALLEST_USEFUL_BLOCK = 500
+# As doubles these take 256 MiB, which a task that caches or reads a whole block can bear.
+_MAX_BLOCK_VALUES = 1 << 25
 # Spark pads part-file numbers to five digits, so up to here the order of names is that of blocks.
 _MAX_BLOCKS = 100_000
 
@@ -51,6 +53,12 @@ class Timeline:
         """How many blocks, and so tasks, the rows are cut into."""
         return max(math.ceil(self.n_rows / self.block_rows), 1)
 
+    def for_width(self, n_values: int) -> "Timeline":
+        """The same rows, in blocks that stay small when every row grows to so many values."""
+        n_parts = max(math.ceil(self.block_rows * n_values / _MAX_BLOCK_VALUES), 1)
+        fewest = max(min(self.block_rows, _SMALLEST_USEFUL_BLOCK), math.ceil(self.n_rows / _MAX_BLOCKS))
+        return replace(self, block_rows=max(math.ceil(self.block_rows / n_parts), fewest))
+
     def values(self) -> DataFrame:
         """The long form: each row once per measured ``itemid`` and ``value_num``."""
         return measured_values(self.rows)

@@ -20,6 +20,7 @@ def sliding_windows(timeline: Timeline, fill: Fill, length: int) -> DataFrame:
     """
     if length < 1:
         raise ValueError(f"A window needs at least one row, not {length}")
+    timeline = timeline.for_width(length * len(fill.items))
     earlier_rows = stay_in_block().rowsBetween(-length, -1)
     blocks = filled_blocks(timeline, fill, lookback=length).withColumns(
         {"step": step(), "x": F.collect_list("features").over(earlier_rows)}

@@ -89,3 +89,12 @@ def test_one_long_stay_is_shared_evenly_between_tasks(spark):
 def test_a_window_needs_a_row(spark):
     with pytest.raises(ValueError, match="at least one row"):
         sliding_windows(timeline_of(spark, {}), Fill(ITEMS, Carry.ACROSS_STAYS), 0)
+
+
+def test_wide_windows_are_cut_in_smaller_blocks(spark):
+    values = {(1, hour, 1): float(hour) for hour in range(2000)}
+    timeline = replace(timeline_of(spark, values), block_rows=2000)
+    windows = sliding_windows(timeline, Fill(range(1, 21), Carry.ACROSS_STAYS), 1000)
+    rows = windows.select("step", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.step for row in rows) == list(range(1000, 2000))
+    assert {row.task for row in rows} == {1}
