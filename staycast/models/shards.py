@@ -21,10 +21,9 @@ from staycast.schema import SAMPLE_KEY
 REPLICAS = 8
 # Every turn is a job that the whole cluster waits for, so more samples make turns wider rather than more numerous.
 MAX_TURNS = 4
-# A shard needs enough samples for a run of updates, and few enough that losing its task costs little.
+# A shard needs enough samples for a run of updates, and few enough for one task to sort in memory.
 _MIN_SHARD_SAMPLES = 512
-_MAX_SHARD_SAMPLES = 1_000_000
-_WIDE_TURN_SHARD_SAMPLES = 1 << 16
+_MAX_SHARD_SAMPLES = 1 << 16
 _PACK_SAMPLES = 2048
 # No task, and no collect, receives more partial sums than this.
 _FAN_IN = 32
@@ -133,7 +132,7 @@ def shard_count(n_samples: int, replicas: int = REPLICAS, shard_samples: int = _
     """
     each = math.ceil(n_samples / (replicas * shard_samples))
     if each > MAX_TURNS:
-        each = MAX_TURNS * math.ceil(n_samples / (MAX_TURNS * replicas * max(shard_samples, _WIDE_TURN_SHARD_SAMPLES)))
+        each = MAX_TURNS * math.ceil(n_samples / (MAX_TURNS * replicas * max(shard_samples, _MAX_SHARD_SAMPLES)))
     return replicas * each if each > 1 else min(replicas, max(n_samples // _MIN_SHARD_SAMPLES, 1))
 
 

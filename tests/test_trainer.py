@@ -273,3 +273,9 @@ def test_the_driver_receives_one_sum_per_turn(dataset, monkeypatch):
         monkeypatch.setattr(frame, "collect", counting)
         assert sum(turn.total(summarise, None)["samples"] for turn in dealt.in_turns(1)) == dataset.n_samples
     assert [len(rows) for rows in received] == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("n_samples", [600_000, 5_000_000, 300_000_000])
+def test_shards_stay_small_however_many_samples_there_are(n_samples):
+    for n_shards in shards.shard_count(n_samples), Settings().shard_count(n_samples):
+        assert n_samples / n_shards <= 65_536
