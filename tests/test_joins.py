@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.operators.joins import BROADCAST_LIMIT_SETTING, lookup
+from staycast.operators.joins import BROADCAST_LIMIT_SETTING, lookup, lookup_for_grouping
 from tests.compare import assert_same_rows
 
 
@@ -42,3 +42,17 @@ def test_the_size_check_counts_text(spark):
 
     assert not is_shuffled(10)
     assert is_shuffled(1000)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_rows_that_are_grouped_twice_come_in_tasks_of_bounded_size(spark, monkeypatch, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    facts = session.range(1_000_000).selectExpr("id % 3 AS key", "id")
+    joined = lookup_for_grouping(facts, session.range(3).toDF("key"), ["key"], ["id"], facts, grouped_twice=True)
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) <= 400_000
