@@ -279,3 +279,8 @@ def test_the_driver_receives_one_sum_per_turn(dataset, monkeypatch):
 def test_shards_stay_small_however_many_samples_there_are(n_samples):
     for n_shards in shards.shard_count(n_samples), Settings().shard_count(n_samples):
         assert n_samples / n_shards <= 65_536
+
+
+def test_packed_samples_have_the_columns_that_were_added_or_replaced(dataset):
+    changed = dataset.with_columns(even=F.col("step") % 2 == 0).standardised_on(F.col("even"))
+    assert sorted(changed.packed().drop("x").collect()) == sorted(changed.samples.drop("x").collect())

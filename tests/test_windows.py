@@ -5,6 +5,7 @@ from dataclasses import replace
 from itertools import groupby
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from staycast.io.small_tables import small_frame
 from staycast.operators import fill
 from staycast.operators.fill import Carry, Fill, Scale, filled_rows
 from staycast.operators.timeline import Timeline
-from staycast.operators.windows import sliding_windows
+from staycast.operators.windows import packed_windows, sliding_windows, window_array
 from tests.compare import assert_same_rows
 from tests.made_up import at
 
@@ -98,3 +99,20 @@ def test_wide_windows_are_cut_in_smaller_blocks(spark):
     rows = windows.select("step", F.spark_partition_id().alias("task")).collect()
     assert sorted(row.step for row in rows) == list(range(1000, 2000))
     assert {row.task for row in rows} == {1}
+
+
+@pytest.mark.parametrize("carry", Carry)
+@pytest.mark.parametrize("precision, last_rows, block_rows", [(np.float64, 2, 7), (np.float32, None, 2)])
+def test_packed_windows_hold_the_values_of_the_plain_ones(spark, carry, precision, last_rows, block_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    timeline = replace(timeline_of(session, random_values(Random(0))), block_rows=block_rows)
+    rule = Fill([1, 2, 3, 4], carry, defaults={3: -7.0}, scales={2: Scale(1, 1, 3), 3: Scale(0.5, -7, 0.1)})
+    plain, packed = (
+        rows.toArrow().combine_chunks().to_batches()[0]
+        for rows in (sliding_windows(timeline, rule, 3), packed_windows(timeline, rule, 3, precision, last_rows))
+    )
+    assert packed.drop_columns("x").to_pylist() == plain.drop_columns("x").to_pylist()
+    expected = np.array(plain["x"].to_pylist(), precision)[:, -(last_rows or 3) :]
+    np.testing.assert_array_equal(window_array(packed, precision), expected)
+    np.testing.assert_array_equal(window_array(packed[2:5], precision), expected[2:5])
