@@ -284,3 +284,9 @@ def test_shards_stay_small_however_many_samples_there_are(n_samples):
 def test_packed_samples_have_the_columns_that_were_added_or_replaced(dataset):
     changed = dataset.with_columns(even=F.col("step") % 2 == 0).standardised_on(F.col("even"))
     assert sorted(changed.packed().drop("x").collect()) == sorted(changed.samples.drop("x").collect())
+
+
+def test_input_scaling_needs_only_the_last_two_packed_rows(dataset):
+    marked = dataset.with_columns(even=F.when(F.col("step") % 2 == 0, True))
+    whole, ends = (fit_input_scaling(samples, ["even"]) for samples in (marked.samples, marked.packed(last_rows=2)))
+    np.testing.assert_equal(ends, whole)
