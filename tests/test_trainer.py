@@ -290,3 +290,15 @@ def test_input_scaling_needs_only_the_last_two_packed_rows(dataset):
     marked = dataset.with_columns(even=F.when(F.col("step") % 2 == 0, True))
     whole, ends = (fit_input_scaling(samples, ["even"]) for samples in (marked.samples, marked.packed(last_rows=2)))
     np.testing.assert_equal(ends, whole)
+
+
+def test_shards_dealt_for_turns_leave_no_task_idle_and_train_the_same_model(dataset):
+    learners = {"only": Learner(Network.dense(dataset.window_length, dataset.n_features), "is_train", "is_test")}
+    split, settings = dataset.with_split(), replace(BRIEF, replicas=2, max_epochs=1)
+    with shards.deal(split, 7) as apart:
+        expected = fit(apart, learners, settings)["only"]
+    with shards.deal(split, 7, settings.replicas) as seated:
+        assert [turn.packs.rdd.getNumPartitions() for turn in seated.in_turns(settings.replicas)] == [2, 2, 2, 2]
+        found = fit(seated, learners, settings)["only"]
+    assert found.history == expected.history
+    np.testing.assert_array_equal(found.state, expected.state)
