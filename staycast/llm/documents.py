@@ -5,8 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+from staycast.session import bound_arrow_batches
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -43,5 +42,4 @@ def bound_text_batches(spark: SparkSession) -> None:
     A worker needs some twenty times its batch, and Spark's default of 10,000 rows suits numbers, not whole
     documents. No result depends on the size.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    bound_arrow_batches(spark)

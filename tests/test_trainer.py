@@ -302,3 +302,27 @@ def test_shards_dealt_for_turns_leave_no_task_idle_and_train_the_same_model(data
         found = fit(seated, learners, settings)["only"]
     assert found.history == expected.history
     np.testing.assert_array_equal(found.state, expected.state)
+
+
+@pytest.mark.parametrize("chosen, expected", [(None, "4194304"), ("1000", "1000")])
+def test_shards_reach_python_in_small_batches_unless_a_size_was_chosen(spark, odd_dir, chosen, expected):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if chosen:
+        session.conf.set(setting, chosen)
+    with shards.deal(standard_dataset(open_hospital(session, odd_dir).series())):
+        assert session.conf.get(setting, None) == expected
+
+
+@pytest.mark.parametrize("job", [training.save_reload_model, training.training_history])
+def test_a_job_starts_one_task_per_shard_of_a_turn(spark, tmp_path, monkeypatch, job):
+    sizes = []
+
+    def counting(turn, summarise, shared, total=shards.Shards.total):
+        sizes.append((turn.packs.rdd.getNumPartitions(), len(turn.numbers)))
+        return total(turn, summarise, shared)
+
+    monkeypatch.setattr(shards.Shards, "total", counting)
+    chart = [reading(hour, 1, hour, 1, hour) for hour in range(70)]
+    data_dir = write_tables(tmp_path, chartevents=chart, admissions=[admission(1, 1, 100)])
+    job(spark, data_dir, settings=replace(BRIEF, replicas=2, average_every=1, max_epochs=1))
+    assert sizes == [(2, 2)] * 4
