@@ -326,3 +326,23 @@ def test_a_job_starts_one_task_per_shard_of_a_turn(spark, tmp_path, monkeypatch,
     data_dir = write_tables(tmp_path, chartevents=chart, admissions=[admission(1, 1, 100)])
     job(spark, data_dir, settings=replace(BRIEF, replicas=2, average_every=1, max_epochs=1))
     assert sizes == [(2, 2)] * 4
+
+
+class MadeUpPack(dict):
+    def __init__(self, windows):
+        super().__init__(all=np.ones(len(windows), bool), y_norm=np.ones(len(windows)))
+        self.windows = windows
+
+
+def replica_of(network):
+    order = trainer._Order(Learner(network, "all"), 0, False, True)
+    return trainer._Replica(order, Settings(), Progress.starting_at(network.fresh_weights(0)).state, 0)
+
+
+def test_the_moments_of_a_silent_feature_reach_zero_instead_of_subnormal_numbers():
+    replica = replica_of(Network.dense(2, 2))
+    replica.train(MadeUpPack(np.ones((64, 2, 2), np.float32)))
+    for _ in range(40):
+        replica.train(MadeUpPack(np.zeros((2048, 2, 2), np.float32)))
+    moments = np.abs(replica.state[1:])
+    assert moments[moments > 0].min() >= np.finfo(np.float32).smallest_normal
