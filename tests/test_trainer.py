@@ -346,3 +346,13 @@ def test_the_moments_of_a_silent_feature_reach_zero_instead_of_subnormal_numbers
         replica.train(MadeUpPack(np.zeros((2048, 2, 2), np.float32)))
     moments = np.abs(replica.state[1:])
     assert moments[moments > 0].min() >= np.finfo(np.float32).smallest_normal
+
+
+def test_a_network_for_short_windows_copies_only_its_own_rows():
+    replica, pack = replica_of(Network.dense(2, 2)), MadeUpPack(np.ones((64, 10_000, 2), np.float32))
+    tracemalloc.start()
+    replica.train(pack)
+    trainer._measure(replica.learner, replica.state[0], pack, "all")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < pack.windows.nbytes / 10
