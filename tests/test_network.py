@@ -1,5 +1,6 @@
 """The networks' arithmetic against a plain loop and against finite differences."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -61,3 +62,32 @@ def test_normalisation_drops_its_share_and_tracks_the_moments():
 def test_an_unknown_architecture_is_refused():
     with pytest.raises(ValueError, match="'wide' is not a valid"):
         Network.named("wide", 10, 3)
+
+
+def test_a_full_size_network_scores_like_the_plain_loop_in_whole_and_partial_batches():
+    random, network = np.random.default_rng(0), Network.recurrent(10, 5)
+    weights = network.fresh_weights(0) + random.uniform(0, 0.01, len(network.fresh_weights(0)))
+    windows = random.normal(size=(70, 10, 5))
+    expected = [plain_output(network.tensors(weights), window) for window in windows]
+    np.testing.assert_allclose(network.predict(weights, windows), expected, rtol=1e-10)
+
+
+def test_a_gradient_does_not_depend_on_the_batches_before_it():
+    random, network = np.random.default_rng(0), Network.recurrent(4, 3, units=32)
+    weights, used = network.fresh_weights(0), TrainingStep(random, moment_weight=1)
+    for size in (20, 64, 1, 7, 64):
+        batch = random.normal(size=(size, 4, 3)), random.normal(size=size)
+        steps = TrainingStep(np.random.default_rng(1), 1), TrainingStep(np.random.default_rng(1), 1, used.buffers)
+        np.testing.assert_equal(*(network.gradient(weights.copy(), *batch, huber_loss, step) for step in steps))
+
+
+def test_a_recurrent_batch_works_in_the_memory_of_the_one_before():
+    random, network = np.random.default_rng(0), Network.recurrent(10, 16)
+    weights, step = network.fresh_weights(0), TrainingStep(random, moment_weight=1)
+    batch = random.random((64, 10, 16), np.float32), random.random(64)
+    network.gradient(weights, *batch, huber_loss, step)
+    tracemalloc.start()
+    network.gradient(weights, *batch, huber_loss, step)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * weights.nbytes

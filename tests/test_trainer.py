@@ -1,8 +1,10 @@
 """Training mechanics on small odd rows: shards, stopping, checkpoints and restarts."""
 
 import math
+import pickle
 import tracemalloc
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -356,3 +358,16 @@ def test_a_network_for_short_windows_copies_only_its_own_rows():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < pack.windows.nbytes / 10
+
+
+def test_partial_sums_are_added_as_they_arrive(monkeypatch):
+    monkeypatch.setattr(shards.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    state = np.ones(100_000)
+    tracemalloc.start()
+    (total,) = shards._add_branch(shards._partial_sums(shard, {"state": state}) for shard in range(32))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * state.nbytes
+    assert total["shard"].to_pylist() == [3]
+    np.testing.assert_equal(pickle.loads(total["sums"][0].as_py()), {"state": 32 * state})
+    assert not list(shards._add_branch(iter([])))
