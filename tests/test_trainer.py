@@ -371,3 +371,26 @@ def test_partial_sums_are_added_as_they_arrive(monkeypatch):
     assert total["shard"].to_pylist() == [3]
     np.testing.assert_equal(pickle.loads(total["sums"][0].as_py()), {"state": 32 * state})
     assert not list(shards._add_branch(iter([])))
+
+
+def test_no_epoch_is_trained_beyond_the_one_that_ends_the_run(dataset, network, monkeypatch):
+    trained = []
+
+    def counting(turns, orders, states, settings, one_pass=trainer._one_pass):
+        trained.append(orders["only"].train)
+        return one_pass(turns, orders, states, settings)
+
+    monkeypatch.setattr(trainer, "_one_pass", counting)
+    learners = {"only": Learner(network, "is_train", "is_test")}
+    unbeatable = {"only": Progress.starting_at(network.fresh_weights(0), loss_to_beat=0)}
+    with shards.deal(dataset.with_split(), 2) as dealt:
+        run = fit(dealt, learners, replace(BRIEF, patience=2), unbeatable)["only"]
+    assert sum(trained) == len(run.history) == 2
+
+
+def test_a_run_that_improves_at_its_last_chance_goes_on_like_a_patient_one(dataset):
+    learners = {"only": Learner(Network.dense(dataset.window_length, dataset.n_features), "is_train")}
+    with shards.deal(dataset.with_split(), 2) as dealt:
+        hasty, patient = (fit(dealt, learners, replace(BRIEF, patience=patience))["only"] for patience in (1, 10))
+    assert hasty.history == patient.history
+    np.testing.assert_array_equal(hasty.state, patient.state)
