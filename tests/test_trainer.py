@@ -394,3 +394,19 @@ def test_a_run_that_improves_at_its_last_chance_goes_on_like_a_patient_one(datas
         hasty, patient = (fit(dealt, learners, replace(BRIEF, patience=patience))["only"] for patience in (1, 10))
     assert hasty.history == patient.history
     np.testing.assert_array_equal(hasty.state, patient.state)
+
+
+def test_recurrent_replicas_do_not_queue_up_inside_a_task(spark, tmp_path, monkeypatch):
+    n_tasks = []
+
+    def counting(turn, summarise, shared, total=shards.Shards.total):
+        n_tasks.append(turn.packs.rdd.getNumPartitions())
+        return total(turn, summarise, shared)
+
+    monkeypatch.setattr(shards.Shards, "total", counting)
+    chart = [reading(hour, 1, hour, 1, hour) for hour in range(200)]
+    data_dir = write_tables(tmp_path, chartevents=chart, admissions=[admission(1, 1, 300)])
+    settings = Settings(max_epochs=1, batch_size=8, replicas=2, average_every=1)
+    tensors = training.train_recurrent_network(spark, data_dir, lstm_units=4, settings=settings).collect()
+    assert all(np.isfinite(row.weights).all() for row in tensors)
+    assert n_tasks == [6] * 8
