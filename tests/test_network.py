@@ -91,3 +91,25 @@ def test_a_recurrent_batch_works_in_the_memory_of_the_one_before():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 2 * weights.nbytes
+
+
+def test_a_recurrent_batch_needs_no_new_array_of_the_size_of_the_weights():
+    random, network = np.random.default_rng(0), Network.recurrent(10, 16)
+    weights, step = network.fresh_weights(0), TrainingStep(random, moment_weight=1)
+    batch = random.random((64, 10, 16), np.float32), random.random(64)
+    network.gradient(weights, *batch, huber_loss, step)[0][:] = np.nan
+    tracemalloc.start()
+    gradient, _ = network.gradient(weights, *batch, huber_loss, step)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < weights.nbytes
+    assert np.isfinite(gradient).all() and not network.tensors(gradient)["norm_1/mean"].any()
+
+
+@pytest.mark.parametrize("dropout", [0, 0.2, 0.3])
+def test_dropout_drops_what_plain_draws_would_after_odd_and_even_batches(dropout):
+    layer, step = Normalise("norm", 1, dropout), TrainingStep(np.random.default_rng(0), moment_weight=1)
+    plain = np.random.default_rng(0)
+    for size in (64, 1, 64, 7, 7, 1, 100_001, 2):
+        output, _ = layer(np.zeros((size, 1)), step, *np.ones((4, 1)))
+        np.testing.assert_array_equal(output > 0, plain.random((size, 1), np.float32) >= dropout)

@@ -410,3 +410,10 @@ def test_recurrent_replicas_do_not_queue_up_inside_a_task(spark, tmp_path, monke
     tensors = training.train_recurrent_network(spark, data_dir, lstm_units=4, settings=settings).collect()
     assert all(np.isfinite(row.weights).all() for row in tensors)
     assert n_tasks == [6] * 8
+
+
+def test_a_replica_has_its_weights_and_both_moments_on_cache_lines():
+    network = Network.recurrent(10, 48)
+    state = replica_of(network).state
+    np.testing.assert_array_equal(state, Progress.starting_at(network.fresh_weights(0)).state)
+    assert [row.ctypes.data % 64 for row in state] == [0, 0, 0]
